@@ -15,6 +15,7 @@ from cabgrid.functions.values import as_column
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+PERIODS_PER_DAY = 6
 
 EPOCH = "1970-01-01 00:00:00"
 
@@ -64,3 +65,8 @@ def is_after_epoch(time: Column | str) -> Column:
 
 def is_weekend(time: Column | str) -> Column:
     return F.weekday(time) >= 5
+
+
+def period_of_day(time: Column | str) -> Column:
+    """Which four hours of its day a time lies in, from 0."""
+    return F.floor(F.hour(time) * PERIODS_PER_DAY / 24).cast("int")

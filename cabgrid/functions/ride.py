@@ -50,6 +50,10 @@ def payment() -> Column:
     return F.when(spelled != "", spelled).otherwise("UNK")
 
 
+def paid_by_card() -> Column:
+    return payment() == "CRD"
+
+
 def has_valid_times() -> Column:
     return is_after_epoch("pickup_datetime") & is_after_epoch("dropoff_datetime")
 

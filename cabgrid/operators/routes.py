@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabgrid.functions import geo, ride
-from cabgrid.functions.clock import HOUR, round_down, to_seconds
+from cabgrid.functions.clock import HOUR, period_of_day, round_down, to_seconds
 from cabgrid.functions.values import is_finite, record
 from cabgrid.operators import quantiles
 from cabgrid.operators.top import top
 from cabgrid.session import materialize
 
 CELL_SIZES = (250, 500, 1000, 2000)
-HOURS_PER_PERIOD = 4
 
 
 def top_routes_by_cell_size(rides: DataFrame, sizes: Sequence[int] = CELL_SIZES) -> DataFrame:
@@ -47,10 +46,7 @@ def travel_times(curated: DataFrame) -> DataFrame:
     """Median and 90th-percentile duration and mean speed per route and four hours of the day."""
     by = ["route", "period"]
     timed = curated.withColumns(
-        {
-            "period": (F.hour("pickup_datetime") / HOURS_PER_PERIOD).cast("int"),
-            "secs": ride.duration_secs(),
-        }
+        {"period": period_of_day("pickup_datetime"), "secs": ride.duration_secs()}
     )
     return quantiles.summarize(
         quantiles.histogram(timed, by, "secs", F.sum("trip_distance").alias("miles")),

@@ -14,11 +14,12 @@ from cabgrid.operators.areas import MEDIAN_ACCURACY
 from cabgrid.operators.rankings import AREAS, ROUTES
 from cabgrid.operators.windows import HALF_HOURS, Windows
 from cabgrid.session import broadcast_if_small, materialize, new_folder
-from cabgrid.sources.tables import read_grid_rides, read_messages
+from cabgrid.sources.tables import read_messages, read_rides
 from cabgrid.sources.topics import OFFSET_ORDER, FolderTopic, Start, open_topic
 from cabgrid.streaming.areas import AreaMedians, DemandSurges
 from cabgrid.streaming.arrivals import RoutesByArrival
 from cabgrid.streaming.consumer import REFRESH_SECS, Consumer
+from cabgrid.streaming.fare_check import FareCheck
 from cabgrid.streaming.final_rankings import FinalRankings
 from cabgrid.streaming.fleet import LastPositions, QuickTurnarounds, Shifts
 from cabgrid.streaming.heavy_routes import HeavyRoutes
@@ -146,7 +147,14 @@ def stream_demand_surges(
 ) -> DataFrame:
     """The areas and hours whose live pickups far exceed what the archive shows for that hour."""
     consumer = DemandSurges(spark, _home(spark, output))
-    consumer.learn(read_grid_rides(spark, data_dir))
+    consumer.learn(read_rides(spark, data_dir))
+    return _play(data_dir, consumer)
+
+
+def stream_fare_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each live ride's fare next to what the archive's tariff predicts, flagged above twice that."""
+    consumer = FareCheck(spark, _home(spark, output))
+    consumer.learn(read_rides(spark, data_dir))
     return _play(data_dir, consumer)
 
 

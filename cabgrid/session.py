@@ -1,14 +1,18 @@
 """Spark sessions, and the shared folder in which jobs keep their working data."""
 
+import sys
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabgrid.files import Folder, OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 200_000
 
@@ -74,6 +78,27 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Iterations:
+    """Stores the successive states of an iterative job, keeping only the last two."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, new_folder(spark, "iterations"))
+        self._kept: deque[OwnFolder] = deque()
+
+    def save(self, state: DataFrame) -> DataFrame:
+        self._kept.append(self._folder.new_subfolder("state"))
+        stored = materialize(state, self._kept[-1].path)
+        if len(self._kept) > 2:
+            self._kept.popleft().remove()
+        return stored
+
+
+def send_with_tasks(*module_names: str) -> None:
+    """Ship the code of these modules along with tasks, so executors need not install it."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions use them; lost parts are recomputed."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cabgrid.functions.clock import HOUR, floor_time, from_seconds
 from cabgrid.operators import quantiles
 from cabgrid.operators.areas import MEDIAN_ACCURACY, approximate_median_profit
+from cabgrid.operators.grid import grid_rides
 from cabgrid.operators.windows import HALF_HOURS, Windows
 from cabgrid.session import broadcast_if_small
 from cabgrid.sinks.versioned import UpsertTable, VersionedTable
@@ -91,8 +92,8 @@ class DemandSurges(consumer.Consumer):
         )
 
     def learn(self, rides: DataFrame) -> None:
-        """Store what is usual in an archive of grid rides. Restarts keep the first figures."""
-        self._usual.replace(usual_pickups(rides), version=0)
+        """Store what is usual in an archive of rides. Restarts keep the first figures."""
+        self._usual.replace(usual_pickups(grid_rides(rides)), version=0)
 
     def transform(self, judged: DataFrame) -> DataFrame:
         rides = consumer.live_rides(judged)
