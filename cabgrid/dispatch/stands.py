@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.geo import CELL_DEGREES_EAST, CELL_DEGREES_SOUTH
 from cabgrid.operators.top import top
-from cabgrid.session import materialize
+from cabgrid.session import cached, materialize
 
 Site = tuple[float, float]
 
