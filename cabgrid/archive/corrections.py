@@ -29,7 +29,8 @@ class CorrectedArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, STORED_SCHEMA, ride.dropoff_date())
+        # Reports arrive roughly by drop-off, so gathering each day would be a needless shuffle.
+        self._table = VersionedTable(spark, path, STORED_SCHEMA, ride.dropoff_date(), gather=False)
 
     def start(self, rides: DataFrame) -> None:
         """Store the original reports, unless the archive has been started before."""
@@ -44,17 +45,22 @@ class CorrectedArchive:
         self._table.replace(originals, version=0)
 
     def apply(self, corrections: DataFrame) -> None:
-        """Replace, add and withdraw rides, rewriting only the days that they leave or enter."""
+        """Replace, add and withdraw rides, rewriting only the days that they leave or enter.
+
+        Of all other days, only the ride numbers and drop-off times are read.
+        """
         table = self._table
         winners = materialize(latest_versions(corrections).withColumn("was_reported", F.lit(False)))
         corrected = broadcast_if_small(winners.select("ride_seq"))
-        before = materialize(table.read().join(corrected, "ride_seq", "left_semi"))
+        days = table.partitions_of(
+            table.read().join(corrected, "ride_seq", "left_semi").unionByName(winners)
+        )
+        stored = table.read(days)
+        versions = stored.join(corrected, "ride_seq", "left_semi").unionByName(winners)
         was_reported = F.max("was_reported").over(Window.partitionBy("ride_seq"))
-        versions = before.unionByName(winners)
-        after = latest_versions(versions.withColumn("was_reported", was_reported))
-        days = table.partitions_of(versions)
-        untouched = table.read(days).join(corrected, "ride_seq", "left_anti")
-        table.replace(untouched.unionByName(after), table.version + 1, days)
+        changed = latest_versions(versions.withColumn("was_reported", was_reported))
+        untouched = stored.join(corrected, "ride_seq", "left_anti")
+        table.replace(untouched.unionByName(changed), table.version + 1, days)
 
     def read(self) -> DataFrame:
         """The current rides, with their `origin`: original, corrected or added."""

@@ -24,7 +24,7 @@ from cabgrid.plans import (
     rides,
     routes,
 )
-from cabgrid.session import build_session
+from cabgrid.session import build_session, working_tables
 from cabgrid.sinks.tables import write_table
 from cabgrid.sources.tables import TABLE_SCHEMAS, read_rides
 from cabgrid.sources.topics import open_topic
@@ -196,4 +196,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cabgrid").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(), args)
+    with working_tables():
+        args.action(SparkSession.getActiveSession() or build_session(), args)

@@ -144,7 +144,10 @@ def link_rides(rides: DataFrame, rule: Handover) -> DataFrame:
     return (
         ends.join(handovers, [*SLOT, "number"], "left")
         .groupBy(F.coalesce("handover", F.array(*SLOT, "number")))
-        .agg(F.max(F.when(~is_pickup, own)).alias("before"), F.max(F.when(is_pickup, own)).alias("after"))
+        .agg(
+            F.max(F.when(~is_pickup, own)).alias("before"),
+            F.max(F.when(is_pickup, own)).alias("after"),
+        )
         .select(
             one_row_each(
                 record(ride_seq=before, previous=None, next=after),
@@ -163,7 +166,7 @@ def number_legs(linked: DataFrame) -> DataFrame:
     Every ride points at an earlier one of its chain and keeps adopting that ride's pointer, so
     the steps needed grow only with the logarithm of the longest chain.
     """
-    iterations = Iterations(linked.sparkSession)
+    iterations = Iterations()
     is_first = F.col("previous_ride_seq").isNull()
     state = iterations.save(
         linked.select(
@@ -176,7 +179,8 @@ def number_legs(linked: DataFrame) -> DataFrame:
     )
     while not (pending := state.where(~F.col("done"))).isEmpty():
         onward = state.select(
-            F.col("ride_seq").alias("chain_id"), F.struct("chain_id", "back", "done").alias("onward")
+            F.col("ride_seq").alias("chain_id"),
+            F.struct("chain_id", "back", "done").alias("onward"),
         )
         for _ in range(JUMPS_PER_STATE):
             pending = pending.join(onward, "chain_id").select(

@@ -43,10 +43,10 @@ def _proposals(links: DataFrame, members: DataFrame, all_ends: int) -> DataFrame
         F.col("home").alias("target"),
         F.col("home_ends").alias("target_ends"),
     )
-    at_home, size = F.col("target") == F.col("home"), F.col("size")
+    at_home, size, rides = F.col("target") == F.col("home"), F.col("size"), F.col("rides")
     movers = one_row_each(
-        record(mover=F.col("area"), size=F.col("ride_ends"), ties=F.col("rides")),
-        record(mover=WHOLE_DISTRICT, size=F.col("home_ends"), ties=F.when(~at_home, F.col("rides"))),
+        record(mover=F.col("area"), size=F.col("ride_ends"), ties=rides),
+        record(mover=WHOLE_DISTRICT, size=F.col("home_ends"), ties=F.when(~at_home, rides)),
     )
     cut_ties = F.sum(F.when(at_home, F.col("ties"))).over(Window.partitionBy("home", "mover"))
     expected = size / all_ends * (F.col("target_ends") - F.col("home_ends") + size)
@@ -106,7 +106,7 @@ def travel_districts(rides: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Each area's `district`, named by its first area as text, and its `ride_ends`."""
     links = materialize(_links(rides))
     all_ends = links.agg(F.sum("rides")).first()[0] or 1
-    groupings, changes = Iterations(rides.sparkSession), Iterations(rides.sparkSession)
+    groupings, changes = Iterations(), Iterations()
     areas = links.groupBy("area").agg(F.sum("rides").alias("ride_ends"))
     members = groupings.save(_with_district_sizes(areas.withColumn("home", _block())))
     while True:

@@ -6,11 +6,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabgrid.functions.clock import HOUR, floor_time
+from cabgrid.functions.clock import HOUR, from_seconds, round_down, to_seconds
 from cabgrid.session import send_with_tasks
 
 HOTSPOT_SCHEMA = (
-    "hour_start timestamp_ntz, area string, pickups bigint, "
+    "hour_start bigint, area string, pickups bigint, "
     "region string, region_cells bigint, region_pickups bigint"
 )
 
@@ -36,14 +36,15 @@ def _find_regions(cells: pd.DataFrame) -> pd.DataFrame:
 def hotspot_regions(rides: DataFrame) -> DataFrame:
     """The cells with more pickups than their hour's mean, joined into regions where they touch.
 
-    A task gets one hour's busy cells, which the grid bounds, and never any rides.
+    A task gets one hour's busy cells, which the grid bounds, and never any rides. Hours travel as
+    seconds, since pandas cannot hold every time that a meter may report.
     """
     send_with_tasks(__name__)
     hour = Window.partitionBy("hour_start")
     is_busy = F.col("pickups") * F.count("*").over(hour) > F.sum("pickups").over(hour)
     return (
         rides.groupBy(
-            floor_time("pickup_datetime", HOUR).alias("hour_start"),
+            round_down(to_seconds("pickup_datetime"), HOUR).alias("hour_start"),
             F.col("start_cell_id").alias("area"),
             F.col("start_cell_x").alias("x"),
             F.col("start_cell_y").alias("y"),
@@ -54,4 +55,5 @@ def hotspot_regions(rides: DataFrame) -> DataFrame:
         .drop("is_busy")
         .groupBy("hour_start")
         .applyInPandas(_find_regions, HOTSPOT_SCHEMA)
+        .withColumn("hour_start", from_seconds("hour_start"))
     )

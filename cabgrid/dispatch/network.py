@@ -36,7 +36,7 @@ def _propagate(
 
     Every area needs a link to itself.
     """
-    iterations = Iterations(links.sparkSession)
+    iterations = Iterations()
     own_value = F.max(F.when(F.col("source") == F.col("target"), F.col("value")))
     with cached(links.repartition("target")) as links:
         while True:
@@ -77,10 +77,11 @@ def flow_rank(rides: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
         )
     )
     even_share = 1 / max(areas.count(), 1)
+    chance = F.col("rides") * F.col("per_ride") * F.col("stay")
     by_ride = (
         flows.where(source != target)
         .join(F.broadcast(areas), source == area)
-        .select(source, target, (F.col("rides") * F.col("per_ride") * F.col("stay")).alias("chance"))
+        .select(source, target, chance.alias("chance"))
     )
     # The extra node holds back some of its walkers, so that the walk cannot swing to and fro.
     held_back = 0.25

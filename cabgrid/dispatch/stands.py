@@ -78,7 +78,8 @@ def stand_sites(
         ).agg(F.count("*").alias("pickups"))
     )
     if points.count() <= count:
-        return top(points, [], [F.asc("lat"), F.asc("lng")], count).withColumnRenamed("rank", "site")
+        in_order = top(points, [], [F.asc("lat"), F.asc("lng")], count)
+        return in_order.withColumnRenamed("rank", "site")
 
     sites = sorted(_first_sites(points, count, seed))
     while True:
@@ -91,7 +92,8 @@ def stand_sites(
         )
         if len(served) == count and saving <= min_saving * sum(row.cost for row in served):
             break
-        sites = sorted(means + [(row.far_lat, row.far_lng) for row in served[: count - len(served)]])
+        worst_served = [(row.far_lat, row.far_lng) for row in served[: count - len(served)]]
+        sites = sorted(means + worst_served)
 
     lat, lng = (F.element_at(F.lit(list(axis)), F.col("site")) for axis in zip(*sites))
     return catchments.select("site", lat.alias("lat"), lng.alias("lng"), "pickups")

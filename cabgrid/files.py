@@ -3,6 +3,7 @@
 import uuid
 from typing import NamedTuple
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -22,7 +23,7 @@ class Folder:
         self._new_path = self._hadoop.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._system = self._new_path(self.path).getFileSystem(self._conf)
-        if self._system.getUri().getScheme() == "file":
+        if is_instance_of(self._gateway, self._system, self._hadoop.ChecksumFileSystem):
             # A file and its checksum file could not be replaced in one step.
             self._system = self._system.getRawFileSystem()
 

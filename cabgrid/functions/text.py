@@ -35,7 +35,8 @@ def _write_double(value: Column) -> Column:
     1.9999999999999998E23 for 2.0E23. These are rounded as far as they survive it.
     """
     plain = value.cast("string")
-    shortest = F.when((F.length(plain) < 18) | ~plain.contains("E"), plain)
+    without_exponent = (value == 0) | ((F.abs(value) >= 1e-3) & (F.abs(value) < 1e7))
+    shortest = F.when(without_exponent | (F.length(plain) < 18), plain)
     for decimals in (14, 15, 16):
         rounded = F.format_string(f"%.{decimals}E", value)
         trimmed = F.regexp_replace(rounded, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")

@@ -27,7 +27,7 @@ TIP_BINS = 20
 HISTOGRAM_SCHEMA = "trait string, band string, bin string, rides bigint"
 
 
-def _log_bin(value: Column, per_doubling: int) -> Column:
+def _log_bin(value: Column, per_doubling: int = BINS_PER_DOUBLING) -> Column:
     return F.floor(finite(F.log2(value)) * per_doubling)
 
 
@@ -41,13 +41,13 @@ def _with_bins(rides: DataFrame) -> DataFrame:
     miles, fare = F.col("trip_distance"), F.col("fare_amount")
     ends = ("start_cell_x", "start_cell_y", "end_cell_x", "end_cell_y")
     blocks = F.concat_ws(".", *(F.floor(F.col(index) / ROUTE_BLOCK_CELLS) for index in ends))
-    length = _log_bin(F.col("straight_m") / geo.CELL_METRES + 1, 1)
+    length = _log_bin(F.col("straight_m") / geo.CELL_METRES + 1, per_doubling=1)
     tip_share = F.log1p(F.try_divide("tip_amount", fare))
     traits = {
         "route": (F.lit(None), blocks),
-        "detour": (length, _log_bin(F.col("detour"), BINS_PER_DOUBLING)),
-        "speed": (length, _log_bin(F.try_divide(miles * HOUR, ride.duration_secs()), BINS_PER_DOUBLING)),
-        "fare": (length, _log_bin(F.try_divide(fare, miles), BINS_PER_DOUBLING)),
+        "detour": (length, _log_bin(F.col("detour"))),
+        "speed": (length, _log_bin(F.try_divide(miles * HOUR, ride.duration_secs()))),
+        "fare": (length, _log_bin(F.try_divide(fare, miles))),
         "tip": (ride.paid_by_card(), F.ceil(finite(tip_share) * TIP_BINS)),
     }
 
@@ -63,7 +63,15 @@ def _with_bins(rides: DataFrame) -> DataFrame:
     )
 
 
+def _peak(band: Column, peaks: dict[str, int]) -> Column:
+    """The rides in a band's fullest bin; for an unknown band, those in the fullest of all."""
+    known = (F.when(band == name, rides) for name, rides in peaks.items())
+    return F.coalesce(*known, F.lit(max(peaks.values(), default=0)))
+
+
 class AnomalyModel:
+    """Saved as the table `histograms`: the ordinary rides per trait, band and bin."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = f"{path}/histograms"
@@ -75,19 +83,25 @@ class AnomalyModel:
     def predict(self, rides: DataFrame) -> DataFrame:
         """Per ride, valid or not: its `score`, the trait that adds most to it, and each share."""
         histograms = self._spark.read.schema(HISTOGRAM_SCHEMA).parquet(self._path)
-        scored, scores = _with_bins(rides), [f"{name}_score" for name in TRAITS]
-        for name, score in zip(TRAITS, scores):
+        # A band is a doubling of a length within the grid or a way to pay, so there are few.
+        peaks = histograms.groupBy("trait", "band").agg(F.max("rides")).collect()
+        # The generator keeps binning and joining apart; as one method, the JVM would not compile
+        # their code.
+        scored = _with_bins(rides).select(one_row_each(F.struct("*")))
+        for name in TRAITS:
             seen = histograms.where(F.col("trait") == name).drop("trait")
-            peaks = seen.groupBy("band").agg(F.max("rides").alias("peak"))
-            highest = seen.agg(F.max("rides")).scalar()
-            peak = F.zeroifnull(F.coalesce("peak", highest))
+            peak = _peak(F.col("band"), {band: n for trait, band, n in peaks if trait == name})
             scored = (
                 scored.select("*", f"{name}.band", f"{name}.bin")
                 .join(broadcast_if_small(seen), ["band", "bin"], "left")
-                .join(F.broadcast(peaks), "band", "left")
-                .withColumn(score, F.log1p(peak) - F.log1p(F.zeroifnull("rides")))
-                .drop(name, "band", "bin", "rides", "peak")
+                .withColumn(f"{name}_score", F.log1p(peak) - F.log1p(F.zeroifnull("rides")))
+                .drop(name, "band", "bin", "rides")
             )
-        oddest = F.greatest(*(record(score=F.col(f"{name}_score"), trait=name) for name in TRAITS))
-        total = reduce(operator.add, map(F.col, scores))
-        return scored.select("ride_seq", total.alias("score"), oddest["trait"].alias("oddest"), *scores)
+        scores = {name: F.col(f"{name}_score") for name in TRAITS}
+        oddest = F.greatest(*(record(score=score, trait=name) for name, score in scores.items()))
+        return scored.select(
+            "ride_seq",
+            reduce(operator.add, scores.values()).alias("score"),
+            oddest["trait"].alias("oddest"),
+            *scores.values(),
+        )

@@ -75,8 +75,11 @@ class AreaProfitModel:
         rows = medians.withColumns({"period": coming, "forecast": F.col("medianprofit")})
         for name, (by, prior) in LEVELS.items():
             level = broadcast_if_small(self._spark.read.parquet(f"{self._path}/{name}"))
-            rows = rows.join(level, by, "left").withColumn("forecast", _blend(F.col("forecast"), prior))
-            rows = rows.drop("half_hours", "typical")
+            rows = (
+                rows.join(level, by, "left")
+                .withColumn("forecast", _blend(F.col("forecast"), prior))
+                .drop("half_hours", "typical")
+            )
         return rows.select(*medians.columns, "forecast")
 
     def evaluate(self, test: DataFrame) -> Figures:

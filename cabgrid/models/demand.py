@@ -61,6 +61,7 @@ def forecast_demand(curated: DataFrame, day: date) -> DataFrame:
     )
     prior = F.col("share") * F.zeroifnull(F.try_divide("city_pickups", "days"))
     forecast = (F.col("own_pickups") + CITY_PRIOR_DAYS * prior) / (F.col("days") + CITY_PRIOR_DAYS)
+    hour_start = from_seconds(midnight_secs(day) + F.col("hour").cast("bigint") * HOUR)
     return (
         areas.withColumn("hour", F.explode(F.lit(list(range(HOURS)))))
         .join(F.broadcast(city_hours), "hour", "left")
@@ -68,7 +69,7 @@ def forecast_demand(curated: DataFrame, day: date) -> DataFrame:
         .fillna(0)
         .select(
             "area",
-            from_seconds(midnight_secs(day) + F.col("hour").cast("bigint") * HOUR).alias("hour_start"),
+            hour_start.alias("hour_start"),
             "actual",
             forecast.alias("forecast"),
             (F.col("last_week") / (DAYS_PER_WEEK * HOURS)).alias("baseline"),

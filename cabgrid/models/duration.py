@@ -18,7 +18,8 @@ def _features() -> list[Column]:
     east = F.abs(F.col("dropoff_longitude") - F.col("pickup_longitude")) / geo.CELL_DEGREES_EAST
     straight = F.log1p(F.hypot(south, east))
     street_detour = F.log1p(south + east) - straight
-    return [*ramps(straight, map(math.log1p, DISTANCE_BENDS)), street_detour, *pickup_time_features()]
+    lengths = ramps(straight, map(math.log1p, DISTANCE_BENDS))
+    return [*lengths, street_detour, *pickup_time_features()]
 
 
 class DurationModel:

@@ -31,7 +31,7 @@ class Regression:
 
     def fit(self, rows: DataFrame, label: Column) -> None:
         """Learn from `rows`, which are read more than once. Without any, the model predicts 0."""
-        examples = rows.select(self._features.alias("features"), label.cast("double").alias("label"))
+        examples = rows.select(self._features, label.cast("double")).toDF("features", "label")
         if examples.isEmpty():
             blank = F.array_repeat(F.lit(0.0), self._size).alias("features")
             examples = rows.sparkSession.range(1).select(blank, F.lit(0.0).alias("label"))

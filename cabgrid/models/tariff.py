@@ -14,8 +14,8 @@ class TariffModel:
         self._regression = Regression(f"{path}/regression", features)
 
     def fit(self, curated: DataFrame) -> None:
-        rides = curated.select("pickup_datetime", "dropoff_datetime", "trip_distance", "fare_amount")
-        self._regression.fit(materialize(rides), F.col("fare_amount"))
+        needed = ("pickup_datetime", "dropoff_datetime", "trip_distance", "fare_amount")
+        self._regression.fit(materialize(curated.select(*needed)), F.col("fare_amount"))
 
     def predict(self, rides: DataFrame) -> DataFrame:
         """Add `expected_fare`."""

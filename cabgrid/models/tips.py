@@ -24,7 +24,7 @@ def _features() -> list[Column]:
 
 
 class TipModel:
-    """Fits the tip as a share of the fare, held at 100% so that slips of the finger weigh little."""
+    """Fits the tip as a share of the fare, held at 100% so that typing slips weigh little."""
 
     def __init__(self, path: str):
         self._path = path

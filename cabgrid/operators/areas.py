@@ -26,6 +26,11 @@ def pickup_counts(rides: DataFrame) -> DataFrame:
     return rides.groupBy(F.col("start_cell_id").alias("area")).agg(F.count("*").alias("totb"))
 
 
+def joined_ends(dropoffs: DataFrame, pickups: DataFrame) -> DataFrame:
+    """Both counts for every area with a drop-off, from tables that hold one each."""
+    return dropoffs.join(pickups, "area", "left").fillna(0, ["totb"])
+
+
 def _add_ends(ends: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     return ends.groupBy(*by, "area").agg(F.sum("tota").alias("tota"), F.sum("totb").alias("totb"))
 
@@ -56,6 +61,15 @@ def median_profit(rides: DataFrame) -> DataFrame:
     return figures.where(F.col("pickups") > 0).drop("dropoffs")
 
 
+def joined_profitability(balance: DataFrame, medians: DataFrame) -> DataFrame:
+    """What `rankings.area_profitability` finds in one pass, from a balance and median profits."""
+    return (
+        balance.join(medians, "area")
+        .select("area", "lat", "lng", "ntaxis", "medianprofit")
+        .withColumn("profitability", rankings.profit_per_taxi())
+    )
+
+
 def profits(rides: DataFrame) -> DataFrame:
     """The rides that have a finite `profit`, with their start cell as `area`."""
     named = rides.withColumns({"area": F.col("start_cell_id"), "profit": ride.profit()})

@@ -34,9 +34,7 @@ def curated_rides(rides: DataFrame) -> DataFrame:
 
 def rejected_rides(rides: DataFrame, curated: DataFrame) -> DataFrame:
     """The rides that are not among `curated`, with the `verdict` that kept them out."""
-    missed = (
-        F.when(met, None).otherwise(verdict) for verdict, met in _requirements().items()
-    )
+    missed = (F.when(met, None).otherwise(verdict) for verdict, met in _requirements().items())
     return rides.join(curated, "ride_seq", "left_anti").withColumn(
         "verdict", F.coalesce(*missed, F.lit("repeat"))
     )

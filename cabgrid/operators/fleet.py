@@ -108,14 +108,12 @@ def empty_taxis(rides: DataFrame, windows: Windows = HALF_HOURS) -> DataFrame:
 
 def top_areas_by_empty_taxis(rides: DataFrame, windows: Windows = HALF_HOURS) -> DataFrame:
     """Each `window`'s ten areas with the highest median profit per taxi really standing empty."""
-    by = ["window", "area"]
     counts = quantiles.histogram(profits(rides), [windows.pane_of(), "area"], "profit")
-    medians = quantiles.summarize(
-        windows.spread(counts), by, "profit", quantiles.lower_median("profit").alias("medianprofit")
-    )
+    medians = quantiles.window_medians(counts, windows, ["area"], "profit")
     candidates = (
         empty_taxis(rides, windows)
-        .join(medians, by)
+        .join(medians, ["window", "area"])
+        .select("window", "area", "empty_taxis", F.col("median").alias("medianprofit"))
         .withColumn("profitability", F.col("medianprofit") / F.col("empty_taxis"))
     )
     return top(candidates, ["window"], rankings.by_profitability())

@@ -134,18 +134,16 @@ def backtest(ranked_areas: DataFrame, rides: DataFrame, windows: Windows = HALF_
             ride.profit().alias("profit"),
         )
     )
-    by, median = ["window", "area"], quantiles.lower_median("profit")
+    by = ["window", "area"]
     in_area = quantiles.summarize(
         windows.spread(counts).join(broadcast_if_small(advice), by, "left_semi"),
         by,
         "profit",
         F.sum("n").alias("next_pickups"),
-        median.alias("next_median"),
+        quantiles.lower_median("profit").alias("next_median"),
     )
     city_counts = counts.groupBy("pane", "profit").agg(F.sum("n").alias("n"))
-    in_city = quantiles.summarize(
-        windows.spread(city_counts), ["window"], "profit", median.alias("city_median")
-    )
+    in_city = quantiles.window_medians(city_counts, windows, [], "profit")
     return (
         advice.join(in_area, by, "left")
         .join(in_city, "window", "left")
@@ -156,7 +154,7 @@ def backtest(ranked_areas: DataFrame, rides: DataFrame, windows: Windows = HALF_
             "medianprofit",
             F.zeroifnull("next_pickups").alias("next_pickups"),
             "next_median",
-            "city_median",
+            F.col("median").alias("city_median"),
         )
     )
 

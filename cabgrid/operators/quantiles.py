@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabgrid.operators.windows import Windows
+
 
 def histogram(
     rows: DataFrame, by: Sequence[Column | str], value: Column | str, *others: Column
@@ -46,6 +48,19 @@ def summarize(
     return with_positions(counts, by, value, n).groupBy(*by).agg(*aggregates)
 
 
+def window_medians(
+    counts: DataFrame, windows: Windows, keys: Sequence[str], value: str
+) -> DataFrame:
+    """Per `window` and key, the count `n` and the lower `median` of a histogram by `pane`."""
+    return summarize(
+        windows.spread_by(counts, *keys),
+        ["window", *keys, "run"],
+        value,
+        F.sum("n").alias("n"),
+        lower_median(value).alias("median"),
+    ).drop("run")
+
+
 def with_lower_median(counts: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the group's lower median to every row of a histogram."""
     median = lower_median(value).over(Window.partitionBy(*by))

@@ -150,7 +150,8 @@ def top_routes_of_panes(panes: DataFrame, windows: Windows) -> DataFrame:
 
 def top_areas_of_panes(panes: DataFrame, windows: Windows) -> DataFrame:
     """The area ranking of each `window`, from area tallies by `pane`."""
-    return top_areas(windows.spread(panes), ["window"])
+    candidates = area_profitability(windows.spread_by(panes, "area"), ["window", "run"])
+    return top(candidates.drop("run"), ["window"], by_profitability())
 
 
 def windowed_top_routes(rides: DataFrame, windows: Windows = HALF_HOURS) -> DataFrame:

@@ -90,7 +90,10 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Sc
 def scan_blocks(
     blocked: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
 ) -> DataFrame:
-    """Like `scan`, for rows from `with_blocks`; the result can be scanned again."""
+    """Like `scan`, for rows that have their `block`; the result can be scanned again.
+
+    Block numbers must rise along each key's order, and be about as many as there are tasks.
+    """
     block_keys = [*keys, "block"]
     within = Window.partitionBy("block", *keys).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("block")
@@ -99,7 +102,7 @@ def scan_blocks(
         summaries.append(each.summarize(each.value, F.struct(*order)).alias(name))
         carried.append(each.over(F.col(name), across).alias(f"carried_{name}"))
         results.append(each.combine(F.col(name), F.col(f"carried_{name}")).alias(name))
-    # Only blocks next to a cut take a carry: at most two rows per task, whatever the data.
+    # Only keys that are cut take a carry, so the cuts and not the data bound this broadcast.
     at_cut = F.coalesce(F.lag("block").over(across), F.lead("block").over(across)).isNotNull()
     carries = (
         blocked.groupBy(*block_keys)

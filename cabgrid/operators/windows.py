@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.clock import MINUTE, from_seconds, round_down, to_seconds
 
+# How many window lengths a run of windows spans; one in so many panes is shuffled twice.
+RUN_LENGTHS = 4
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -29,10 +32,12 @@ class Windows:
     def pane_of(self, time: Column | str = "dropoff_datetime") -> Column:
         return round_down(to_seconds(time), math.gcd(self.length, self.slide)).alias("pane")
 
+    def _first(self, pane: Column) -> Column:
+        return round_down(pane - self.length, self.slide) + self.slide
+
     def holding(self, pane: Column) -> Column:
         """The array of the windows that hold a pane."""
-        first = round_down(pane - self.length, self.slide) + self.slide
-        return F.sequence(first, round_down(pane, self.slide), F.lit(self.slide))
+        return F.sequence(self._first(pane), round_down(pane, self.slide), F.lit(self.slide))
 
     def panes_in(self, window: Column) -> Column:
         """The array of the panes that make up a window."""
@@ -43,6 +48,25 @@ class Windows:
         """Replace the column `pane` by `window`, with one row for each window that holds it."""
         return panes.withColumn("window", F.explode(self.holding(F.col("pane")))).drop("pane")
 
+    def spread_by(self, panes: DataFrame, *keys: str) -> DataFrame:
+        """Like `spread`, with all rows of one key and window in one task.
+
+        Consecutive windows form a `run`. A pane is sent to the one or two runs that need it and
+        copied into their windows only there, which spares the shuffle most copies. The runs of a
+        busy key go to different tasks. Group by `run` as well, or Spark will shuffle again.
+        """
+        span = RUN_LENGTHS * math.ceil(self.length / self.slide) * self.slide
+        pane, run = F.col("pane"), F.col("run")
+        runs = F.sequence(round_down(self._first(pane), span), round_down(pane, span), F.lit(span))
+        first = F.greatest(self._first(pane), run)
+        last = F.least(round_down(pane, self.slide), run + span - self.slide)
+        return (
+            panes.withColumn("run", F.explode(runs))
+            .repartition(*keys, "run")
+            .withColumn("window", F.explode(F.sequence(first, last, F.lit(self.slide))))
+            .drop("pane")
+        )
+
     def newest_complete(self, newest_secs: int) -> int:
         """The last window that has ended by the given time."""
         return (newest_secs - self.length) // self.slide * self.slide

@@ -120,8 +120,9 @@ def _write_field(name: str, kind: str) -> str:
         return f"{name}::VARCHAR"
     spellings = f"[printf('%.' || digits || 'E', {name}) FOR digits IN range(1, 17)]"
     shortest = f"[text FOR text IN {spellings} IF try_cast(text AS DOUBLE) = {name}][1]"
-    return rf"""CASE WHEN isnan({name}) THEN 'NaN'
-        WHEN isinf({name}) THEN replace({name}::VARCHAR, 'inf', 'Infinity')
+    # Parquet statistics leave NaN out, and DuckDB would decide `isnan` by them.
+    return rf"""CASE WHEN {name}::VARCHAR LIKE '%nan' THEN 'NaN'
+        WHEN {name}::VARCHAR LIKE '%inf' THEN replace({name}::VARCHAR, 'inf', 'Infinity')
         WHEN {name} = 0 OR (abs({name}) >= 0.001 AND abs({name}) < 1e7) THEN {name}::VARCHAR
         ELSE regexp_replace({shortest}, 'E\+?(-?)0*', 'E\1') END"""
 

@@ -152,7 +152,7 @@ def stream_demand_surges(
 
 
 def stream_fare_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each live ride's fare next to what the archive's tariff predicts, flagged above twice that."""
+    """Each live fare next to what the archive's tariff predicts, flagged above twice that."""
     consumer = FareCheck(spark, _home(spark, output))
     consumer.learn(read_rides(spark, data_dir))
     return _play(data_dir, consumer)

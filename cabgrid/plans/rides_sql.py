@@ -4,7 +4,9 @@ from cabgrid.plans import common_sql as sql
 from cabgrid.schema import RIDE_FIELDS
 
 _CELLS = "start_cell_id, start_cell_x, start_cell_y, end_cell_id, end_cell_x, end_cell_y"
-_IF_ACCEPTED = ", ".join(f"if(verdict = 'accepted', {name}, NULL) AS {name}" for name in RIDE_FIELDS)
+_IF_ACCEPTED = ", ".join(
+    f"if(verdict = 'accepted', {name}, NULL) AS {name}" for name in RIDE_FIELDS
+)
 
 RIDES_PARSE = f"""
 SELECT line_id, verdict,

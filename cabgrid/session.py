@@ -6,6 +6,7 @@ import uuid
 from collections import deque
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import SparkConf, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_working_folders: ContextVar[list[OwnFolder] | None] = ContextVar("working_folders", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -66,28 +69,49 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cabgrid/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute `rows` once into a new table in the shared folder, and read from there.
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Remove the working tables that are made within this block when it ends.
+
+    Results are lazy and may read such tables, so they must be written or collected by then.
+    """
+    made: list[OwnFolder] = []
+    outer = _working_folders.set(made)
+    try:
+        yield
+    finally:
+        _working_folders.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def _store(rows: DataFrame) -> tuple[OwnFolder, DataFrame]:
+    spark = rows.sparkSession
+    folder = Folder(spark, f"{shared_folder(spark)}/cabgrid").new_subfolder("step")
+    if (made := _working_folders.get()) is not None:
+        made.append(folder)
+    rows.write.parquet(folder.path)
+    return folder, spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a working table in the shared folder, and read from there.
 
     This cuts the lineage in a way that survives lost executors, and shows the optimizer the
     true size of the rows.
     """
-    spark = rows.sparkSession
-    path = path or new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows)[1]
 
 
 class Iterations:
     """Stores the successive states of an iterative job, keeping only the last two."""
 
-    def __init__(self, spark: SparkSession):
-        self._folder = Folder(spark, new_folder(spark, "iterations"))
+    def __init__(self) -> None:
         self._kept: deque[OwnFolder] = deque()
 
     def save(self, state: DataFrame) -> DataFrame:
-        self._kept.append(self._folder.new_subfolder("state"))
-        stored = materialize(state, self._kept[-1].path)
+        folder, stored = _store(state)
+        self._kept.append(folder)
         if len(self._kept) > 2:
             self._kept.popleft().remove()
         return stored

@@ -32,17 +32,23 @@ class VersionedTable:
     """A table whose partitions are replaced atomically.
 
     `split_by` gives a row's partition; its values must be fit for folder names, as dates and
-    numbers are.
+    numbers are. Unless `gather` is off, rows are shuffled by partition to keep the files few.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, split_by: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        split_by: Column | None = None,
+        gather: bool = True,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self.columns = StructType.fromDDL(schema).names
         self._is_split = split_by is not None
+        self._gathers = gather and self._is_split
         self._partition = (
             F.coalesce(split_by.cast("string"), F.lit("none")) if self._is_split else F.lit(UNSPLIT)
         )
@@ -99,7 +105,7 @@ class VersionedTable:
         folder = self._folder.new_subfolder(f"v{version}")
         self._own_folders.append(folder)
         labelled = rows.select(*self.columns, self._partition.alias("part"))
-        balanced = labelled.hint("rebalance", "part") if self._is_split else labelled
+        balanced = labelled.hint("rebalance", "part") if self._gathers else labelled
         balanced.write.partitionBy("part").parquet(folder.path)
         for written in self._folder.names(folder.name):
             name = written.removeprefix("part=")

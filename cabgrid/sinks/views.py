@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cabgrid.operators import areas, rankings
+from cabgrid.operators.top import top
 from cabgrid.session import materialize
 
 # The published names, which existing analyst queries rely on.
@@ -22,18 +23,22 @@ def publish_views(window_rides: DataFrame) -> None:
     """Register one window's grid rides, both rankings and the steps between as temporary views.
 
     The rides are stored first, so all views keep showing the same rides if the source changes.
+    Each step of the area ranking is built from the views before it, so it can be retraced.
     """
     rides = materialize(window_rides)
-    balance = areas.taxi_balance(areas.ride_ends(rides))
+    dropoffs, pickups = areas.dropoff_counts(rides), areas.pickup_counts(rides)
+    ends, medians = areas.joined_ends(dropoffs, pickups), areas.median_profit(rides)
+    empty_taxis = areas.taxi_balance(ends).select("area", "ntaxis")
+    candidates = areas.joined_profitability(empty_taxis, medians)
     views = {
         "rides": rides,
         "top_routes": rankings.top_routes(rankings.route_tallies(rides)),
-        "median_profit": areas.median_profit(rides),
-        "dropoffs": areas.dropoff_counts(rides),
-        "pickups": areas.pickup_counts(rides),
-        "balance": balance.select("area", "tota", "totb"),
-        "empty_taxis": balance.select("area", "ntaxis"),
-        "top_areas": rankings.top_areas(rankings.area_tallies(rides)),
+        "median_profit": medians,
+        "dropoffs": dropoffs,
+        "pickups": pickups,
+        "balance": ends,
+        "empty_taxis": empty_taxis,
+        "top_areas": top(candidates, [], rankings.by_profitability()),
     }
     for content, rows in views.items():
         rows.createOrReplaceTempView(VIEW_NAMES[content])

@@ -15,7 +15,7 @@ from cabgrid.operators.parsing import accepted, judge_lines, rejected
 from cabgrid.operators.top import top
 from cabgrid.operators.windows import Windows
 from cabgrid.schema import MESSAGE_QUARANTINE_SCHEMA
-from cabgrid.session import cached
+from cabgrid.session import cached, working_tables
 from cabgrid.sinks.tables import BatchLog
 from cabgrid.sources.topics import Start, Topic
 from cabgrid.streaming.refresh_log import RefreshLog, observed
@@ -91,7 +91,7 @@ class Consumer(ABC):
         return self
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
+        with working_tables(), cached(batch) as rows:
             # Streaming state is saved only as a batch is read, even one that is already stored.
             rows.write.format("noop").mode("append").save()
             self.write_batch(rows, batch_id)
@@ -129,7 +129,7 @@ def window_secs() -> Column:
 
 def window_partition(windows: Windows) -> Column:
     """Splits a table of windows into runs of them: days, if they slide by five minutes."""
-    return round_down("window", WINDOWS_PER_PARTITION * windows.slide)
+    return round_down("window", max(WINDOWS_PER_PARTITION * windows.slide, windows.length))
 
 
 def latest_by(count: str, *keys: str) -> Callable[[DataFrame], DataFrame]:

@@ -76,9 +76,9 @@ class FinalRankings(Consumer):
         clocks = PartitionClocks.load(self._folder)
         if batch_id <= clocks.batch_id:
             return
-        advanced = clocks.after(rows, batch_id)
+        advanced, marked = clocks.advance(rows, batch_id)
         was_open, still_open = self._first_open_window(clocks), self._first_open_window(advanced)
-        timely = with_route(clocks.mark(rows).where(~is_late(self._lateness_secs)))
+        timely = with_route(marked.where(~is_late(self._lateness_secs)))
         pane, needed = [self._windows.pane_of()], F.col("pane") >= still_open
         # Each step reads only what later steps replace, so a replay can resume at any of them.
         with cached(timely.withColumnRenamed("msg_offset", "ride_seq")) as rides:

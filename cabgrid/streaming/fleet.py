@@ -109,7 +109,8 @@ class Shifts(Consumer):
         spells = self._shifts.read(days).unionByName(_add_spells(rows, stretch))
 
         in_order = Window.partitionBy("hack_license").orderBy("first_dropoff")
-        worked_until = F.max("last_dropoff").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        worked_until = F.max("last_dropoff").over(earlier)
         after_break = to_seconds("first_dropoff") - to_seconds(worked_until) > self._break_secs
         breaks_so_far = F.count_if("after_break").over(in_order)
         shifts = _add_spells(spells.withColumn("after_break", after_break), breaks_so_far)
@@ -173,7 +174,7 @@ class QuickTurnarounds(Consumer):
             event(pickup, last_pickup=pickup),
             event(pickup - wait, next_pickup=pickup),
         )
-        seconds = {"pickup": to_seconds("pickup_datetime"), "dropoff": to_seconds("dropoff_datetime")}
+        seconds = {side: to_seconds(f"{side}_datetime") for side in ("pickup", "dropoff")}
         rides = _licensed_rides(judged).withColumns(seconds).where(dropoff > pickup)
         return rides.select("hack_license", events)
 

@@ -7,14 +7,16 @@ batches, this depends neither on how messages are batched nor on which partition
 
 import json
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgrid.files import Folder
 from cabgrid.functions.clock import MINUTE, from_seconds, to_seconds
-from cabgrid.operators.sequences import max_before, scan
+from cabgrid.operators.sequences import max_before, scan_blocks
 from cabgrid.schema import RIDE_FIELDS, RIDE_SCHEMA
+from cabgrid.session import cached, shuffle_partitions
 from cabgrid.sinks.tables import BatchLog
 from cabgrid.streaming.consumer import Consumer, live_rides
 
@@ -27,6 +29,12 @@ MARKED_SCHEMA = (
 )
 
 
+def _by_partition(values: dict[int, int]) -> Column:
+    """The value for a row's topic partition; null if there is none."""
+    pairs = F.create_map(*(F.lit(number) for pair in values.items() for number in pair))
+    return pairs.cast("map<int, bigint>")[F.col("msg_partition")]
+
+
 @dataclass(frozen=True)
 class PartitionClocks:
     """Per topic partition, the newest drop-off in seconds and the last offset, as of a batch."""
@@ -36,7 +44,7 @@ class PartitionClocks:
     offsets: dict[int, int] = field(default_factory=dict)
 
     @classmethod
-    def load(cls, folder: Folder) -> "PartitionClocks":
+    def load(cls, folder: Folder) -> Self:
         if not folder.exists(CLOCKS_FILE):
             return cls()
         saved = json.loads(folder.read_text(CLOCKS_FILE))
@@ -50,31 +58,33 @@ class PartitionClocks:
         }
         folder.write_texts({CLOCKS_FILE: json.dumps(saved)})
 
-    def after(self, rides: DataFrame, batch_id: int) -> "PartitionClocks":
-        """The clocks once the next batch of rides has been seen."""
-        newest, offsets = dict(self.newest), dict(self.offsets)
-        per_partition = rides.groupBy("msg_partition").agg(
+    def advance(self, rides: DataFrame, batch_id: int) -> tuple[Self, DataFrame]:
+        """The clocks after the next batch, and its rides with `newest_seen` and `behind_secs`.
+
+        Both columns are null for the first ride that a partition ever has.
+        """
+        spans = rides.groupBy("msg_partition").agg(
             F.min("msg_offset"), F.max("msg_offset"), to_seconds(F.max("dropoff_datetime"))
         )
-        for partition, first, last, dropoff in per_partition.collect():
-            if partition in offsets and first <= offsets[partition]:
+        firsts, lasts, newest = {}, {}, dict(self.newest)
+        for partition, first, last, dropoff in spans.collect():
+            if partition in self.offsets and first <= self.offsets[partition]:
                 raise ValueError(f"partition {partition} went back to offset {first}")
-            offsets[partition] = last
+            firsts[partition], lasts[partition] = first, last
             newest[partition] = max(dropoff, newest.get(partition, dropoff))
-        return PartitionClocks(batch_id, newest, offsets)
-
-    def mark(self, rides: DataFrame) -> DataFrame:
-        """Add `newest_seen` and `behind_secs` to the next batch; null for a partition's first."""
-        seen = F.col("newest_seen")
-        if self.newest:
-            clocks = F.map_from_arrays(F.lit(list(self.newest)), F.lit(list(self.newest.values())))
-            seen = F.greatest(seen, from_seconds(clocks[F.col("msg_partition")]))
+
+        # Equal stretches of its offsets share out even the busiest partition among all tasks.
+        blocks = shuffle_partitions(rides.sparkSession)
+        block = F.width_bucket("msg_offset", _by_partition(firsts), _by_partition(lasts), blocks)
+        blocked = rides.withColumn("block", F.zeroifnull(block).cast("int"))
         scans = {"newest_seen": max_before("dropoff_datetime")}
-        return (
-            scan(rides, ["msg_partition"], ["msg_offset"], **scans)
+        seen = F.greatest("newest_seen", from_seconds(_by_partition(self.newest)))
+        marked = (
+            scan_blocks(blocked, ["msg_partition"], ["msg_offset"], **scans)
             .withColumn("newest_seen", seen)
             .withColumn("behind_secs", to_seconds("newest_seen") - to_seconds("dropoff_datetime"))
         )
+        return type(self)(batch_id, newest, self.offsets | lasts), marked.drop("block")
 
 
 def is_late(allowed_secs: int) -> Column:
@@ -98,9 +108,10 @@ class LateRides(Consumer):
         clocks = PartitionClocks.load(self._folder)
         if batch_id <= clocks.batch_id:
             return
-        advanced, marked = clocks.after(rows, batch_id), clocks.mark(rows)
-        self.late.add(marked.where(is_late(self._lateness_secs)), batch_id)
-        self.timely.add(marked.where(~is_late(self._lateness_secs)), batch_id)
+        advanced, marked = clocks.advance(rows, batch_id)
+        with cached(marked) as rides:
+            self.late.add(rides.where(is_late(self._lateness_secs)), batch_id)
+            self.timely.add(rides.where(~is_late(self._lateness_secs)), batch_id)
         advanced.save(self._folder)
 
     def result(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """The live rankings, in which every ride counts however late its message comes."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +40,23 @@ def _best_first() -> list[Column]:
     return [F.desc_nulls_last("score"), F.asc("label")]
 
 
+def _as_routes(places: DataFrame) -> DataFrame:
+    return (
+        places.where(F.col("ranking") == ROUTES)
+        .withColumnsRenamed({"label": "route", "ride_ends": "total"})
+        .select("window", "rank", "route", "total", *ROUTE_POINTS)
+    )
+
+
+def _as_areas(places: DataFrame) -> DataFrame:
+    names = {"label": "area", "plat": "lat", "plng": "lng", "score": "profitability"}
+    return (
+        places.where(F.col("ranking") == AREAS)
+        .select("window", "rank", "label", "plat", "plng", "ntaxis", "medianprofit", "score")
+        .withColumnsRenamed(names)
+    )
+
+
 class LiveRankings(consumer.Consumer):
     """Keeps the table `standings` with the current top routes and areas of every window.
 
@@ -76,6 +93,8 @@ class LiveRankings(consumer.Consumer):
             _entries(self._kinds),
         )
         median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY profit)")
+        if AREAS not in self._kinds:
+            median = F.lit(None).cast("double")
         return (
             consumer.with_event_time(entries, "dropoff_datetime", self._horizon_secs)
             .groupBy(consumer.event_window(self._windows), "ranking", "label")
@@ -83,9 +102,7 @@ class LiveRankings(consumer.Consumer):
                 F.count_if("is_pickup").alias("pickups"),
                 F.count_if(~F.col("is_pickup")).alias("dropoffs"),
                 F.min(F.when(F.col("is_pickup"), F.col("arrival"))).alias("first"),
-                (median if AREAS in self._kinds else F.lit(None).cast("double")).alias(
-                    "medianprofit"
-                ),
+                median.alias("medianprofit"),
             )
             .where((F.col("ranking") == ROUTES) | rankings.has_both_ends())
             .withColumn("window", consumer.window_secs())
@@ -104,37 +121,25 @@ class LiveRankings(consumer.Consumer):
         partitions = self._standings.partitions_of(rows)
         stored = self._standings.read(partitions).drop("rank")
         # With the routes cut to ten, a contest has at most two versions of each area of the grid.
-        versions = (
-            stored.unionByName(changed.where(~is_route).select(stored.columns))
-            .unionByName(top(changed.where(is_route), CONTEST, _best_first()).select(stored.columns))
-            .repartition(*CONTEST)
-        )
+        routes = top(changed.where(is_route), CONTEST, _best_first()).select(stored.columns)
+        areas = changed.where(~is_route).select(stored.columns)
+        versions = stored.union(routes).union(areas).repartition(*CONTEST)
+        current = consumer.latest_by("ride_ends", *CONTEST, "label")(versions)
         rank = F.row_number().over(Window.partitionBy(*CONTEST).orderBy(*_best_first()))
-        ranked = consumer.latest_by("ride_ends", *CONTEST, "label")(versions).withColumn("rank", rank)
+        ranked = current.withColumn("rank", rank)
         standings = ranked.where(~is_route | (F.col("rank") <= TOP))
         self._standings.replace(standings, batch_id, partitions)
 
-    def _places(self) -> DataFrame:
-        return self._standings.read().where(F.col("rank") <= TOP)
+    def _places(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return self._standings.read(partitions).where(F.col("rank") <= TOP)
 
     def top_routes(self) -> DataFrame:
         """The route ranking of every `window`."""
-        return (
-            self._places()
-            .where(F.col("ranking") == ROUTES)
-            .withColumnsRenamed({"label": "route", "ride_ends": "total"})
-            .select("window", "rank", "route", "total", *ROUTE_POINTS)
-        )
+        return _as_routes(self._places())
 
     def top_areas(self) -> DataFrame:
         """The area ranking of every `window`."""
-        names = {"label": "area", "plat": "lat", "plng": "lng", "score": "profitability"}
-        return (
-            self._places()
-            .where(F.col("ranking") == AREAS)
-            .select("window", "rank", "label", "plat", "plng", "ntaxis", "medianprofit", "score")
-            .withColumnsRenamed(names)
-        )
+        return _as_areas(self._places())
 
     def result(self) -> DataFrame:
         """Both rankings side by side."""
@@ -158,11 +163,10 @@ class MapRefresher(LiveRankings):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         super().write_batch(rows, batch_id)
-        partitions = self._standings.partitions()
-        if not partitions:
-            return
-        # The last window to hold a ride begins where the newest complete one ends.
-        newest = self._standings.read([max(partitions, key=int)])
-        end = newest.agg(F.max("window")).first()[0]
-        shown = F.col("window") == end - self._windows.length
-        self.maps.show(iso_time(end), self.top_routes().where(shown), self.top_areas().where(shown))
+        # The last window to hold a ride begins where the newest complete one ends, so both lie in
+        # the last two partitions.
+        recent = self._places(sorted(self._standings.partitions(), key=int)[-2:])
+        end = recent.agg(F.max("window")).first()[0]
+        if end is not None:
+            shown = recent.where(F.col("window") == end - self._windows.length)
+            self.maps.show(iso_time(end), _as_routes(shown), _as_areas(shown))

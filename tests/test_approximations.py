@@ -34,7 +34,8 @@ def profits_by(data: str, rides: str, keys: str) -> dict:
 def test_profit_quantiles_from_stored_sketches(spark, data):
     exact = profits_by(data, sql.GRID_RIDES, "start_cell_id")
     rows = sorted(areas.area_profit_quantiles_approx(spark, data).collect())
-    assert [row[:2] for row in rows] == [(*k, pct) for k in sorted(exact) for pct in (10, 50, 90, 99)]
+    keys = [(*area, percent) for area in sorted(exact) for percent in (10, 50, 90, 99)]
+    assert [row[:2] for row in rows] == keys
     assert rows == sorted(rows, key=lambda row: (row.area, row.profit, row.pct))
     for area, percent, pickups, profit in rows:
         assert pickups == len(exact[area,])
@@ -43,9 +44,10 @@ def test_profit_quantiles_from_stored_sketches(spark, data):
 
 def test_sketches_stay_small_and_answer_for_a_range_of_days(spark):
     number = F.col("id")
+    day = F.date_add(F.lit(date(2025, 6, 1)), (number / 100_000).cast("int"))
     rides = spark.range(300_000).select(
         F.lit("1.1").alias("start_cell_id"),
-        F.date_add(F.lit(date(2025, 6, 1)), (number / 100_000).cast("int")).alias("dropoff_datetime"),
+        day.alias("dropoff_datetime"),
         number.cast("string").alias("medallion"),
         number.cast("double").alias("fare_amount"),
         F.lit(0.0).alias("tip_amount"),

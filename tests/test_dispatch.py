@@ -190,7 +190,8 @@ def test_chains_are_valid_and_leave_no_link_to_add(spark, data, many_tasks):
         for seq, x1, y1, pickup, x2, y2, dropoff in sql_rows(
             data,
             f"""SELECT ride_seq, start_cell_x, start_cell_y, {sql.secs("pickup_datetime")},
-                end_cell_x, end_cell_y, {sql.secs("dropoff_datetime")} FROM ({sql.CURATED_RIDES})""",
+                end_cell_x, end_cell_y, {sql.secs("dropoff_datetime")}
+            FROM ({sql.CURATED_RIDES})""",
         )
     }
 

@@ -159,7 +159,7 @@ def test_live_fares_are_checked_against_the_least_squares_tariff(spark, data):
 
 
 def test_tariff_fits_when_distance_and_duration_cannot_be_told_apart(spark, tmp_path):
-    reports = [ride(secs=100 * n, trip_distance=1.0 * n, fare_amount=3 + 2.0 * n) for n in (1, 2, 4)]
+    reports = [ride(secs=100 * n, trip_distance=n, fare_amount=3 + 2 * n) for n in (1.0, 2.0, 4.0)]
     rides, tariff = frame(spark, "rides", reports), TariffModel(str(tmp_path))
     tariff.fit(rides)
     for row in tariff.predict(rides).collect():
