@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabgrid.files import Folder
 from cabgrid.functions import ride
-from cabgrid.operators.parsing import SHORT, accepted, is_accepted, judge_lines, malformed
+from cabgrid.operators import parsing
 from cabgrid.schema import LINE_QUARANTINE_SCHEMA, RIDE_FIELDS, RIDE_SCHEMA
 from cabgrid.session import cached
 from cabgrid.sinks.tables import BatchLog
@@ -37,7 +37,7 @@ class RideLoader:
         # One task unpacks a gzip file, however large; all tasks then share the parsing.
         lines = stream_trip_files(self._spark, files_path, cores * BYTES_PER_CORE)
         (
-            judge_lines(lines.repartition(cores), "line_text")
+            parsing.judge_lines(lines.repartition(cores), "line_text")
             .writeStream.foreachBatch(self._write_batch)
             .option("checkpointLocation", f"{self._path}/progress")
             .trigger(availableNow=True)
@@ -46,10 +46,9 @@ class RideLoader:
         )
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        is_short = F.col("verdict") == SHORT
         with cached(batch) as judged:
             (
-                accepted(judged)
+                parsing.accepted(judged)
                 .drop("line_text")
                 .withColumns({"dropoff_date": ride.dropoff_date(), "batch": F.lit(batch_id)})
                 .write.mode("overwrite")
@@ -57,11 +56,11 @@ class RideLoader:
                 .partitionBy("dropoff_date", "batch")
                 .parquet(f"{self._path}/rides")
             )
-            self.quarantine.add(malformed(judged).hint("rebalance"), batch_id)
+            self.quarantine.add(parsing.malformed(judged).hint("rebalance"), batch_id)
             receipts = judged.groupBy("file_name").agg(
-                F.count_if(is_accepted()).alias("stored"),
-                F.count_if(~is_accepted() & ~is_short).alias("quarantined"),
-                F.count_if(is_short).alias("dropped"),
+                F.count_if(parsing.is_accepted()).alias("stored"),
+                F.count_if(parsing.is_malformed()).alias("quarantined"),
+                F.count_if(F.col("verdict") == parsing.SHORT).alias("dropped"),
             )
             self.receipts.add(receipts, batch_id)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cabgrid.archive.corrections import latest_versions
 from cabgrid.functions.clock import DAY, from_seconds, midnight_secs
 from cabgrid.operators.grid import grid_rides
-from cabgrid.operators.rankings import PLACES_SCHEMA, windowed_rankings
+from cabgrid.operators.places import SCORES_SCHEMA, as_scores, windowed_places
 from cabgrid.operators.windows import HALF_HOURS, Windows
 from cabgrid.schema import RIDE_FIELDS
 from cabgrid.session import broadcast_if_small, materialize
@@ -57,12 +57,15 @@ class RankingHistory:
     """Both rankings of every window, in a table that can be repaired window by window."""
 
     def __init__(self, spark: SparkSession, path: str, windows: Windows = HALF_HOURS):
-        self._table = VersionedTable(spark, path, PLACES_SCHEMA, window_date())
+        self._table = VersionedTable(spark, path, f"window bigint, {SCORES_SCHEMA}", window_date())
         self._windows = windows
 
+    def _rank(self, rides: DataFrame) -> DataFrame:
+        return as_scores(windowed_places(grid_rides(rides), self._windows), "window")
+
     def start(self, rides: DataFrame) -> None:
         """Rank all windows of the archive, unless the history has been started before."""
-        self._table.replace(windowed_rankings(grid_rides(rides), self._windows), version=0)
+        self._table.replace(self._rank(rides), version=0)
 
     def read(self) -> DataFrame:
         return self._windows.with_start(self._table.read())
@@ -93,8 +96,8 @@ class RankingHistory:
             .select(reports)
             .unionByName(winners.where(~F.col("voided")).select(reports))
         )
-        ranked = materialize(windowed_rankings(grid_rides(current), windows))
-        new, stored = ranked.join(touched, "window", "left_semi"), table.read(days)
+        new = materialize(self._rank(current)).join(touched, "window", "left_semi")
+        stored = table.read(days)
         changes = materialize(_differences(stored.join(touched, "window", "left_semi"), new))
         if not changes.isEmpty():
             repaired = stored.join(touched, "window", "left_anti").unionByName(new)

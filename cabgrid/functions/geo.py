@@ -98,6 +98,11 @@ def route_id(start: Column | str, end: Column | str) -> Column:
     return F.concat_ws(";", start, end)
 
 
+def is_route_id(label: Column | str) -> Column:
+    """Tells the id of a route from that of a cell."""
+    return as_column(label).contains(";")
+
+
 def cell_position(x: Column | str, y: Column | str) -> tuple[Column, Column]:
     """The latitude and longitude at which a map draws a cell."""
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabgrid.functions import ride
 from cabgrid.functions.clock import DAY
 from cabgrid.functions.values import one_row_each, record
-from cabgrid.operators import rankings
+from cabgrid.operators import places
 from cabgrid.operators.levels import level_extremes
 from cabgrid.operators.windows import HALF_HOURS, Windows
 
@@ -57,8 +57,12 @@ def taxi_balance(ends: DataFrame) -> DataFrame:
 
 def median_profit(rides: DataFrame) -> DataFrame:
     """Per start area: its pickups, the first one's point and their exact lower median profit."""
-    figures = rankings.area_figures(rankings.area_tallies(rides))
-    return figures.where(F.col("pickups") > 0).drop("dropoffs")
+    return (
+        places.figures(places.tally(rides, kinds=[places.AREAS]))
+        .where(F.col("pickups") > 0)
+        .select("label", "pickups", "plat", "plng", "medianprofit")
+        .withColumnsRenamed({"label": "area", "plat": "lat", "plng": "lng"})
+    )
 
 
 def joined_profitability(balance: DataFrame, medians: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ def joined_profitability(balance: DataFrame, medians: DataFrame) -> DataFrame:
     return (
         balance.join(medians, "area")
         .select("area", "lat", "lng", "ntaxis", "medianprofit")
-        .withColumn("profitability", rankings.profit_per_taxi())
+        .withColumn("profitability", places.profit_per_taxi())
     )
 
 

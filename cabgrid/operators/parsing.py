@@ -65,6 +65,11 @@ def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
+def is_malformed() -> Column:
+    """Whether a file's line is rejected and worth a look, as blank and short ones are not."""
+    return ~F.col("verdict").isin(ACCEPTED, SHORT)
+
+
 def parse_lines(lines: DataFrame, text: str) -> DataFrame:
     """Like `judge_lines`, but only accepted lines have any ride fields."""
     return judge_lines(lines, text).withColumns(
@@ -83,5 +88,5 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 
 def malformed(judged: DataFrame) -> DataFrame:
-    """The rejected lines of a file that are worth a look: all but the blank and short ones."""
-    return rejected(judged).where(F.col("reason") != SHORT)
+    """The rejected lines of a file that belong in its quarantine."""
+    return rejected(judged.where(is_malformed()))

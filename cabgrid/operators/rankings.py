@@ -1,11 +1,6 @@
-"""The two rankings: most frequent routes and most profitable areas.
+"""The two rankings of grid rides: most frequent routes and most profitable areas.
 
-Both start from *tallies* of grid rides: partial aggregates that can be added up, so the same
-code ranks a whole archive, its hours of the day, sliding windows and the batches of a stream.
-`by` names the groups within which to rank.
-
-A route or area is drawn at the points of its first ride by arrival, which makes the result
-independent of row order and partitioning.
+Each function gives one ranking; `places` gives both from a single pass.
 """
 
 from collections.abc import Sequence
@@ -13,176 +8,57 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid.functions import ride
-from cabgrid.functions.values import one_row_each, record
-from cabgrid.operators.quantiles import lower_median, summarize
+from cabgrid.operators import places
+from cabgrid.operators.places import AREAS
 from cabgrid.operators.top import top
 from cabgrid.operators.windows import HALF_HOURS, Windows
 
-ROUTES = "routes"
-AREAS = "areas"
-
-ROUTE_POINTS = {
-    "plat": "pickup_latitude",
-    "plng": "pickup_longitude",
-    "dlat": "dropoff_latitude",
-    "dlng": "dropoff_longitude",
-}
-AREA_POINT = {"lat": "pickup_latitude", "lng": "pickup_longitude"}
-
-ROUTE_TALLY_SCHEMA = (
-    "route string, total bigint, "
-    "ride_seq bigint, plat double, plng double, dlat double, dlng double"
-)
-AREA_TALLY_SCHEMA = (
-    "area string, profit double, pickups bigint, dropoffs bigint, "
-    "ride_seq bigint, lat double, lng double"
-)
-PLACES_SCHEMA = "window bigint, ranking string, rank int, label string, score double"
-
-
-def _first_ride(coordinates: Sequence[str]) -> list[Column]:
-    """Aggregates for the ride with the least `ride_seq`.
-
-    One `min_by` per coordinate keeps the buffers of fixed width, so Spark aggregates by hashing
-    rather than by sorting. `ride_seq` is unique, so all come from the same ride.
-    """
-    points = [F.min_by(name, "ride_seq").alias(name) for name in coordinates]
-    return [F.min("ride_seq").alias("ride_seq"), *points]
-
-
-def add_route_tallies(tallies: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
-    return tallies.groupBy(*by, "route").agg(
-        F.sum("total").alias("total"), *_first_ride(ROUTE_POINTS)
-    )
-
 
-def route_tallies(rides: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
-    """Per group and route: its `total` of rides, and the number and points of the first one."""
-    points = {name: F.col(source) for name, source in ROUTE_POINTS.items()}
-    return add_route_tallies(rides.withColumns({"total": F.lit(1), **points}), by)
+def _add_totals(totals: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+    return totals.groupBy(*by, "route").agg(F.sum("total").alias("total"), *places.first_ride())
 
 
-def top_routes(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ten most travelled routes of each group; ties go to the first route as text."""
-    return top(tallies.drop("ride_seq"), by, [F.desc("total"), F.asc("route")])
+def _count_routes(rides: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+    return _add_totals(rides.select("*", F.lit(1).alias("total"), *places.points()), by)
 
 
-def add_area_tallies(tallies: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
-    return tallies.groupBy(*by, "area", "profit").agg(
-        F.sum("pickups").alias("pickups"),
-        F.sum("dropoffs").alias("dropoffs"),
-        *_first_ride(AREA_POINT),
-    )
+def route_totals(rides: DataFrame) -> DataFrame:
+    """Every route with its `total` of rides and the points of the first one."""
+    return _count_routes(rides, []).drop("ride_seq")
 
 
-def area_tallies(rides: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
-    """Per group, area and profit: `pickups` with the first one's point, and `dropoffs`.
+def by_total() -> list[Column]:
+    return [F.desc("total"), F.asc("route")]
 
-    Each ride gives a row to its start and to its end area, so one scan and no join yields the
-    profit histogram and the taxi balance together. Drop-offs count under the null profit.
-    """
-    ends = one_row_each(
-        record(area=F.col("start_cell_id"), profit=ride.profit(), pickups=1, dropoffs=0),
-        record(area=F.col("end_cell_id"), profit=None, pickups=0, dropoffs=1),
-    )
-    point = {name: F.col(source) for name, source in AREA_POINT.items()}
-    pickup_seq = F.when(F.col("pickups") > 0, F.col("ride_seq"))
-    events = rides.select("*", ends).withColumns({"ride_seq": pickup_seq, **point})
-    return add_area_tallies(events, by)
 
+def top_routes(rides: DataFrame) -> DataFrame:
+    """The ten most travelled routes; ties go to the first route as text."""
+    return top(route_totals(rides), [], by_total())
 
-def area_figures(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and area: `pickups`, `dropoffs`, `lat`, `lng` and the exact `medianprofit`."""
-    return summarize(
-        tallies,
-        [*by, "area"],
-        "profit",
-        F.sum("pickups").alias("pickups"),
-        F.sum("dropoffs").alias("dropoffs"),
-        *_first_ride(AREA_POINT),
-        lower_median("profit").alias("medianprofit"),
-        n="pickups",
-    ).drop("ride_seq")
 
-
-def has_both_ends() -> Column:
-    """Only areas where rides both start and end are ranked."""
-    return (F.col("pickups") > 0) & (F.col("dropoffs") > 0)
-
-
-def net_taxis() -> Column:
-    """Taxis left empty in an area: drop-offs minus pickups, which may be negative."""
-    return F.col("dropoffs") - F.col("pickups")
-
-
-def profit_per_taxi() -> Column:
-    """Null where the taxis net to zero; such areas rank last."""
-    return F.try_divide("medianprofit", "ntaxis")
+def windowed_top_routes(rides: DataFrame, windows: Windows = HALF_HOURS) -> DataFrame:
+    """The route ranking of every `window` of drop-off time."""
+    # A route has one row per pane however busy it is. Gathering these before they are copied
+    # into the windows spares the shuffle all the copies.
+    panes = _count_routes(rides, [windows.pane_of()]).repartition("route")
+    totals = _add_totals(windows.spread(panes), ["window"]).drop("ride_seq")
+    return top(totals, ["window"], by_total())
 
 
-def area_profitability(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Median profit per empty taxi of every area that can be ranked."""
-    return (
-        area_figures(tallies, by)
-        .where(has_both_ends())
-        .select(*by, "area", "lat", "lng", net_taxis().alias("ntaxis"), "medianprofit")
-        .withColumn("profitability", profit_per_taxi())
-    )
+def area_profitability(rides: DataFrame) -> DataFrame:
+    """Median profit per empty taxi of every area in which rides both start and end."""
+    return places.as_areas(places.candidates(places.figures(places.tally(rides, kinds=[AREAS]))))
 
 
 def by_profitability() -> list[Column]:
     return [F.desc_nulls_last("profitability"), F.asc("area")]
 
 
-def top_areas(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ten most profitable areas of each group; ties go to the first area as text."""
-    return top(area_profitability(tallies, by), by, by_profitability())
-
-
-def top_routes_of_panes(panes: DataFrame, windows: Windows) -> DataFrame:
-    """The route ranking of each `window`, from route tallies by `pane`."""
-    # A route has one row per pane however busy it is. Gathering these before they are copied
-    # into the windows spares the shuffle all the copies.
-    copies = windows.spread(panes.repartition("route"))
-    return top_routes(add_route_tallies(copies, ["window"]), ["window"])
-
-
-def top_areas_of_panes(panes: DataFrame, windows: Windows) -> DataFrame:
-    """The area ranking of each `window`, from area tallies by `pane`."""
-    candidates = area_profitability(windows.spread_by(panes, "area"), ["window", "run"])
-    return top(candidates.drop("run"), ["window"], by_profitability())
-
-
-def windowed_top_routes(rides: DataFrame, windows: Windows = HALF_HOURS) -> DataFrame:
-    """The route ranking of every `window` of drop-off time."""
-    return top_routes_of_panes(route_tallies(rides, [windows.pane_of()]), windows)
+def top_areas(rides: DataFrame) -> DataFrame:
+    """The ten most profitable areas; ties go to the first area as text."""
+    return top(area_profitability(rides), [], by_profitability())
 
 
 def windowed_top_areas(rides: DataFrame, windows: Windows = HALF_HOURS) -> DataFrame:
     """The area ranking of every `window` of drop-off time."""
-    return top_areas_of_panes(area_tallies(rides, [windows.pane_of()]), windows)
-
-
-def side_by_side(routes: DataFrame, areas: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Both rankings in one shape: the groups, `ranking`, `rank`, `label` and `score`."""
-
-    def places(ranked: DataFrame, ranking: str, label: str, score: str) -> DataFrame:
-        return ranked.select(
-            *by,
-            F.lit(ranking).alias("ranking"),
-            "rank",
-            F.col(label).alias("label"),
-            F.col(score).cast("double").alias("score"),
-        )
-
-    return places(routes, ROUTES, "route", "total").unionByName(
-        places(areas, AREAS, "area", "profitability")
-    )
-
-
-def windowed_rankings(rides: DataFrame, windows: Windows = HALF_HOURS) -> DataFrame:
-    """Both rankings of every `window`, side by side."""
-    return side_by_side(
-        windowed_top_routes(rides, windows), windowed_top_areas(rides, windows), ["window"]
-    )
+    return places.as_areas(places.windowed_places(rides, windows, [AREAS]), "window", "rank")

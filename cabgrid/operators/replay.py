@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.clock import from_seconds, to_seconds
 from cabgrid.functions.text import ride_line
+from cabgrid.functions.values import record
 from cabgrid.operators.parsing import accepted, judge_lines
 from cabgrid.operators.sequences import previous, scan_blocks, sum_before, with_blocks
 from cabgrid.session import materialize
@@ -54,11 +55,11 @@ def compress_time(
 ) -> DataFrame:
     """Move pickups and drop-offs `speed` times closer to the anchor's, rounding down to seconds.
 
-    Metered time and distance stay as they are.
+    Metered time and distance stay as they are. Without an anchor there is no ride to move.
     """
     _check_speed(speed)
     if anchor is None:
-        return rides.limit(0)
+        return rides
 
     def compressed(time: str, origin: int) -> Column:
         return from_seconds(origin + F.floor((to_seconds(time) - origin) / speed))
@@ -72,15 +73,15 @@ def compress_time(
     )
 
 
-def to_messages(rides: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """Rides as keyed messages, numbered by their line and timed by their drop-off."""
+def message(partitions: int = TOPIC_PARTITIONS) -> Column:
+    """A ride as a keyed message, numbered by its line and timed by its drop-off."""
     key = F.substring("medallion", 1, KEY_CHARS)
-    return rides.select(
-        F.col("line_id").alias("msg_offset"),
-        F.pmod(F.hash(key), F.lit(partitions)).alias("msg_partition"),
-        F.col("dropoff_datetime").alias("msg_time"),
-        key.alias("msg_key"),
-        ride_line().alias("msg_value"),
+    return record(
+        msg_offset=F.col("line_id"),
+        msg_partition=F.pmod(F.hash(key), F.lit(partitions)),
+        msg_time=F.col("dropoff_datetime"),
+        msg_key=key,
+        msg_value=ride_line(),
     )
 
 

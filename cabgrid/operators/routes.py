@@ -10,6 +10,7 @@ from cabgrid.functions import geo, ride
 from cabgrid.functions.clock import HOUR, period_of_day, round_down, to_seconds
 from cabgrid.functions.values import is_finite, record
 from cabgrid.operators import quantiles
+from cabgrid.operators.rankings import by_total
 from cabgrid.operators.top import top
 from cabgrid.session import materialize
 
@@ -39,7 +40,7 @@ def top_routes_by_cell_size(rides: DataFrame, sizes: Sequence[int] = CELL_SIZES)
         .groupBy("cell_m", "dropoff_date", route.alias("route"))
         .agg(F.sum("total").alias("total"))
     )
-    return top(totals, ["cell_m", "dropoff_date"], [F.desc("total"), F.asc("route")])
+    return top(totals, ["cell_m", "dropoff_date"], by_total())
 
 
 def travel_times(curated: DataFrame) -> DataFrame:

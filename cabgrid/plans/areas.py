@@ -21,6 +21,16 @@ def area_median_profit_approx(
     return areas.approximate_median_profit(read_grid_rides(spark, data_dir), accuracy=accuracy)
 
 
+def area_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rides end in each area: the supply of empty taxis."""
+    return areas.dropoff_counts(read_grid_rides(spark, data_dir))
+
+
+def area_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rides start in each area: the demand for empty taxis."""
+    return areas.pickup_counts(read_grid_rides(spark, data_dir))
+
+
 def area_empty_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop-offs, pickups and net empty taxis of each drop-off area over the whole archive."""
     return areas.taxi_balance(areas.ride_ends(read_grid_rides(spark, data_dir)))

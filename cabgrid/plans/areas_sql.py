@@ -7,6 +7,10 @@ _BALANCE = "area, dropoffs AS tota, coalesce(pickups, 0) AS totb, tota - totb AS
 
 AREA_MEDIAN_PROFIT = sql.start_areas(sql.GRID_RIDES)
 
+AREA_DROPOFFS = f"SELECT area, dropoffs AS tota FROM ({sql.end_areas(sql.GRID_RIDES)})"
+
+AREA_PICKUPS = f"SELECT area, pickups AS totb FROM ({AREA_MEDIAN_PROFIT})"
+
 AREA_EMPTY_TAXIS = f"""
 SELECT {_BALANCE}
 FROM ({sql.end_areas(sql.GRID_RIDES)}) LEFT JOIN ({AREA_MEDIAN_PROFIT}) USING (area)"""

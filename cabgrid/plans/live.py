@@ -1,7 +1,7 @@
 """Jobs that play the recorded topic to a streaming consumer and give the consumer's result.
 
-The recording is published to a folder topic below `output` and consumed in several batches.
-Running a job again with the same `output` takes up only the messages that are new.
+The recording is consumed in several batches, and the consumer keeps its tables and its progress
+in `output`. Running a job again with the same `output` takes up only the messages that are new.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.clock import moment
 from cabgrid.operators.areas import MEDIAN_ACCURACY
-from cabgrid.operators.rankings import AREAS, ROUTES
+from cabgrid.operators.places import AREAS, ROUTES
 from cabgrid.operators.windows import HALF_HOURS, Windows
 from cabgrid.session import broadcast_if_small, materialize, new_folder
-from cabgrid.sources.tables import read_messages, read_rides
-from cabgrid.sources.topics import OFFSET_ORDER, FolderTopic, Start, open_topic
+from cabgrid.sources.tables import read_messages, read_rides, table_path
+from cabgrid.sources.topics import OFFSET_ORDER, FolderTopic, Start, open_topic, recorded_topic
 from cabgrid.streaming.areas import AreaMedians, DemandSurges
 from cabgrid.streaming.arrivals import RoutesByArrival
 from cabgrid.streaming.consumer import REFRESH_SECS, Consumer
@@ -40,11 +40,11 @@ def _play(
     data_dir: str,
     consumer: Consumer,
     quarantine: bool = False,
-    order: Sequence[str] = OFFSET_ORDER,
+    order: Sequence[str] | None = None,
     interval_secs: float = REFRESH_SECS,
 ) -> DataFrame:
-    topic = _topic_of(consumer)
-    topic.mirror(read_messages(consumer.spark, data_dir), order=order)
+    recording = table_path(data_dir, "ride_messages")
+    topic = recorded_topic(consumer.spark, recording, f"{consumer.path}/topic", order)
     return consumer.run(topic, interval_secs=interval_secs, quarantine=quarantine).result()
 
 
@@ -112,7 +112,8 @@ def stream_late_rides(
     lateness_secs: int = ALLOWED_LATENESS_SECS,
 ) -> DataFrame:
     """The rides that arrive too far behind their partition: what a lateness limit would lose."""
-    return _play(data_dir, LateRides(spark, _home(spark, output), lateness_secs))
+    consumer = LateRides(spark, _home(spark, output), lateness_secs)
+    return _play(data_dir, consumer, order=OFFSET_ORDER)
 
 
 def stream_rankings_on_time(
@@ -124,7 +125,8 @@ def stream_rankings_on_time(
     """Both rankings without the late rides, each window written once when it is final."""
     recorded = read_messages(spark, data_dir).select("msg_partition").distinct()
     partitions = [row.msg_partition for row in recorded.collect()]
-    return _play(data_dir, FinalRankings(spark, _home(spark, output), partitions, lateness_secs))
+    consumer = FinalRankings(spark, _home(spark, output), partitions, lateness_secs)
+    return _play(data_dir, consumer, order=OFFSET_ORDER)
 
 
 def stream_routes_by_arrival(

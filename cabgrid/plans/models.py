@@ -18,7 +18,7 @@ from cabgrid.models.destinations import DestinationModel
 from cabgrid.models.duration import DurationModel
 from cabgrid.models.evaluation import report
 from cabgrid.models.tips import TipModel
-from cabgrid.operators.rankings import ROUTE_POINTS
+from cabgrid.operators.places import POINTS
 from cabgrid.session import materialize, new_folder
 from cabgrid.sinks.tables import write_partitions
 from cabgrid.sources.tables import read_curated_rides, read_grid_rides, read_rides
@@ -48,7 +48,7 @@ def trip_duration_model(
     spark: SparkSession, data_dir: str, output: str | None = None, test_day: date = TEST_DAY
 ) -> DataFrame:
     """How long each held-out ride took, and how long the model expected at pickup."""
-    columns = ("dropoff_datetime", *ROUTE_POINTS.values())
+    columns = ("dropoff_datetime", *POINTS.values())
     training, test = _split_rides(spark, data_dir, test_day, *columns)
     model = DurationModel(_model_path(spark, output, "duration_model"))
     model.fit(training)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cabgrid.archive.ranking_history import backfill
 from cabgrid.functions.clock import is_weekend
-from cabgrid.operators import rankings
+from cabgrid.operators import areas, places, rankings
 from cabgrid.operators.history import newest_window
+from cabgrid.operators.top import top
 from cabgrid.operators.windows import HALF_HOURS, Windows
 from cabgrid.session import new_folder
 from cabgrid.sinks import maps, views
@@ -17,22 +18,33 @@ from cabgrid.sources.tables import read_grid_rides
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full origin-destination table, with a real ride's points for drawing each route."""
-    return rankings.route_tallies(read_grid_rides(spark, data_dir)).drop("ride_seq")
+    return rankings.route_totals(read_grid_rides(spark, data_dir))
 
 
 def freq_routes_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most travelled routes of the whole archive."""
-    return rankings.top_routes(rankings.route_tallies(read_grid_rides(spark, data_dir)))
+    return rankings.top_routes(read_grid_rides(spark, data_dir))
 
 
 def profit_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median profit per empty taxi of every area in which rides both start and end."""
-    return rankings.area_profitability(rankings.area_tallies(read_grid_rides(spark, data_dir)))
+    return rankings.area_profitability(read_grid_rides(spark, data_dir))
 
 
 def profit_areas_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten areas of the whole archive with the highest median profit per empty taxi."""
-    return rankings.top_areas(rankings.area_tallies(read_grid_rides(spark, data_dir)))
+    return rankings.top_areas(read_grid_rides(spark, data_dir))
+
+
+def profit_areas_top10_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same ten areas from separate tables of drop-offs, pickups and medians, as a cross-check.
+
+    This reads the rides three times rather than once.
+    """
+    rides = read_grid_rides(spark, data_dir)
+    ends = areas.joined_ends(areas.dropoff_counts(rides), areas.pickup_counts(rides))
+    candidates = areas.joined_profitability(areas.taxi_balance(ends), areas.median_profit(rides))
+    return top(candidates, [], rankings.by_profitability())
 
 
 def freq_routes_windowed(
@@ -68,9 +80,7 @@ def rankings_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
         "hour_of_day": F.hour("dropoff_datetime"),
     }
     rides, by = read_grid_rides(spark, data_dir).withColumns(groups), list(groups)
-    routes = rankings.top_routes(rankings.route_tallies(rides, by), by)
-    areas = rankings.top_areas(rankings.area_tallies(rides, by), by)
-    return rankings.side_by_side(routes, areas, by)
+    return places.as_scores(places.top_places(places.tally(rides, by), by), *by)
 
 
 def current_window_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,15 +93,13 @@ def current_window_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_window_freq_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top routes of the archive's newest complete window."""
     rides, window_end = newest_window(read_grid_rides(spark, data_dir))
-    ranked = rankings.top_routes(rankings.route_tallies(rides))
-    return ranked.select(window_end.alias("window_end"), "*")
+    return rankings.top_routes(rides).select(window_end.alias("window_end"), "*")
 
 
 def latest_window_profit_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top areas of the archive's newest complete window."""
     rides, window_end = newest_window(read_grid_rides(spark, data_dir))
-    ranked = rankings.top_areas(rankings.area_tallies(rides))
-    return ranked.select(window_end.alias("window_end"), "*")
+    return rankings.top_areas(rides).select(window_end.alias("window_end"), "*")
 
 
 def map_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +115,6 @@ def map_area_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_frames_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every window's rankings as a time-lapse frame; gives the stored lines and markers."""
     path = f"{output or new_folder(spark, 'export')}/map_frames"
-    rides = read_grid_rides(spark, data_dir)
-    routes = HALF_HOURS.with_end(rankings.windowed_top_routes(rides))
-    areas = HALF_HOURS.with_end(rankings.windowed_top_areas(rides))
-    maps.write_frames(routes, areas, path)
+    ranked = places.windowed_places(read_grid_rides(spark, data_dir))
+    maps.write_frames(HALF_HOURS.with_end(ranked), path)
     return maps.frame_items(maps.read_frames(spark, path))

@@ -12,6 +12,8 @@ PROFIT_AREAS = sql.profitability(sql.GRID_RIDES)
 
 PROFIT_AREAS_TOP10 = sql.top_areas(sql.GRID_RIDES)
 
+PROFIT_AREAS_TOP10_JOINED = PROFIT_AREAS_TOP10
+
 FREQ_ROUTES_WINDOWED = sql.with_window_end(sql.top_routes(WINDOWED_RIDES, ["window_start"]))
 
 PROFIT_AREAS_WINDOWED = sql.with_window_end(sql.top_areas(WINDOWED_RIDES, ["window_start"]))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from cabgrid.files import Folder
 from cabgrid.functions.values import one_row_each, record
+from cabgrid.operators.places import AREAS, ROUTES
 from cabgrid.operators.top import TOP
 from cabgrid.session import empty_frame
 
 # The names of the two maps.
-ROUTES_MAP = "FreqRoutes"
-AREAS_MAP = "ProfitAreas"
+MAP_NAMES = {ROUTES: "FreqRoutes", AREAS: "ProfitAreas"}
 
 ITEM_FIELDS = "slot int, label string, lat double, lng double, to_lat double, to_lng double"
 PAYLOAD_SCHEMA = f"map_name string, window_end timestamp_ntz, items array<struct<{ITEM_FIELDS}>>"
@@ -46,17 +46,24 @@ class LiveMaps:
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def show(self, window_end: str, routes: DataFrame, areas: DataFrame) -> None:
-        """Replace both payloads by one window's rankings. Until both are ready, neither changes."""
+    def show(self, window_end: str, places: DataFrame) -> None:
+        """Replace both payloads by one window's places. Until both are ready, neither changes."""
+        is_line = F.col("ranking") == ROUTES
+        item = record(
+            slot=F.col("rank") - 1,
+            label=F.col("label"),
+            lat=F.col("plat"),
+            lng=F.col("plng"),
+            to_lat=F.when(is_line, F.col("dlat")),
+            to_lng=F.when(is_line, F.col("dlng")),
+        )
+        best = places.orderBy("rank").limit(TOP * len(MAP_NAMES))
+        # Spark spells NaN as a string, which keeps the payload valid JSON.
+        rows = best.select("ranking", F.to_json(item).alias("item")).collect()
         payloads = {}
-        for name, items in ((ROUTES_MAP, route_lines(routes)), (AREAS_MAP, area_markers(areas))):
-            # Spark spells NaN as a string, which keeps the payload valid JSON.
-            rows = items.orderBy("slot").limit(TOP).select(F.to_json(F.struct("*"))).collect()
-            payload = {
-                "map_name": name,
-                "window_end": window_end,
-                "items": [json.loads(row[0]) for row in rows],
-            }
+        for ranking, name in MAP_NAMES.items():
+            items = [json.loads(row.item) for row in rows if row.ranking == ranking]
+            payload = {"map_name": name, "window_end": window_end, "items": items}
             payloads[f"{name}.json"] = json.dumps(payload) + "\n"
         self._folder.write_texts(payloads)
 
@@ -72,20 +79,17 @@ class LiveMaps:
         )
 
 
-def _in_rank_order(shape: str) -> Column:
-    ranked = F.when(F.col(shape).isNotNull(), F.struct("rank", shape))
-    return F.sort_array(F.collect_list(ranked))[shape]
+def _in_rank_order(ranking: str, shape: Column) -> Column:
+    ranked = F.when(F.col("ranking") == ranking, record(rank=F.col("rank"), shape=shape))
+    return F.sort_array(F.collect_list(ranked))["shape"]
 
 
-def write_frames(routes: DataFrame, areas: DataFrame, path: str) -> None:
-    """Write one JSON document per `window_end` of two rankings, a line each, in folders by day."""
-    line = F.array(F.array("plat", "plng"), F.array("dlat", "dlng"))
-    shapes = routes.select("window_end", "rank", line.alias("line")).unionByName(
-        areas.select("window_end", "rank", F.array("lat", "lng").alias("marker")),
-        allowMissingColumns=True,
-    )
-    frames = shapes.groupBy("window_end").agg(
-        _in_rank_order("line").alias("lines"), _in_rank_order("marker").alias("markers")
+def write_frames(places: DataFrame, path: str) -> None:
+    """Write the places of each `window_end` as one line of JSON, in folders by day."""
+    pickup, dropoff = F.array("plat", "plng"), F.array("dlat", "dlng")
+    frames = places.groupBy("window_end").agg(
+        _in_rank_order(ROUTES, F.array(pickup, dropoff)).alias("lines"),
+        _in_rank_order(AREAS, pickup).alias("markers"),
     )
     (
         frames.withColumn("day", F.col("window_end").cast("date"))
@@ -106,8 +110,8 @@ def frame_items(frames: DataFrame) -> DataFrame:
     """One row per line or marker of each frame."""
     single_points = F.transform("markers", lambda point: F.array(point))
     maps = one_row_each(
-        record(map_name=ROUTES_MAP, shapes=F.col("lines")),
-        record(map_name=AREAS_MAP, shapes=single_points),
+        record(map_name=MAP_NAMES[ROUTES], shapes=F.col("lines")),
+        record(map_name=MAP_NAMES[AREAS], shapes=single_points),
     )
     first, second = F.get("points", 0), F.get("points", 1)
     return (

@@ -4,7 +4,7 @@ import operator
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cabgrid.functions import ride
@@ -34,10 +34,13 @@ def exported_lines(rides: DataFrame) -> DataFrame:
 
 def write_trip_files(rides: DataFrame, path: str) -> ExportReport:
     """Write the exportable rides in folders by drop-off day, each file in drop-off order."""
+    seen = Observation()
     (
         rides.where(is_exportable())
         .withColumn("dropoff_date", ride.dropoff_date())
         .repartitionByRange("dropoff_datetime", "ride_seq")
+        # After the shuffle, each row is counted once even if tasks run again.
+        .observe(seen, F.count("*").alias("written"))
         .sortWithinPartitions("dropoff_date", "dropoff_datetime", "ride_seq")
         .select(ride_line(), "dropoff_date")
         .write.mode("overwrite")
@@ -45,5 +48,5 @@ def write_trip_files(rides: DataFrame, path: str) -> ExportReport:
         .partitionBy("dropoff_date")
         .text(path, compression="gzip")
     )
-    total, written = rides.agg(F.count("*"), F.count_if(is_exportable())).first()
-    return ExportReport(written, total - written)
+    written = seen.get.get("written", 0)
+    return ExportReport(written, rides.count() - written)

@@ -32,7 +32,7 @@ def publish_views(window_rides: DataFrame) -> None:
     candidates = areas.joined_profitability(empty_taxis, medians)
     views = {
         "rides": rides,
-        "top_routes": rankings.top_routes(rankings.route_tallies(rides)),
+        "top_routes": rankings.top_routes(rides),
         "median_profit": medians,
         "dropoffs": dropoffs,
         "pickups": pickups,

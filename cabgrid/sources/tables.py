@@ -17,8 +17,13 @@ TABLE_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies, as one Parquet file or as a folder of them."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def read_rides(spark: SparkSession, data_dir: str) -> DataFrame:

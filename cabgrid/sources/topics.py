@@ -3,6 +3,7 @@
 Both take and give rows of `MESSAGE_SCHEMA`, so publishers and consumers work with either.
 """
 
+import math
 import re
 import time
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from cabgrid.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 Start = Literal["earliest", "latest"]
 
 KAFKA_SCHEME = "kafka://"
+DEFAULT_GROUP = "cabgrid"
 MESSAGES_PER_FILE = 1_000_000
 BATCHES_PER_PUBLICATION = 3
 OFFSET_ORDER = ("msg_offset", "msg_partition")
@@ -38,6 +40,11 @@ class Topic(Protocol):
         """
 
 
+def _batch_size(spark: SparkSession) -> int:
+    """How many messages a consumer that has fallen behind takes at a time."""
+    return spark.sparkContext.defaultParallelism * MESSAGES_PER_FILE
+
+
 def _numbers_in(name: str) -> list[int]:
     return [int(digits) for digits in re.findall(r"\d+", name)]
 
@@ -109,6 +116,24 @@ class FolderTopic:
         )
 
 
+def recorded_topic(
+    spark: SparkSession, path: str, copy_path: str, order: Sequence[str] | None = None
+) -> FolderTopic:
+    """The recording at `path`, which may only grow, as a topic that gives several batches.
+
+    It is read where it lies. Only if it has too few files for that, or if its messages must
+    arrive in a certain `order`, are they copied to a topic at `copy_path`.
+    """
+    recording = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    files = len(recording.inputFiles())
+    if order or files < BATCHES_PER_PUBLICATION or Folder(spark, copy_path).exists():
+        copy = FolderTopic(spark, copy_path)
+        copy.mirror(recording, order=order or OFFSET_ORDER)
+        return copy
+    batches = max(BATCHES_PER_PUBLICATION, math.ceil(recording.count() / _batch_size(spark)))
+    return FolderTopic(spark, path, files_per_batch=max(files // batches, 1))
+
+
 def to_broker_records(messages: DataFrame) -> DataFrame:
     """Messages as the Kafka sink takes them. The broker numbers them anew, so the publisher's
     own number travels in a header."""
@@ -144,7 +169,7 @@ def publisher_offsets(records: DataFrame) -> DataFrame:
 class KafkaTopic:
     """A topic on a Kafka cluster. The session needs Spark's `spark-sql-kafka-0-10` package."""
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, group: str = "cabgrid"):
+    def __init__(self, spark: SparkSession, servers: str, name: str, group: str = DEFAULT_GROUP):
         self._spark = spark
         self._servers = {"kafka.bootstrap.servers": servers}
         self._name = name
@@ -152,12 +177,11 @@ class KafkaTopic:
 
     def source_options(self, start: Start) -> dict[str, str]:
         """Progress is kept in the consumer's checkpoint and never committed to the broker."""
-        batch_size = self._spark.sparkContext.defaultParallelism * MESSAGES_PER_FILE
         return self._servers | {
             "subscribe": self._name,
             "startingOffsets": start,
             "groupIdPrefix": self._group,
-            "maxOffsetsPerTrigger": str(batch_size),
+            "maxOffsetsPerTrigger": str(_batch_size(self._spark)),
             # Lets several tasks share a busy partition.
             "maxRecordsPerPartition": str(MESSAGES_PER_FILE),
         }
@@ -180,10 +204,10 @@ class KafkaTopic:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at `kafka://servers/name`, or in the folder at any other address."""
+    """The topic at `kafka://servers/name[/group]`, or in the folder at any other address."""
     if not address.startswith(KAFKA_SCHEME):
         return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
-    if not servers or not name:
-        raise ValueError(f"expected {KAFKA_SCHEME}servers/name, not {address}")
-    return KafkaTopic(spark, servers, name)
+    parts = address.removeprefix(KAFKA_SCHEME).split("/")
+    if len(parts) not in (2, 3) or not all(parts):
+        raise ValueError(f"expected {KAFKA_SCHEME}servers/name[/group], not {address}")
+    return KafkaTopic(spark, *parts)

@@ -7,7 +7,8 @@ from cabgrid.files import Folder
 from cabgrid.functions.clock import MINUTE
 from cabgrid.operators.grid import stays_on_grid, with_route
 from cabgrid.operators.parsing import accepted
-from cabgrid.operators.rankings import top_routes
+from cabgrid.operators.rankings import by_total
+from cabgrid.operators.top import top
 from cabgrid.operators.windows import HALF_HOURS, Windows
 from cabgrid.sinks.tables import BatchLog
 from cabgrid.streaming import consumer
@@ -48,7 +49,7 @@ class RoutesByArrival(consumer.Consumer):
 
     @staticmethod
     def _rank(totals: DataFrame) -> DataFrame:
-        return top_routes(totals.withColumn("window", consumer.window_secs()), ["window"])
+        return top(totals.withColumn("window", consumer.window_secs()), ["window"], by_total())
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if not rows.isEmpty():

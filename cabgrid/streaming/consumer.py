@@ -15,7 +15,7 @@ from cabgrid.operators.parsing import accepted, judge_lines, rejected
 from cabgrid.operators.top import top
 from cabgrid.operators.windows import Windows
 from cabgrid.schema import MESSAGE_QUARANTINE_SCHEMA
-from cabgrid.session import cached, working_tables
+from cabgrid.session import cached, default_settings, working_tables
 from cabgrid.sinks.tables import BatchLog
 from cabgrid.sources.topics import Start, Topic
 from cabgrid.streaming.refresh_log import RefreshLog, observed
@@ -23,6 +23,10 @@ from cabgrid.streaming.refresh_log import RefreshLog, observed
 REFRESH_SECS = 5
 WINDOWS_PER_PARTITION = 288
 
+# A stream keeps the settings that it starts with. Left to itself, Spark stops hashing and sorts
+# all rows of a task once it holds 128 medians, although each takes only about a kilobyte.
+STREAM_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768"}
+
 
 class Consumer(ABC):
     """A streaming job that keeps its tables and its progress below one folder.
@@ -73,7 +77,8 @@ class Consumer(ABC):
         with ExitStack() as running:
 
             def launch(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-                query = writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
+                with default_settings(self.spark, STREAM_SETTINGS):
+                    query = writer.trigger(**pace).start(checkpointLocation=checkpoint)
                 running.callback(query.stop)
                 return query
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgrid.files import Folder
-from cabgrid.operators import rankings
+from cabgrid.operators import places
 from cabgrid.operators.grid import with_route
 from cabgrid.operators.replay import TOPIC_PARTITIONS
 from cabgrid.operators.windows import HALF_HOURS, Windows
-from cabgrid.session import cached
+from cabgrid.session import materialize
 from cabgrid.sinks.tables import BatchLog
 from cabgrid.sinks.versioned import VersionedTable
 from cabgrid.streaming.consumer import Consumer, live_rides
@@ -39,12 +39,11 @@ class FinalRankings(Consumer):
         self._lateness_secs = lateness_secs
         self._windows = windows
         self._folder = Folder(spark, path)
-        self.final = BatchLog(spark, f"{path}/final_rankings", rankings.PLACES_SCHEMA)
-        self.open_routes = VersionedTable(
-            spark, f"{path}/open_routes", f"pane bigint, {rankings.ROUTE_TALLY_SCHEMA}"
+        self.final = BatchLog(
+            spark, f"{path}/final_rankings", f"window bigint, {places.SCORES_SCHEMA}"
         )
-        self.open_areas = VersionedTable(
-            spark, f"{path}/open_areas", f"pane bigint, {rankings.AREA_TALLY_SCHEMA}"
+        self.open_tallies = VersionedTable(
+            spark, f"{path}/open_tallies", f"pane bigint, {places.TALLY_SCHEMA}"
         )
 
     def transform(self, judged: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ class FinalRankings(Consumer):
             "dropoff_datetime",
             "fare_amount",
             "tip_amount",
-            *rankings.ROUTE_POINTS.values(),
+            *places.POINTS.values(),
         )
 
     def _first_open_window(self, clocks: PartitionClocks) -> int:
@@ -65,37 +64,30 @@ class FinalRankings(Consumer):
         settled = min(clocks.newest.values()) - self._lateness_secs
         return self._windows.newest_complete(settled) + self._windows.slide
 
-    def _rank(self, routes: DataFrame, areas: DataFrame) -> DataFrame:
-        return rankings.side_by_side(
-            rankings.top_routes_of_panes(routes, self._windows),
-            rankings.top_areas_of_panes(areas, self._windows),
-            ["window"],
-        )
+    def _rank(self, tallies: DataFrame) -> DataFrame:
+        return places.as_scores(places.top_places_of_panes(tallies, self._windows), "window")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        clocks = PartitionClocks.load(self._folder)
-        if batch_id <= clocks.batch_id:
+        if batch_id <= self.open_tallies.version:
             return
-        advanced, marked = clocks.advance(rows, batch_id)
+        clocks = PartitionClocks.load(self._folder, batch_id - 1)
+        advanced, marked = clocks.advance(rows)
         was_open, still_open = self._first_open_window(clocks), self._first_open_window(advanced)
         timely = with_route(marked.where(~is_late(self._lateness_secs)))
-        pane, needed = [self._windows.pane_of()], F.col("pane") >= still_open
-        # Each step reads only what later steps replace, so a replay can resume at any of them.
-        with cached(timely.withColumnRenamed("msg_offset", "ride_seq")) as rides:
-            routes = self.open_routes.read().unionByName(rankings.route_tallies(rides, pane))
-            areas = self.open_areas.read().unionByName(rankings.area_tallies(rides, pane))
-            if still_open > was_open:
-                closed = F.col("window").between(was_open, still_open - 1)
-                self.final.add(self._rank(routes, areas).where(closed), batch_id)
-            routes = rankings.add_route_tallies(routes.where(needed), ["pane"])
-            areas = rankings.add_area_tallies(areas.where(needed), ["pane"])
-            self.open_routes.replace(routes, batch_id)
-            self.open_areas.replace(areas, batch_id)
-        advanced.save(self._folder)
+        entries = timely.select(self._windows.pane_of(), places.entries())
+        tallies = materialize(
+            places.add_tallies(self.open_tallies.read().unionByName(entries), ["pane"])
+        )
+        if still_open > was_open:
+            closed = F.col("window").between(was_open, still_open - 1)
+            self.final.put(self._rank(tallies).where(closed), batch_id)
+        advanced.save(self._folder, batch_id)
+        # Only this last step makes the batch count; a replay repeats the others.
+        self.open_tallies.replace(tallies.where(F.col("pane") >= still_open), batch_id)
 
     def result(self) -> DataFrame:
         """The final rankings, and those of the open windows as they stand."""
-        first_open = self._first_open_window(PartitionClocks.load(self._folder))
-        provisional = self._rank(self.open_routes.read(), self.open_areas.read())
-        places = self.final.read().unionByName(provisional.where(F.col("window") >= first_open))
-        return self._windows.with_start(places)
+        last_batch = self.open_tallies.version
+        first_open = self._first_open_window(PartitionClocks.load(self._folder, last_batch))
+        provisional = self._rank(self.open_tallies.read()).where(F.col("window") >= first_open)
+        return self._windows.with_start(self.final.read(up_to=last_batch).unionByName(provisional))

@@ -22,7 +22,6 @@ from cabgrid.streaming.consumer import Consumer, live_rides
 
 ALLOWED_LATENESS_SECS = 10 * MINUTE
 
-CLOCKS_FILE = "partition_clocks.json"
 MARKED_SCHEMA = (
     "msg_partition int, msg_offset bigint, newest_seen timestamp_ntz, behind_secs bigint, "
     + RIDE_SCHEMA
@@ -35,30 +34,31 @@ def _by_partition(values: dict[int, int]) -> Column:
     return pairs.cast("map<int, bigint>")[F.col("msg_partition")]
 
 
+def _clocks_file(batch_id: int) -> str:
+    """Two files take turns, so a batch that is replayed still finds the clocks from before it."""
+    return f"partition_clocks_{batch_id % 2}.json"
+
+
 @dataclass(frozen=True)
 class PartitionClocks:
-    """Per topic partition, the newest drop-off in seconds and the last offset, as of a batch."""
+    """Per topic partition, the newest drop-off in seconds and the last offset."""
 
-    batch_id: int = -1
     newest: dict[int, int] = field(default_factory=dict)
     offsets: dict[int, int] = field(default_factory=dict)
 
     @classmethod
-    def load(cls, folder: Folder) -> Self:
-        if not folder.exists(CLOCKS_FILE):
+    def load(cls, folder: Folder, batch_id: int) -> Self:
+        """The clocks as they stood after one of the last two batches, or before the first."""
+        if batch_id < 0:
             return cls()
-        saved = json.loads(folder.read_text(CLOCKS_FILE))
-        return cls(saved["batch_id"], dict(saved["newest"]), dict(saved["offsets"]))
-
-    def save(self, folder: Folder) -> None:
-        saved = {
-            "batch_id": self.batch_id,
-            "newest": sorted(self.newest.items()),
-            "offsets": sorted(self.offsets.items()),
-        }
-        folder.write_texts({CLOCKS_FILE: json.dumps(saved)})
-
-    def advance(self, rides: DataFrame, batch_id: int) -> tuple[Self, DataFrame]:
+        saved = json.loads(folder.read_text(_clocks_file(batch_id)))
+        return cls(dict(saved["newest"]), dict(saved["offsets"]))
+
+    def save(self, folder: Folder, batch_id: int) -> None:
+        saved = {"newest": sorted(self.newest.items()), "offsets": sorted(self.offsets.items())}
+        folder.write_texts({_clocks_file(batch_id): json.dumps(saved)})
+
+    def advance(self, rides: DataFrame) -> tuple[Self, DataFrame]:
         """The clocks after the next batch, and its rides with `newest_seen` and `behind_secs`.
 
         Both columns are null for the first ride that a partition ever has.
@@ -84,7 +84,7 @@ class PartitionClocks:
             .withColumn("newest_seen", seen)
             .withColumn("behind_secs", to_seconds("newest_seen") - to_seconds("dropoff_datetime"))
         )
-        return type(self)(batch_id, newest, self.offsets | lasts), marked.drop("block")
+        return type(self)(newest, self.offsets | lasts), marked.drop("block")
 
 
 def is_late(allowed_secs: int) -> Column:
@@ -105,14 +105,11 @@ class LateRides(Consumer):
         return live_rides(judged).select("msg_partition", "msg_offset", *RIDE_FIELDS)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        clocks = PartitionClocks.load(self._folder)
-        if batch_id <= clocks.batch_id:
-            return
-        advanced, marked = clocks.advance(rows, batch_id)
+        advanced, marked = PartitionClocks.load(self._folder, batch_id - 1).advance(rows)
         with cached(marked) as rides:
             self.late.add(rides.where(is_late(self._lateness_secs)), batch_id)
             self.timely.add(rides.where(~is_late(self._lateness_secs)), batch_id)
-        advanced.save(self._folder)
+        advanced.save(self._folder, batch_id)
 
     def result(self) -> DataFrame:
         """The late rides, with how far they are behind."""

@@ -1,14 +1,19 @@
 """Publishing trip lines to a topic, faster than they happened."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cabgrid.operators import replay
-from cabgrid.operators.parsing import accepted, judge_lines, malformed
+from cabgrid.operators.parsing import is_accepted, is_malformed, judge_lines
 from cabgrid.session import materialize
 from cabgrid.sinks.tables import write_table
 from cabgrid.sources.topics import Topic
 
 
+def _unpack(outcomes: DataFrame, outcome: str) -> DataFrame:
+    return outcomes.where(F.col(outcome).isNotNull()).select(f"{outcome}.*")
+
+
 def publish_lines(
     lines: DataFrame,
     topic: Topic,
@@ -21,8 +26,16 @@ def publish_lines(
     Malformed lines go to the table `malformed_lines` below `output`. Lines whose `line_id` the
     topic already has are skipped, so a rerun finishes what a stopped run began.
     """
-    judged = judge_lines(lines, "line_text")
-    rides = replay.compress_time(accepted(judged), replay.find_anchor(lines), speed, keep_anchor)
-    write_table(malformed(judged), f"{output}/malformed_lines")
-    published = topic.published_offsets().withColumnRenamed("msg_offset", "line_id")
-    topic.publish(materialize(replay.to_messages(rides.join(published, "line_id", "left_anti"))))
+    anchor = replay.find_anchor(lines)
+    judged = replay.compress_time(judge_lines(lines, "line_text"), anchor, speed, keep_anchor)
+    complaint = F.struct(*lines.columns, F.col("verdict").alias("reason"), "bad_field")
+    # Parsing and spelling cost far more than storing, so one pass serves both outputs.
+    outcomes = materialize(
+        judged.select(
+            F.when(is_accepted(), replay.message()).alias("message"),
+            F.when(is_malformed(), complaint).alias("complaint"),
+        )
+    )
+    write_table(_unpack(outcomes, "complaint"), f"{output}/malformed_lines")
+    messages = _unpack(outcomes, "message")
+    topic.publish(messages.join(topic.published_offsets(), "msg_offset", "left_anti"))

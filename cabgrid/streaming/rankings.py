@@ -5,11 +5,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabgrid.functions import ride
 from cabgrid.functions.clock import iso_time
-from cabgrid.functions.values import one_row_each, record
-from cabgrid.operators import rankings
-from cabgrid.operators.rankings import AREAS, ROUTE_POINTS, ROUTES
+from cabgrid.operators import places
 from cabgrid.operators.top import TOP, top
 from cabgrid.operators.windows import HALF_HOURS, Windows
 from cabgrid.sinks.maps import LiveMaps
@@ -17,46 +14,12 @@ from cabgrid.sinks.versioned import VersionedTable
 from cabgrid.streaming import consumer
 
 STANDINGS_SCHEMA = (
-    "window bigint, ranking string, rank int, label string, score double, ride_ends bigint, "
-    "ntaxis bigint, medianprofit double, plat double, plng double, dlat double, dlng double"
+    f"window bigint, {places.SCORES_SCHEMA}, pickups bigint, ntaxis bigint, medianprofit double, "
+    "plat double, plng double, dlat double, dlng double, changed_in bigint"
 )
 CONTEST = ["window", "ranking"]
 
 
-def _entries(kinds: Sequence[str]) -> Column:
-    """What one ride adds to the rankings: a count for its route, and one for each of its ends."""
-    route, start, end = F.col("route"), F.col("start_cell_id"), F.col("end_cell_id")
-    entries = {
-        ROUTES: [record(ranking=ROUTES, label=route, profit=None, is_pickup=True)],
-        AREAS: [
-            record(ranking=AREAS, label=start, profit=ride.profit(), is_pickup=True),
-            record(ranking=AREAS, label=end, profit=None, is_pickup=False),
-        ],
-    }
-    return one_row_each(*(entry for kind in kinds for entry in entries[kind]))
-
-
-def _best_first() -> list[Column]:
-    return [F.desc_nulls_last("score"), F.asc("label")]
-
-
-def _as_routes(places: DataFrame) -> DataFrame:
-    return (
-        places.where(F.col("ranking") == ROUTES)
-        .withColumnsRenamed({"label": "route", "ride_ends": "total"})
-        .select("window", "rank", "route", "total", *ROUTE_POINTS)
-    )
-
-
-def _as_areas(places: DataFrame) -> DataFrame:
-    names = {"label": "area", "plat": "lat", "plng": "lng", "score": "profitability"}
-    return (
-        places.where(F.col("ranking") == AREAS)
-        .select("window", "rank", "label", "plat", "plng", "ntaxis", "medianprofit", "score")
-        .withColumnsRenamed(names)
-    )
-
-
 class LiveRankings(consumer.Consumer):
     """Keeps the table `standings` with the current top routes and areas of every window.
 
@@ -74,7 +37,7 @@ class LiveRankings(consumer.Consumer):
         spark: SparkSession,
         path: str,
         windows: Windows = HALF_HOURS,
-        kinds: Sequence[str] = (ROUTES, AREAS),
+        kinds: Sequence[str] = places.BOTH,
         horizon_secs: int | None = None,
     ):
         super().__init__(spark, path)
@@ -82,52 +45,47 @@ class LiveRankings(consumer.Consumer):
         self._kinds = kinds
         self._horizon_secs = horizon_secs
         self._standings = VersionedTable(
-            spark, f"{path}/standings", STANDINGS_SCHEMA, consumer.window_partition(windows)
+            spark,
+            f"{path}/standings",
+            STANDINGS_SCHEMA,
+            consumer.window_partition(windows),
+            gather=False,
         )
 
+    def _median(self) -> Column:
+        if places.AREAS in self._kinds:
+            return F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY profit)")
+        return F.lit(None).cast("double")
+
     def transform(self, judged: DataFrame) -> DataFrame:
-        points = (F.col(source).alias(name) for name, source in ROUTE_POINTS.items())
         entries = consumer.live_rides(judged).select(
             "dropoff_datetime",
-            F.struct("msg_partition", "msg_offset", *points).alias("arrival"),
-            _entries(self._kinds),
+            F.struct("msg_partition", "msg_offset", *places.points()).alias("arrival"),
+            places.entries(self._kinds),
         )
-        median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY profit)")
-        if AREAS not in self._kinds:
-            median = F.lit(None).cast("double")
-        return (
+        first = F.min(F.when(F.col("pickups") > 0, F.col("arrival")))
+        figures = (
             consumer.with_event_time(entries, "dropoff_datetime", self._horizon_secs)
-            .groupBy(consumer.event_window(self._windows), "ranking", "label")
-            .agg(
-                F.count_if("is_pickup").alias("pickups"),
-                F.count_if(~F.col("is_pickup")).alias("dropoffs"),
-                F.min(F.when(F.col("is_pickup"), F.col("arrival"))).alias("first"),
-                median.alias("medianprofit"),
-            )
-            .where((F.col("ranking") == ROUTES) | rankings.has_both_ends())
+            .groupBy("label", consumer.event_window(self._windows))
+            .agg(*places.counts(), first.alias("first"), self._median().alias("medianprofit"))
             .withColumn("window", consumer.window_secs())
         )
+        first_points = (F.col("first")[name].alias(name) for name in places.POINTS)
+        return places.candidates(figures.select("*", *first_points).drop("first"))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        is_route = F.col("ranking") == ROUTES
-        changed = rows.select(
-            "*",
-            "first.*",
-            (F.col("pickups") + F.col("dropoffs")).alias("ride_ends"),
-            F.when(~is_route, rankings.net_taxis()).alias("ntaxis"),
-        ).withColumn(
-            "score", F.when(is_route, F.col("pickups")).otherwise(rankings.profit_per_taxi())
-        )
         partitions = self._standings.partitions_of(rows)
         stored = self._standings.read(partitions).drop("rank")
-        # With the routes cut to ten, a contest has at most two versions of each area of the grid.
-        routes = top(changed.where(is_route), CONTEST, _best_first()).select(stored.columns)
-        areas = changed.where(~is_route).select(stored.columns)
-        versions = stored.union(routes).union(areas).repartition(*CONTEST)
-        current = consumer.latest_by("ride_ends", *CONTEST, "label")(versions)
-        rank = F.row_number().over(Window.partitionBy(*CONTEST).orderBy(*_best_first()))
-        ranked = current.withColumn("rank", rank)
-        standings = ranked.where(~is_route | (F.col("rank") <= TOP))
+        is_route = F.col("ranking") == places.ROUTES
+        changed = rows.withColumns(
+            {"changed_in": F.lit(batch_id), "area": F.when(~is_route, F.col("label"))}
+        )
+        # This cuts the routes to ten and keeps every area, so the grid bounds a contest.
+        contenders = top(changed, [*CONTEST, "area"], places.best_first()).select(stored.columns)
+        versions = stored.unionByName(contenders).repartition(*CONTEST)
+        current = consumer.latest_by("changed_in", *CONTEST, "label")(versions)
+        rank = F.row_number().over(Window.partitionBy(*CONTEST).orderBy(*places.best_first()))
+        standings = current.withColumn("rank", rank).where(~is_route | (F.col("rank") <= TOP))
         self._standings.replace(standings, batch_id, partitions)
 
     def _places(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -135,15 +93,15 @@ class LiveRankings(consumer.Consumer):
 
     def top_routes(self) -> DataFrame:
         """The route ranking of every `window`."""
-        return _as_routes(self._places())
+        return places.as_routes(self._places(), "window", "rank")
 
     def top_areas(self) -> DataFrame:
         """The area ranking of every `window`."""
-        return _as_areas(self._places())
+        return places.as_areas(self._places(), "window", "rank")
 
     def result(self) -> DataFrame:
         """Both rankings side by side."""
-        return self._windows.with_start(self._places().select(*CONTEST, "rank", "label", "score"))
+        return self._windows.with_start(places.as_scores(self._places(), "window"))
 
 
 class MapRefresher(LiveRankings):
@@ -166,7 +124,7 @@ class MapRefresher(LiveRankings):
         # The last window to hold a ride begins where the newest complete one ends, so both lie in
         # the last two partitions.
         recent = self._places(sorted(self._standings.partitions(), key=int)[-2:])
-        end = recent.agg(F.max("window")).first()[0]
-        if end is not None:
-            shown = recent.where(F.col("window") == end - self._windows.length)
-            self.maps.show(iso_time(end), _as_routes(shown), _as_areas(shown))
+        last = recent.select("window").orderBy(F.desc("window")).first()
+        if last is not None:
+            shown = recent.where(F.col("window") == last.window - self._windows.length)
+            self.maps.show(iso_time(last.window), shown)

@@ -41,7 +41,11 @@ class RefreshLog:
 
     def catch_up(self, query: StreamingQuery, interval_secs: float) -> None:
         """Log the batches that `query` has finished since the last call."""
-        for progress in query.recentProgress:
+        latest = query.lastProgress
+        if latest is None or latest.batchId <= self._last_logged:
+            return
+        is_next = latest.batchId == self._last_logged + 1
+        for progress in [latest] if is_next else query.recentProgress:
             if progress.batchId <= self._last_logged or "addBatch" not in progress.durationMs:
                 continue
             seen = progress.observedMetrics.get(OBSERVATION)

@@ -1,7 +1,7 @@
 import pytest
 
-from tests.odd_data import write_odd_data
-from tests.support import sample_dir, start_session
+from tests.odd_data import odd_tables, write_odd_data
+from tests.support import sample_dir, start_session, write_data
 
 
 def pytest_addoption(parser):
@@ -22,6 +22,12 @@ def data(request, tmp_path_factory) -> str:
     return chosen or write_odd_data(tmp_path_factory.mktemp("odd"), sample_dir("sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    """The odd rows alone."""
+    return write_data(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
 @pytest.fixture(scope="session")
 def city(request) -> str:
     """A sample with enough rides to learn from."""

@@ -105,8 +105,8 @@ def _corrections(draw: random.Random, ride_seqs: list[int]) -> list[dict]:
     return corrections + corrections[:5]
 
 
-def write_odd_data(folder: Path, sample: str) -> str:
-    """Copy the tables in `sample` and add odd rows, under negative ids and new partitions."""
+def odd_tables() -> dict[str, list[dict]]:
+    """Odd rows for every table, under negative ids and in partitions from 20 on."""
     draw = random.Random(7)
     reports = _reports(draw, 600, fractions=True)
     rides = [{"ride_seq": -3 * (place + 1)} | report for place, report in enumerate(reports)]
@@ -115,14 +115,18 @@ def write_odd_data(folder: Path, sample: str) -> str:
         {"line_id": 7 * place - 9000, "file_name": f"odd {place // 100}+%.gz", "line_text": text}
         for place, text in enumerate(texts)
     ]
-    added = {
+    return {
         "rides": rides,
         "ride_lines": lines,
         "ride_messages": _messages(draw),
         "ride_corrections": _corrections(draw, [row["ride_seq"] for row in rides]),
     }
+
+
+def write_odd_data(folder: Path, sample: str) -> str:
+    """Copy the tables in `sample` and add the odd rows."""
     tables = {
         table: pq.read_table(f"{sample}/{table}.parquet").to_pylist() + rows
-        for table, rows in added.items()
+        for table, rows in odd_tables().items()
     }
     return write_data(folder, **tables)

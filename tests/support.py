@@ -1,5 +1,6 @@
 """Builders for small inputs, and comparisons of results."""
 
+import gzip
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabgrid.schema import RIDE_FIELDS
 from cabgrid.session import build_session
 from cabgrid.sources.tables import TABLE_SCHEMAS
+from cabgrid.sources.topics import FolderTopic
 
 NOON = datetime(2025, 6, 5, 12)
 NAN = float("nan")
@@ -29,6 +31,9 @@ ARROW_TYPES = {
 }
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+# Small inputs are done long before optimizing their code would pay.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def start_session(shared_folder: Path) -> SparkSession:
     """A session in a zone with daylight saving, which must not show in any result."""
@@ -37,6 +42,7 @@ def start_session(shared_folder: Path) -> SparkSession:
         {
             "spark.checkpoint.dir": str(shared_folder),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
@@ -131,6 +137,19 @@ def frame(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows), TABLE_SCHEMAS[table])
 
 
+def deliver(spark: SparkSession, path: Path, *batches: Sequence[dict]) -> FolderTopic:
+    """The topic at `path`, after adding each list of messages as one batch."""
+    topic = FolderTopic(spark, str(path), files_per_batch=1)
+    for messages in batches:
+        topic.publish(frame(spark, "ride_messages", messages), batches=1)
+    return topic
+
+
+def write_gzip(path: Path, texts: Iterable[str]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress("".join(f"{text}\n" for text in texts).encode()))
+
+
 def write_data(folder: Path, **tables: Sequence[dict]) -> str:
     """Make a data folder; tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
