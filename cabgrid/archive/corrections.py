@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabgrid.functions import ride
 from cabgrid.operators.top import top
 from cabgrid.schema import RIDE_FIELDS, RIDE_SCHEMA
-from cabgrid.session import broadcast_if_small, materialize
+from cabgrid.session import broadcast_if_small, materialize, working_tables
 from cabgrid.sinks.versioned import VersionedTable
 
 STORED_SCHEMA = (
@@ -44,6 +44,7 @@ class CorrectedArchive:
         )
         self._table.replace(originals, version=0)
 
+    @working_tables()
     def apply(self, corrections: DataFrame) -> None:
         """Replace, add and withdraw rides, rewriting only the days that they leave or enter.
 

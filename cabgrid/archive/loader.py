@@ -7,11 +7,11 @@ from cabgrid.files import Folder
 from cabgrid.functions import ride
 from cabgrid.operators import parsing
 from cabgrid.schema import LINE_QUARANTINE_SCHEMA, RIDE_FIELDS, RIDE_SCHEMA
-from cabgrid.session import cached
+from cabgrid.session import cached, parallelism
 from cabgrid.sinks.tables import BatchLog
 from cabgrid.sources.trip_files import stream_trip_files
 
-BYTES_PER_CORE = 32 * 2**20
+BYTES_PER_TASK = 32 * 2**20
 
 RIDES_SCHEMA = f"file_name string, {RIDE_SCHEMA}, dropoff_date date, batch bigint"
 RECEIPTS_SCHEMA = "file_name string, stored bigint, quarantined bigint, dropped bigint"
@@ -33,11 +33,11 @@ class RideLoader:
 
     def load(self, files_path: str) -> None:
         """Load every file below `files_path` that has not been loaded yet."""
-        cores = self._spark.sparkContext.defaultParallelism
+        tasks = parallelism(self._spark)
         # One task unpacks a gzip file, however large; all tasks then share the parsing.
-        lines = stream_trip_files(self._spark, files_path, cores * BYTES_PER_CORE)
+        lines = stream_trip_files(self._spark, files_path, tasks * BYTES_PER_TASK)
         (
-            parsing.judge_lines(lines.repartition(cores), "line_text")
+            parsing.judge_lines(lines.repartition(tasks), "line_text")
             .writeStream.foreachBatch(self._write_batch)
             .option("checkpointLocation", f"{self._path}/progress")
             .trigger(availableNow=True)

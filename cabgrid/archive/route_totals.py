@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabgrid.operators.grid import grid_rides
-from cabgrid.operators.parsing import accepted, judge_lines, malformed
+from cabgrid.operators.grid import grid_rides, stays_on_grid, with_route
+from cabgrid.operators.parsing import judge_lines, sort_out
 from cabgrid.schema import LINE_QUARANTINE_SCHEMA
-from cabgrid.session import broadcast_if_small
+from cabgrid.session import broadcast_if_small, working_tables
 from cabgrid.sinks.tables import BatchLog
 from cabgrid.sinks.versioned import VersionedTable
 
@@ -17,7 +17,7 @@ TOTALS_SCHEMA = (
 
 
 def _as_totals(rides: DataFrame, added: bool) -> DataFrame:
-    return grid_rides(rides).select(
+    return rides.select(
         "route",
         F.lit(1).alias("total"),
         F.lit(int(added)).alias("added"),
@@ -49,8 +49,9 @@ class RouteTotals:
 
     def start(self, rides: DataFrame) -> None:
         """Count the archive's rides, unless the totals have been started before."""
-        self._totals.replace(_add_up(_as_totals(rides, added=False)), version=0)
+        self._totals.replace(_add_up(_as_totals(grid_rides(rides), added=False)), version=0)
 
+    @working_tables()
     def merge(self, lines: DataFrame) -> None:
         """Add the rides in the lines of whole files, skipping files that were merged before."""
         load = self._totals.version + 1
@@ -58,8 +59,10 @@ class RouteTotals:
         new_files = delivered.join(self.merged_files(), "file_name", "left_anti")
         new_files = broadcast_if_small(self._files.put(new_files, load))
         judged = judge_lines(lines.join(new_files, "file_name", "left_semi"), "line_text")
-        self._quarantine.put(malformed(judged), load)
-        added = _as_totals(accepted(judged), added=True)
+        trip = F.when(stays_on_grid(), F.struct("route", "dropoff_datetime"))
+        trips, malformed = sort_out(with_route(judged), trip)
+        self._quarantine.put(malformed, load)
+        added = _as_totals(trips, added=True)
         self._totals.replace(_add_up(self.read().unionByName(added)), load)
 
     def read(self) -> DataFrame:

@@ -1,13 +1,16 @@
-"""The `cabgrid` command: run a job, load or replay trip files, or consume a topic."""
+"""The `cabgrid` command: run a job; import, load or replay trip files; or consume a topic."""
 
 import argparse
 import inspect
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from cabgrid.archive.importer import import_trip_files
 from cabgrid.archive.loader import RideLoader
 from cabgrid.operators.replay import DEFAULT_SPEED
 from cabgrid.operators.windows import Windows
@@ -83,6 +86,11 @@ def _partitions(text: str) -> range:
     return range(int(text))
 
 
+def _spark_setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 # Parameters that some jobs and consumers take: how to read each, and what it means.
 SETTINGS = {
     "windows": (_windows, "window length and slide in seconds, such as 1800/300"),
@@ -117,6 +125,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     result.show(truncate=40)
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    import_trip_files(spark, args.input, args.data_dir)
+    print(f"imported {read_rides(spark, args.data_dir).count()} rides")
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     loader = RideLoader(spark, args.output)
     loader.load(args.input)
@@ -132,6 +145,13 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_lines(lines, topic, args.output, args.speed, args.keep_anchor)
 
 
+def _until_interrupted() -> Callable[[], bool]:
+    interrupted = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: interrupted.set())
+    return interrupted.is_set
+
+
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     kind = CONSUMERS[args.name]
     consumer = kind(spark, args.output, **_settings_for(kind, args))
@@ -139,7 +159,7 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
         if not args.data_dir:
             raise SystemExit(f"{args.name} needs --data-dir, the archive to learn from")
         consumer.learn(read_rides(spark, args.data_dir))
-    until = (lambda: False) if args.follow else None
+    until = _until_interrupted() if args.follow else None
     consumer.run(open_topic(spark, args.topic), args.start, until, args.interval_secs)
     consumer.result().show(truncate=40)
 
@@ -151,6 +171,14 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cabgrid", description=__doc__)
+    parser.add_argument(
+        "--conf",
+        type=_spark_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a Spark setting; may be repeated",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
@@ -161,6 +189,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a folder for the result and for the job's own tables")
     _add_settings(run)
 
+    start = commands.add_parser("import", help="start a data folder from trip files")
+    start.set_defaults(action=_import)
+    start.add_argument("input", help="a trip file, or a folder of them")
+    start.add_argument("data_dir", help="the folder in which to write the archive")
+
     load = commands.add_parser("load", help="load new trip files into a typed table")
     load.set_defaults(action=_load)
     load.add_argument("input", help="a folder of trip files")
@@ -170,16 +203,16 @@ def _parser() -> argparse.ArgumentParser:
     publish.set_defaults(action=_replay)
     publish.add_argument("input", help="trip files, or a .parquet table of their lines")
     publish.add_argument("output", help="a folder for the malformed lines and the topic")
-    publish.add_argument("--topic", help="another folder, or kafka://servers/name")
+    publish.add_argument("--topic", help="another folder, or kafka://servers/name[/group]")
     publish.add_argument("--speed", type=int, default=DEFAULT_SPEED, help="default: %(default)s")
     publish.add_argument("--keep-anchor", action="store_true", help="publish the first ride too")
 
     consume = commands.add_parser("consume", help="run a streaming consumer")
     consume.set_defaults(action=_consume)
     consume.add_argument("name", choices=CONSUMERS)
-    consume.add_argument("topic", help="a folder, or kafka://servers/name")
+    consume.add_argument("topic", help="a folder, or kafka://servers/name[/group]")
     consume.add_argument("output", help="a folder for the consumer's tables and its progress")
-    consume.add_argument("--follow", action="store_true", help="keep waiting for new messages")
+    consume.add_argument("--follow", action="store_true", help="keep reading until interrupted")
     consume.add_argument("--start", choices=("earliest", "latest"), default="earliest")
     consume.add_argument("--interval-secs", type=float, default=REFRESH_SECS)
     consume.add_argument("--data-dir", help="the archive, for consumers that compare with it")
@@ -196,5 +229,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cabgrid").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(args.conf))
     with working_tables():
-        args.action(SparkSession.getActiveSession() or build_session(), args)
+        args.action(spark, args)

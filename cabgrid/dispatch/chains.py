@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cabgrid.functions.clock import to_seconds
 from cabgrid.functions.values import one_row_each, record
 from cabgrid.operators.sequences import scan, sum_before
-from cabgrid.session import Iterations, materialize, send_with_tasks
+from cabgrid.session import Iterations, materialize, send_with_tasks, working_tables
 
 SHIFTS = 4
 SLOT = ["x", "y", "second", "is_pickup"]
@@ -161,21 +161,19 @@ def link_rides(rides: DataFrame, rule: Handover) -> DataFrame:
 
 
 def number_legs(linked: DataFrame) -> DataFrame:
-    """Add each linked ride's `chain_id` and `leg` by pointer jumping.
+    """Add `chain_id` and `leg` to a stored table of linked rides, by pointer jumping.
 
     Every ride points at an earlier one of its chain and keeps adopting that ride's pointer, so
     the steps needed grow only with the logarithm of the longest chain.
     """
     iterations = Iterations()
     is_first = F.col("previous_ride_seq").isNull()
-    state = iterations.save(
-        linked.select(
-            "ride_seq",
-            "next_ride_seq",
-            F.coalesce("previous_ride_seq", "ride_seq").alias("chain_id"),
-            F.when(is_first, 0).otherwise(1).alias("back"),
-            is_first.alias("done"),
-        )
+    state = linked.select(
+        "ride_seq",
+        "next_ride_seq",
+        F.coalesce("previous_ride_seq", "ride_seq").alias("chain_id"),
+        F.when(is_first, 0).otherwise(1).alias("back"),
+        is_first.alias("done"),
     )
     while not (pending := state.where(~F.col("done"))).isEmpty():
         onward = state.select(
@@ -196,4 +194,6 @@ def number_legs(linked: DataFrame) -> DataFrame:
 
 def ride_chains(curated: DataFrame, rule: Handover = Handover()) -> DataFrame:
     """Each ride's `next_ride_seq`, its chain's first ride as `chain_id`, and its `leg` from 1."""
-    return number_legs(link_rides(curated, rule))
+    with working_tables() as keep:
+        linked = keep(link_rides(curated, rule))
+    return number_legs(linked)

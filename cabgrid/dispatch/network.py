@@ -7,7 +7,7 @@ shuffles nothing.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.functions import geo, ride
@@ -101,9 +101,8 @@ def flow_rank(rides: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
         steps_per_check=8,
     )
     steps = F.col("value") * F.col("stay")
-    return visits.join(F.broadcast(areas), "area").select(
-        "area", (steps / F.sum(steps).over(Window.partitionBy())).alias("score")
-    )
+    stays = visits.join(F.broadcast(areas), "area")
+    return stays.select("area", (steps / stays.agg(F.sum(steps)).scalar()).alias("score"))
 
 
 def fastest_paths(curated: DataFrame, source_area: str | None = None) -> DataFrame:

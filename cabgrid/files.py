@@ -1,16 +1,13 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
-from typing import NamedTuple
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
-
-class Entry(NamedTuple):
-    name: str
-    size: int
-    modified_ms: int
+PARALLEL_REQUESTS = 16
 
 
 class Folder:
@@ -36,18 +33,27 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._resolve(name))
 
-    def entries(self, name: str = "") -> list[Entry]:
-        """What a subfolder holds, by name, without the names that Spark treats as hidden."""
-        if not self.exists(name):
-            return []
-        found = (
-            Entry(status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._system.listStatus(self._resolve(name))
-        )
-        return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
+    def _statuses(self, name: str) -> dict:
+        listed = self._system.listStatus(self._resolve(name)) if self.exists(name) else []
+        named = {status.getPath().getName(): status for status in listed}
+        return {found: named[found] for found in sorted(named) if not found.startswith(("_", "."))}
 
     def names(self, name: str = "") -> list[str]:
-        return [entry.name for entry in self.entries(name)]
+        """What a subfolder holds, in order, without the names that Spark treats as hidden."""
+        return list(self._statuses(name))
+
+    def last_modified(self) -> int:
+        """The newest modification time among `names`, in milliseconds; 0 if there are none."""
+        return max((each.getModificationTime() for each in self._statuses("").values()), default=0)
+
+    def set_modified(self, times: Mapping[str, int]) -> None:
+        """Give each name its modification time in milliseconds."""
+
+        def stamp(name: str) -> None:
+            self._system.setTimes(self._resolve(name), times[name], -1)
+
+        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+            list(pool.map(stamp, times))
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._resolve(name))
@@ -69,7 +75,7 @@ class Folder:
             self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file its final name, taking the place of an earlier file of that name."""
+        """Give a file or folder its final name; a file takes the place of an earlier one."""
         source, target = self._resolve(name), self._resolve(new_name)
         if not self._system.rename(source, target):
             # HDFS renames onto an existing file only through this interface.
@@ -78,9 +84,6 @@ class Folder:
             context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._conf)
             context.rename(source, target, options)
 
-    def set_modified(self, name: str, modified_ms: int) -> None:
-        self._system.setTimes(self._resolve(name), modified_ms, -1)
-
     def new_subfolder(self, prefix: str) -> "OwnFolder":
         return OwnFolder(self, prefix)
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.functions.clock import HOUR, from_seconds, is_weekend, midnight_secs
@@ -53,7 +53,7 @@ def forecast_demand(curated: DataFrame, day: date) -> DataFrame:
             F.sum(pickups).alias("pickups"),
             F.sum(F.when(age <= DAYS_PER_WEEK, pickups).otherwise(0)).alias("last_week"),
         )
-        .withColumn("share", pickups / F.sum(pickups).over(Window.partitionBy()))
+        .withColumn("share", pickups / past.agg(F.sum(pickups)).scalar())
     )
     area_hours = counts.groupBy("area", "hour").agg(
         F.sum(F.when(age > 0, weight * pickups)).alias("own_pickups"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabgrid.functions.clock import PERIODS_PER_DAY, period_of_day
 from cabgrid.models.evaluation import Figures, report
 from cabgrid.operators.top import top
-from cabgrid.session import broadcast_if_small, materialize
+from cabgrid.session import broadcast_if_small, materialize, working_tables
 from cabgrid.sinks.tables import write_table
 
 CHOICES = 5
@@ -39,6 +39,7 @@ class DestinationModel:
         self._spark = spark
         self._path = path
 
+    @working_tables()
     def fit(self, curated: DataFrame) -> None:
         context, period = ["period", "start_cell_id"], period_of_day("pickup_datetime")
         counts = materialize(

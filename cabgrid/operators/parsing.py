@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cabgrid.functions.text import SEPARATOR, read_field
 from cabgrid.functions.values import one_row_each
 from cabgrid.schema import RIDE_FIELDS, fields_of_type
+from cabgrid.session import materialize
 
 ACCEPTED = "accepted"
 SHORT = "short"
@@ -90,3 +91,21 @@ def rejected(judged: DataFrame) -> DataFrame:
 def malformed(judged: DataFrame) -> DataFrame:
     """The rejected lines of a file that belong in its quarantine."""
     return rejected(judged.where(is_malformed()))
+
+
+def sort_out(judged: DataFrame, product: Column) -> tuple[DataFrame, DataFrame]:
+    """The fields of each accepted line's non-null struct `product`, and the `malformed` lines.
+
+    Parsing costs far more than storing, so both come from one pass into a working table.
+    """
+    complaint = F.struct(*judged.drop(*RIDE_FIELDS).columns)
+    outcomes = materialize(
+        judged.select(
+            F.when(is_accepted(), product).alias("product"),
+            F.when(is_malformed(), complaint).alias("complaint"),
+        )
+    )
+    products, complaints = (
+        outcomes.where(F.col(name).isNotNull()).select(f"{name}.*") for name in outcomes.columns
+    )
+    return products, complaints.withColumnRenamed("verdict", "reason")

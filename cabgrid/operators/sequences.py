@@ -75,7 +75,7 @@ def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     Range partitioning cuts wherever rows crowd, but by a random sample. The blocks are stored so
     that every reader and every retried task sees the same cuts.
     """
-    ranges = rows.repartitionByRange(*keys, *order)
+    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     return materialize(ranges.withColumn("block", F.spark_partition_id()))
 
 

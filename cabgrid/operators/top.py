@@ -14,7 +14,8 @@ def top(rows: DataFrame, by: Sequence[str], order: Sequence[Column], size: int =
     Each task passes on only its own best rows, so no task ever receives a whole group.
     """
     if not by:
-        rows = rows.orderBy(*order).limit(size)
+        best = rows.orderBy(*order).limit(size).coalesce(1)
+        return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("rank"), "*")
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     others = [name for name in rows.columns if name not in by]
     return rows.select(*by, rank.alias("rank"), *others).where(F.col("rank") <= size)

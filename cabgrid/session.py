@@ -1,10 +1,11 @@
 """Spark sessions, and the shared folder in which jobs keep their working data."""
 
+import atexit
 import sys
 import tempfile
 import uuid
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -15,10 +16,22 @@ from pyspark.sql import functions as F
 from cabgrid.files import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_ROWS = 200_000
 
-DEFAULT_SETTINGS = {
+# Settings that a session takes only as it starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # The classes that one refresh generates should stay compiled for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Otherwise every stream has a class loader of its own, and shares none of these classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the user has chosen otherwise.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins are followed by groupings on the same keys; hot keys must be split all the same.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -27,17 +40,22 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A refresh runs over a hundred generated classes; they should stay compiled for the next one.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Otherwise every stream has a class loader of its own, and shares none of these classes.
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Recording a Python call site for every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _working_folders: ContextVar[list[OwnFolder] | None] = ContextVar("working_folders", default=None)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -46,36 +64,47 @@ def build_session(
     No result depends on these defaults; every job also runs in a session made elsewhere.
     """
     builder = SparkSession.builder.appName("cabgrid")
-    builder = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = builder.config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_missing(spark, {**DEFAULT_SETTINGS, PARTITIONS_SETTING: str(parallelism(spark))})
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within this block, apply those of `settings` that the session has no value of its own for."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    applied = _set_missing(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the session busy. A cluster may not have started its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, shuffle_partitions(spark))
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach and that outlives any of them."""
+    """The folder that all executors can reach and that outlives any of them.
+
+    Only a local session that names none gets a temporary one, which lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cabgrid-"))
+    scratch = tempfile.TemporaryDirectory(prefix="cabgrid-", ignore_cleanup_errors=True)
+    atexit.register(scratch.cleanup)
+    context.setCheckpointDir(scratch.name)
     return context.getCheckpointDir()
 
 
@@ -84,38 +113,39 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cabgrid/{label}-{uuid.uuid4().hex}"
 
 
+def _store(rows: DataFrame, made: list[OwnFolder] | None) -> tuple[OwnFolder, DataFrame]:
+    spark = rows.sparkSession
+    folder = Folder(spark, f"{shared_folder(spark)}/cabgrid").new_subfolder("step")
+    if made is not None:
+        made.append(folder)
+    rows.write.parquet(folder.path)
+    return folder, spark.read.schema(rows.schema).parquet(folder.path)
+
+
 @contextmanager
-def working_tables() -> Iterator[None]:
-    """Remove the working tables that are made within this block when it ends.
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the working tables that are made within this block or function when it ends.
 
-    Results are lazy and may read such tables, so they must be written or collected by then.
+    Results are lazy and may read such tables. They must be written or collected by then, or be
+    given to the block's value: a `materialize` whose tables outlast the block.
     """
-    made: list[OwnFolder] = []
-    outer = _working_folders.set(made)
+    outer, made = _working_folders.get(), []
+    _working_folders.set(made)
     try:
-        yield
+        yield lambda rows: _store(rows, outer)[1]
     finally:
-        _working_folders.reset(outer)
+        _working_folders.set(outer)
         for folder in made:
             folder.remove()
 
 
-def _store(rows: DataFrame) -> tuple[OwnFolder, DataFrame]:
-    spark = rows.sparkSession
-    folder = Folder(spark, f"{shared_folder(spark)}/cabgrid").new_subfolder("step")
-    if (made := _working_folders.get()) is not None:
-        made.append(folder)
-    rows.write.parquet(folder.path)
-    return folder, spark.read.schema(rows.schema).parquet(folder.path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a working table in the shared folder, and read from there.
 
     This cuts the lineage in a way that survives lost executors, and shows the optimizer the
     true size of the rows.
     """
-    return _store(rows)[1]
+    return _store(rows, _working_folders.get())[1]
 
 
 class Iterations:
@@ -125,7 +155,7 @@ class Iterations:
         self._kept: deque[OwnFolder] = deque()
 
     def save(self, state: DataFrame) -> DataFrame:
-        folder, stored = _store(state)
+        folder, stored = _store(state, _working_folders.get())
         self._kept.append(folder)
         if len(self._kept) > 2:
             self._kept.popleft().remove()

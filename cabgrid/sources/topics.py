@@ -3,6 +3,7 @@
 Both take and give rows of `MESSAGE_SCHEMA`, so publishers and consumers work with either.
 """
 
+import itertools
 import math
 import re
 import time
@@ -16,6 +17,8 @@ from cabgrid.files import Folder
 from cabgrid.functions.clock import EPOCH, moment
 from cabgrid.functions.values import record
 from cabgrid.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from cabgrid.session import parallelism
+from cabgrid.sources.trip_files import ANY_FILE_AGE
 
 Start = Literal["earliest", "latest"]
 
@@ -24,6 +27,7 @@ DEFAULT_GROUP = "cabgrid"
 MESSAGES_PER_FILE = 1_000_000
 BATCHES_PER_PUBLICATION = 3
 OFFSET_ORDER = ("msg_offset", "msg_partition")
+PUBLISHED_SCHEMA = f"{MESSAGE_SCHEMA}, publication bigint"
 
 
 class Topic(Protocol):
@@ -42,7 +46,7 @@ class Topic(Protocol):
 
 def _batch_size(spark: SparkSession) -> int:
     """How many messages a consumer that has fallen behind takes at a time."""
-    return spark.sparkContext.defaultParallelism * MESSAGES_PER_FILE
+    return parallelism(spark) * MESSAGES_PER_FILE
 
 
 def _numbers_in(name: str) -> list[int]:
@@ -50,13 +54,17 @@ def _numbers_in(name: str) -> list[int]:
 
 
 class FolderTopic:
-    """A topic as numbered Parquet files, which consumers read in order, one file per core."""
+    """A topic as Parquet files, which consumers read in order, one file per task and batch.
+
+    Spark's file source takes files by their modification times, so the file system must let these
+    be set and must rename a folder in one step, as HDFS and POSIX file systems do.
+    """
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._folder.create()
-        self._files_per_batch = files_per_batch or spark.sparkContext.defaultParallelism
+        self._files_per_batch = files_per_batch or parallelism(spark)
 
     def publish(
         self,
@@ -66,8 +74,8 @@ class FolderTopic:
     ) -> None:
         """Append messages in `order`, in enough files for at least `batches` batches.
 
-        Files hold consecutive ranges of that order and appear one after the other. So a busy key
-        is spread over many tasks, and a publisher that stops leaves no gap behind.
+        Files hold consecutive ranges of that order, so a busy key is spread over many tasks. They
+        appear all at once, so a publisher that stops leaves no gap behind.
         """
         draft = self._folder.new_subfolder("_draft")
         (
@@ -77,13 +85,11 @@ class FolderTopic:
             .write.option("maxRecordsPerFile", MESSAGES_PER_FILE)
             .parquet(draft.path)
         )
-        earlier = self._folder.entries()
-        stamp = max([time.time_ns() // 1_000_000, *(file.modified_ms + 1 for file in earlier)])
-        for place, name in enumerate(sorted(self._folder.names(draft.name), key=_numbers_in)):
-            # Spark's file source takes files in the order of their modification times.
-            self._folder.set_modified(f"{draft.name}/{name}", stamp + place)
-            self._folder.rename(f"{draft.name}/{name}", f"{len(earlier) + place:012d}.parquet")
-        draft.remove()
+        files = sorted(self._folder.names(draft.name), key=_numbers_in)
+        in_order = [*(f"{draft.name}/{name}" for name in files), draft.name]
+        first_ms = max(time.time_ns() // 1_000_000, self._folder.last_modified() + 1)
+        self._folder.set_modified(dict(zip(in_order, itertools.count(first_ms))))
+        self._folder.rename(draft.name, f"publication={first_ms}")
 
     def mirror(
         self,
@@ -96,7 +102,8 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All messages published so far."""
-        messages = self._spark.read.schema(MESSAGE_SCHEMA).parquet(self._folder.path)
+        stored = self._spark.read.schema(PUBLISHED_SCHEMA).parquet(self._folder.path)
+        messages = stored.select(*MESSAGE_COLUMNS)
         return messages if messages.inputFiles() else messages.limit(0)
 
     def published_offsets(self) -> DataFrame:
@@ -105,13 +112,14 @@ class FolderTopic:
     def subscribe(self, consumer_path: str, start: Start = "earliest") -> DataFrame:
         consumer = Folder(self._spark, consumer_path)
         if not consumer.exists("start_after"):
-            backlog = self._folder.names() if start == "latest" else []
-            consumer.write_texts({"start_after": max(backlog, default="")})
+            backlog_end = self._folder.last_modified() if start == "latest" else -1
+            consumer.write_texts({"start_after": str(backlog_end)})
+        published_ms = F.unix_millis("_metadata.file_modification_time")
         return (
-            self._spark.readStream.schema(MESSAGE_SCHEMA)
-            .option("maxFilesPerTrigger", self._files_per_batch)
+            self._spark.readStream.schema(PUBLISHED_SCHEMA)
+            .options(**ANY_FILE_AGE, maxFilesPerTrigger=self._files_per_batch)
             .parquet(self._folder.path)
-            .where(F.col("_metadata.file_name") > consumer.read_text("start_after"))
+            .where(published_ms > int(consumer.read_text("start_after")))
             .select(*MESSAGE_COLUMNS)
         )
 

@@ -8,6 +8,9 @@ from cabgrid.session import broadcast_if_small, materialize
 # A folder of trip files may have subfolders, such as the days of an export.
 READ_OPTIONS = {"recursiveFileLookup": "true"}
 
+# By default, a stream silently skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def file_name() -> Column:
     """The name of the file that a row was read from, which Spark reports in URL encoding."""
@@ -48,9 +51,7 @@ def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
 def stream_trip_files(spark: SparkSession, path: str, bytes_per_batch: int) -> DataFrame:
     """The lines of files as they are delivered, each file once, however old it is."""
     return (
-        spark.readStream.options(
-            **READ_OPTIONS, maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d"
-        )
+        spark.readStream.options(**READ_OPTIONS, **ANY_FILE_AGE, maxBytesPerTrigger=bytes_per_batch)
         .text(path)
         .select(file_name().alias("file_name"), F.col("value").alias("line_text"))
     )

@@ -28,7 +28,7 @@ class AreaMedians(consumer.Consumer):
         windows: Windows = HALF_HOURS,
         horizon_secs: int | None = None,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, windows=windows, accuracy=accuracy)
         self._accuracy = accuracy
         self._windows = windows
         self._horizon_secs = horizon_secs

@@ -32,7 +32,7 @@ class RoutesByArrival(consumer.Consumer):
         windows: Windows = HALF_HOURS,
         disorder_secs: int = DISORDER_SECS,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, windows=windows)
         self._windows = windows
         self._disorder_secs = disorder_secs
         self.final = BatchLog(

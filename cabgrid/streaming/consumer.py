@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cabgrid import session
+from cabgrid.files import Folder
 from cabgrid.functions.clock import round_down, to_seconds
 from cabgrid.operators.grid import grid_rides
 from cabgrid.operators.parsing import accepted, judge_lines, rejected
 from cabgrid.operators.top import top
 from cabgrid.operators.windows import Windows
 from cabgrid.schema import MESSAGE_QUARANTINE_SCHEMA
-from cabgrid.session import cached, default_settings, working_tables
 from cabgrid.sinks.tables import BatchLog
 from cabgrid.sources.topics import Start, Topic
 from cabgrid.streaming.refresh_log import RefreshLog, observed
@@ -23,9 +24,15 @@ from cabgrid.streaming.refresh_log import RefreshLog, observed
 REFRESH_SECS = 5
 WINDOWS_PER_PARTITION = 288
 
-# A stream keeps the settings that it starts with. Left to itself, Spark stops hashing and sorts
-# all rows of a task once it holds 128 medians, although each takes only about a kilobyte.
-STREAM_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768"}
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for a stream, which keeps the settings that it starts with."""
+    return {
+        # Every part of the state is saved in every refresh, so needless parts cost time.
+        session.PARTITIONS_SETTING: str(session.parallelism(spark)),
+        # Spark would stop hashing and sort a task's rows at 128 medians, small as these are.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
+    }
 
 
 class Consumer(ABC):
@@ -39,9 +46,11 @@ class Consumer(ABC):
     output_mode = "append"
     checks_times = True
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, **fixed: object):
+        """`fixed` are the settings that saved state depends on, and that a restart must keep."""
         self.spark = spark
         self.path = path
+        self._identity = f"{type(self).__name__} {fixed}"
         self.checkpoint = f"{path}/progress/results"
         self.quarantine = BatchLog(spark, f"{path}/quarantine", MESSAGE_QUARANTINE_SCHEMA)
         self.refreshes = RefreshLog(spark, f"{path}/refreshes")
@@ -70,6 +79,7 @@ class Consumer(ABC):
 
         The quarantine reads the topic a second time; one consumer of a topic needs to keep it.
         """
+        self._claim_progress()
         messages = topic.subscribe(f"{self.path}/progress", start)
         judged = judge_lines(messages, "msg_value", self.checks_times)
         pace = {"processingTime": f"{interval_secs} seconds"} if until else {"availableNow": True}
@@ -77,7 +87,7 @@ class Consumer(ABC):
         with ExitStack() as running:
 
             def launch(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-                with default_settings(self.spark, STREAM_SETTINGS):
+                with session.default_settings(self.spark, _stream_settings(self.spark)):
                     query = writer.trigger(**pace).start(checkpointLocation=checkpoint)
                 running.callback(query.stop)
                 return query
@@ -95,8 +105,15 @@ class Consumer(ABC):
                 done = all(ended) or (until is not None and until())
         return self
 
+    def _claim_progress(self) -> None:
+        progress = Folder(self.spark, f"{self.path}/progress")
+        if not progress.exists("owner"):
+            progress.write_texts({"owner": self._identity})
+        elif (owner := progress.read_text("owner")) != self._identity:
+            raise ValueError(f"{self.path} holds the progress of {owner}, not of {self._identity}")
+
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with working_tables(), cached(batch) as rows:
+        with session.working_tables(), session.cached(batch) as rows:
             # Streaming state is saved only as a batch is read, even one that is already stored.
             rows.write.format("noop").mode("append").save()
             self.write_batch(rows, batch_id)

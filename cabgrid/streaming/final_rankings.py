@@ -34,7 +34,7 @@ class FinalRankings(Consumer):
         lateness_secs: int = ALLOWED_LATENESS_SECS,
         windows: Windows = HALF_HOURS,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, windows=windows, lateness_secs=lateness_secs)
         self._partitions = set(partitions)
         self._lateness_secs = lateness_secs
         self._windows = windows

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cabgrid.functions import ride
 from cabgrid.functions.clock import DAY, HOUR, MINUTE, from_seconds, round_down, to_seconds
 from cabgrid.functions.values import one_row_each, record
+from cabgrid.session import materialize
 from cabgrid.sinks.versioned import UpsertTable, VersionedTable
 from cabgrid.streaming.consumer import Consumer, latest_by, live_rides
 
@@ -77,7 +78,7 @@ class Shifts(Consumer):
     """
 
     def __init__(self, spark: SparkSession, path: str, break_secs: int = 2 * HOUR):
-        super().__init__(spark, path)
+        super().__init__(spark, path, break_secs=break_secs)
         self._break_secs = break_secs
         self._shifts = VersionedTable(
             spark,
@@ -145,7 +146,7 @@ class QuickTurnarounds(Consumer):
     """
 
     def __init__(self, spark: SparkSession, path: str, wait_secs: int = 15 * MINUTE):
-        super().__init__(spark, path)
+        super().__init__(spark, path, wait_secs=wait_secs)
         self._wait_secs = wait_secs
         self._events = UpsertTable(
             spark,
@@ -180,9 +181,11 @@ class QuickTurnarounds(Consumer):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         group = ["hack_license", "stretch"]
-        known = self._events.read(self._events.partitions_of(rows)).join(rows, group, "left_semi")
+        added = materialize(_add_events(rows))
+        nearby = self._events.read(self._events.partitions_of(added))
+        known = nearby.join(added, group, "left_semi")
         events = known.withColumn("is_known", F.lit(True)).unionByName(
-            _add_events(rows).withColumn("is_known", F.lit(False))
+            added.withColumn("is_known", F.lit(False))
         )
 
         def rehired_among(counted: Column) -> Column:
@@ -201,7 +204,7 @@ class QuickTurnarounds(Consumer):
         ).where(F.col("dropoffs") + F.col("rehired") > 0)
         # The changes are relative to the stored events, so they must be stored before these move.
         self._counts.upsert(changes, batch_id)
-        self._events.upsert(rows, batch_id)
+        self._events.upsert(added, batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgrid.sinks.versioned import VersionedTable
@@ -19,7 +19,7 @@ class HeavyRoutes(Consumer):
     """
 
     def __init__(self, spark: SparkSession, path: str, error: float = 0.001):
-        super().__init__(spark, path)
+        super().__init__(spark, path, error=error)
         self._error = error
         self._size = math.ceil(2 / error)
         self.counters = VersionedTable(spark, f"{path}/counters", "route string, total bigint")
@@ -30,29 +30,28 @@ class HeavyRoutes(Consumer):
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         route, total = F.col("route"), F.col("total")
         counted = rows.select(F.explode(F.array(route, F.lit(None))).alias("route"), F.lit(1))
-        heaviest_first = [F.desc("total"), F.asc_nulls_first("route")]
         # The count of all rides comes first, then the counters, then the first that does not fit.
         places = self._size + 2
-        everything = Window.orderBy(*heaviest_first).rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing
-        )
-        cut = F.zeroifnull(F.nth_value("total", places).over(everything))
+        cut = F.zeroifnull(F.get(F.sort_array("heaviest.total", asc=False), places - 1))
         summary = (
             self.counters.read()
             .union(counted)
             .groupBy("route")
             .agg(F.sum("total").alias("total"))
-            .orderBy(*heaviest_first)
+            .orderBy(F.desc("total"), F.asc_nulls_first("route"))
             .limit(places)
-            .withColumn("total", F.when(route.isNull(), total).otherwise(total - cut))
+            .agg(F.collect_list(F.struct("route", "total")).alias("heaviest"))
+            .withColumn("cut", cut)
+            .select("cut", F.inline("heaviest"))
+            .withColumn("total", F.when(route.isNull(), total).otherwise(total - F.col("cut")))
             .where(total > 0)
         )
         self.counters.replace(summary, batch_id)
 
     def result(self) -> DataFrame:
+        counters = self.counters.read()
         return (
-            self.counters.read()
-            .withColumn("all_rides", F.max("total").over(Window.partitionBy()))
-            .where(F.col("route").isNotNull())
+            counters.where(F.col("route").isNotNull())
+            .withColumn("all_rides", counters.agg(F.max("total")).scalar())
             .where(F.col("total") >= self._error * F.col("all_rides"))
         )

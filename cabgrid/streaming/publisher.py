@@ -1,19 +1,15 @@
 """Publishing trip lines to a topic, faster than they happened."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cabgrid.operators import replay
-from cabgrid.operators.parsing import is_accepted, is_malformed, judge_lines
-from cabgrid.session import materialize
+from cabgrid.operators.parsing import judge_lines, sort_out
+from cabgrid.session import working_tables
 from cabgrid.sinks.tables import write_table
 from cabgrid.sources.topics import Topic
 
 
-def _unpack(outcomes: DataFrame, outcome: str) -> DataFrame:
-    return outcomes.where(F.col(outcome).isNotNull()).select(f"{outcome}.*")
-
-
+@working_tables()
 def publish_lines(
     lines: DataFrame,
     topic: Topic,
@@ -28,14 +24,6 @@ def publish_lines(
     """
     anchor = replay.find_anchor(lines)
     judged = replay.compress_time(judge_lines(lines, "line_text"), anchor, speed, keep_anchor)
-    complaint = F.struct(*lines.columns, F.col("verdict").alias("reason"), "bad_field")
-    # Parsing and spelling cost far more than storing, so one pass serves both outputs.
-    outcomes = materialize(
-        judged.select(
-            F.when(is_accepted(), replay.message()).alias("message"),
-            F.when(is_malformed(), complaint).alias("complaint"),
-        )
-    )
-    write_table(_unpack(outcomes, "complaint"), f"{output}/malformed_lines")
-    messages = _unpack(outcomes, "message")
+    messages, malformed = sort_out(judged, replay.message())
+    write_table(malformed, f"{output}/malformed_lines")
     topic.publish(messages.join(topic.published_offsets(), "msg_offset", "left_anti"))

@@ -40,7 +40,7 @@ class LiveRankings(consumer.Consumer):
         kinds: Sequence[str] = places.BOTH,
         horizon_secs: int | None = None,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, windows=windows, kinds=sorted(kinds))
         self._windows = windows
         self._kinds = kinds
         self._horizon_secs = horizon_secs

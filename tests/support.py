@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabgrid.schema import RIDE_FIELDS
 from cabgrid.session import build_session
-from cabgrid.sources.tables import TABLE_SCHEMAS
+from cabgrid.sources.tables import TABLE_SCHEMAS, table_path
 from cabgrid.sources.topics import FolderTopic
 
 NOON = datetime(2025, 6, 5, 12)
@@ -161,7 +161,9 @@ def write_data(folder: Path, **tables: Sequence[dict]) -> str:
 def connect(data_dir: str):
     connection = duckdb.connect()
     for table in TABLE_SCHEMAS:
-        connection.execute(f"CREATE TABLE {table} AS FROM '{data_dir}/{table}.parquet'")
+        path = table_path(data_dir, table)
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        connection.execute(f"CREATE TABLE {table} AS FROM '{files}'")
     return connection
 
 

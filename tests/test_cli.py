@@ -5,6 +5,7 @@ import json
 import pytest
 
 from cabgrid.cli import JOBS, main
+from cabgrid.sources.tables import read_rides
 from tests.support import assert_same_rows, at, line, numbered, ride, write_data, write_gzip
 
 
@@ -26,6 +27,19 @@ def test_a_setting_that_a_job_does_not_take_is_refused(spark, tmp_path):
         main(["run", "route_counts", str(tmp_path), "--speed", "2"])
 
 
+def test_imported_trip_files_become_an_archive_that_is_not_replaced(spark, tmp_path):
+    reports = [ride(), ride(medallion="TAXI2")]
+    # The broken line is made up for the test.
+    write_gzip(tmp_path / "a.gz", [line(reports[0]), "not a ride", line(reports[1])])
+    command = ["import", f"{tmp_path}/a.gz", f"{tmp_path}/data"]
+    main(command)
+    with pytest.raises(FileExistsError):
+        main(command)
+    expected = [(seq, *report.values()) for seq, report in zip((0, 2), reports)]
+    assert_same_rows(read_rides(spark, f"{tmp_path}/data"), expected)
+    assert spark.read.parquet(f"{tmp_path}/data/malformed_lines.parquet").count() == 1
+
+
 def test_trip_files_are_loaded(spark, tmp_path):
     write_gzip(tmp_path / "in" / "a.gz", [line(ride())])
     main(["load", f"{tmp_path}/in", f"{tmp_path}/out"])

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from cabgrid.files import Folder
 from cabgrid.operators.parsing import judge_lines, rejected
-from cabgrid.operators.windows import HALF_HOURS
+from cabgrid.operators.windows import HALF_HOURS, Windows
 from cabgrid.plans import live, live_sql
 from cabgrid.sinks.maps import LiveMaps
 from cabgrid.sources.tables import read_messages
@@ -87,6 +87,14 @@ def test_a_crash_between_two_tables_does_no_harm(
     assert_matches_sql(restarted.result(), odd, statement)
 
 
+def test_a_restart_must_keep_the_settings_that_the_state_depends_on(spark, tmp_path):
+    topic = deliver(spark, tmp_path / "topic")
+    LiveRankings(spark, str(tmp_path)).run(topic, quarantine=False)
+    for other in (LiveRankings(spark, str(tmp_path), Windows(30, 5)), Shifts(spark, str(tmp_path))):
+        with pytest.raises(ValueError, match="holds the progress of LiveRankings"):
+            other.run(topic)
+
+
 def test_bad_messages_are_set_aside_and_no_message_is_read_twice(spark, odd, tmp_path):
     topic, messages = recorded(spark, odd, tmp_path), read_messages(spark, odd)
     for _ in range(2):

@@ -1,6 +1,6 @@
-"""No job fails for want of rows."""
+"""No job fails for want of rows, and jobs can share a session."""
 
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
 from cabgrid.cli import JOBS
 from tests.support import write_data
@@ -9,11 +9,12 @@ from tests.support import write_data
 ROWS = {"current_window_views": 8, "revenue_rollup": 1, "stream_refresh_metrics": 1}
 
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory) -> str:
-    return write_data(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty, name):
-    assert len(JOBS[name](spark, empty).collect()) == ROWS.get(name, 0)
+def test_every_job_runs_on_empty_tables(spark, tmp_path):
+    empty = write_data(tmp_path)
+    with ThreadPoolExecutor(4) as pool:
+        runs = {
+            name: pool.submit(lambda job: len(job(spark, empty).collect()), job)
+            for name, job in JOBS.items()
+        }
+    outcomes = {name: run.exception() or run.result() for name, run in runs.items()}
+    assert {name: outcome for name, outcome in outcomes.items() if outcome != 0} == ROWS

@@ -2,7 +2,6 @@
 
 import random
 import struct
-from datetime import datetime
 from decimal import Decimal
 
 import pytest

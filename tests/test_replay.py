@@ -69,21 +69,20 @@ def test_a_replay_cannot_stand_still(spark):
 def test_a_stopped_publisher_resumes_in_order_and_doubles_nothing(spark, tmp_path, monkeypatch):
     lines = lines_of(spark, ended_at(*range(200)))
     topic = FolderTopic(spark, f"{tmp_path}/topic")
-    rename = Folder.rename
+    publish_lines(lines.where("line_id <= 50"), topic, str(tmp_path))
 
-    def stop_at_the_third_file(folder, name, new_name):
-        if len(folder.names()) == 2:
-            raise OSError("stopped for the test")
-        rename(folder, name, new_name)
+    def stop(*_):
+        raise OSError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "rename", stop_at_the_third_file)
+        patch.setattr(Folder, "rename", stop)
         publish_lines(lines, topic, str(tmp_path))
-    assert 0 < topic.read().count() < 199
+    assert topic.read().count() == 49
 
     publish_lines(lines, topic, str(tmp_path))
     publish_lines(lines, topic, str(tmp_path))
-    files = sorted((tmp_path / "topic").glob("*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+    published = tmp_path.glob("topic/publication=*/*.parquet")
+    files = sorted(published, key=lambda file: file.stat().st_mtime_ns)
     offsets = [n for file in files for n in pq.read_table(file)["msg_offset"].to_pylist()]
     assert offsets == list(range(2, 201))
 

@@ -67,11 +67,13 @@ def test_a_batch_is_logged_once(spark, tmp_path):
 
 
 def test_working_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
-    with session.working_tables():
-        [file] = session.materialize(spark.range(3).coalesce(1)).inputFiles()
-        stored = Path(file.removeprefix("file://"))
+    with session.working_tables() as keep:
+        rows = session.materialize(spark.range(3).coalesce(1))
+        [stored] = (Path(file.removeprefix("file://")) for file in rows.inputFiles())
         assert stored.exists()
+        kept = keep(rows.where("id > 0"))
     assert stored.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and not stored.exists()
+    assert_same_rows(kept, [(1,), (2,)])
 
 
 def test_a_cluster_must_name_its_shared_folder():
