@@ -14,7 +14,8 @@ def partition_health(messages: DataFrame) -> DataFrame:
     by = ["msg_partition", "hour_start"]
     hourly = messages.withColumn("hour_start", floor_time("msg_time", HOUR))
     judged = judge_lines(hourly.select(*by, "msg_time", "msg_value"), "msg_value")
-    lag = F.when(is_accepted(), to_seconds("msg_time") - to_seconds("dropoff_datetime"))
+    published = to_seconds(floor_time("msg_time", 1))
+    lag = F.when(is_accepted(), published - to_seconds("dropoff_datetime"))
     load = quantiles.summarize(
         quantiles.histogram(judged, by, lag.alias("lag")),
         by,

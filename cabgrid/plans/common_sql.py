@@ -17,7 +17,7 @@ def finite(number: str) -> str:
 
 
 def secs(time: str) -> str:
-    return f"(epoch_us({time}) // 1000000)"
+    return f"(epoch_us(date_trunc('second', {time})) // 1000000)"
 
 
 def quantile(value: str, percent: int = 50) -> str:
@@ -73,7 +73,7 @@ def in_windows(
     rides: str, time: str = "dropoff_datetime", length: int = 1800, slide: int = 300
 ) -> str:
     """Each ride once for every window that holds it."""
-    start = f"make_timestamp(({secs(time)} // {slide} - back) * {slide} * 1000000)"
+    start = f"make_timestamp((floor({secs(time)} / {slide})::BIGINT - back) * {slide} * 1000000)"
     return f"""SELECT *, {start} AS window_start
         FROM (SELECT *, unnest(range({length // slide + 1})) AS back FROM ({rides}))
         WHERE {time} < {start} + INTERVAL {length} SECOND"""

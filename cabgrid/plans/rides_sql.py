@@ -63,15 +63,17 @@ findings AS (
     FROM located GROUP BY ALL)
 SELECT *, points / sum(points) OVER (PARTITION BY dropoff_date, side) AS share FROM findings"""
 
+_ITEMS = ("fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount")
+_EXCESS = f"{sql.finite('total_amount')} - ({' + '.join(map(sql.finite, _ITEMS))})"
+
 REVENUE_ROLLUP = f"""
 WITH bills AS (
     SELECT *, dropoff_datetime::DATE AS dropoff_date,
-        coalesce(nullif(upper(trim(payment_type, ' ')), ''), 'UNK') AS payment,
-        total_amount - (fare_amount + surcharge + mta_tax + tip_amount + tolls_amount) AS excess
+        coalesce(nullif(upper(trim(payment_type, ' ')), ''), 'UNK') AS payment
     FROM rides WHERE {sql.VALID_TIMES})
 SELECT dropoff_date, payment, count(*) AS rides, sum({sql.finite("fare_amount")}) AS fares,
     sum({sql.finite("tip_amount")}) AS tips, sum({sql.finite("total_amount")}) AS totals,
-    count(*) FILTER (isfinite(excess) AND abs(excess) > 0.005) AS mismatches
+    count(*) FILTER (abs({_EXCESS}) > 0.005) AS mismatches
 FROM bills GROUP BY CUBE (dropoff_date, payment)"""
 
 TOPIC_PARTITION_HEALTH = f"""
@@ -98,8 +100,10 @@ _EXPORTABLE = rf"""FROM rides WHERE {_COMPLETE} AND {sql.VALID_TIMES}
 
 RIDES_CSV_EXPORT = f"SELECT ride_seq, {sql.RIDE_LINE} AS line_text {_EXPORTABLE}"
 
+# A time within the first second of 1970 loses its fraction, and then reads as an unset clock.
 RIDES_CSV_ROUNDTRIP = f"""
-SELECT 'accepted' AS verdict, * EXCLUDE (ride_seq) REPLACE (
-    date_trunc('second', pickup_datetime) AS pickup_datetime,
-    date_trunc('second', dropoff_datetime) AS dropoff_datetime)
-FROM ({_EXPORTABLE})"""
+SELECT if({sql.VALID_TIMES}, 'accepted', 'bad_time') AS verdict, * FROM (
+    SELECT * EXCLUDE (ride_seq) REPLACE (
+        nullif(date_trunc('second', pickup_datetime), 'epoch') AS pickup_datetime,
+        nullif(date_trunc('second', dropoff_datetime), 'epoch') AS dropoff_datetime)
+    FROM ({_EXPORTABLE}))"""

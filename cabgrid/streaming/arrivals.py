@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgrid.files import Folder
-from cabgrid.functions.clock import MINUTE
+from cabgrid.functions.clock import DAY, MINUTE
 from cabgrid.operators.grid import stays_on_grid, with_route
 from cabgrid.operators.parsing import accepted
 from cabgrid.operators.rankings import by_total
@@ -15,6 +15,10 @@ from cabgrid.streaming import consumer
 
 DISORDER_SECS = 10 * MINUTE
 
+# Spark's first watermark is 1970 and would drop earlier messages, such as those that a broker
+# stamps with -1. Windows therefore run this far ahead, by whole slides, and are moved back.
+LEAD_SECS = 2000 * 365 * DAY
+
 
 class RoutesByArrival(consumer.Consumer):
     """Writes the top routes of each window of publication time once, to `final_rankings`.
@@ -35,21 +39,23 @@ class RoutesByArrival(consumer.Consumer):
         super().__init__(spark, path, windows=windows)
         self._windows = windows
         self._disorder_secs = disorder_secs
+        self._lead_secs = LEAD_SECS - LEAD_SECS % windows.slide
         self.final = BatchLog(
             spark, f"{path}/final_rankings", "window bigint, rank int, route string, total bigint"
         )
 
     def transform(self, judged: DataFrame) -> DataFrame:
-        rides = with_route(accepted(judged).where(stays_on_grid())).select("msg_time", "route")
+        ahead = (F.col("msg_time") + F.lit(self._lead_secs).cast("interval second")).alias("ahead")
+        rides = with_route(accepted(judged).where(stays_on_grid())).select(ahead, "route")
         return (
-            consumer.with_event_time(rides, "msg_time", self._disorder_secs)
+            consumer.with_event_time(rides, "ahead", self._disorder_secs)
             .groupBy(consumer.event_window(self._windows), "route")
             .agg(F.count("*").alias("total"))
         )
 
-    @staticmethod
-    def _rank(totals: DataFrame) -> DataFrame:
-        return top(totals.withColumn("window", consumer.window_secs()), ["window"], by_total())
+    def _rank(self, totals: DataFrame) -> DataFrame:
+        window = consumer.window_secs() - self._lead_secs
+        return top(totals.withColumn("window", window), ["window"], by_total())
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if not rows.isEmpty():

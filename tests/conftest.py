@@ -1,7 +1,8 @@
 import pytest
 
+from cabgrid.session import default_settings
 from tests.odd_data import odd_tables, write_odd_data
-from tests.support import sample_dir, start_session, write_data
+from tests.support import MANY_TASKS, sample_dir, start_session, write_data
 
 
 def pytest_addoption(parser):
@@ -36,7 +37,5 @@ def city(request) -> str:
 
 @pytest.fixture
 def many_tasks(spark):
-    """Keeps even tiny shuffles in several parts, as they would be on a cluster."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with default_settings(spark, MANY_TASKS):
+        yield

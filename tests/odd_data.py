@@ -5,12 +5,13 @@ All reports and all corrupted text here are made up for the tests.
 
 import random
 from datetime import datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from cabgrid.schema import RIDE_FIELDS
-from tests.support import INFINITY, NAN, line, ride, write_data
+from tests.support import INFINITY, NAN, as_lines, line, message, ride, write_data
 
 # A night in which the test session's zone skips an hour, and an ordinary midnight.
 BUSY_TIMES = (datetime(2024, 10, 6, 1, 30), datetime(2025, 6, 1, 23))
@@ -130,3 +131,34 @@ def write_odd_data(folder: Path, sample: str) -> str:
         for table, rows in odd_tables().items()
     }
     return write_data(folder, **tables)
+
+
+def extreme_tables() -> dict[str, list[dict]]:
+    """A few rows whose ids, times, amounts and text lie at the limits of their types."""
+    reports = [
+        *(ride(dropoff=datetime(year, 10, 10)) for year in (1, 1582, 1970, 2300, 9999)),
+        ride(dropoff=datetime(9999, 10, 10, 0, 12)),
+        ride(pickup_datetime=datetime(9999, 1, 1)),
+        ride(dropoff_datetime=datetime(1970, 1, 1, microsecond=500)),
+        ride(fare_amount=1.7e308, tip_amount=1.7e308),
+        ride((7, 7), (7, 7), fare_amount=5e-324, trip_time_in_secs=-(2**31)),
+        ride(pickup_longitude=-73.98 + 360),
+        ride(pickup_latitude=1e300),
+        ride(medallion="a\x00b\u2028", hack_license="L" * 9000),
+        ride(medallion="x\ny"),
+    ]
+    ids = [2**63 - 1 - n if n % 2 else n - 2**63 for n in range(len(reports))]
+    partitions = cycle((-(2**31), -1, 2**31 - 1))
+    times = cycle((datetime(1969, 12, 31, 23, 59, 59, 999_000), datetime(1900, 1, 1)))
+    return {
+        "rides": [{"ride_seq": n} | report for n, report in zip(ids, reports)],
+        "ride_lines": [as_lines([line(report)], first=n)[0] for n, report in zip(ids, reports)],
+        "ride_messages": [
+            message(0, report, next(partitions), msg_offset=n, msg_time=next(times))
+            for n, report in zip(ids, reports)
+        ],
+        "ride_corrections": [
+            {"correction_id": n, "ride_seq": n, "issued_at": datetime.max, "voided": False} | report
+            for n, report in zip(ids[::2], reversed(reports))
+        ],
+    }

@@ -31,6 +31,9 @@ ARROW_TYPES = {
 }
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+# Keeps even tiny shuffles in several parts, as they would be on a cluster.
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 # Small inputs are done long before optimizing their code would pay.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 

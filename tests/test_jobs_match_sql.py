@@ -1,24 +1,56 @@
 """Every job whose result SQL can state gives exactly that result."""
 
 import importlib
-import pkgutil
+import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from cabgrid import plans
-from tests.support import assert_matches_sql
+from cabgrid.cli import JOBS
+from cabgrid.session import default_settings
+from tests.odd_data import extreme_tables
+from tests.support import MANY_TASKS, assert_matches_sql, write_data
 
 
-def jobs_with_sql():
-    names = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        jobs = importlib.import_module(f"cabgrid.plans.{name}")
-        statements = importlib.import_module(f"cabgrid.plans.{name}_sql")
-        for constant, statement in vars(statements).items():
-            if constant.isupper() and hasattr(jobs, constant.lower()):
-                yield pytest.param(getattr(jobs, constant.lower()), statement, id=constant.lower())
+def statement_of(name: str) -> str | None:
+    beside = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(beside):
+        return getattr(importlib.import_module(beside), name.upper(), None)
+    return None
 
 
-@pytest.mark.parametrize(("job", "statement"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, data, many_tasks, job, statement):
-    assert_matches_sql(job(spark, data), data, statement)
+# The jobs that compute with ids, distant times or sums of amounts.
+AT_THE_LIMITS = (
+    "profit_areas_windowed",
+    "revenue_rollup",
+    "rides_csv_roundtrip",
+    "rides_apply_corrections",
+    "replay_schedule",
+    "replay_messages",
+    "serve_live_maps",
+    "stream_late_rides",
+    "stream_routes_by_arrival",
+    "topic_partition_health",
+)
+CASES = [(name, "odd") for name in JOBS if statement_of(name)]
+CASES += [(name, "extreme") for name in AT_THE_LIMITS]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data, tmp_path_factory):
+    """Planning rather than data takes the time here, so the selected cases run side by side."""
+    folders = {"odd": data, "extreme": write_data(tmp_path_factory.mktemp("x"), **extreme_tables())}
+
+    def compare(name: str, rows: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folders[rows]), folders[rows], statement_of(name))
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = [(test.callspec.params["name"], test.callspec.params["rows"]) for test in tests]
+    with default_settings(spark, MANY_TASKS), ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "rows"), CASES)
+def test_job_matches_its_sql(comparisons, name, rows):
+    comparisons[name, rows].result()

@@ -186,3 +186,18 @@ def test_anomaly_scores_single_out_tampered_rides_and_say_why(spark, city, tmp_p
     assert honest.score < np.median([row.score for row in archive])
     assert [row.oddest for row in others] == list(tampered)
     assert all(row.score > honest.score + 4 for row in others)
+
+
+@pytest.mark.parametrize(
+    ("job", "guess"),
+    [
+        (models.trip_duration_model, "predicted_secs"),
+        (models.tip_estimate_model, "estimated_tip"),
+        (models.area_demand_forecast, "forecast"),
+        (models.area_profit_forecast, "forecast"),
+        (models.ride_anomaly_scores, "score"),
+    ],
+)
+def test_few_and_odd_rides_still_give_finite_guesses(spark, odd, job, guess):
+    guesses = [row[guess] for row in job(spark, odd).collect()]
+    assert guesses and np.isfinite(guesses).all()
