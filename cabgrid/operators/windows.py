@@ -17,6 +17,8 @@ from cabgrid.functions.clock import MINUTE, from_seconds, round_down, to_seconds
 # How many window lengths a run of windows spans; one in so many panes is shuffled twice.
 RUN_LENGTHS = 4
 
+BEFORE_ALL_WINDOWS = -(2**62)
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -71,6 +73,10 @@ class Windows:
         """The last window that has ended by the given time."""
         return (newest_secs - self.length) // self.slide * self.slide
 
+    def first_open(self, newest_secs: int) -> int:
+        """The first window that has not ended by the given time."""
+        return self.newest_complete(newest_secs) + self.slide
+
     def covers(self, first: int, last: int, time: str = "dropoff_datetime") -> Column:
         """Whether a time lies in any window from `first` to `last`; scans can skip files by it."""
         since, until = from_seconds(F.lit(first)), from_seconds(F.lit(last + self.length))

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabgrid.files import Folder
 from cabgrid.functions.clock import DAY, MINUTE
 from cabgrid.operators.grid import stays_on_grid, with_route
 from cabgrid.operators.parsing import accepted
 from cabgrid.operators.rankings import by_total
 from cabgrid.operators.top import top
-from cabgrid.operators.windows import HALF_HOURS, Windows
+from cabgrid.operators.windows import BEFORE_ALL_WINDOWS, HALF_HOURS, Windows
+from cabgrid.session import materialize
 from cabgrid.sinks.tables import BatchLog
+from cabgrid.sinks.versioned import VersionedTable
 from cabgrid.streaming import consumer
 
 DISORDER_SECS = 10 * MINUTE
@@ -19,14 +20,17 @@ DISORDER_SECS = 10 * MINUTE
 # stamps with -1. Windows therefore run this far ahead, by whole slides, and are moved back.
 LEAD_SECS = 2000 * 365 * DAY
 
+RANKING_SCHEMA = "window bigint, rank int, route string, total bigint"
+
 
 class RoutesByArrival(consumer.Consumer):
     """Writes the top routes of each window of publication time once, to `final_rankings`.
 
-    A window closes when a message was published `disorder_secs` after its end. The refresh log
-    counts anything that still arrives for it as `too_late`.
+    A window takes messages until one was published `disorder_secs` after its end, and is written
+    within a slide of that. Until then its ranking so far is in the table `open_rankings`.
     """
 
+    output_mode = "update"
     checks_times = False
 
     def __init__(
@@ -36,13 +40,12 @@ class RoutesByArrival(consumer.Consumer):
         windows: Windows = HALF_HOURS,
         disorder_secs: int = DISORDER_SECS,
     ):
-        super().__init__(spark, path, windows=windows)
+        super().__init__(spark, path, windows=windows, disorder_secs=disorder_secs)
         self._windows = windows
         self._disorder_secs = disorder_secs
         self._lead_secs = LEAD_SECS - LEAD_SECS % windows.slide
-        self.final = BatchLog(
-            spark, f"{path}/final_rankings", "window bigint, rank int, route string, total bigint"
-        )
+        self.final = BatchLog(spark, f"{path}/final_rankings", RANKING_SCHEMA)
+        self._open = VersionedTable(spark, f"{path}/open_rankings", RANKING_SCHEMA)
 
     def transform(self, judged: DataFrame) -> DataFrame:
         ahead = (F.col("msg_time") + F.lit(self._lead_secs).cast("interval second")).alias("ahead")
@@ -51,23 +54,28 @@ class RoutesByArrival(consumer.Consumer):
             consumer.with_event_time(rides, "ahead", self._disorder_secs)
             .groupBy(consumer.event_window(self._windows), "route")
             .agg(F.count("*").alias("total"))
+            .withColumn("window", consumer.window_secs() - self._lead_secs)
         )
 
-    def _rank(self, totals: DataFrame) -> DataFrame:
-        window = consumer.window_secs() - self._lead_secs
-        return top(totals.withColumn("window", window), ["window"], by_total())
+    def _first_open_window(self, ranked: DataFrame) -> int:
+        last = ranked.select("window").orderBy(F.desc("window")).first()
+        if last is None:
+            return BEFORE_ALL_WINDOWS
+        return self._windows.first_open(last.window - self._disorder_secs)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if not rows.isEmpty():
-            self.final.add(self._rank(rows), batch_id)
+        if batch_id <= self._open.version or rows.isEmpty():
+            return
+        stored, window = self._open.read(), F.col("window")
+        changed = top(rows.where(window >= self._first_open_window(stored)), ["window"], by_total())
+        # Totals only rise, so the new top ten are among the stored and the best changed ones.
+        totals = stored.unionByName(changed).groupBy("window", "route")
+        ranked = materialize(top(totals.agg(F.max("total").alias("total")), ["window"], by_total()))
+        still_open = self._first_open_window(ranked)
+        self.final.put(ranked.where(window < still_open), batch_id)
+        self._open.replace(ranked.where(window >= still_open), batch_id)
 
     def result(self) -> DataFrame:
-        """The final rankings, and those of the open windows as the streaming state has them."""
-        batches = Folder(self.spark, self.checkpoint).names("commits")
-        last_batch = max(map(int, batches), default=-1)
-        ranked = self.final.read(up_to=last_batch)
-        if batches:
-            state = self.spark.read.format("statestore").load(self.checkpoint, batchId=last_batch)
-            totals = state.select("key.*", F.col("value.count").alias("total"))
-            ranked = ranked.unionByName(self._rank(totals))
-        return self._windows.with_start(ranked)
+        """The final rankings, and those of the open windows as they stand."""
+        final = self.final.read(up_to=self._open.version)
+        return self._windows.with_start(final.unionByName(self._open.read()))

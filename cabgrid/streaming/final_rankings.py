@@ -9,15 +9,13 @@ from cabgrid.files import Folder
 from cabgrid.operators import places
 from cabgrid.operators.grid import with_route
 from cabgrid.operators.replay import TOPIC_PARTITIONS
-from cabgrid.operators.windows import HALF_HOURS, Windows
+from cabgrid.operators.windows import BEFORE_ALL_WINDOWS, HALF_HOURS, Windows
 from cabgrid.session import materialize
 from cabgrid.sinks.tables import BatchLog
 from cabgrid.sinks.versioned import VersionedTable
 from cabgrid.streaming.consumer import Consumer, live_rides
 from cabgrid.streaming.lateness import ALLOWED_LATENESS_SECS, PartitionClocks, is_late
 
-BEFORE_ALL_WINDOWS = -(2**62)
-
 
 class FinalRankings(Consumer):
     """Writes both rankings of a window once, to `final_rankings`, when nothing can change them.
@@ -61,8 +59,7 @@ class FinalRankings(Consumer):
             raise ValueError(f"messages from undeclared partitions {sorted(unknown)}")
         if not clocks.newest or clocks.newest.keys() != self._partitions:
             return BEFORE_ALL_WINDOWS
-        settled = min(clocks.newest.values()) - self._lateness_secs
-        return self._windows.newest_complete(settled) + self._windows.slide
+        return self._windows.first_open(min(clocks.newest.values()) - self._lateness_secs)
 
     def _rank(self, tallies: DataFrame) -> DataFrame:
         return places.as_scores(places.top_places_of_panes(tallies, self._windows), "window")

@@ -58,7 +58,7 @@ def recorded(spark, odd, tmp_path, order=OFFSET_ORDER) -> FolderTopic:
 def test_a_batch_that_comes_again_after_a_crash_counts_once(spark, odd, tmp_path, kind):
     settings, statement = CONSUMERS[kind]
     order = ("msg_time", *OFFSET_ORDER) if kind is RoutesByArrival else OFFSET_ORDER
-    topic, home = recorded(spark, odd, tmp_path, order), f"{tmp_path}/consumer"
+    topic, home = recorded(spark, odd, tmp_path, order), f"{tmp_path}/with a space"
     with pytest.raises(StreamingQueryException, match=CRASH):
         crash_after_storing(kind(spark, home, **settings), 1).run(topic, quarantine=False)
     restarted = kind(spark, home, **settings).run(topic, quarantine=False)
@@ -187,6 +187,17 @@ def test_a_window_is_final_only_when_the_slowest_partition_has_passed_it(spark,
     assert consumer.open_tallies.read().select("pane").distinct().count() == 1
 
 
+def test_a_window_of_arrivals_is_written_once_and_then_left_alone(spark, tmp_path):
+    minutes = (0, 45, 1)
+    unset_clock = ride(dropoff_datetime="")
+    batches = ([message(n, unset_clock, msg_time=at(minute))] for n, minute in enumerate(minutes))
+    topic = deliver(spark, tmp_path / "topic", *batches)
+    consumer = RoutesByArrival(spark, str(tmp_path)).run(topic, quarantine=False)
+    final = HALF_HOURS.with_start(consumer.final.read()).select("window_start", "total")
+    assert_same_rows(final, [(at(minute), 1) for minute in range(-25, 5, 5)])
+    assert consumer.result().count() == 12
+
+
 def test_ten_minutes_behind_is_not_yet_late(spark, tmp_path):
     behind = (0, 600, 601)
     first, *others = (message(n, ride(dropoff=at(seconds=-secs))) for n, secs in enumerate(behind))
