@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cabgrid.functions import geo, ride
 from cabgrid.functions.values import one_row_each, record
 from cabgrid.operators import quantiles
-from cabgrid.session import Iterations, cached, materialize
+from cabgrid.session import Iterations, cached, materialize, parallelism
 
 DAMPING = 0.85
 JUMP = "jump"
@@ -38,7 +38,7 @@ def _propagate(
     """
     iterations = Iterations()
     own_value = F.max(F.when(F.col("source") == F.col("target"), F.col("value")))
-    with cached(links.repartition("target")) as links:
+    with cached(links.repartition(parallelism(links.sparkSession), "target")) as links:
         while True:
             for _ in range(steps_per_check):
                 sources = values.select(F.col("area").alias("source"), "value")

@@ -51,7 +51,7 @@ class Consumer(ABC):
         self.spark = spark
         self.path = path
         self._identity = f"{type(self).__name__} {fixed}"
-        self.checkpoint = f"{path}/progress/results"
+        self._progress = Folder(spark, f"{path}/progress")
         self.quarantine = BatchLog(spark, f"{path}/quarantine", MESSAGE_QUARANTINE_SCHEMA)
         self.refreshes = RefreshLog(spark, f"{path}/refreshes")
 
@@ -80,23 +80,24 @@ class Consumer(ABC):
         The quarantine reads the topic a second time; one consumer of a topic needs to keep it.
         """
         self._claim_progress()
-        messages = topic.subscribe(f"{self.path}/progress", start)
+        messages = topic.subscribe(self._progress.path, start)
         judged = judge_lines(messages, "msg_value", self.checks_times)
         pace = {"processingTime": f"{interval_secs} seconds"} if until else {"availableNow": True}
 
         with ExitStack() as running:
 
-            def launch(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+            def launch(writer: DataStreamWriter, name: str) -> StreamingQuery:
+                checkpoint = f"{self._progress.path}/{name}"
                 with session.default_settings(self.spark, _stream_settings(self.spark)):
                     query = writer.trigger(**pace).start(checkpointLocation=checkpoint)
                 running.callback(query.stop)
                 return query
 
             results = self.transform(observed(judged)).writeStream.outputMode(self.output_mode)
-            queries = [launch(results.foreachBatch(self._take_batch), self.checkpoint)]
+            queries = [launch(results.foreachBatch(self._take_batch), "results")]
             if quarantine:
                 bad = rejected(judged).writeStream.foreachBatch(self._quarantine_batch)
-                queries.append(launch(bad, f"{self.path}/progress/quarantine"))
+                queries.append(launch(bad, "quarantine"))
 
             done = False
             while not done:
@@ -106,10 +107,9 @@ class Consumer(ABC):
         return self
 
     def _claim_progress(self) -> None:
-        progress = Folder(self.spark, f"{self.path}/progress")
-        if not progress.exists("owner"):
-            progress.write_texts({"owner": self._identity})
-        elif (owner := progress.read_text("owner")) != self._identity:
+        if not self._progress.exists("owner"):
+            self._progress.write_texts({"owner": self._identity})
+        elif (owner := self._progress.read_text("owner")) != self._identity:
             raise ValueError(f"{self.path} holds the progress of {owner}, not of {self._identity}")
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
