@@ -3,8 +3,10 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from cabgrid.session import default_settings, materialize, working_tables
@@ -39,6 +41,11 @@ def word_count() -> Column:
     return F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
 
 
+def once_per_row(function: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
+    """A costly function of Arrow arrays, which the optimizer must not copy into later filters."""
+    return F.arrow_udf(function, from_arrow_type(result)).asNondeterministic()
+
+
 def whole_row(rows: DataFrame) -> Column:
     """All columns as one struct `row`, where their names cannot clash with working columns."""
     fields = [StructField(f"c{place}", field.dataType) for place, field in enumerate(rows.schema)]
@@ -47,7 +54,7 @@ def whole_row(rows: DataFrame) -> Column:
 
 def field_of(rows: DataFrame, name: str) -> Column:
     """Where `whole_row` has put a column of `rows`."""
-    return F.col(f"row.c{[column.lower() for column in rows.columns].index(name)}")
+    return F.col(f"row.c{[column.lower() for column in rows.columns].index(name.lower())}")
 
 
 def restored(rows: DataFrame, columns: Sequence[str], *results: str) -> DataFrame:

@@ -175,11 +175,12 @@ def pack_sequences(
     return texts.mapInArrow(sequences, from_arrow_schema(SEQUENCE_SCHEMA))
 
 
-def piece_index(sequences: DataFrame) -> DataFrame:
-    """One row per piece: where it lies in its document and its sequence, and its checksum."""
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece: where it lies in its document and its sequence, its `ids` and their CRC."""
     first, size = F.col("offset") * ID_BYTES + 1, F.col("length") * ID_BYTES
-    checksum = F.crc32(F.substring("ids", first.cast("int"), size.cast("int"))).alias("ids_crc32")
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    return pieces.withColumn("ids", F.substring("ids", first.cast("int"), size.cast("int"))).select(
+        *("doc_id", "start", "length"),
+        F.crc32("ids").alias("ids_crc32"),
+        *("doc_tokens", "sequence_id", "offset", "ids"),
     )

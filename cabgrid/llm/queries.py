@@ -4,18 +4,25 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars) and `embeddin
 embedding). Each job reports what its operator decided, with checksums in place of bulky outputs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabgrid.llm.frames import text_bytes, word_count
+from cabgrid.llm.frames import digest, text_bytes, word_count
+from cabgrid.llm.inner_products import top_inner_products
+from cabgrid.llm.language import identify_languages, train_language_model
+from cabgrid.llm.licenses import scan_licenses
 from cabgrid.llm.mixing import cyclic_weights, plan_mix
-from cabgrid.llm.packing import pack_sequences, piece_index
+from cabgrid.llm.near_duplicates import near_duplicate_classes
+from cabgrid.llm.neighbours import build_index, nearest_neighbours
+from cabgrid.llm.packing import pack_sequences, sequence_pieces
 from cabgrid.llm.repeats import remove_repeats
+from cabgrid.llm.sharding import assign_shards
 from cabgrid.llm.token_totals import TokenTotals, inserts, revisions
 from cabgrid.llm.tokenizer import token_count, vocabulary_path
 from cabgrid.session import new_folder
 from cabgrid.sources.tables import table_path
 
+ROW_OVERHEAD_BYTES = 16
 VOCABULARY = "word_bpe_49k"
 BYTES_PER_TOKEN = 4
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -27,6 +34,34 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 40 shards of equal row counts, with equal texts kept together."""
+    docs = read_documents(spark, data_dir).select(
+        "doc_id",
+        (F.length(text_bytes()).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text_bytes()).alias("text_crc32"),
+        digest(F.col("text")).alias("digest"),
+    )
+    return assign_shards(docs, group=F.col("digest")).select(
+        *("doc_id", "size", "text_crc32"),
+        F.lit("rows").alias("law"),
+        *("shard", "slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models that never saw the third that is `held_out`."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", held_out)
+    judged = identify_languages(docs, train_language_model(docs.where("NOT held_out")))
+    return judged.select("doc_id", "held_out", "lang_pred", "score", "rejected", "entropy")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     docs = read_documents(spark, data_dir)
@@ -51,10 +86,48 @@ def token_rollup(spark: SparkSession, data_dir: str, output: str | None = None)
     return totals.rollup()
 
 
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, exactly the five others with the highest inner product."""
+    vectors = read_embeddings(spark, data_dir)
+    return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def _listed(detections: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(detections["label"])), ",")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where it uses one of the four base phrases."""
+    base = F.filter("detections", lambda each: each["kind"] == "base")
+    reported = F.filter("detections", lambda each: (each["kind"] == "base") | ~each["suppressed"])
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        _listed(base).alias("base_labels"),
+        _listed(reported).alias("labels"),
+        F.zeroifnull(F.array_max(reported["confidence"])).alias("score"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten nearest others that a graph index finds."""
+    vectors = read_embeddings(spark, data_dir)
+    return nearest_neighbours(build_index(vectors), vectors.where("vec_id % 100 = 0"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the ids of each document lie among training sequences of 4,096 tokens."""
     docs = read_documents(spark, data_dir)
-    return piece_index(pack_sequences(docs, vocabulary_path(VOCABULARY)))
+    return sequence_pieces(pack_sequences(docs, vocabulary_path(VOCABULARY))).drop("ids")
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by the least id in it."""
+    classes = near_duplicate_classes(read_documents(spark, data_dir))
+    return classes.select("doc_id", "class_id", "class_size")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from cabgrid.llm.arrays import offsets_of, ranges, run_starts, scramble
 from cabgrid.llm.burrows_wheeler import repeated_starts
-from cabgrid.llm.frames import digest, field_of, restored, stored_steps, text_bytes, whole_row
+from cabgrid.llm.frames import (
+    digest,
+    field_of,
+    once_per_row,
+    restored,
+    stored_steps,
+    text_bytes,
+    whole_row,
+)
 from cabgrid.session import materialize, shuffle_partitions
 
 MIN_LENGTH = 200
@@ -207,7 +214,7 @@ def _repeated_spans(texts: DataFrame, dealing: _Dealing) -> DataFrame:
     )
 
 
-def _without(text: bytes, covered: list[dict]) -> dict:
+def _without(text: bytes, covered: list[dict], whole_characters: bool) -> dict:
     """Join sorted spans into maximal runs, and cut these from the text."""
     removed, pieces, done = [], [], 0
     for span in covered:
@@ -215,22 +222,24 @@ def _without(text: bytes, covered: list[dict]) -> dict:
             pieces.append(text[done : span["start"]])
             removed.append(span)
         done = removed[-1]["end"] = max(done, span["end"])
-    return {"kept": b"".join([*pieces, text[done:]]), "removed": removed}
-
-
-def _cut(texts: pa.Array, covered: pa.Array) -> pa.Array:
-    rows = (_without(text.as_py(), spans.as_py() or []) for text, spans in zip(texts, covered))
-    return pa.array(rows, CUT_TYPE, size=len(texts))
+    pieces.append(text[done:])
+    if whole_characters and removed:
+        pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
+    return {"kept": b"".join(pieces), "removed": removed}
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    whole_characters: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Cut every byte from `text` that a string of `min_length` bytes occurring twice covers.
 
     Adds `removed`, the maximal runs of removed bytes (start included, end excluded), and `kept`,
-    the remaining bytes, which may break a character at a cut. All occurrences go, whether they
-    overlap, lie in one text or lie in several; a match never runs from one text into another.
+    the remaining bytes; with `whole_characters`, these omit any character that a cut has broken.
+    All occurrences go, whether they overlap, lie in one text or lie in several; a match never runs
+    from one text into another.
 
     A null text counts as empty, and texts below `min_length` stay whole. Repeated rows repeat
     each other. Texts of any length are searched in full. No other column is read, so ids may be
@@ -247,8 +256,15 @@ def remove_repeats(
             .groupBy("key")
             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covered"))
         )
+
+    def cut(contents: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = (
+            _without(content.as_py(), own.as_py() or [], whole_characters)
+            for content, own in zip(contents, spans)
+        )
+        return pa.array(rows, CUT_TYPE, size=len(contents))
+
     # The text is taken from the row again, so that it crosses the shuffle only once.
-    content = text_bytes(field_of(docs, "text"))
-    cut = F.arrow_udf(_cut, from_arrow_type(CUT_TYPE))(content, "covered")
-    result = texts.join(covered, "key", "left").select("row", cut.alias("cut"))
-    return restored(result.select("row", "cut.*"), docs.columns, "kept", "removed")
+    result = once_per_row(cut, CUT_TYPE)(text_bytes(field_of(docs, "text")), "covered")
+    cut_rows = texts.join(covered, "key", "left").select("row", result.alias("result"))
+    return restored(cut_rows.select("row", "result.*"), docs.columns, "kept", "removed")
