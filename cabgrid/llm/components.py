@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid.session import Iterations
+from cabgrid.session import Iterations, materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     passes = Iterations()
     edges = passes.save(links.select(node, root, F.lit(True).alias("moved")).where("node != root"))
     while not edges.where("moved").isEmpty():
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent")))
         to_parent = F.col("root") == F.col("parent")
         upwards = F.when(to_parent, F.col("grandparent"))
         edges = passes.save(

@@ -73,6 +73,15 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return restored(both, rows.columns, *both.columns[1:])
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows with an aggregate of them by a `key` that may be hot.
+
+    Spark splits a hot key over tasks only if both sides come fresh from a shuffle, and an aggregate
+    on the same key does not. Storing it first makes the split possible.
+    """
+    return rows.join(materialize(summary), key)
+
+
 def numbered(rows: DataFrame, name: str) -> DataFrame:
     """Store the rows with a unique number, which tells even repeated rows apart."""
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))

@@ -22,6 +22,7 @@ from cabgrid.llm.darts import band_hashes, shingle_set, signatures, similarity
 from cabgrid.llm.frames import (
     digest,
     field_of,
+    join_summary,
     numbered,
     restored,
     stored_steps,
@@ -145,7 +146,7 @@ def _contested(members: DataFrame, tile_bytes: int) -> DataFrame:
         (rest_tiles + F.ceil(F.max("bytes") / tile_bytes)).alias("tiles"),
     )
     members = members.select("bucket", "node", "root", "bytes")
-    return materialize(members.join(buckets.where("rest_tiles > 0"), "bucket"))
+    return materialize(join_summary(members, buckets.where("rest_tiles > 0"), "bucket"))
 
 
 def _hopeful(crowd: DataFrame, contents: DataFrame, nearness: Nearness) -> DataFrame:
@@ -158,7 +159,7 @@ def _hopeful(crowd: DataFrame, contents: DataFrame, nearness: Nearness) -> DataF
     schema = "node long, root long, shingle long, share double"
     shares = materialize(texts.mapInArrow(nearness.shares, schema))
     spread = shares.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("is_shared"))
-    reach = shares.join(spread.where("is_shared"), "shingle").groupBy("node").sum("share")
+    reach = join_summary(shares, spread.where("is_shared"), "shingle").groupBy("node").sum("share")
     return crowd.join(reach.where(reach[1] >= nearness.threshold - ROUNDING), "node", "semi")
 
 
@@ -221,7 +222,7 @@ def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
             first["key"].alias("class_key"),
             F.sum("copies").alias("class_size"),
         )
-        return keep(rooted.select("key", "root").join(classes, "root").drop("root"))
+        return keep(join_summary(rooted.select("key", "root"), classes, "root").drop("root"))
 
 
 def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid.llm.frames import numbered, restored, stored_steps, whole_row
+from cabgrid.llm.frames import join_summary, numbered, restored, stored_steps, whole_row
 from cabgrid.operators.sequences import scan, sum_before
 from cabgrid.session import Iterations, materialize
 
@@ -48,9 +48,9 @@ def _edges(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
     members = nodes.where(F.col("group").isNotNull())
     hub = F.min(F.struct("lot", "node"))["node"].alias("neighbour")
     hubs = members.groupBy("group").agg(hub, F.count("*").alias("members")).where("members > 1")
-    pairs = members.join(hubs, "group").select("node", "neighbour")
+    pairs = join_summary(members, hubs, "group").select("node", "neighbour")
     if links is not None:
-        ids = nodes.groupBy("doc_id").agg(F.min("node"))
+        ids = materialize(nodes.groupBy("doc_id").agg(F.min("node").alias("node")))
         linked = links.select("doc_id", "other_id").join(ids.toDF("doc_id", "node"), "doc_id")
         linked = linked.join(ids.toDF("other_id", "neighbour"), "other_id")
         pairs = pairs.union(linked.select("node", "neighbour"))
@@ -61,6 +61,7 @@ def _edges(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
 
 def _with_votes(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """Add the links `at_home`, and the shards with the `most` and the most `senior` neighbours."""
+    placed = materialize(placed)
     neighbours = placed.selectExpr("node AS neighbour", "shard AS target", "seniority")
     votes = (
         edges.join(neighbours, "neighbour")
