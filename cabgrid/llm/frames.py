@@ -1,9 +1,11 @@
 """DataFrame helpers that the corpus operators share."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -41,6 +43,21 @@ def word_count() -> Column:
     return F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
 
 
+class _WithCode:
+    """Pickles a value along with the code of its class, which executors need not have installed."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def shared(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size. Each Python worker keeps its copy from task to task."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def once_per_row(function: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
     """A costly function of Arrow arrays, which the optimizer must not copy into later filters."""
     return F.arrow_udf(function, from_arrow_type(result)).asNondeterministic()

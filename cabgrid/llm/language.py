@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabgrid.llm.arrays import offsets_of
-from cabgrid.llm.frames import once_per_row, stored_steps, text_bytes, with_fields
+from cabgrid.llm.frames import once_per_row, shared, stored_steps, text_bytes, with_fields
 from cabgrid.llm.kneser_ney import GramReader, KneserNey, summed
 from cabgrid.session import materialize
 
@@ -85,10 +85,10 @@ class LanguageModel:
 
 
 def _guess(spark: SparkSession, model: LanguageModel) -> Column:
-    shared = spark.sparkContext.broadcast(model)
+    sent = shared(spark, model)
 
     def guess(texts: pa.Array) -> pa.Array:
-        return shared.value.guess(texts)
+        return sent.value.guess(texts)
 
     return once_per_row(guess, GUESS_TYPE)(text_bytes())
 
