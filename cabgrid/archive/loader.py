@@ -7,7 +7,7 @@ from cabgrid.files import Folder
 from cabgrid.functions import ride
 from cabgrid.operators import parsing
 from cabgrid.schema import LINE_QUARANTINE_SCHEMA, RIDE_FIELDS, RIDE_SCHEMA
-from cabgrid.session import cached, parallelism
+from cabgrid.session import broadcast_if_small, cached, materialize, parallelism, working_tables
 from cabgrid.sinks.tables import BatchLog
 from cabgrid.sources.trip_files import stream_trip_files
 
@@ -15,13 +15,15 @@ BYTES_PER_TASK = 32 * 2**20
 
 RIDES_SCHEMA = f"file_name string, {RIDE_SCHEMA}, dropoff_date date, batch bigint"
 RECEIPTS_SCHEMA = "file_name string, stored bigint, quarantined bigint, dropped bigint"
+FILES_SCHEMA = "file_name string, checksum decimal(38, 0), file_path string"
 
 
 class RideLoader:
     """The tables `rides` (by drop-off day), `quarantine` and `receipts` below one folder.
 
-    A streaming checkpoint remembers which files were loaded, and each batch of files writes to
-    folders of its own. Neither a rerun nor a restart after a crash adds a line twice.
+    A streaming checkpoint remembers which paths were read, and each batch of files writes to
+    folders of its own. The table `loaded_files` also recognizes a file that comes again elsewhere,
+    by its name and its lines. Neither that nor a rerun or a restart adds a line twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -29,6 +31,7 @@ class RideLoader:
         self._path = path
         self.quarantine = BatchLog(spark, f"{path}/quarantine", LINE_QUARANTINE_SCHEMA)
         self.receipts = BatchLog(spark, f"{path}/receipts", RECEIPTS_SCHEMA)
+        self._files = BatchLog(spark, f"{path}/loaded_files", FILES_SCHEMA)
         Folder(spark, f"{path}/rides").create()
 
     def load(self, files_path: str) -> None:
@@ -45,12 +48,23 @@ class RideLoader:
             .awaitTermination()
         )
 
+    def _of_new_files(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        identity = ["file_name", "checksum"]
+        checksum = F.sum(F.xxhash64("line_text").cast("decimal(38, 0)")).alias("checksum")
+        delivered = lines.groupBy("file_name", "file_path").agg(checksum)
+        distinct = delivered.groupBy(identity).agg(F.min("file_path").alias("file_path"))
+        new = distinct.join(self._files.read(up_to=batch_id - 1), identity, "left_anti")
+        paths = self._files.put(materialize(new), batch_id).select("file_path")
+        return lines.join(broadcast_if_small(paths), "file_path", "left_semi").drop("file_path")
+
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as judged:
+        with working_tables(), cached(batch) as delivered:
+            judged = self._of_new_files(delivered, batch_id)
             (
                 parsing.accepted(judged)
                 .drop("line_text")
                 .withColumns({"dropoff_date": ride.dropoff_date(), "batch": F.lit(batch_id)})
+                .hint("rebalance", "dropoff_date")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("dropoff_date", "batch")

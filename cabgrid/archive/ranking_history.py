@@ -1,7 +1,9 @@
 """Stored rankings of every sliding window: backfilled by day, and repaired after corrections."""
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,17 @@ from pyspark.sql import functions as F
 from cabgrid.archive.corrections import latest_versions
 from cabgrid.functions.clock import DAY, from_seconds, midnight_secs
 from cabgrid.operators.grid import grid_rides
-from cabgrid.operators.places import SCORES_SCHEMA, as_scores, windowed_places
+from cabgrid.operators.places import (
+    SCORES_SCHEMA,
+    as_scores,
+    tally,
+    top_places_of_panes,
+    windowed_places,
+)
 from cabgrid.operators.windows import HALF_HOURS, Windows
 from cabgrid.schema import RIDE_FIELDS
-from cabgrid.session import broadcast_if_small, materialize
-from cabgrid.sinks.tables import write_partitions
+from cabgrid.session import broadcast_if_small, materialize, tidy
+from cabgrid.sinks.tables import Days, write_days
 from cabgrid.sinks.versioned import VersionedTable
 
 PLACE = ["window", "ranking", "rank"]
@@ -28,12 +36,12 @@ def backfill(
     rides: DataFrame,
     path: str,
     windows: Windows = HALF_HOURS,
-    days: tuple[date, date] | None = None,
+    days: Days | None = None,
 ) -> DataFrame:
     """Write the rankings of grid rides to a table split by the day on which a window starts.
 
-    With a first and last of `days`, only the rides that those days' windows hold are read. Days
-    that get rankings are replaced and all others stay. Returns the whole table.
+    With a first and last of `days`, only the rides that those days' windows hold are read. These
+    days are replaced, even by nothing, and all others stay. Returns the whole table.
     """
     if days is None:
         ranked = rank(rides, windows)
@@ -42,7 +50,15 @@ def backfill(
         ranked = rank(rides.where(windows.covers(first, last)), windows)
         ranked = ranked.where(F.col("window").between(first, last))
     rows = windows.with_bounds(ranked.withColumn("window_date", window_date()))
-    return write_partitions(rows, path, "window_date").drop("window_date")
+    return write_days(rows, path, "window_date", days).drop("window_date")
+
+
+def _in_windows_of(days: Collection[str], windows: Windows) -> Column:
+    """Whether a ride lies in a window of these days; the scan skips other files by it."""
+    starts = {midnight_secs(date.fromisoformat(day)) for day in days}
+    firsts = sorted(start for start in starts if start - DAY not in starts)
+    lasts = sorted(start + DAY - 1 for start in starts if start + DAY not in starts)
+    return reduce(operator.or_, map(windows.covers, firsts, lasts), F.lit(False))
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -70,6 +86,7 @@ class RankingHistory:
     def read(self) -> DataFrame:
         return self._windows.with_start(self._table.read())
 
+    @tidy
     def repair(self, rides: DataFrame, corrections: DataFrame) -> DataFrame:
         """Rank anew the windows that `corrections` to `rides` touch; return the changed places.
 
@@ -80,7 +97,8 @@ class RankingHistory:
         winners = materialize(latest_versions(corrections))
         corrected = broadcast_if_small(winners.select("ride_seq"))
         reports = ["ride_seq", *RIDE_FIELDS]
-        versions = rides.join(corrected, "ride_seq", "left_semi").select(reports)
+        between = F.col("ride_seq").between(*winners.agg(F.min("ride_seq"), F.max("ride_seq")).first())
+        versions = rides.where(between).join(corrected, "ride_seq", "left_semi").select(reports)
         versions = versions.unionByName(corrections.select(reports))
         touched_panes = grid_rides(versions).select(windows.pane_of()).distinct()
         touched = materialize(windows.spread(touched_panes).distinct())
@@ -90,13 +108,15 @@ class RankingHistory:
         days, touched = table.partitions_of(touched), broadcast_if_small(touched)
 
         current = (
-            rides.withColumn("pane", windows.pane_of())
+            rides.where(_in_windows_of(days, windows))
+            .withColumn("pane", windows.pane_of())
             .join(broadcast_if_small(needed_panes), "pane", "left_semi")
             .join(corrected, "ride_seq", "left_anti")
             .select(reports)
             .unionByName(winners.where(~F.col("voided")).select(reports))
         )
-        new = materialize(self._rank(current)).join(touched, "window", "left_semi")
+        panes = tally(grid_rides(current), [windows.pane_of()])
+        new = materialize(as_scores(top_places_of_panes(panes, windows, touched), "window"))
         stored = table.read(days)
         changes = materialize(_differences(stored.join(touched, "window", "left_semi"), new))
         if not changes.isEmpty():

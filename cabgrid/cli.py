@@ -82,10 +82,6 @@ def _days(text: str) -> tuple[date, date]:
     return date.fromisoformat(first), date.fromisoformat(last)
 
 
-def _partitions(text: str) -> range:
-    return range(int(text))
-
-
 def _spark_setting(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -98,8 +94,11 @@ SETTINGS = {
     "speed": (int, "how many times faster than real time to replay"),
     "accuracy": (int, "an approximate median of n values is off by at most n / accuracy places"),
     "lateness_secs": (int, "how far a ride may be behind its partition"),
-    "horizon_secs": (int, "let go of windows this far behind the newest ride"),
-    "partitions": (_partitions, "how many partitions the topic has"),
+    "disorder_secs": (int, "how long a window of arrivals waits for messages out of order"),
+    "idle_secs": (int, "a partition without rides for this long keeps no window open"),
+    "interval_secs": (float, "how often a consumer looks for new messages; default: 5"),
+    "delivery_secs": (int, "how much of a recording is published at a time"),
+    "half_life_secs": (float, "after how long a future fare is worth half"),
     "attach_at": (str, "when a new consumer attaches, such as '2025-06-06 00:00:00'"),
     "test_day": (date.fromisoformat, "the first day that a model does not learn from"),
     "source_area": (str, "the area from which to measure travel times"),
@@ -107,8 +106,10 @@ SETTINGS = {
 }
 
 
-def _settings_for(target: Callable, args: argparse.Namespace) -> dict[str, object]:
-    given = {name: getattr(args, name) for name in SETTINGS if getattr(args, name) is not None}
+def _settings_for(target: Callable, args: argparse.Namespace, *others: str) -> dict[str, object]:
+    """The settings given for a job or consumer, apart from `others` that go elsewhere."""
+    names = SETTINGS.keys() - others
+    given = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
     if unknown := given.keys() - inspect.signature(target).parameters.keys():
         raise SystemExit(f"{args.name} does not take {', '.join(sorted(unknown))}")
     return given
@@ -140,7 +141,7 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.input.rstrip("/").endswith(".parquet"):
         lines = spark.read.schema(TABLE_SCHEMAS["ride_lines"]).parquet(args.input)
     else:
-        lines = read_trip_files(spark, args.input)
+        lines = read_trip_files(spark, args.input, by_path=True)
     topic = open_topic(spark, args.topic or f"{args.output}/topic")
     publish_lines(lines, topic, args.output, args.speed, args.keep_anchor)
 
@@ -154,13 +155,14 @@ def _until_interrupted() -> Callable[[], bool]:
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     kind = CONSUMERS[args.name]
-    consumer = kind(spark, args.output, **_settings_for(kind, args))
+    interval_secs = REFRESH_SECS if args.interval_secs is None else args.interval_secs
+    consumer = kind(spark, args.output, **_settings_for(kind, args, "interval_secs"))
     if hasattr(consumer, "learn"):
         if not args.data_dir:
             raise SystemExit(f"{args.name} needs --data-dir, the archive to learn from")
         consumer.learn(read_rides(spark, args.data_dir))
     until = _until_interrupted() if args.follow else None
-    consumer.run(open_topic(spark, args.topic), args.start, until, args.interval_secs)
+    consumer.run(open_topic(spark, args.topic), args.start, until, interval_secs)
     consumer.result().show(truncate=40)
 
 
@@ -214,7 +216,6 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("output", help="a folder for the consumer's tables and its progress")
     consume.add_argument("--follow", action="store_true", help="keep reading until interrupted")
     consume.add_argument("--start", choices=("earliest", "latest"), default="earliest")
-    consume.add_argument("--interval-secs", type=float, default=REFRESH_SECS)
     consume.add_argument("--data-dir", help="the archive, for consumers that compare with it")
     _add_settings(consume)
     return parser

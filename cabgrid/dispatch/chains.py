@@ -7,13 +7,12 @@ tile border, so what is left is matched again on shifted tiles. Each of the thre
 a link's ends in at most one of four shifts; after these, no link can be added.
 """
 
-from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, islice, product
-from operator import itemgetter
+from itertools import product
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +30,6 @@ SLOT = ["x", "y", "second", "is_pickup"]
 RUN = [*SLOT, "first", "rides"]
 FOLLOWERS = ["next_x", "next_y", "next_second", "next_first"]
 MAX_MATCHED_RUN = 50_000
-ROWS_PER_BATCH = 10_000
 
 JUMPS_PER_STATE = 3
 
@@ -44,81 +42,130 @@ class Handover:
     max_secs: int = 900
     max_cells: int = 1
 
+    @property
+    def tile_cells(self) -> int:
+        """How many cells one shift moves the tiles."""
+        return 4 * max(self.max_cells, 1)
 
-def _match_tile(runs: Iterator[tuple], rule: Handover) -> Iterator[tuple]:
-    """Sweep a tile's runs in time order, giving each pickup the longest-waiting nearest vehicle.
+    @property
+    def tile_secs(self) -> int:
+        """How many seconds one shift moves the tiles."""
+        return self.max_secs - self.min_secs + 1
 
-    Yields the matched runs and what is left of the others.
+
+def _clamped(lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """The values of a number that is raised to each low and then cut to each high, in turn.
+
+    Two such steps make one of the same kind, so all are found in a logarithmic number of passes.
+    """
+    lows, step = np.minimum(lows, highs), 1
+    while (lows[step:] < highs[step:]).any():
+        lows[step:], highs[step:] = [
+            np.clip(bounds[:-step], lows[step:], highs[step:]) for bounds in (lows, highs)
+        ]
+        step *= 2
+    return lows
+
+
+def _serve(
+    free_at: np.ndarray, vehicles: np.ndarray, hired_at: np.ndarray, fares: np.ndarray, wait: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give the fares of each time the vehicles that have waited longest, but at most `wait`.
+
+    Both kinds of run come sorted by time. Returns pairs of them, with the rides of each pair.
     """
-    reach = range(-rule.max_cells, rule.max_cells + 1)
-    nearest_first = sorted(product(reach, reach), key=lambda step: abs(step[0]) + abs(step[1]))
-    unmatched = (None,) * len(FOLLOWERS)
-    waiting = defaultdict(deque)
-    for x, y, second, is_pickup, first, rides in runs:
-        if not is_pickup:
-            waiting[x, y].append((x, y, second, is_pickup, first, rides))
-            continue
-        for dx, dy in nearest_first:
-            queue = waiting.get((x + dx, y + dy))
-            while queue and rides:
-                *slot, free_first, free = queue.popleft()
-                if second - slot[2] > rule.max_secs - rule.min_secs:
-                    yield *slot, free_first, free, *unmatched
-                    continue
-                taken = min(free, rides, MAX_MATCHED_RUN)
-                yield *slot, free_first, taken, x, y, second, first
-                first, rides = first + taken, rides - taken
-                if free > taken:
-                    queue.appendleft((*slot, free_first + taken, free - taken))
-        if rides:
-            yield x, y, second, is_pickup, first, rides, *unmatched
-    yield from ((*run, *unmatched) for queue in waiting.values() for run in queue)
+    # Vehicles are numbered in order; each run of fares takes a range of these numbers.
+    numbers, asked = np.append(0, np.cumsum(vehicles)), np.cumsum(fares)
+    gone = numbers[free_at.searchsorted(hired_at - wait)]
+    arrived = numbers[free_at.searchsorted(hired_at, "right")]
+    ends = _clamped(gone - asked + fares, arrived - asked) + asked
+    starts = np.maximum(np.append(0, ends[:-1]), gone)
+    cuts = np.unique(np.concatenate([numbers, starts, ends, range(0, ends[-1] + 1, MAX_MATCHED_RUN)]))
+    hired = np.minimum(ends.searchsorted(cuts[:-1], "right"), len(ends) - 1)
+    taken = (starts[hired] <= cuts[:-1]) & (cuts[:-1] < ends[hired])
+    return numbers.searchsorted(cuts[:-1][taken], "right") - 1, hired[taken], np.diff(cuts)[taken]
+
+
+def _take(first: np.ndarray, rides: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Take rides off the front of sorted, perhaps repeated runs; returns each take's first number."""
+    before = np.cumsum(counts) - counts
+    numbers = first[runs] + before - before[runs.searchsorted(runs)]
+    np.add.at(first, runs, counts)
+    np.subtract.at(rides, runs, counts)
+    return numbers
+
+
+def _match(columns: np.ndarray, rule: Handover) -> Iterator[pa.RecordBatch]:
+    """Match the runs of whole tiles, all cells at once, with the nearest neighbours first.
+
+    `columns` are those of `RUN` and of the tile, sorted by tile, cell and second. Yields the
+    matched runs and what is left of the others.
+    """
+    x, y, second, is_pickup, first, rides = columns[: len(RUN)]
+    wait, reach = rule.max_secs - rule.min_secs, range(-rule.max_cells, rule.max_cells + 1)
+    # One axis holds every tile and cell, so far apart that no wait leads from one to the next.
+    is_new = np.append(True, np.diff(columns[len(RUN) :]).any(axis=0))
+    tile = np.cumsum(is_new) - 1
+    side, period = 4 * SHIFTS * rule.tile_cells, 4 * SHIFTS * rule.tile_secs
+    offsets = columns[:3] - columns[:3, is_new][:, tile]
+    axis = ((tile * side + offsets[0]) * side + offsets[1]) * period + offsets[2]
+    for dx, dy in sorted(product(reach, reach), key=lambda step: abs(step[0]) + abs(step[1])):
+        free, hired = (((is_pickup == kind) & (rides > 0)).nonzero()[0] for kind in (0, 1))
+        if len(hired):
+            wanted_at = axis[hired] + (dx * side + dy) * period
+            from_free, from_hired, counts = _serve(axis[free], rides[free], wanted_at, rides[hired], wait)
+            free, hired = free[from_free], hired[from_hired]
+            before = [*columns[: len(SLOT), free], _take(first, rides, free, counts), counts]
+            after = [x[hired], y[hired], second[hired], _take(first, rides, hired, counts)]
+            yield pa.record_batch(before + after, [*RUN, *FOLLOWERS])
+    left = columns[: len(RUN), rides > 0]
+    unmatched = [pa.nulls(left.shape[1], pa.int64())] * len(FOLLOWERS)
+    yield pa.record_batch([*left, *unmatched], [*RUN, *FOLLOWERS])
 
 
 def _match_tiles(runs: DataFrame, rule: Handover, shift: int) -> DataFrame:
-    cells, secs = 4 * max(rule.max_cells, 1), rule.max_secs - rule.min_secs + 1
+    steps = {"x": rule.tile_cells, "y": rule.tile_cells, "second": rule.tile_secs}
     tile = {
         f"tile_{axis}": F.floor((F.col(axis) + shift * step) / (SHIFTS * step))
-        for axis, step in (("x", cells), ("y", cells), ("second", secs))
+        for axis, step in steps.items()
     }
-    tile_of, names = itemgetter(slice(len(RUN), None)), [*RUN, *FOLLOWERS]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_numpy().tolist() for c in batch)))
-        results = (
-            result
-            for _, tile_rows in groupby(rows, tile_of)
-            for result in _match_tile((row[: len(RUN)] for row in tile_rows), rule)
-        )
-        while chunk := list(islice(results, ROWS_PER_BATCH)):
-            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*chunk)], names)
+        held = np.empty((len(RUN) + len(steps), 0), np.int64)
+        for batch in batches:
+            held = np.hstack([held, [column.to_numpy() for column in batch]])
+            # The last tile may go on in the next batch.
+            whole = (held[len(RUN) :] != held[len(RUN) :, -1:]).any(axis=0).sum()
+            if whole:
+                yield from _match(held[:, :whole], rule)
+            held = held[:, whole:]
+        if held.size:
+            yield from _match(held, rule)
 
     return (
         runs.select(RUN)
         .withColumns(tile)
         .repartition(*tile)
-        .sortWithinPartitions(*tile, "second", "is_pickup", "x", "y")
-        .mapInArrow(match, ", ".join(f"{name} bigint" for name in names))
+        .sortWithinPartitions(*tile, "x", "y", "second")
+        .mapInArrow(match, ", ".join(f"{name} bigint" for name in (*RUN, *FOLLOWERS)))
     )
 
 
-def _numbered_ends(rides: DataFrame, rule: Handover) -> DataFrame:
-    """Both ends of every ride, numbered within their slot. A drop-off counts from the second in
-    which its vehicle may take the next ride."""
+def _ends(rides: DataFrame, rule: Handover) -> DataFrame:
+    """Both ends of every ride. A drop-off counts from when its vehicle may take the next ride."""
     free = to_seconds("dropoff_datetime") + rule.min_secs
     hired = to_seconds("pickup_datetime")
     ends = one_row_each(
         record(x=F.col("end_cell_x"), y=F.col("end_cell_y"), second=free, is_pickup=0),
         record(x=F.col("start_cell_x"), y=F.col("start_cell_y"), second=hired, is_pickup=1),
     )
-    stored = materialize(rides.select("ride_seq", ends))
-    return scan(stored, SLOT, ["ride_seq"], number=sum_before(F.lit(1)))
+    return rides.select("ride_seq", ends)
 
 
 def link_rides(rides: DataFrame, rule: Handover) -> DataFrame:
     """Every ride with the `previous_ride_seq` and `next_ride_seq` of its vehicle, where any."""
     send_with_tasks(__name__)
-    ends = materialize(_numbered_ends(rides, rule))
+    ends = materialize(_ends(rides, rule))
     runs = ends.groupBy(SLOT).agg(F.lit(0).alias("first"), F.count("*").alias("rides"))
     matched = []
     for shift in range(SHIFTS):
@@ -142,7 +189,8 @@ def link_rides(rides: DataFrame, rule: Handover) -> DataFrame:
     is_pickup, own = F.col("is_pickup") == 1, F.col("ride_seq")
     before, after = F.col("before"), F.col("after")
     return (
-        ends.join(handovers, [*SLOT, "number"], "left")
+        scan(ends, SLOT, ["ride_seq"], number=sum_before(F.lit(1)))
+        .join(handovers, [*SLOT, "number"], "left")
         .groupBy(F.coalesce("handover", F.array(*SLOT, "number")))
         .agg(
             F.max(F.when(~is_pickup, own)).alias("before"),

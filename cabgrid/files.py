@@ -1,14 +1,10 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
-PARALLEL_REQUESTS = 16
-
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -33,27 +29,11 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._resolve(name))
 
-    def _statuses(self, name: str) -> dict:
-        listed = self._system.listStatus(self._resolve(name)) if self.exists(name) else []
-        named = {status.getPath().getName(): status for status in listed}
-        return {found: named[found] for found in sorted(named) if not found.startswith(("_", "."))}
-
     def names(self, name: str = "") -> list[str]:
         """What a subfolder holds, in order, without the names that Spark treats as hidden."""
-        return list(self._statuses(name))
-
-    def last_modified(self) -> int:
-        """The newest modification time among `names`, in milliseconds; 0 if there are none."""
-        return max((each.getModificationTime() for each in self._statuses("").values()), default=0)
-
-    def set_modified(self, times: Mapping[str, int]) -> None:
-        """Give each name its modification time in milliseconds."""
-
-        def stamp(name: str) -> None:
-            self._system.setTimes(self._resolve(name), times[name], -1)
-
-        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
-            list(pool.map(stamp, times))
+        listed = self._system.listStatus(self._resolve(name)) if self.exists(name) else []
+        names = (status.getPath().getName() for status in listed)
+        return sorted(found for found in names if not found.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._resolve(name))
@@ -62,17 +42,15 @@ class Folder:
         finally:
             stream.close()
 
-    def write_texts(self, texts: dict[str, str]) -> None:
-        """Write or replace small files. None becomes visible before all are written in full."""
-        drafts = {name: f"_draft-{uuid.uuid4().hex}" for name in texts}
-        for name, text in texts.items():
-            stream = self._system.create(self._resolve(drafts[name]))
-            try:
-                stream.write(text.encode())
-            finally:
-                stream.close()
-        for name, draft in drafts.items():
-            self.rename(draft, name)
+    def write_text(self, name: str, text: str) -> None:
+        """Write or replace a small file, which becomes visible only once it is complete."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._resolve(draft))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder its final name; a file takes the place of an earlier one."""

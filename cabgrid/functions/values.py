@@ -1,5 +1,7 @@
 """Helpers for columns of any meaning."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +28,9 @@ def record(**fields: object) -> Column:
 def one_row_each(*records: Column) -> Column:
     """Turn each input row into one row per record, with the records' fields as columns."""
     return F.inline(F.array(*records))
+
+
+def looked_up(values: Mapping[int, float], key: str, kind: str) -> Column:
+    """The value of type `kind` that a small table has for the column `key`; null if none."""
+    pairs = F.create_map(*(F.lit(number) for pair in values.items() for number in pair))
+    return pairs.cast(f"map<int, {kind}>")[F.col(key)]

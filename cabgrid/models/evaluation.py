@@ -17,6 +17,6 @@ Figures = dict[str, float | None]
 def report(scored: DataFrame, path: str, **measures: Column) -> Figures:
     """Aggregate the measures, log them and keep them in the model's folder."""
     figures = scored.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
-    Folder(scored.sparkSession, path).write_texts({REPORT_FILE: json.dumps(figures) + "\n"})
+    Folder(scored.sparkSession, path).write_text(REPORT_FILE, json.dumps(figures) + "\n")
     log.info("evaluated %s: %s", path, figures)
     return figures

@@ -22,19 +22,45 @@ def _requirements() -> dict[str, Column]:
     }
 
 
-def curated_rides(rides: DataFrame) -> DataFrame:
-    """The first report of each plausible ride, with cells, route and profit.
+def _is_plausible() -> Column:
+    return reduce(operator.and_, _requirements().values())
+
+
+def counted_rides(rides: DataFrame) -> DataFrame:
+    """The first report of each plausible ride, with cells, route, profit and its `reports`.
 
     Copies collapse before the shuffle, so a report may be repeated any number of times.
     """
-    plausible = rides.where(reduce(operator.and_, _requirements().values()))
-    first_reports = plausible.groupBy(*RIDE_FIELDS).agg(F.min("ride_seq").alias("ride_seq"))
-    return with_route(first_reports.select("ride_seq", *RIDE_FIELDS))
+    first, reports = F.min("ride_seq").alias("ride_seq"), F.count("*").alias("reports")
+    first_reports = rides.where(_is_plausible()).groupBy(*RIDE_FIELDS).agg(first, reports)
+    return with_route(first_reports.select("ride_seq", *RIDE_FIELDS, "reports"))
+
+
+def curated_rides(rides: DataFrame) -> DataFrame:
+    """The first report of each plausible ride, with cells, route and profit."""
+    return counted_rides(rides).drop("reports")
+
+
+def _content() -> Column:
+    """A digest that is equal for equal reports. Adding zero turns -0.0 into 0.0."""
+    fields = (F.col(name) + 0 if kind == "double" else name for name, kind in RIDE_FIELDS.items())
+    spelled = F.to_json(F.struct(*fields), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.unhex(F.md5(spelled)).alias("content")
 
 
-def rejected_rides(rides: DataFrame, curated: DataFrame) -> DataFrame:
-    """The rides that are not among `curated`, with the `verdict` that kept them out."""
+def rejected_rides(rides: DataFrame, counted: DataFrame) -> DataFrame:
+    """The rides that are not among their stored `counted_rides`, with a `verdict` that says why.
+
+    A failed check needs no join. A repeat takes its fields from the report that it repeats, so
+    of all other rides only the number and a digest are shuffled.
+    """
     missed = (F.when(met, None).otherwise(verdict) for verdict, met in _requirements().items())
-    return rides.join(curated, "ride_seq", "left_anti").withColumn(
-        "verdict", F.coalesce(*missed, F.lit("repeat"))
+    failed = rides.withColumn("verdict", F.coalesce(*missed)).dropna(subset="verdict")
+    repeated = counted.where("reports > 1").withColumnRenamed("ride_seq", "first_seq")
+    repeats = (
+        rides.select("ride_seq", _content())
+        .join(repeated.select("first_seq", _content(), *RIDE_FIELDS), "content")
+        .where("ride_seq != first_seq")
+        .select("ride_seq", *RIDE_FIELDS, F.lit("repeat").alias("verdict"))
     )
+    return failed.select(repeats.columns).union(repeats)

@@ -77,14 +77,19 @@ def add_tallies(tallies: DataFrame, by: Sequence[Column | str] = ()) -> DataFram
     return tallies.groupBy(*by, "label", "profit").agg(*_sums(tallies))
 
 
+def with_entries(rides: DataFrame, kinds: Sequence[str] = BOTH) -> DataFrame:
+    """The entries of grid rides, with their points. Only a pickup can be the first of its area."""
+    rows = rides.select("*", *points(), entries(kinds))
+    if "ride_seq" in rides.columns:
+        return rows.withColumn("ride_seq", F.when(F.col("pickups") > 0, F.col("ride_seq")))
+    return rows
+
+
 def tally(
     rides: DataFrame, by: Sequence[Column | str] = (), kinds: Sequence[str] = BOTH
 ) -> DataFrame:
     """Per group, label and profit of grid rides: `pickups` with the first one, and `dropoffs`."""
-    rows = rides.select("*", *points(), entries(kinds))
-    if "ride_seq" in rides.columns:
-        rows = rows.withColumn("ride_seq", F.when(F.col("pickups") > 0, F.col("ride_seq")))
-    return add_tallies(rows, by)
+    return add_tallies(with_entries(rides, kinds), by)
 
 
 def figures(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -124,9 +129,13 @@ def top_places(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return top(candidates(figures(tallies, by)), [*by, "ranking"], best_first())
 
 
-def top_places_of_panes(panes: DataFrame, windows: Windows) -> DataFrame:
-    """The ten best places of each `window` and ranking, from tallies by `pane`."""
-    window_figures = figures(windows.spread_by(panes, "label"), ["window", "run"]).drop("run")
+def top_places_of_panes(
+    panes: DataFrame, windows: Windows, only: DataFrame | None = None
+) -> DataFrame:
+    """The ten best places of each ranking and `window`, or `only` some, from tallies by `pane`."""
+    tallies = windows.spread_by(panes, "label")
+    wanted = tallies if only is None else tallies.join(only, "window", "left_semi")
+    window_figures = figures(wanted, ["window", "run"]).drop("run")
     return top(candidates(window_figures), ["window", "ranking"], best_first())
 
 

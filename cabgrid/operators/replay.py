@@ -8,12 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid.functions.clock import from_seconds, to_seconds
+from cabgrid.functions.clock import from_seconds, moment, to_seconds
 from cabgrid.functions.text import ride_line
 from cabgrid.functions.values import record
 from cabgrid.operators.parsing import accepted, judge_lines
 from cabgrid.operators.sequences import previous, scan_blocks, sum_before, with_blocks
-from cabgrid.session import materialize
+from cabgrid.session import broadcast_if_small, materialize, tidy
 
 # How many times faster than real time a replay runs unless told otherwise, the speed at which
 # a minute passes in a second, and how many characters of the medallion make a message's key.
@@ -85,6 +85,7 @@ def message(partitions: int = TOPIC_PARTITIONS) -> Column:
     )
 
 
+@tidy
 def schedule(rides: DataFrame, speed: int) -> DataFrame:
     """When to send each ride after the anchor: its `send_no`, `delay_ms` and `due_ms`.
 
@@ -107,3 +108,23 @@ def schedule(rides: DataFrame, speed: int) -> DataFrame:
         "delay_ms",
         (F.col("waited_ms") + F.col("delay_ms")).alias("due_ms"),
     )
+
+
+def with_delivery(recording: DataFrame, first_cutoff: str, step_secs: int) -> DataFrame:
+    """Add the number of the first cutoff by which a recorded message has to be published.
+
+    Cutoff 0 is the time `first_cutoff`, and another follows every `step_secs`. A partition keeps
+    its order, so a message is due with any later one whose `msg_time` is before the cutoff.
+    """
+    since = to_seconds("msg_time") - to_seconds(moment(first_cutoff))
+    cutoff = F.greatest(F.floor(since / step_secs) + 1, F.lit(0)).alias("cutoff")
+    ends = materialize(
+        recording.groupBy("msg_partition", cutoff)
+        .agg(F.max("msg_offset").alias("offset"))
+        .groupBy("msg_partition")
+        .agg(F.collect_list(F.struct("cutoff", "offset")).alias("ends"))
+    )
+    reaching = F.filter("ends", lambda end: end["offset"] >= F.col("msg_offset"))
+    return recording.join(broadcast_if_small(ends), "msg_partition").select(
+        *recording.columns, F.array_min(reaching["cutoff"]).alias("delivery")
+    )

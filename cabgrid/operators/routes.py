@@ -12,7 +12,7 @@ from cabgrid.functions.values import is_finite, record
 from cabgrid.operators import quantiles
 from cabgrid.operators.rankings import by_total
 from cabgrid.operators.top import top
-from cabgrid.session import materialize
+from cabgrid.session import broadcast_if_small, materialize
 
 CELL_SIZES = (250, 500, 1000, 2000)
 
@@ -91,9 +91,10 @@ def fare_outliers(
         .where(F.col("rides") >= min_rides)
         .where(F.col("deviation") > max_spreads * F.greatest("spread", F.lit(min_spread)))
     )
-    return fares.join(outlying, ["route", "fare_amount"]).select(
-        *fares.columns, "median_fare", "spread"
-    )
+    # Stored, the outlying fares are either broadcast or let Spark split a busy route's usual fare.
+    stored = materialize(outlying.select("route", "fare_amount", "median_fare", "spread"))
+    flagged = fares.join(broadcast_if_small(stored), ["route", "fare_amount"])
+    return flagged.select(*fares.columns, "median_fare", "spread")
 
 
 def _pickup_seconds(pickups: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ seconds since the epoch, in the columns `pane` and `window`.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -69,6 +70,16 @@ class Windows:
             .drop("pane")
         )
 
+    def around(self, panes: Iterable[int]) -> tuple[set[int], set[int]]:
+        """The windows that hold any of the panes, and all panes of those windows."""
+        held_by = {
+            window
+            for pane in panes
+            for window in range(self.first_open(pane), pane + 1, self.slide)
+        }
+        shifts = range(0, self.length, math.gcd(self.length, self.slide))
+        return held_by, {window + shift for window in held_by for shift in shifts}
+
     def newest_complete(self, newest_secs: int) -> int:
         """The last window that has ended by the given time."""
         return (newest_secs - self.length) // self.slide * self.slide

@@ -35,9 +35,6 @@ def route_totals_merge(spark: SparkSession, data_dir: str, output: str | None =
     totals = RouteTotals(spark, f"{output or new_folder(spark, 'archive')}/route_totals")
     totals.start(read_rides(spark, data_dir))
     lines = read_lines(spark, data_dir)
-    names = lines.select("file_name").distinct().orderBy("file_name")
-    middle = names.offset(names.count() // 2).first()
-    if middle is not None:
-        totals.merge(lines.where(F.col("file_name") < middle.file_name))
-        totals.merge(lines.where(F.col("file_name") >= middle.file_name))
+    for load in range(2):
+        totals.merge(lines.where(F.pmod(F.hash("file_name"), F.lit(2)) == load))
     return totals.read()

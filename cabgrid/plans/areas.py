@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabgrid.functions.clock import DAY, midnight_secs
 from cabgrid.operators import areas, sketches
-from cabgrid.operators.windows import HALF_HOURS
+from cabgrid.operators.windows import HALF_HOURS, Windows
 from cabgrid.session import new_folder
-from cabgrid.sinks.tables import write_partitions
+from cabgrid.sinks.tables import Days, write_days
 from cabgrid.sources.tables import read_grid_rides
 
 
@@ -47,19 +48,24 @@ def area_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.running_balance(read_grid_rides(spark, data_dir))
 
 
+def _rides_of(spark: SparkSession, data_dir: str, days: Days | None) -> DataFrame:
+    rides = read_grid_rides(spark, data_dir)
+    return rides.where(Windows(DAY, DAY).covers(*map(midnight_secs, days))) if days else rides
+
+
 def area_profit_quantiles_approx(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, days: Days | None = None
 ) -> DataFrame:
     """Store a profit sketch per area and day; gives each area's quantiles over all stored days."""
     path = f"{output or new_folder(spark, 'sketches')}/profit_sketches"
-    daily = sketches.daily_profit_sketches(read_grid_rides(spark, data_dir))
-    return sketches.profit_quantiles(write_partitions(daily, path, "dropoff_date"))
+    daily = sketches.daily_profit_sketches(_rides_of(spark, data_dir, days))
+    return sketches.profit_quantiles(write_days(daily, path, "dropoff_date", days))
 
 
 def area_distinct_taxis_approx(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, days: Days | None = None
 ) -> DataFrame:
     """Store a taxi sketch per area and day; gives the taxis per area, daily and overall."""
     path = f"{output or new_folder(spark, 'sketches')}/taxi_sketches"
-    daily = sketches.daily_taxi_sketches(read_grid_rides(spark, data_dir))
-    return sketches.distinct_taxis(write_partitions(daily, path, "dropoff_date"))
+    daily = sketches.daily_taxi_sketches(_rides_of(spark, data_dir, days))
+    return sketches.distinct_taxis(write_days(daily, path, "dropoff_date", days))

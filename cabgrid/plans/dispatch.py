@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabgrid.dispatch import chains, districts, hotspots, network, rebalancing, stands
+from cabgrid.dispatch.long_run_value import long_run_values
+from cabgrid.functions.clock import HOUR
+from cabgrid.operators.fleet import idle_gaps
+from cabgrid.session import tidy
 from cabgrid.sources.tables import read_curated_rides, read_grid_rides
 
 
+@tidy
 def area_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the city's flow of rides ends up in each area, directly or through others."""
     return network.flow_rank(read_grid_rides(spark, data_dir))
 
 
+@tidy
 def area_fastest_paths(
     spark: SparkSession, data_dir: str, source_area: str | None = None
 ) -> DataFrame:
@@ -18,11 +24,21 @@ def area_fastest_paths(
     return network.fastest_paths(read_curated_rides(spark, data_dir), source_area)
 
 
+@tidy
+def area_long_run_value(
+    spark: SparkSession, data_dir: str, half_life_secs: float = HOUR
+) -> DataFrame:
+    """What a taxi that becomes free in each area can expect from all its coming fares."""
+    gaps = idle_gaps(read_grid_rides(spark, data_dir))
+    return long_run_values(gaps, read_curated_rides(spark, data_dir), half_life_secs)
+
+
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's busy cells, joined into contiguous hotspots."""
     return hotspots.hotspot_regions(read_grid_rides(spark, data_dir))
 
 
+@tidy
 def travel_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispatch zones: districts of areas that mostly exchange rides among themselves."""
     return districts.travel_districts(read_grid_rides(spark, data_dir))
@@ -33,11 +49,13 @@ def taxi_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebalancing.rebalancing_plan(read_grid_rides(spark, data_dir))
 
 
+@tidy
 def fleet_ride_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides chained back to back, as a central dispatcher could have one vehicle serve them."""
     return chains.ride_chains(read_curated_rides(spark, data_dir))
 
 
+@tidy
 def taxi_stand_sites(spark: SparkSession, data_dir: str, sites: int = 20) -> DataFrame:
     """Sites for taxi stands that lie close to where rides begin."""
     return stands.stand_sites(read_curated_rides(spark, data_dir), sites)

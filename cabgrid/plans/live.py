@@ -1,23 +1,36 @@
 """Jobs that play the recorded topic to a streaming consumer and give the consumer's result.
 
-The recording is consumed in several batches, and the consumer keeps its tables and its progress
-in `output`. Running a job again with the same `output` takes up only the messages that are new.
+The recording is delivered in several ranges of offsets while the consumer follows it. The consumer
+keeps its tables and its progress in `output`. Running a job again with the same `output` takes up
+only the messages that are new.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabgrid.functions.clock import moment
+from cabgrid.functions.clock import HOUR, from_seconds, moment, to_seconds
 from cabgrid.operators.areas import MEDIAN_ACCURACY
 from cabgrid.operators.places import AREAS, ROUTES
+from cabgrid.operators.replay import with_delivery
 from cabgrid.operators.windows import HALF_HOURS, Windows
-from cabgrid.session import broadcast_if_small, materialize, new_folder
-from cabgrid.sources.tables import read_messages, read_rides, table_path
-from cabgrid.sources.topics import OFFSET_ORDER, FolderTopic, Start, open_topic, recorded_topic
+from cabgrid.session import new_folder, working_tables
+from cabgrid.sinks.maps import SLOT_SCHEMA
+from cabgrid.sinks.tables import BatchLog
+from cabgrid.sources.tables import read_messages, read_rides
+from cabgrid.sources.topics import (
+    MESSAGE_ID,
+    FolderTopic,
+    Start,
+    offset_ranges,
+    open_topic,
+    unpublished,
+)
 from cabgrid.streaming.areas import AreaMedians, DemandSurges
-from cabgrid.streaming.arrivals import RoutesByArrival
+from cabgrid.streaming.arrivals import DISORDER_SECS, RoutesByArrival
+from cabgrid.streaming.closing import ClosingConsumer
 from cabgrid.streaming.consumer import REFRESH_SECS, Consumer
 from cabgrid.streaming.fare_check import FareCheck
 from cabgrid.streaming.final_rankings import FinalRankings
@@ -27,6 +40,8 @@ from cabgrid.streaming.lateness import ALLOWED_LATENESS_SECS, LateRides
 from cabgrid.streaming.rankings import LiveRankings, MapRefresher
 from cabgrid.streaming.recorders import MessageRecorder, PartitionPositions, TripArchive
 
+ATTACH_AT = "2025-06-06 00:00:00"
+
 
 def _home(spark: SparkSession, output: str | None) -> str:
     return output or new_folder(spark, "consumer")
@@ -36,16 +51,28 @@ def _topic_of(consumer: Consumer) -> FolderTopic:
     return FolderTopic(consumer.spark, f"{consumer.path}/topic")
 
 
+def _follow(
+    consumer: Consumer, deliveries: Iterable[int], quarantine: bool, interval_secs: float = 0
+) -> DataFrame:
+    with consumer.following(_topic_of(consumer), "earliest", interval_secs, quarantine) as refresh:
+        for _ in deliveries:
+            refresh()
+    return consumer.result()
+
+
 def _play(
-    data_dir: str,
-    consumer: Consumer,
-    quarantine: bool = False,
-    order: Sequence[str] | None = None,
-    interval_secs: float = REFRESH_SECS,
+    data_dir: str, consumer: Consumer, quarantine: bool = False, interval_secs: float = 0
 ) -> DataFrame:
-    recording = table_path(data_dir, "ride_messages")
-    topic = recorded_topic(consumer.spark, recording, f"{consumer.path}/topic", order)
-    return consumer.run(topic, interval_secs=interval_secs, quarantine=quarantine).result()
+    recording = read_messages(consumer.spark, data_dir)
+    batch = offset_ranges(recording)
+    if isinstance(consumer, ClosingConsumer):
+        consumer.expect(recording, batch)
+    deliveries = _topic_of(consumer).deliveries(recording, batch)
+    return _follow(consumer, deliveries, quarantine, interval_secs)
+
+
+def _deliver_all(topic: FolderTopic, messages: DataFrame) -> None:
+    list(topic.deliveries(messages, F.lit(0)))
 
 
 def stream_freq_routes(
@@ -78,13 +105,48 @@ def serve_live_maps(
     return consumer.maps.read()
 
 
+@working_tables()
+def follow_live_topic(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    attach_at: str = ATTACH_AT,
+    delivery_secs: int = 6 * HOUR,
+    interval_secs: float = REFRESH_SECS,
+) -> DataFrame:
+    """The maps of a standing consumer after each delivery, if it attaches at the time `attach_at`.
+
+    It skips the backlog of that time. The other messages are published while it runs, up to a
+    `cutoff` every `delivery_secs`, and the payloads after each delivery go to `map_records`.
+    """
+    consumer = MapRefresher(spark, _home(spark, output))
+    records = BatchLog(spark, f"{consumer.path}/map_records", f"cutoff timestamp_ntz, {SLOT_SCHEMA}")
+
+    def record(delivery: int) -> None:
+        cutoff = from_seconds(to_seconds(moment(attach_at)) + delivery * delivery_secs)
+        records.add(consumer.maps.read().withColumn("cutoff", cutoff), delivery)
+
+    topic = _topic_of(consumer)
+    messages = with_delivery(read_messages(spark, data_dir), attach_at, delivery_secs)
+    published = messages.join(topic.published_ids(), MESSAGE_ID, "left_semi")
+    resumed_after = published.agg(F.max("delivery")).first()[0]
+    _deliver_all(topic, messages.where("delivery = 0"))
+    with consumer.following(topic, "latest", interval_secs) as refresh:
+        if resumed_after:
+            record(resumed_after)
+        for delivery in topic.deliveries(messages.where("delivery > 0"), F.col("delivery")):
+            refresh()
+            record(delivery)
+    return records.read()
+
+
 def stream_refresh_metrics(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     interval_secs: float = REFRESH_SECS,
 ) -> DataFrame:
-    """Each refresh of the maps: messages read, newest drop-off, state kept and time taken."""
+    """Each refresh of the maps: messages read and rejected, newest drop-off and time taken."""
     consumer = MapRefresher(spark, _home(spark, output))
     _play(data_dir, consumer, interval_secs=interval_secs)
     return consumer.refreshes.read()
@@ -93,16 +155,13 @@ def stream_refresh_metrics(
 def stream_restart_resume(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Both rankings from a consumer that stops halfway and a second one that resumes its work."""
+    """Both rankings from a consumer that stops midway and a second one that resumes its work."""
     output = _home(spark, output)
-    messages = read_messages(spark, data_dir)
-    halfway = messages.agg(F.percentile_approx("msg_offset", 0.5)).first()[0]
+    recording = read_messages(spark, data_dir)
     first_run, second_run = LiveRankings(spark, output), LiveRankings(spark, output)
-    topic = _topic_of(first_run)
-    topic.mirror(messages.where(F.col("msg_offset") <= F.lit(halfway)), batches=1)
-    first_run.run(topic)
-    topic.mirror(messages, batches=2)
-    return second_run.run(topic).result()
+    deliveries = _topic_of(first_run).deliveries(recording, offset_ranges(recording))
+    _follow(first_run, islice(deliveries, 1), quarantine=True)
+    return _follow(second_run, deliveries, quarantine=True)
 
 
 def stream_late_rides(
@@ -112,8 +171,7 @@ def stream_late_rides(
     lateness_secs: int = ALLOWED_LATENESS_SECS,
 ) -> DataFrame:
     """The rides that arrive too far behind their partition: what a lateness limit would lose."""
-    consumer = LateRides(spark, _home(spark, output), lateness_secs)
-    return _play(data_dir, consumer, order=OFFSET_ORDER)
+    return _play(data_dir, LateRides(spark, _home(spark, output), lateness_secs))
 
 
 def stream_rankings_on_time(
@@ -123,18 +181,17 @@ def stream_rankings_on_time(
     lateness_secs: int = ALLOWED_LATENESS_SECS,
 ) -> DataFrame:
     """Both rankings without the late rides, each window written once when it is final."""
-    recorded = read_messages(spark, data_dir).select("msg_partition").distinct()
-    partitions = [row.msg_partition for row in recorded.collect()]
-    consumer = FinalRankings(spark, _home(spark, output), partitions, lateness_secs)
-    return _play(data_dir, consumer, order=OFFSET_ORDER)
+    return _play(data_dir, FinalRankings(spark, _home(spark, output), lateness_secs))
 
 
 def stream_routes_by_arrival(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    disorder_secs: int = DISORDER_SECS,
 ) -> DataFrame:
     """The top routes among what was published in each half hour, whatever the meters claim."""
-    consumer = RoutesByArrival(spark, _home(spark, output))
-    return _play(data_dir, consumer, order=("msg_time", *OFFSET_ORDER))
+    return _play(data_dir, RoutesByArrival(spark, _home(spark, output), HALF_HOURS, disorder_secs))
 
 
 def stream_area_median_approx(
@@ -195,11 +252,12 @@ def stream_archive_rides(
     return _play(data_dir, TripArchive(spark, _home(spark, output)), quarantine=True)
 
 
+@working_tables()
 def stream_start_at_latest(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    attach_at: str = "2025-06-06 00:00:00",
+    attach_at: str = ATTACH_AT,
     start: Start = "latest",
 ) -> DataFrame:
     """What a consumer reads of each partition if it first attaches at the time `attach_at`.
@@ -207,21 +265,13 @@ def stream_start_at_latest(
     The backlog that it finds reaches to each partition's last message published before then. The
     other messages arrive while the consumer is stopped, and are read after its restart.
     """
-    messages = read_messages(spark, data_dir)
-    backlog_ends = materialize(
-        messages.where(F.col("msg_time") < moment(attach_at))
-        .groupBy("msg_partition")
-        .agg(F.max("msg_offset").alias("backlog_end"))
-    )
-    backlog = messages.join(broadcast_if_small(backlog_ends), "msg_partition").where(
-        F.col("msg_offset") <= F.col("backlog_end")
-    )
+    messages = with_delivery(read_messages(spark, data_dir), attach_at, HOUR)
     consumer = PartitionPositions(spark, _home(spark, output))
     topic = _topic_of(consumer)
-    topic.mirror(backlog, batches=1)
-    consumer.run(topic, start, quarantine=False)
-    topic.mirror(messages, batches=2)
-    return consumer.run(topic, start, quarantine=False).result()
+    for part in ("delivery = 0", "delivery > 0"):
+        _deliver_all(topic, messages.where(part))
+        consumer.run(topic, start, quarantine=False)
+    return consumer.result()
 
 
 def broker_publish_subscribe(
@@ -234,5 +284,5 @@ def broker_publish_subscribe(
     consumer = MessageRecorder(spark, _home(spark, output))
     topic = open_topic(spark, address) if address else _topic_of(consumer)
     consumer.run(topic, "latest", quarantine=False)
-    topic.publish(read_messages(spark, data_dir))
+    topic.publish(unpublished(read_messages(spark, data_dir), topic))
     return consumer.run(topic, "latest", quarantine=False).result()

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cabgrid.functions import ride
 from cabgrid.operators import curation, grid, parsing, revenue, topic_health
 from cabgrid.schema import RIDE_FIELDS
-from cabgrid.session import new_folder
+from cabgrid.session import new_folder, tidy
 from cabgrid.sinks.tables import write_table
-from cabgrid.sinks.trip_files import exported_lines, write_trip_files
+from cabgrid.sinks.trip_files import write_trip_files
 from cabgrid.sources.tables import read_grid_rides, read_lines, read_messages, read_rides
 from cabgrid.sources.trip_files import read_trip_files
 
@@ -37,7 +37,7 @@ def rides_curated(spark: SparkSession, data_dir: str, output: str | None = None)
     """Split the archive into a clean table and a quarantine; gives each report's verdict."""
     output = output or new_folder(spark, "curation")
     rides = read_rides(spark, data_dir)
-    curated = curation.curated_rides(rides).withColumn("dropoff_date", ride.dropoff_date())
+    curated = curation.counted_rides(rides).withColumn("dropoff_date", ride.dropoff_date())
     kept = write_table(curated, f"{output}/curated_rides", "dropoff_date")
     rejected = write_table(curation.rejected_rides(rides, kept), f"{output}/rejected_rides")
     return kept.select("ride_seq", F.lit("kept").alias("verdict")).unionByName(
@@ -71,22 +71,22 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.partition_health(read_messages(spark, data_dir))
 
 
-def _export(rides: DataFrame, output: str | None) -> str:
+def _export(rides: DataFrame, output: str | None) -> tuple[str, DataFrame]:
     path = f"{output or new_folder(rides.sparkSession, 'export')}/trip_files"
-    report = write_trip_files(rides, path)
-    log.info("exported %d rides to %s and left out %d", report.written, path, report.left_out)
-    return path
+    export = write_trip_files(rides, path)
+    log.info("exported %d rides to %s and left out %d", export.written, path, export.left_out)
+    return path, export.lines
 
 
 def rides_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the archive as gzip trip files by day; gives the line of each exported ride."""
-    rides = read_rides(spark, data_dir)
-    _export(rides, output)
-    return exported_lines(rides).select("ride_seq", "line_text")
+    _, lines = _export(read_rides(spark, data_dir), output)
+    return lines
 
 
+@tidy
 def rides_csv_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the archive and parse the files again: the rides as a receiver will see them."""
-    lines = read_trip_files(spark, _export(read_rides(spark, data_dir), output))
-    judged = parsing.judge_lines(lines.select("line_text"), "line_text")
+    path, _ = _export(read_rides(spark, data_dir), output)
+    judged = parsing.judge_lines(read_trip_files(spark, path).select("line_text"), "line_text")
     return judged.select("verdict", *RIDE_FIELDS)

@@ -95,15 +95,14 @@ SELECT msg_partition, hour_start, messages, rejected, msg_key AS top_key,
 FROM loads LEFT JOIN heaviest USING (msg_partition, hour_start)"""
 
 _COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in RIDE_FIELDS)
-_EXPORTABLE = rf"""FROM rides WHERE {_COMPLETE} AND {sql.VALID_TIMES}
+_EXPORTABLE = rf"""FROM rides WHERE {_COMPLETE}
+    AND least(pickup_datetime, dropoff_datetime) >= TIMESTAMP '1970-01-01 00:00:01'
     AND NOT regexp_matches(medallion || hack_license || payment_type, '[,\r\n]')"""
 
 RIDES_CSV_EXPORT = f"SELECT ride_seq, {sql.RIDE_LINE} AS line_text {_EXPORTABLE}"
 
-# A time within the first second of 1970 loses its fraction, and then reads as an unset clock.
 RIDES_CSV_ROUNDTRIP = f"""
-SELECT if({sql.VALID_TIMES}, 'accepted', 'bad_time') AS verdict, * FROM (
-    SELECT * EXCLUDE (ride_seq) REPLACE (
-        nullif(date_trunc('second', pickup_datetime), 'epoch') AS pickup_datetime,
-        nullif(date_trunc('second', dropoff_datetime), 'epoch') AS dropoff_datetime)
-    FROM ({_EXPORTABLE}))"""
+SELECT 'accepted' AS verdict, * EXCLUDE (ride_seq) REPLACE (
+    date_trunc('second', pickup_datetime) AS pickup_datetime,
+    date_trunc('second', dropoff_datetime) AS dropoff_datetime)
+FROM ({_EXPORTABLE})"""

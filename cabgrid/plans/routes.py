@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabgrid.operators import routes
+from cabgrid.operators import corridors, routes
 from cabgrid.sources.tables import read_curated_rides, read_grid_rides
 
 
@@ -29,3 +29,8 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def shareable_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides that could have shared a taxi: the same route within five minutes."""
     return routes.shareable_rides(read_curated_rides(spark, data_dir))
+
+
+def cell_through_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides that cross each cell by hour of the day, to find busy corridors and slow hours."""
+    return corridors.through_traffic(read_curated_rides(spark, data_dir))

@@ -51,3 +51,19 @@ FROM pickups own JOIN pickups other
     ON other.route = own.route AND other.ride_seq <> own.ride_seq
     AND other.secs BETWEEN own.secs - 300 AND own.secs + 300
 GROUP BY ALL"""
+
+CELL_THROUGH_TRAFFIC = f"""
+WITH trips AS (
+    SELECT *, start_cell_x AS x1, start_cell_y AS y1, end_cell_x AS x2, end_cell_y AS y2
+    FROM ({sql.CURATED_RIDES})),
+boxes AS (
+    SELECT *, unnest(generate_series(least(y1, y2), greatest(y1, y2))) AS y
+    FROM (SELECT *, unnest(generate_series(least(x1, x2), greatest(x1, x2))) AS x FROM trips)),
+crossed AS (
+    SELECT *, count(*) OVER (PARTITION BY ride_seq) AS cells FROM boxes
+    WHERE 2 * abs((x - x1) * (y2 - y1) - (y - y1) * (x2 - x1)) < abs(x2 - x1) + abs(y2 - y1)
+        OR start_cell_id = end_cell_id)
+SELECT x || '.' || y AS area, hour(pickup_datetime)::INT AS hour_of_day, count(*) AS rides,
+    count(*) FILTER (x || '.' || y NOT IN (start_cell_id, end_cell_id)) AS passing,
+    sum(trip_distance / cells) AS miles, 3600 * miles / sum({sql.DURATION} / cells) AS mph
+FROM crossed GROUP BY 1, 2"""

@@ -8,6 +8,7 @@ from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -119,7 +120,8 @@ def _store(rows: DataFrame, made: list[OwnFolder] | None) -> tuple[OwnFolder, Da
     if made is not None:
         made.append(folder)
     rows.write.parquet(folder.path)
-    return folder, spark.read.schema(rows.schema).parquet(folder.path)
+    # The alias shows in every plan that reads the table, which is how `tidy` recognizes it.
+    return folder, spark.read.schema(rows.schema).parquet(folder.path).alias(folder.name)
 
 
 @contextmanager
@@ -139,6 +141,24 @@ def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
             folder.remove()
 
 
+def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a function remove the working tables that it made and that its result does not read."""
+
+    @wraps(step)
+    def run(*args: object, **settings: object) -> DataFrame:
+        outer = _working_folders.get()
+        with working_tables():
+            result, made = step(*args, **settings), _working_folders.get()
+            plan = result._jdf.queryExecution().analyzed().toString()
+            needed = [folder for folder in made if folder.name in plan]
+            made[:] = [folder for folder in made if folder not in needed]
+        if outer is not None:
+            outer.extend(needed)
+        return result
+
+    return run
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a working table in the shared folder, and read from there.
 

@@ -14,8 +14,16 @@ from cabgrid.session import empty_frame
 # The names of the two maps.
 MAP_NAMES = {ROUTES: "FreqRoutes", AREAS: "ProfitAreas"}
 
+POINTER = "current.json"
+# Three folders take turns, so a slow reader of the previous payloads is not disturbed either.
+TURNS = {"a": "b", "b": "c", "c": "a"}
+
 ITEM_FIELDS = "slot int, label string, lat double, lng double, to_lat double, to_lng double"
 PAYLOAD_SCHEMA = f"map_name string, window_end timestamp_ntz, items array<struct<{ITEM_FIELDS}>>"
+SLOT_SCHEMA = (
+    "map_name string, slot int, window_end timestamp_ntz, label string, "
+    "lat double, lng double, to_lat double, to_lng double"
+)
 FRAME_SCHEMA = (
     "window_end timestamp_ntz, lines array<array<array<double>>>, markers array<array<double>>"
 )
@@ -40,14 +48,23 @@ def area_markers(areas: DataFrame) -> DataFrame:
 
 
 class LiveMaps:
-    """A folder with one JSON payload per map, under a name that a front end can poll."""
+    """One JSON payload per map, in the subfolder that the file `current.json` names.
+
+    A refresh overwrites the payloads of another subfolder and then replaces that one file. A front
+    end that polls it thus always gets two payloads of the same window, whatever fails and when.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
 
+    def _current(self) -> str | None:
+        if not self._folder.exists(POINTER):
+            return None
+        return json.loads(self._folder.read_text(POINTER))["folder"]
+
     def show(self, window_end: str, places: DataFrame) -> None:
-        """Replace both payloads by one window's places. Until both are ready, neither changes."""
+        """Replace both payloads by one window's places, in one step."""
         is_line = F.col("ranking") == ROUTES
         item = record(
             slot=F.col("rank") - 1,
@@ -60,18 +77,20 @@ class LiveMaps:
         best = places.orderBy("rank").limit(TOP * len(MAP_NAMES))
         # Spark spells NaN as a string, which keeps the payload valid JSON.
         rows = best.select("ranking", F.to_json(item).alias("item")).collect()
-        payloads = {}
+        turn = TURNS.get(self._current(), "a")
+        payloads = Folder(self._spark, f"{self._folder.path}/{turn}")
         for ranking, name in MAP_NAMES.items():
             items = [json.loads(row.item) for row in rows if row.ranking == ranking]
             payload = {"map_name": name, "window_end": window_end, "items": items}
-            payloads[f"{name}.json"] = json.dumps(payload) + "\n"
-        self._folder.write_texts(payloads)
+            payloads.write_text(f"{name}.json", json.dumps(payload) + "\n")
+        self._folder.write_text(POINTER, json.dumps({"folder": turn, "window_end": window_end}))
 
     def read(self) -> DataFrame:
         """One row per map and slot."""
+        reader = self._spark.read.schema(PAYLOAD_SCHEMA)
         payloads = (
-            self._spark.read.schema(PAYLOAD_SCHEMA).json(self._folder.path, mode="FAILFAST")
-            if self._folder.exists()
+            reader.json(f"{self._folder.path}/{current}", mode="FAILFAST")
+            if (current := self._current())
             else empty_frame(self._spark, PAYLOAD_SCHEMA)
         )
         return payloads.select("map_name", "window_end", F.inline("items")).select(

@@ -1,11 +1,17 @@
 """Plain Parquet tables that any engine can read. The writers return the table as read back."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabgrid.files import Folder
 from cabgrid.session import empty_frame
 
+# A first and a last day.
+Days = tuple[date, date]
+
 
 def _write(rows: DataFrame, path: str, split_by: tuple[str, ...], overwrite: str) -> DataFrame:
     # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
@@ -25,6 +31,20 @@ def write_partitions(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
     return _write(rows, path, split_by, "dynamic")
 
 
+def write_days(rows: DataFrame, path: str, day: str, days: Days | None) -> DataFrame:
+    """Replace the given days of a table split by the column `day`, or all; even by no rows."""
+    if days is None:
+        return write_table(rows, path, day)
+    folder, (first, last) = Folder(rows.sparkSession, path), (f"{day}={each}" for each in days)
+    earlier = {name: folder.names(name) for name in folder.names() if first <= name <= last}
+    write_partitions(rows.where(F.col(day).between(*days)), path, day)
+    # Spark has replaced only the days that have rows.
+    for name, files in earlier.items():
+        if folder.names(name) == files:
+            write_table(rows.drop(day).limit(0), f"{path}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 class BatchLog:
     """An append-only table with one folder per batch, so that a replayed batch adds nothing."""
 

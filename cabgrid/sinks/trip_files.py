@@ -4,49 +4,52 @@ import operator
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.functions import ride
+from cabgrid.functions.clock import to_seconds
 from cabgrid.functions.text import ride_line
 from cabgrid.schema import RIDE_FIELDS, fields_of_type
+from cabgrid.session import materialize
 
 # A gzip file is read by a single task, so none may grow large.
 LINES_PER_FILE = 2_000_000
 
 
-class ExportReport(NamedTuple):
+class Export(NamedTuple):
+    """How many rides were written and left out, and the `line_text` of each written one."""
+
     written: int
     left_out: int
+    lines: DataFrame
 
 
 def is_exportable() -> Column:
-    """Whether a ride's line reads back: no null, valid times, and no separator in its text."""
+    """Whether a ride's line reads back: no null, valid whole seconds, no separator in its text."""
     complete = reduce(operator.and_, (F.col(name).isNotNull() for name in RIDE_FIELDS))
+    valid_times = to_seconds(F.least(*fields_of_type("timestamp_ntz"))) > 0
     plain_text = ~F.concat(*fields_of_type("string")).rlike(r"[,\r\n]")
-    return complete & ride.has_valid_times() & plain_text
-
+    return complete & valid_times & plain_text
 
-def exported_lines(rides: DataFrame) -> DataFrame:
-    """The exportable rides with their `line_text`."""
-    return rides.where(is_exportable()).withColumn("line_text", ride_line())
 
+def write_trip_files(rides: DataFrame, path: str) -> Export:
+    """Write the exportable rides in folders by drop-off day, each file in drop-off order.
 
-def write_trip_files(rides: DataFrame, path: str) -> ExportReport:
-    """Write the exportable rides in folders by drop-off day, each file in drop-off order."""
-    seen = Observation()
+    The rides are read and spelled once; sampling, sorting and counting work on the stored lines.
+    """
+    line = F.when(is_exportable(), ride_line()).alias("line_text")
+    spelled = materialize(rides.select("ride_seq", "dropoff_datetime", line))
+    lines = spelled.where(F.col("line_text").isNotNull())
     (
-        rides.where(is_exportable())
-        .withColumn("dropoff_date", ride.dropoff_date())
+        lines.withColumn("dropoff_date", ride.dropoff_date())
         .repartitionByRange("dropoff_datetime", "ride_seq")
-        # After the shuffle, each row is counted once even if tasks run again.
-        .observe(seen, F.count("*").alias("written"))
         .sortWithinPartitions("dropoff_date", "dropoff_datetime", "ride_seq")
-        .select(ride_line(), "dropoff_date")
+        .select("line_text", "dropoff_date")
         .write.mode("overwrite")
         .options(partitionOverwriteMode="static", maxRecordsPerFile=LINES_PER_FILE)
         .partitionBy("dropoff_date")
         .text(path, compression="gzip")
     )
-    written = seen.get.get("written", 0)
-    return ExportReport(written, rides.count() - written)
+    left_out = spelled.where(F.col("line_text").isNull()).count()
+    return Export(spelled.count() - left_out, left_out, lines.select("ride_seq", "line_text"))

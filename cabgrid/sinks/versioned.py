@@ -8,7 +8,7 @@ at a time.
 """
 
 import json
-from collections import deque
+from collections import defaultdict
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +21,20 @@ from cabgrid.session import empty_frame
 MANIFEST = "manifest.json"
 UNSPLIT = "all"
 
-# Folders that a writer made are removed once this many later versions no longer use them.
+# Folders that this run made are removed once this many later versions no longer use them.
 READABLE_VERSIONS = 12
 
+# Per table: the folders that this run made, and for how many versions each has been out of use.
+_idle_versions: dict[str, dict[OwnFolder, int]] = defaultdict(dict)
+
 # Per partition, oldest first: the folders that hold its rows, and how many updates each sums up.
 Pieces = dict[str, list[tuple[str, int]]]
 
 
+def _folders_of(pieces: Pieces) -> set[str]:
+    return {folder for held in pieces.values() for folder, _ in held}
+
+
 class VersionedTable:
     """A table whose partitions are replaced atomically.
 
@@ -52,8 +59,7 @@ class VersionedTable:
         self._partition = (
             F.coalesce(split_by.cast("string"), F.lit("none")) if self._is_split else F.lit(UNSPLIT)
         )
-        self._own_folders: list[OwnFolder] = []
-        self._recently_used: deque[set[str]] = deque(maxlen=READABLE_VERSIONS)
+        self._own_folders = _idle_versions[self._folder.path]
 
     def _manifest(self) -> dict:
         if not self._folder.exists(MANIFEST):
@@ -68,6 +74,10 @@ class VersionedTable:
     def partitions(self) -> list[str]:
         return sorted(self._manifest()["partitions"])
 
+    def retired_folders(self) -> list[str]:
+        """Folders that the table no longer uses. Those of earlier runs are left to its owner."""
+        return sorted(set(self._folder.names()) - _folders_of(self._pieces()) - {MANIFEST})
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall into."""
         if not self._is_split:
@@ -103,23 +113,22 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, version: int, kept: Pieces, updates: dict[str, int]) -> None:
         folder = self._folder.new_subfolder(f"v{version}")
-        self._own_folders.append(folder)
+        self._own_folders[folder] = 0
         labelled = rows.select(*self.columns, self._partition.alias("part"))
         balanced = labelled.hint("rebalance", "part") if self._gathers else labelled
         balanced.write.partitionBy("part").parquet(folder.path)
         for written in self._folder.names(folder.name):
             name = written.removeprefix("part=")
             kept.setdefault(name, []).append((folder.name, updates.get(name, 1)))
-        self._folder.write_texts({MANIFEST: json.dumps({"version": version, "partitions": kept})})
-        self._remove_outdated({name for held in kept.values() for name, _ in held})
+        self._folder.write_text(MANIFEST, json.dumps({"version": version, "partitions": kept}))
+        self._remove_outdated(_folders_of(kept))
 
     def _remove_outdated(self, in_use: set[str]) -> None:
-        self._recently_used.append(in_use)
-        needed = set().union(*self._recently_used)
-        for folder in self._own_folders:
-            if folder.name not in needed:
+        for folder, idle in list(self._own_folders.items()):
+            self._own_folders[folder] = 0 if folder.name in in_use else idle + 1
+            if self._own_folders[folder] == READABLE_VERSIONS:
                 folder.remove()
-        self._own_folders = [folder for folder in self._own_folders if folder.name in needed]
+                del self._own_folders[folder]
 
 
 class UpsertTable(VersionedTable):
@@ -146,8 +155,14 @@ class UpsertTable(VersionedTable):
         settled = all(len(held) == 1 for held in pieces.values())
         return rows if settled else self._combine(rows).select(self.columns)
 
-    def upsert(self, changes: DataFrame, version: int) -> None:
-        """Combine `changes`, which are read twice, with the table.
+    def read_uncombined(self, partitions: Collection[str]) -> DataFrame:
+        """A few rows per key, for a reader that aggregates them anyway."""
+        return super().read(partitions)
+
+    def upsert(
+        self, changes: DataFrame, version: int, partitions: Collection[str] | None = None
+    ) -> None:
+        """Combine `changes` with the table. Unless their `partitions` are given, they are read twice.
 
         They are merged only with the latest pieces, as long as these sum up no more updates
         than the merged piece does. Over n updates a row is thus rewritten about log n times, and
@@ -156,7 +171,7 @@ class UpsertTable(VersionedTable):
         if version <= self.version:
             return
         kept = self._pieces()
-        updates = dict.fromkeys(self.partitions_of(changes), 1)
+        updates = dict.fromkeys(partitions or self.partitions_of(changes), 1)
         merged: Pieces = {name: [] for name in updates}
         for name in updates:
             while kept.get(name) and kept[name][-1][1] <= updates[name]:

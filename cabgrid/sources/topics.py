@@ -3,39 +3,38 @@
 Both take and give rows of `MESSAGE_SCHEMA`, so publishers and consumers work with either.
 """
 
-import itertools
 import math
-import re
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgrid.files import Folder
 from cabgrid.functions.clock import EPOCH, moment
-from cabgrid.functions.values import record
+from cabgrid.functions.values import looked_up, record
 from cabgrid.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from cabgrid.session import parallelism
+from cabgrid.session import empty_frame, parallelism, shared_folder
 from cabgrid.sources.trip_files import ANY_FILE_AGE
 
 Start = Literal["earliest", "latest"]
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_GROUP = "cabgrid"
-MESSAGES_PER_FILE = 1_000_000
-BATCHES_PER_PUBLICATION = 3
-OFFSET_ORDER = ("msg_offset", "msg_partition")
-PUBLISHED_SCHEMA = f"{MESSAGE_SCHEMA}, publication bigint"
+MESSAGES_PER_TASK = 1_000_000
+LEAST_BATCHES = 3
+MESSAGE_ID = ["msg_partition", "msg_offset"]
+PUBLICATION = "publication-"
+PUBLICATION_DIGITS = 10
 
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Append messages, keeping the `msg_offset` order among those of one key."""
 
-    def published_offsets(self) -> DataFrame:
-        """The `msg_offset` that each message in the topic had when it was given to `publish`."""
+    def published_ids(self) -> DataFrame:
+        """The partition and offset that each message had when it was given to `publish`."""
 
     def subscribe(self, consumer_path: str, start: Start = "earliest") -> DataFrame:
         """The messages as a stream, for the consumer that keeps its progress in `consumer_path`.
@@ -44,108 +43,112 @@ class Topic(Protocol):
         """
 
 
+def unpublished(messages: DataFrame, topic: Topic) -> DataFrame:
+    """The messages that the topic does not have yet."""
+    return messages.join(topic.published_ids(), MESSAGE_ID, "left_anti")
+
+
 def _batch_size(spark: SparkSession) -> int:
-    """How many messages a consumer that has fallen behind takes at a time."""
-    return parallelism(spark) * MESSAGES_PER_FILE
+    """How many messages keep all tasks busy once."""
+    return parallelism(spark) * MESSAGES_PER_TASK
 
 
-def _numbers_in(name: str) -> list[int]:
-    return [int(digits) for digits in re.findall(r"\d+", name)]
+def offset_ranges(messages: DataFrame, size: int | None = None) -> Column:
+    """A number for each message that cuts every partition's offsets into equal, rising ranges.
+
+    There are several ranges, and enough for each to hold about `size` messages, or one batch.
+    """
+    offset = F.col("msg_offset").cast("double")
+    spans = messages.groupBy("msg_partition").agg(F.min(offset), F.max(offset), F.count("*"))
+    firsts, widths, total = {}, {}, 0
+    for partition, first, last, count in spans.collect():
+        firsts[partition], widths[partition], total = first, last - first + 1, total + count
+    ranges = max(math.ceil(total / (size or _batch_size(messages.sparkSession))), LEAST_BATCHES)
+    first, width = (looked_up(each, "msg_partition", "double") for each in (firsts, widths))
+    return F.least(F.floor((offset - first) * ranges / width), F.lit(ranges - 1))
+
+
+@contextmanager
+def _staged(folder: Folder, messages: DataFrame, number: Column) -> Iterator[list[tuple[int, str]]]:
+    """Split messages by a number in one pass; gives each part's number and subfolder, in order."""
+    draft = folder.new_subfolder("_draft")
+    try:
+        writer = messages.select(*MESSAGE_COLUMNS, number.alias("part")).write.partitionBy("part")
+        writer.option("maxRecordsPerFile", MESSAGES_PER_TASK).parquet(draft.path)
+        names = folder.names(draft.name)
+        yield sorted((int(name.removeprefix("part=")), f"{draft.name}/{name}") for name in names)
+    finally:
+        draft.remove()
+
+
+def _publications_after(number: int) -> str:
+    """A glob for the publications with a greater number: those that first differ upwards."""
+    digits = f"{number:0{PUBLICATION_DIGITS}d}"
+    greater = (f"{digits[:at]}[{int(d) + 1}-9]" for at, d in enumerate(digits) if d != "9")
+    return f"{PUBLICATION}{{{','.join(greater)}}}*"
 
 
 class FolderTopic:
-    """A topic as Parquet files, which consumers read in order, one file per task and batch.
+    """A topic as numbered folders of Parquet files, with one publisher at a time.
 
-    Spark's file source takes files by their modification times, so the file system must let these
-    be set and must rename a folder in one step, as HDFS and POSIX file systems do.
+    A publication appears in one step, which needs a file system that renames folders atomically.
+    A consumer takes all that are new as one batch, so it never sees them out of order.
     """
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._folder.create()
-        self._files_per_batch = files_per_batch or parallelism(spark)
-
-    def publish(
-        self,
-        messages: DataFrame,
-        batches: int = BATCHES_PER_PUBLICATION,
-        order: Sequence[str] = OFFSET_ORDER,
-    ) -> None:
-        """Append messages in `order`, in enough files for at least `batches` batches.
-
-        Files hold consecutive ranges of that order, so a busy key is spread over many tasks. They
-        appear all at once, so a publisher that stops leaves no gap behind.
-        """
+
+    def _last_number(self) -> int:
+        names = self._folder.names()
+        if strays := [name for name in names if not name.startswith(PUBLICATION)]:
+            raise ValueError(f"{self._folder.path} is no topic: it holds {strays[0]}")
+        return int(names[-1].removeprefix(PUBLICATION)) if names else 0
+
+    def _release(self, name: str) -> None:
+        self._folder.rename(name, f"{PUBLICATION}{self._last_number() + 1:0{PUBLICATION_DIGITS}d}")
+
+    def publish(self, messages: DataFrame) -> None:
+        """Files hold consecutive offsets, so that a busy key is spread over many tasks."""
         draft = self._folder.new_subfolder("_draft")
-        (
-            messages.select(*MESSAGE_COLUMNS)
-            .repartitionByRange(batches * self._files_per_batch, *order)
-            .sortWithinPartitions(*order)
-            .write.option("maxRecordsPerFile", MESSAGES_PER_FILE)
-            .parquet(draft.path)
-        )
-        files = sorted(self._folder.names(draft.name), key=_numbers_in)
-        in_order = [*(f"{draft.name}/{name}" for name in files), draft.name]
-        first_ms = max(time.time_ns() // 1_000_000, self._folder.last_modified() + 1)
-        self._folder.set_modified(dict(zip(in_order, itertools.count(first_ms))))
-        self._folder.rename(draft.name, f"publication={first_ms}")
-
-    def mirror(
-        self,
-        recording: DataFrame,
-        batches: int = BATCHES_PER_PUBLICATION,
-        order: Sequence[str] = OFFSET_ORDER,
-    ) -> None:
-        """Publish those messages of another topic's recording that this one lacks."""
-        self.publish(recording.join(self.read(), list(OFFSET_ORDER), "left_anti"), batches, order)
+        in_order = messages.select(*MESSAGE_COLUMNS).orderBy("msg_offset")
+        in_order.write.option("maxRecordsPerFile", MESSAGES_PER_TASK).parquet(draft.path)
+        self._release(draft.name)
+
+    def deliveries(self, recording: DataFrame, number: Column) -> Iterator[int]:
+        """Publish what the topic lacks of a recording; each step delivers and gives one `number`.
+
+        The recording is only split, in as many tasks as read it: it is neither sorted nor shuffled.
+        """
+        with _staged(self._folder, unpublished(recording, self), number) as parts:
+            for delivered, name in parts:
+                self._release(name)
+                yield delivered
 
     def read(self) -> DataFrame:
         """All messages published so far."""
-        stored = self._spark.read.schema(PUBLISHED_SCHEMA).parquet(self._folder.path)
-        messages = stored.select(*MESSAGE_COLUMNS)
-        return messages if messages.inputFiles() else messages.limit(0)
+        paths = [f"{self._folder.path}/{name}" for name in self._folder.names()]
+        if not paths:
+            return empty_frame(self._spark, MESSAGE_SCHEMA)
+        return self._spark.read.schema(MESSAGE_SCHEMA).parquet(*paths)
 
-    def published_offsets(self) -> DataFrame:
-        return self.read().select("msg_offset")
+    def published_ids(self) -> DataFrame:
+        return self.read().select(MESSAGE_ID)
 
     def subscribe(self, consumer_path: str, start: Start = "earliest") -> DataFrame:
-        consumer = Folder(self._spark, consumer_path)
+        consumer, backlog_end = Folder(self._spark, consumer_path), self._last_number()
         if not consumer.exists("start_after"):
-            backlog_end = self._folder.last_modified() if start == "latest" else -1
-            consumer.write_texts({"start_after": str(backlog_end)})
-        published_ms = F.unix_millis("_metadata.file_modification_time")
-        return (
-            self._spark.readStream.schema(PUBLISHED_SCHEMA)
-            .options(**ANY_FILE_AGE, maxFilesPerTrigger=self._files_per_batch)
-            .parquet(self._folder.path)
-            .where(published_ms > int(consumer.read_text("start_after")))
-            .select(*MESSAGE_COLUMNS)
-        )
-
-
-def recorded_topic(
-    spark: SparkSession, path: str, copy_path: str, order: Sequence[str] | None = None
-) -> FolderTopic:
-    """The recording at `path`, which may only grow, as a topic that gives several batches.
-
-    It is read where it lies. Only if it has too few files for that, or if its messages must
-    arrive in a certain `order`, are they copied to a topic at `copy_path`.
-    """
-    recording = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    files = len(recording.inputFiles())
-    if order or files < BATCHES_PER_PUBLICATION or Folder(spark, copy_path).exists():
-        copy = FolderTopic(spark, copy_path)
-        copy.mirror(recording, order=order or OFFSET_ORDER)
-        return copy
-    batches = max(BATCHES_PER_PUBLICATION, math.ceil(recording.count() / _batch_size(spark)))
-    return FolderTopic(spark, path, files_per_batch=max(files // batches, 1))
+            consumer.write_text("start_after", str(backlog_end if start == "latest" else 0))
+        wanted = _publications_after(int(consumer.read_text("start_after")))
+        reader = self._spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_FILE_AGE)
+        return reader.parquet(f"{self._folder.path}/{wanted}")
 
 
 def to_broker_records(messages: DataFrame) -> DataFrame:
     """Messages as the Kafka sink takes them. The broker numbers them anew, so the publisher's
-    own number travels in a header."""
-    header = record(key="msg_offset", value=F.col("msg_offset").cast("string").cast("binary"))
+    own partition and offset travel in a header."""
+    header = record(key="origin", value=F.concat_ws(",", *MESSAGE_ID).cast("binary"))
     return messages.select(
         F.col("msg_key").cast("binary").alias("key"),
         F.col("msg_value").cast("binary").alias("value"),
@@ -165,13 +168,11 @@ def from_broker_records(records: DataFrame) -> DataFrame:
     )
 
 
-def publisher_offsets(records: DataFrame) -> DataFrame:
-    """The publisher's numbers in the headers of Kafka records."""
-    return (
-        records.select(F.inline("headers"))
-        .where(F.col("key") == "msg_offset")
-        .select(F.col("value").cast("string").try_cast("bigint").alias("msg_offset"))
-    )
+def publisher_ids(records: DataFrame) -> DataFrame:
+    """The publisher's partitions and offsets in the headers of Kafka records."""
+    origin = F.from_csv(F.col("value").cast("string"), "msg_partition int, msg_offset bigint")
+    headers = records.select(F.inline("headers")).where(F.col("key") == "origin")
+    return headers.select(origin.alias("origin")).select("origin.*")
 
 
 class KafkaTopic:
@@ -191,18 +192,23 @@ class KafkaTopic:
             "groupIdPrefix": self._group,
             "maxOffsetsPerTrigger": str(_batch_size(self._spark)),
             # Lets several tasks share a busy partition.
-            "maxRecordsPerPartition": str(MESSAGES_PER_FILE),
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
         }
 
     def publish(self, messages: DataFrame) -> None:
-        # A broker keeps order only within one producer, so each key is sent by one task.
-        in_order = messages.repartition("msg_key").sortWithinPartitions("msg_offset")
-        writer = to_broker_records(in_order).write.format("kafka")
-        writer.options(**self._servers, topic=self._name).save()
-
-    def published_offsets(self) -> DataFrame:
+        # A broker keeps order only within one producer, so a key is sent by one task at a time.
+        # Sending one range of offsets after the other bounds that task's share of a busy key.
+        staging = Folder(self._spark, shared_folder(self._spark))
+        with _staged(staging, messages, offset_ranges(messages, 3 * MESSAGES_PER_TASK)) as parts:
+            for _, name in parts:
+                part = self._spark.read.schema(MESSAGE_SCHEMA).parquet(f"{staging.path}/{name}")
+                in_order = part.repartition("msg_key").sortWithinPartitions("msg_offset")
+                writer = to_broker_records(in_order).write.format("kafka")
+                writer.options(**self._servers, topic=self._name).save()
+
+    def published_ids(self) -> DataFrame:
         reader = self._spark.read.format("kafka")
-        return publisher_offsets(
+        return publisher_ids(
             reader.options(**self._servers, subscribe=self._name, includeHeaders="true").load()
         )
 

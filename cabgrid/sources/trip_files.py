@@ -17,12 +17,13 @@ def file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
+def read_trip_files(spark: SparkSession, path: str, by_path: bool = False) -> DataFrame:
     """Every line below `path` as `line_id`, `file_name` and `line_text`.
 
     `line_id` counts from 0 through each file and from file to file by path, however Spark
     shares out the files. Lines are unpacked once into a stored table, so later steps are spread
-    over the cluster even if one unsplittable file holds most of them.
+    over the cluster even if one unsplittable file holds most of them. With `by_path`, a file is
+    named by its whole path, which tells equal names in different folders apart.
     """
     lines = materialize(
         spark.read.options(**READ_OPTIONS)
@@ -31,7 +32,7 @@ def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
             "_metadata.file_path",
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("row"),
-            file_name().alias("file_name"),
+            (F.col("_metadata.file_path") if by_path else file_name()).alias("file_name"),
             F.col("value").alias("line_text"),
         )
     )
@@ -49,9 +50,10 @@ def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_trip_files(spark: SparkSession, path: str, bytes_per_batch: int) -> DataFrame:
-    """The lines of files as they are delivered, each file once, however old it is."""
+    """The lines of files as they are delivered, each `file_path` once, however old it is."""
     return (
         spark.readStream.options(**READ_OPTIONS, **ANY_FILE_AGE, maxBytesPerTrigger=bytes_per_batch)
         .text(path)
-        .select(file_name().alias("file_name"), F.col("value").alias("line_text"))
+        .select("_metadata.file_path", file_name().alias("file_name"), "value")
+        .withColumnRenamed("value", "line_text")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabgrid.functions.clock import HOUR, floor_time, from_seconds
+from cabgrid.functions.clock import HOUR, floor_time, from_seconds, round_down
 from cabgrid.operators import quantiles
 from cabgrid.operators.areas import MEDIAN_ACCURACY, approximate_median_profit
 from cabgrid.operators.grid import grid_rides
@@ -15,36 +15,30 @@ from cabgrid.streaming import consumer
 CLOCK_HOURS = Windows(HOUR, HOUR)
 
 
-class AreaMedians(consumer.Consumer):
+class AreaMedians(consumer.AggregatingConsumer):
     """Keeps the table `medians`: each window's median profit per area, from a bounded sketch."""
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         accuracy: int = MEDIAN_ACCURACY,
         windows: Windows = HALF_HOURS,
-        horizon_secs: int | None = None,
     ):
         super().__init__(spark, path, windows=windows, accuracy=accuracy)
         self._accuracy = accuracy
         self._windows = windows
-        self._horizon_secs = horizon_secs
         self._medians = UpsertTable(
             spark,
             f"{path}/medians",
             "window bigint, area string, pickups bigint, medianprofit double",
             consumer.latest_by("pickups", "window", "area"),
-            consumer.window_partition(windows),
+            round_down("window", consumer.partition_secs(windows)),
         )
 
     def transform(self, judged: DataFrame) -> DataFrame:
-        rides = consumer.live_rides(judged)
-        timed = consumer.with_event_time(rides, "dropoff_datetime", self._horizon_secs)
-        by = [consumer.event_window(self._windows)]
-        medians = approximate_median_profit(timed, by, self._accuracy)
+        by = [consumer.event_window("dropoff_datetime", self._windows)]
+        medians = approximate_median_profit(consumer.live_rides(judged), by, self._accuracy)
         return medians.withColumn("window", consumer.window_secs())
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -64,23 +58,13 @@ def usual_pickups(rides: DataFrame) -> DataFrame:
     return quantiles.summarize(counts, ["area", "hour_of_day"], "pickups", median)
 
 
-class DemandSurges(consumer.Consumer):
+class DemandSurges(consumer.AggregatingConsumer):
     """Keeps the table `alerts`: the areas and hours with far more pickups than is usual."""
 
-    output_mode = "update"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        factor: float = 3,
-        min_pickups: int = 5,
-        horizon_secs: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, factor: float = 3, min_pickups: int = 5):
         super().__init__(spark, path)
         self._factor = factor
         self._min_pickups = min_pickups
-        self._horizon_secs = horizon_secs
         self._usual = VersionedTable(
             spark, f"{path}/usual_pickups", "area string, hour_of_day int, usual bigint"
         )
@@ -96,10 +80,10 @@ class DemandSurges(consumer.Consumer):
         self._usual.replace(usual_pickups(grid_rides(rides)), version=0)
 
     def transform(self, judged: DataFrame) -> DataFrame:
-        rides = consumer.live_rides(judged)
+        hour = consumer.event_window("pickup_datetime", CLOCK_HOURS)
         return (
-            consumer.with_event_time(rides, "pickup_datetime", self._horizon_secs)
-            .groupBy(consumer.event_window(CLOCK_HOURS), F.col("start_cell_id").alias("area"))
+            consumer.live_rides(judged)
+            .groupBy(hour, F.col("start_cell_id").alias("area"))
             .agg(F.count("*").alias("pickups"))
             .where(F.col("pickups") >= self._min_pickups)
             .select("area", from_seconds(consumer.window_secs()).alias("hour_start"), "pickups")

@@ -1,36 +1,27 @@
 """Ranking routes by when their reports arrive, trusting no meter's clock."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cabgrid.functions.clock import DAY, MINUTE
-from cabgrid.operators.grid import stays_on_grid, with_route
+from cabgrid.functions.clock import MINUTE, floor_time
+from cabgrid.operators.grid import stays_on_grid
 from cabgrid.operators.parsing import accepted
-from cabgrid.operators.rankings import by_total
-from cabgrid.operators.top import top
-from cabgrid.operators.windows import BEFORE_ALL_WINDOWS, HALF_HOURS, Windows
-from cabgrid.session import materialize
-from cabgrid.sinks.tables import BatchLog
-from cabgrid.sinks.versioned import VersionedTable
-from cabgrid.streaming import consumer
+from cabgrid.operators.places import ROUTES
+from cabgrid.operators.windows import HALF_HOURS, Windows
+from cabgrid.streaming.closing import IDLE_SECS, ClosingConsumer
 
 DISORDER_SECS = 10 * MINUTE
 
-# Spark's first watermark is 1970 and would drop earlier messages, such as those that a broker
-# stamps with -1. Windows therefore run this far ahead, by whole slides, and are moved back.
-LEAD_SECS = 2000 * 365 * DAY
 
-RANKING_SCHEMA = "window bigint, rank int, route string, total bigint"
+class RoutesByArrival(ClosingConsumer):
+    """The top routes of each window of publication time.
 
-
-class RoutesByArrival(consumer.Consumer):
-    """Writes the top routes of each window of publication time once, to `final_rankings`.
-
-    A window takes messages until one was published `disorder_secs` after its end, and is written
-    within a slide of that. Until then its ranking so far is in the table `open_rankings`.
+    A window waits until every partition has published `disorder_secs` beyond its end. A message
+    counts in all of its windows that are still open, however far behind it is.
     """
 
-    output_mode = "update"
+    time = "arrived"
+    kinds = (ROUTES,)
+    has_lateness_limit = False
     checks_times = False
 
     def __init__(
@@ -39,43 +30,15 @@ class RoutesByArrival(consumer.Consumer):
         path: str,
         windows: Windows = HALF_HOURS,
         disorder_secs: int = DISORDER_SECS,
+        idle_secs: int = IDLE_SECS,
     ):
-        super().__init__(spark, path, windows=windows, disorder_secs=disorder_secs)
-        self._windows = windows
-        self._disorder_secs = disorder_secs
-        self._lead_secs = LEAD_SECS - LEAD_SECS % windows.slide
-        self.final = BatchLog(spark, f"{path}/final_rankings", RANKING_SCHEMA)
-        self._open = VersionedTable(spark, f"{path}/open_rankings", RANKING_SCHEMA)
+        super().__init__(spark, path, windows, disorder_secs, idle_secs)
 
     def transform(self, judged: DataFrame) -> DataFrame:
-        ahead = (F.col("msg_time") + F.lit(self._lead_secs).cast("interval second")).alias("ahead")
-        rides = with_route(accepted(judged).where(stays_on_grid())).select(ahead, "route")
-        return (
-            consumer.with_event_time(rides, "ahead", self._disorder_secs)
-            .groupBy(consumer.event_window(self._windows), "route")
-            .agg(F.count("*").alias("total"))
-            .withColumn("window", consumer.window_secs() - self._lead_secs)
-        )
-
-    def _first_open_window(self, ranked: DataFrame) -> int:
-        last = ranked.select("window").orderBy(F.desc("window")).first()
-        if last is None:
-            return BEFORE_ALL_WINDOWS
-        return self._windows.first_open(last.window - self._disorder_secs)
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id <= self._open.version or rows.isEmpty():
-            return
-        stored, window = self._open.read(), F.col("window")
-        changed = top(rows.where(window >= self._first_open_window(stored)), ["window"], by_total())
-        # Totals only rise, so the new top ten are among the stored and the best changed ones.
-        totals = stored.unionByName(changed).groupBy("window", "route")
-        ranked = materialize(top(totals.agg(F.max("total").alias("total")), ["window"], by_total()))
-        still_open = self._first_open_window(ranked)
-        self.final.put(ranked.where(window < still_open), batch_id)
-        self._open.replace(ranked.where(window >= still_open), batch_id)
+        # A broker may stamp a message with -1, which belongs to the last second before 1970.
+        arrived = floor_time("msg_time", 1)
+        return accepted(judged).where(stays_on_grid()).withColumn("arrived", arrived)
 
     def result(self) -> DataFrame:
-        """The final rankings, and those of the open windows as they stand."""
-        final = self.final.read(up_to=self._open.version)
-        return self._windows.with_start(final.unionByName(self._open.read()))
+        columns = ("window_start", "rank", "label AS route", "bigint(score) AS total")
+        return super().result().selectExpr(*columns)

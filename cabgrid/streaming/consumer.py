@@ -1,8 +1,8 @@
 """What all consumers of the ride topic share: parsing, quarantine, saved progress and a log."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabgrid import session
 from cabgrid.files import Folder
-from cabgrid.functions.clock import round_down, to_seconds
+from cabgrid.functions.clock import to_seconds
 from cabgrid.operators.grid import grid_rides
 from cabgrid.operators.parsing import accepted, judge_lines, rejected
 from cabgrid.operators.top import top
@@ -22,7 +22,8 @@ from cabgrid.sources.topics import Start, Topic
 from cabgrid.streaming.refresh_log import RefreshLog, observed
 
 REFRESH_SECS = 5
-WINDOWS_PER_PARTITION = 288
+POLL_SECS = 0.05
+WINDOWS_PER_PARTITION = 24
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
@@ -38,12 +39,11 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
 class Consumer(ABC):
     """A streaming job that keeps its tables and its progress below one folder.
 
-    A subclass states its streaming plan in `transform` and stores each batch of the plan's output
-    in `write_batch`. After a crash the last batch comes again, so storing it twice must be
-    harmless; a restart then loses and doubles nothing.
+    A subclass says in `transform` what it needs of the messages, and stores each batch of that in
+    `write_batch`. After a crash the last batch comes again, so storing it twice must be harmless;
+    a restart then loses and doubles nothing. A batch is parsed once, also for the quarantine.
     """
 
-    output_mode = "append"
     checks_times = True
 
     def __init__(self, spark: SparkSession, path: str, **fixed: object):
@@ -57,11 +57,11 @@ class Consumer(ABC):
 
     @abstractmethod
     def transform(self, judged: DataFrame) -> DataFrame:
-        """The streaming plan, from messages with their verdict and ride fields."""
+        """The rows to store, from messages with their verdict and ride fields."""
 
     @abstractmethod
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch of the plan's output."""
+        """Store one batch of these rows."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -75,73 +75,116 @@ class Consumer(ABC):
         interval_secs: float = REFRESH_SECS,
         quarantine: bool = True,
     ) -> Self:
-        """Consume what the topic holds now, or follow it every `interval_secs` `until` told so.
+        """Consume what the topic holds now, or follow it every `interval_secs` `until` told so."""
+        with self._running(topic, start, interval_secs if until else None, quarantine) as queries:
+            done = until or (lambda: not any(query.isActive for query in queries))
+            self._watch(queries, done, interval_secs)
+        return self
+
+    @contextmanager
+    def following(
+        self,
+        topic: Topic,
+        start: Start = "earliest",
+        interval_secs: float = REFRESH_SECS,
+        quarantine: bool = True,
+    ) -> Iterator[Callable[[], None]]:
+        """Catch up with the topic, then look for messages every `interval_secs` during the block.
 
-        The quarantine reads the topic a second time; one consumer of a topic needs to keep it.
+        The block's value waits until one more refresh with new messages is complete.
         """
+        with self._running(topic, start, interval_secs, quarantine) as queries:
+
+            def await_refresh() -> None:
+                before = self.refreshes.last_logged
+                self._watch(queries, lambda: self.refreshes.last_logged > before, interval_secs)
+
+            queries[0].processAllAvailable()
+            self.refreshes.catch_up(queries[0], interval_secs)
+            yield await_refresh
+            for query in queries[1:]:
+                query.processAllAvailable()
+
+    @contextmanager
+    def _running(
+        self, topic: Topic, start: Start, interval_secs: float | None, quarantine: bool
+    ) -> Iterator[list[StreamingQuery]]:
         self._claim_progress()
         messages = topic.subscribe(self._progress.path, start)
         judged = judge_lines(messages, "msg_value", self.checks_times)
-        pace = {"processingTime": f"{interval_secs} seconds"} if until else {"availableNow": True}
-
+        paced = {"processingTime": f"{interval_secs} seconds"}
+        trigger = {"availableNow": True} if interval_secs is None else paced
         with ExitStack() as running:
-
-            def launch(writer: DataStreamWriter, name: str) -> StreamingQuery:
+            queries = []
+            for name, writer in self._writers(judged, quarantine).items():
                 checkpoint = f"{self._progress.path}/{name}"
                 with session.default_settings(self.spark, _stream_settings(self.spark)):
-                    query = writer.trigger(**pace).start(checkpointLocation=checkpoint)
-                running.callback(query.stop)
-                return query
-
-            results = self.transform(observed(judged)).writeStream.outputMode(self.output_mode)
-            queries = [launch(results.foreachBatch(self._take_batch), "results")]
-            if quarantine:
-                bad = rejected(judged).writeStream.foreachBatch(self._quarantine_batch)
-                queries.append(launch(bad, "quarantine"))
-
-            done = False
-            while not done:
-                ended = [query.awaitTermination(1) for query in queries]
-                self.refreshes.catch_up(queries[0], interval_secs)
-                done = all(ended) or (until is not None and until())
-        return self
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                running.callback(queries[-1].stop)
+            yield queries
+
+    def _watch(
+        self, queries: list[StreamingQuery], until: Callable[[], bool], interval_secs: float
+    ) -> None:
+        """Log the refreshes and pass on any failure, until told to stop."""
+        done = False
+        while not done:
+            done = until()
+            ended = [query.awaitTermination(POLL_SECS) for query in queries]
+            self.refreshes.catch_up(queries[0], interval_secs)
+            if all(ended) and not (done or until()):
+                raise RuntimeError(f"the consumer in {self.path} was stopped from outside")
 
     def _claim_progress(self) -> None:
         if not self._progress.exists("owner"):
-            self._progress.write_texts({"owner": self._identity})
+            self._progress.write_text("owner", self._identity)
         elif (owner := self._progress.read_text("owner")) != self._identity:
             raise ValueError(f"{self.path} holds the progress of {owner}, not of {self._identity}")
 
-    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _writers(self, judged: DataFrame, quarantine: bool) -> dict[str, DataStreamWriter]:
+        def take_batch(batch: DataFrame, batch_id: int) -> None:
+            with session.working_tables(), session.cached(batch) as messages:
+                if quarantine:
+                    self._set_aside(rejected(messages), batch_id)
+                self.write_batch(self.transform(messages), batch_id)
+
+        return {"results": observed(judged).writeStream.foreachBatch(take_batch)}
+
+    def _set_aside(self, bad: DataFrame, batch_id: int) -> None:
+        self.quarantine.add(bad.hint("rebalance"), batch_id)
+
+
+class AggregatingConsumer(Consumer):
+    """A consumer whose `transform` is a streaming aggregation; a batch holds the changed groups.
+
+    Single messages do not come out of such a plan, so its quarantine is a stream of its own.
+    """
+
+    output_mode = "update"
+
+    def _writers(self, judged: DataFrame, quarantine: bool) -> dict[str, DataStreamWriter]:
+        changes = self.transform(observed(judged)).writeStream.outputMode(self.output_mode)
+        writers = {"results": changes.foreachBatch(self._take_changes)}
+        if quarantine:
+            writers["quarantine"] = rejected(judged).writeStream.foreachBatch(self._set_aside)
+        return writers
+
+    def _take_changes(self, batch: DataFrame, batch_id: int) -> None:
         with session.working_tables(), session.cached(batch) as rows:
             # Streaming state is saved only as a batch is read, even one that is already stored.
             rows.write.format("noop").mode("append").save()
             self.write_batch(rows, batch_id)
 
-    def _quarantine_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.add(batch.hint("rebalance"), batch_id)
-
 
 def live_rides(judged: DataFrame) -> DataFrame:
     """The grid rides among judged messages."""
     return grid_rides(accepted(judged))
 
 
-def with_event_time(rows: DataFrame, time: str, horizon_secs: int | None) -> DataFrame:
-    """Add `event_time` for streaming windows.
-
-    Without a horizon, rows count however late they come, and the state of every window is kept.
-    With one, windows that ended more than `horizon_secs` before the newest time are let go.
-    """
-    timed = rows.withColumn("event_time", F.timestamp_seconds(to_seconds(time)))
-    if horizon_secs is None:
-        return timed
-    return timed.withWatermark("event_time", f"{horizon_secs} seconds")
-
-
-def event_window(windows: Windows) -> Column:
-    """The grouping key `window` over `event_time`."""
-    return F.window("event_time", f"{windows.length} seconds", f"{windows.slide} seconds")
+def event_window(time: str, windows: Windows) -> Column:
+    """The grouping key `window` over a time. Rows count however late they come."""
+    instant = F.timestamp_seconds(to_seconds(time))
+    return F.window(instant, f"{windows.length} seconds", f"{windows.slide} seconds")
 
 
 def window_secs() -> Column:
@@ -149,9 +192,9 @@ def window_secs() -> Column:
     return F.unix_seconds("window.start")
 
 
-def window_partition(windows: Windows) -> Column:
-    """Splits a table of windows into runs of them: days, if they slide by five minutes."""
-    return round_down("window", max(WINDOWS_PER_PARTITION * windows.slide, windows.length))
+def partition_secs(windows: Windows) -> int:
+    """The time that one partition of a live table spans: two hours, for the usual windows."""
+    return max(WINDOWS_PER_PARTITION * windows.slide, windows.length)
 
 
 def latest_by(count: str, *keys: str) -> Callable[[DataFrame], DataFrame]:

@@ -34,7 +34,7 @@ class FareCheck(Consumer):
         folder = Folder(self.spark, self.path)
         if not folder.exists(LEARNED):
             self._tariff.fit(curated_rides(rides))
-            folder.write_texts({LEARNED: ""})
+            folder.write_text(LEARNED, "")
 
     def transform(self, judged: DataFrame) -> DataFrame:
         checkable = accepted(judged).where(

@@ -1,90 +1,26 @@
 """Live rankings that leave late rides out, so that windows close and state stays bounded."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cabgrid.files import Folder
-from cabgrid.operators import places
-from cabgrid.operators.grid import with_route
-from cabgrid.operators.replay import TOPIC_PARTITIONS
-from cabgrid.operators.windows import BEFORE_ALL_WINDOWS, HALF_HOURS, Windows
-from cabgrid.session import materialize
-from cabgrid.sinks.tables import BatchLog
-from cabgrid.sinks.versioned import VersionedTable
-from cabgrid.streaming.consumer import Consumer, live_rides
-from cabgrid.streaming.lateness import ALLOWED_LATENESS_SECS, PartitionClocks, is_late
 
+from cabgrid.operators.windows import HALF_HOURS, Windows
+from cabgrid.schema import RIDE_FIELDS
+from cabgrid.streaming.closing import IDLE_SECS, ClosingConsumer
+from cabgrid.streaming.consumer import live_rides
+from cabgrid.streaming.lateness import ALLOWED_LATENESS_SECS
 
-class FinalRankings(Consumer):
-    """Writes both rankings of a window once, to `final_rankings`, when nothing can change them.
 
-    That is when every one of the topic's `partitions` has seen a drop-off at least the allowed
-    lateness after the window's end. Between batches, only the tallies of open windows are kept.
-    """
+class FinalRankings(ClosingConsumer):
+    """Both rankings of the rides that are at most `lateness_secs` behind their partition."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        partitions: Collection[int] = range(TOPIC_PARTITIONS),
         lateness_secs: int = ALLOWED_LATENESS_SECS,
         windows: Windows = HALF_HOURS,
+        idle_secs: int = IDLE_SECS,
     ):
-        super().__init__(spark, path, windows=windows, lateness_secs=lateness_secs)
-        self._partitions = set(partitions)
-        self._lateness_secs = lateness_secs
-        self._windows = windows
-        self._folder = Folder(spark, path)
-        self.final = BatchLog(
-            spark, f"{path}/final_rankings", f"window bigint, {places.SCORES_SCHEMA}"
-        )
-        self.open_tallies = VersionedTable(
-            spark, f"{path}/open_tallies", f"pane bigint, {places.TALLY_SCHEMA}"
-        )
+        super().__init__(spark, path, windows, lateness_secs, idle_secs)
 
     def transform(self, judged: DataFrame) -> DataFrame:
-        return live_rides(judged).select(
-            "msg_partition",
-            "msg_offset",
-            "dropoff_datetime",
-            "fare_amount",
-            "tip_amount",
-            *places.POINTS.values(),
-        )
-
-    def _first_open_window(self, clocks: PartitionClocks) -> int:
-        if unknown := clocks.newest.keys() - self._partitions:
-            raise ValueError(f"messages from undeclared partitions {sorted(unknown)}")
-        if not clocks.newest or clocks.newest.keys() != self._partitions:
-            return BEFORE_ALL_WINDOWS
-        return self._windows.first_open(min(clocks.newest.values()) - self._lateness_secs)
-
-    def _rank(self, tallies: DataFrame) -> DataFrame:
-        return places.as_scores(places.top_places_of_panes(tallies, self._windows), "window")
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.open_tallies.version:
-            return
-        clocks = PartitionClocks.load(self._folder, batch_id - 1)
-        advanced, marked = clocks.advance(rows)
-        was_open, still_open = self._first_open_window(clocks), self._first_open_window(advanced)
-        timely = with_route(marked.where(~is_late(self._lateness_secs)))
-        entries = timely.select(self._windows.pane_of(), places.entries())
-        tallies = materialize(
-            places.add_tallies(self.open_tallies.read().unionByName(entries), ["pane"])
-        )
-        if still_open > was_open:
-            closed = F.col("window").between(was_open, still_open - 1)
-            self.final.put(self._rank(tallies).where(closed), batch_id)
-        advanced.save(self._folder, batch_id)
-        # Only this last step makes the batch count; a replay repeats the others.
-        self.open_tallies.replace(tallies.where(F.col("pane") >= still_open), batch_id)
-
-    def result(self) -> DataFrame:
-        """The final rankings, and those of the open windows as they stand."""
-        last_batch = self.open_tallies.version
-        first_open = self._first_open_window(PartitionClocks.load(self._folder, last_batch))
-        provisional = self._rank(self.open_tallies.read()).where(F.col("window") >= first_open)
-        return self._windows.with_start(self.final.read(up_to=last_batch).unionByName(provisional))
+        return live_rides(judged).select("msg_partition", "msg_offset", "msg_time", *RIDE_FIELDS)

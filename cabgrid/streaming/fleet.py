@@ -4,22 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabgrid.functions import ride
-from cabgrid.functions.clock import DAY, HOUR, MINUTE, from_seconds, round_down, to_seconds
+from cabgrid.functions.clock import HOUR, MINUTE, from_seconds, round_down, to_seconds
 from cabgrid.functions.values import one_row_each, record
 from cabgrid.session import materialize
 from cabgrid.sinks.versioned import UpsertTable, VersionedTable
-from cabgrid.streaming.consumer import Consumer, latest_by, live_rides
+from cabgrid.streaming.consumer import AggregatingConsumer, Consumer, latest_by, live_rides
 
 
 def _licensed_rides(judged: DataFrame) -> DataFrame:
     return live_rides(judged).where(F.col("hack_license") != "")
 
 
-class LastPositions(Consumer):
+class LastPositions(AggregatingConsumer):
     """Keeps the table `positions`: where and when each taxi last became free."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._positions = UpsertTable(
@@ -73,8 +71,8 @@ class Shifts(Consumer):
     """Keeps the table `shifts`: each licence's runs of drop-offs at most `break_secs` apart.
 
     Spark's session windows must drop late rides or rewrite all sessions with each batch. Here a
-    batch is merged with the stored shifts that end late enough to meet it, so a late ride can
-    join two shifts into one, and older days stay untouched.
+    batch is merged with just the stored shifts that it reaches, so a late ride can join two shifts
+    into one. Only the hours in which such shifts end are rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, break_secs: int = 2 * HOUR):
@@ -85,7 +83,7 @@ class Shifts(Consumer):
             f"{path}/shifts",
             "hack_license string, first_dropoff timestamp_ntz, last_dropoff timestamp_ntz, "
             "first_pickup timestamp_ntz, rides bigint, profit double",
-            round_down(to_seconds("last_dropoff"), DAY),
+            round_down(to_seconds("last_dropoff"), HOUR),
         )
 
     def transform(self, judged: DataFrame) -> DataFrame:
@@ -99,23 +97,37 @@ class Shifts(Consumer):
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        oldest = rows.agg(to_seconds(F.min("first_dropoff"))).first()[0]
-        if oldest is None:
+        if batch_id <= self._shifts.version:
             return
-        reach = oldest - self._break_secs
-        days = [day for day in self._shifts.partitions() if int(day) + DAY > reach]
         # No break fits between two drop-offs of one such stretch, so even the busiest licence
         # shrinks to a few rows a day before its rows are put in order.
-        stretch = round_down(to_seconds("first_dropoff"), self._break_secs)
-        spells = self._shifts.read(days).unionByName(_add_spells(rows, stretch))
-
+        begin, end = to_seconds("first_dropoff"), to_seconds("last_dropoff")
+        added = materialize(_add_spells(rows, round_down(begin, self._break_secs)))
+        reaches = added.select(
+            F.col("hack_license").alias("licence"),
+            (begin - self._break_secs).alias("since"),
+            (end + self._break_secs).alias("until"),
+        )
+        since, until = reaches.agg(F.min("since"), F.max("until")).first()
+        if since is None:
+            return
+        is_reached = F.col("hack_license") == F.col("licence")
+        is_reached &= (begin <= F.col("until")) & (end >= F.col("since"))
+        later = self._shifts.read([at for at in self._shifts.partitions() if int(at) + HOUR > since])
+        begun = later.where(F.col("first_dropoff") <= from_seconds(F.lit(until)))
+        reached = materialize(begun.join(reaches, is_reached, "left_semi"))
+        spells = reached.unionByName(added)
+        hours = self._shifts.partitions_of(spells)
+        others = self._shifts.read(hours).join(reached, ["hack_license", "first_dropoff"], "anti")
+        self._shifts.replace(others.unionByName(self._joined(spells)), batch_id, hours)
+
+    def _joined(self, spells: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("hack_license").orderBy("first_dropoff")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         worked_until = F.max("last_dropoff").over(earlier)
         after_break = to_seconds("first_dropoff") - to_seconds(worked_until) > self._break_secs
         breaks_so_far = F.count_if("after_break").over(in_order)
-        shifts = _add_spells(spells.withColumn("after_break", after_break), breaks_so_far)
-        self._shifts.replace(shifts, batch_id, days)
+        return _add_spells(spells.withColumn("after_break", after_break), breaks_so_far)
 
     def result(self) -> DataFrame:
         return self._shifts.read()
@@ -154,7 +166,7 @@ class QuickTurnarounds(Consumer):
             "hack_license string, stretch bigint, second bigint, area string, dropoffs bigint, "
             "last_pickup bigint, next_pickup bigint",
             _add_events,
-            round_down("stretch", DAY),
+            round_down("stretch", HOUR),
         )
         self._counts = UpsertTable(
             spark,

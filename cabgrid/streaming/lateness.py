@@ -6,15 +6,18 @@ batches, this depends neither on how messages are batched nor on which partition
 """
 
 import json
-from dataclasses import dataclass, field
-from typing import Self
+import math
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgrid.files import Folder
 from cabgrid.functions.clock import MINUTE, from_seconds, to_seconds
+from cabgrid.functions.values import looked_up
 from cabgrid.operators.sequences import max_before, scan_blocks
+from cabgrid.operators.windows import BEFORE_ALL_WINDOWS
 from cabgrid.schema import RIDE_FIELDS, RIDE_SCHEMA
 from cabgrid.session import cached, shuffle_partitions
 from cabgrid.sinks.tables import BatchLog
@@ -29,9 +32,7 @@ MARKED_SCHEMA = (
 
 
 def _by_partition(values: dict[int, int]) -> Column:
-    """The value for a row's topic partition; null if there is none."""
-    pairs = F.create_map(*(F.lit(number) for pair in values.items() for number in pair))
-    return pairs.cast("map<int, bigint>")[F.col("msg_partition")]
+    return looked_up(values, "msg_partition", "bigint")
 
 
 def _clocks_file(batch_id: int) -> str:
@@ -39,12 +40,36 @@ def _clocks_file(batch_id: int) -> str:
     return f"partition_clocks_{batch_id % 2}.json"
 
 
+class Span(NamedTuple):
+    """Some rides of one topic partition: their offsets, their times and their last publication."""
+
+    partition: int
+    first_offset: int
+    last_offset: int
+    oldest: int
+    newest: int
+    published: int
+
+
+def spans_of(rides: DataFrame, time: str, *by: Column) -> list[Span]:
+    """One span per partition, and per group `by` within it. Times are in seconds."""
+    offsets = F.min("msg_offset"), F.max("msg_offset")
+    times = map(to_seconds, (F.min(time), F.max(time), F.max("msg_time")))
+    spans = rides.groupBy(*by, "msg_partition").agg(*offsets, *times)
+    return [Span(*row[len(by) :]) for row in spans.collect()]
+
+
 @dataclass(frozen=True)
 class PartitionClocks:
-    """Per topic partition, the newest drop-off in seconds and the last offset."""
+    """Per topic partition: the newest ride time, the last offset and the newest publication time.
+
+    `first_open` is the first window that is not final yet, for consumers that close windows.
+    """
 
     newest: dict[int, int] = field(default_factory=dict)
     offsets: dict[int, int] = field(default_factory=dict)
+    published: dict[int, int] = field(default_factory=dict)
+    first_open: int = BEFORE_ALL_WINDOWS
 
     @classmethod
     def load(cls, folder: Folder, batch_id: int) -> Self:
@@ -52,39 +77,48 @@ class PartitionClocks:
         if batch_id < 0:
             return cls()
         saved = json.loads(folder.read_text(_clocks_file(batch_id)))
-        return cls(dict(saved["newest"]), dict(saved["offsets"]))
+        for name in ("newest", "offsets", "published"):
+            saved[name] = {int(partition): value for partition, value in saved[name].items()}
+        return cls(**saved)
 
     def save(self, folder: Folder, batch_id: int) -> None:
-        saved = {"newest": sorted(self.newest.items()), "offsets": sorted(self.offsets.items())}
-        folder.write_texts({_clocks_file(batch_id): json.dumps(saved)})
+        folder.write_text(_clocks_file(batch_id), json.dumps(asdict(self)))
 
-    def advance(self, rides: DataFrame) -> tuple[Self, DataFrame]:
-        """The clocks after the next batch, and its rides with `newest_seen` and `behind_secs`.
+    def after(self, spans: list[Span]) -> Self:
+        """The clocks after a batch with these spans."""
 
-        Both columns are null for the first ride that a partition ever has.
-        """
-        spans = rides.groupBy("msg_partition").agg(
-            F.min("msg_offset"), F.max("msg_offset"), to_seconds(F.max("dropoff_datetime"))
+        def raised(values: dict[int, int], name: str) -> dict[int, int]:
+            new = {span.partition: getattr(span, name) for span in spans}
+            return values | {key: max(value, values.get(key, value)) for key, value in new.items()}
+
+        return replace(
+            self,
+            newest=raised(self.newest, "newest"),
+            offsets=raised(self.offsets, "last_offset"),
+            published=raised(self.published, "published"),
         )
-        firsts, lasts, newest = {}, {}, dict(self.newest)
-        for partition, first, last, dropoff in spans.collect():
-            if partition in self.offsets and first <= self.offsets[partition]:
-                raise ValueError(f"partition {partition} went back to offset {first}")
-            firsts[partition], lasts[partition] = first, last
-            newest[partition] = max(dropoff, newest.get(partition, dropoff))
 
+    def mark(self, rides: DataFrame, spans: list[Span]) -> DataFrame:
+        """Add `newest_seen` and `behind_secs` to the next batch, which has these spans.
+
+        Both columns are null for the first ride that a partition ever has.
+        """
+        for span in spans:
+            if span.first_offset <= self.offsets.get(span.partition, -math.inf):
+                raise ValueError(f"partition {span.partition} went back to {span.first_offset}")
+        firsts = _by_partition({span.partition: span.first_offset for span in spans})
+        lasts = _by_partition({span.partition: span.last_offset for span in spans})
         # Equal stretches of its offsets share out even the busiest partition among all tasks.
-        blocks = shuffle_partitions(rides.sparkSession)
-        block = F.width_bucket("msg_offset", _by_partition(firsts), _by_partition(lasts), blocks)
+        block = F.width_bucket("msg_offset", firsts, lasts, shuffle_partitions(rides.sparkSession))
         blocked = rides.withColumn("block", F.zeroifnull(block).cast("int"))
         scans = {"newest_seen": max_before("dropoff_datetime")}
         seen = F.greatest("newest_seen", from_seconds(_by_partition(self.newest)))
-        marked = (
+        return (
             scan_blocks(blocked, ["msg_partition"], ["msg_offset"], **scans)
             .withColumn("newest_seen", seen)
             .withColumn("behind_secs", to_seconds("newest_seen") - to_seconds("dropoff_datetime"))
+            .drop("block")
         )
-        return type(self)(newest, self.offsets | lasts), marked.drop("block")
 
 
 def is_late(allowed_secs: int) -> Column:
@@ -102,14 +136,15 @@ class LateRides(Consumer):
         self.timely = BatchLog(spark, f"{path}/timely_rides", MARKED_SCHEMA)
 
     def transform(self, judged: DataFrame) -> DataFrame:
-        return live_rides(judged).select("msg_partition", "msg_offset", *RIDE_FIELDS)
+        return live_rides(judged).select("msg_partition", "msg_offset", "msg_time", *RIDE_FIELDS)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        advanced, marked = PartitionClocks.load(self._folder, batch_id - 1).advance(rows)
-        with cached(marked) as rides:
+        clocks = PartitionClocks.load(self._folder, batch_id - 1)
+        spans = spans_of(rows, "dropoff_datetime")
+        with cached(clocks.mark(rows, spans)) as rides:
             self.late.add(rides.where(is_late(self._lateness_secs)), batch_id)
             self.timely.add(rides.where(~is_late(self._lateness_secs)), batch_id)
-        advanced.save(self._folder, batch_id)
+        clocks.after(spans).save(self._folder, batch_id)
 
     def result(self) -> DataFrame:
         """The late rides, with how far they are behind."""

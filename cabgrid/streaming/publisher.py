@@ -1,12 +1,56 @@
 """Publishing trip lines to a topic, faster than they happened."""
 
+import json
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cabgrid.files import Folder
 from cabgrid.operators import replay
 from cabgrid.operators.parsing import judge_lines, sort_out
-from cabgrid.session import working_tables
+from cabgrid.session import broadcast_if_small, materialize, working_tables
 from cabgrid.sinks.tables import write_table
-from cabgrid.sources.topics import Topic
+from cabgrid.sinks.versioned import VersionedTable
+from cabgrid.sources.topics import Topic, unpublished
+
+# Holds the difference of any two line ids.
+WIDE = "decimal(24, 0)"
+STRETCH_SCHEMA = f"file_name string, first_place {WIDE}, last_place {WIDE}, base {WIDE}"
+
+
+def _with_lasting_ids(lines: DataFrame, known: VersionedTable) -> DataFrame:
+    """Give each line the `line_id` that it had in the run that first saw it.
+
+    A line is known by its file and its `place`, the distance from that file's first line. `known`
+    holds the stretches of places that have ids, which are `base` plus the place. New stretches keep
+    their ids if these follow all earlier ones, and are moved behind them otherwise.
+    """
+    line_id, stretches = F.col("line_id").cast(WIDE), known.read()
+    ends = F.min(line_id).alias("first_id"), (F.max(line_id) - F.min(line_id)).alias("last_place")
+    files = materialize(lines.groupBy("file_name").agg(*ends))
+    seen = stretches.groupBy("file_name").agg((F.max("last_place") + 1).alias("first_place"))
+    new = files.join(seen, "file_name", "left").fillna(0).where("first_place <= last_place")
+    if (least := new.agg(F.expr("min(first_id + first_place)")).first()[0]) is not None:
+        free = stretches.agg(F.expr("max(base + last_place) + 1")).first()[0]
+        moved = new.withColumn("base", F.col("first_id") + max(0 if free is None else free - least, 0))
+        every = stretches.union(moved.select(known.columns)).to(stretches.schema)
+        known.replace(every, known.version + 1)
+
+    bases = materialize(known.read().join(files.select("file_name", "first_id"), "file_name"))
+    place = line_id - F.col("first_id")
+    return (
+        lines.join(broadcast_if_small(bases), "file_name")
+        .where(place.between(F.col("first_place"), F.col("last_place")))
+        .select((F.col("base") + place).cast("bigint").alias("line_id"), "file_name", "line_text")
+    )
+
+
+def _lasting_anchor(lines: DataFrame, output: Folder) -> replay.Anchor | None:
+    if output.exists("anchor.json"):
+        return replay.Anchor(**json.loads(output.read_text("anchor.json")))
+    if anchor := replay.find_anchor(lines):
+        output.write_text("anchor.json", json.dumps(anchor._asdict()))
+    return anchor
 
 
 @working_tables()
@@ -19,11 +63,14 @@ def publish_lines(
 ) -> None:
     """Publish the accepted lines as keyed messages whose times run `speed` times faster.
 
-    Malformed lines go to the table `malformed_lines` below `output`. Lines whose `line_id` the
-    topic already has are skipped, so a rerun finishes what a stopped run began.
+    Malformed lines go to the table `malformed_lines` below `output`. A rerun with the same `output`
+    publishes just the lines that the topic lacks, around the anchor of the first run. Files may
+    have grown, gone or been added under any name meanwhile.
     """
-    anchor = replay.find_anchor(lines)
+    spark = lines.sparkSession
+    lines = _with_lasting_ids(lines, VersionedTable(spark, f"{output}/line_ids", STRETCH_SCHEMA))
+    anchor = _lasting_anchor(lines, Folder(spark, output))
     judged = replay.compress_time(judge_lines(lines, "line_text"), anchor, speed, keep_anchor)
     messages, malformed = sort_out(judged, replay.message())
     write_table(malformed, f"{output}/malformed_lines")
-    topic.publish(messages.join(topic.published_offsets(), "msg_offset", "left_anti"))
+    topic.publish(unpublished(messages, topic))

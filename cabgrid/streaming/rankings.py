@@ -1,129 +1,110 @@
 """The live rankings, in which every ride counts however late its message comes."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabgrid.functions.clock import iso_time
+from cabgrid.functions.clock import iso_time, round_down
 from cabgrid.operators import places
-from cabgrid.operators.top import TOP, top
 from cabgrid.operators.windows import HALF_HOURS, Windows
 from cabgrid.sinks.maps import LiveMaps
-from cabgrid.sinks.versioned import VersionedTable
-from cabgrid.streaming import consumer
+from cabgrid.sinks.versioned import UpsertTable, VersionedTable
+from cabgrid.streaming.consumer import Consumer, live_rides, partition_secs
 
+ARRIVAL_TYPE = "decimal(30, 0)"
+POINTS_SCHEMA = "plat double, plng double, dlat double, dlng double"
+TALLIES_SCHEMA = f"pane bigint, {places.TALLY_SCHEMA}, ride_seq {ARRIVAL_TYPE}, {POINTS_SCHEMA}"
 STANDINGS_SCHEMA = (
     f"window bigint, {places.SCORES_SCHEMA}, pickups bigint, ntaxis bigint, medianprofit double, "
-    "plat double, plng double, dlat double, dlng double, changed_in bigint"
+    + POINTS_SCHEMA
 )
-CONTEST = ["window", "ranking"]
 
 
-class LiveRankings(consumer.Consumer):
+def _among(column: str, values: Collection[int]) -> Column:
+    """Like `isin`, which would build each of the many constants by a call of its own."""
+    return F.expr(f"{column} IN ({', '.join(map(str, values))})")
+
+
+class LiveRankings(Consumer):
     """Keeps the table `standings` with the current top routes and areas of every window.
 
-    One streaming aggregation serves both rankings, so they always reflect the same messages. Its
-    state holds counts per window and label, and for an area a count per distinct profit. A batch
-    brings only the labels that changed, which are ranked against the stored ones. A route's
-    total can only rise, so storing the top ten is enough; an area can be promoted by another's
-    fall, so all of a window's areas are stored.
+    A batch is added to the table `tallies`, which counts rides per pane. Only the windows that
+    hold one of the batch's panes are then ranked again, from those panes and their neighbours.
+    Both tables are split by time, so a refresh costs no more as the history grows, and nothing is
+    held in memory between refreshes. Both rankings always reflect the same messages.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         windows: Windows = HALF_HOURS,
         kinds: Sequence[str] = places.BOTH,
-        horizon_secs: int | None = None,
     ):
         super().__init__(spark, path, windows=windows, kinds=sorted(kinds))
         self._windows = windows
         self._kinds = kinds
-        self._horizon_secs = horizon_secs
-        self._standings = VersionedTable(
+        self._span = partition_secs(windows)
+        self._tallies = UpsertTable(
             spark,
-            f"{path}/standings",
-            STANDINGS_SCHEMA,
-            consumer.window_partition(windows),
-            gather=False,
+            f"{path}/tallies",
+            TALLIES_SCHEMA,
+            lambda tallies: places.add_tallies(tallies, ["pane"]),
+            round_down("pane", self._span),
+        )
+        self._standings = VersionedTable(
+            spark, f"{path}/standings", STANDINGS_SCHEMA, round_down("window", self._span)
         )
 
-    def _median(self) -> Column:
-        if places.AREAS in self._kinds:
-            return F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY profit)")
-        return F.lit(None).cast("double")
+    def _partitions(self, times: Iterable[int]) -> set[str]:
+        return {str(time - time % self._span) for time in times}
 
     def transform(self, judged: DataFrame) -> DataFrame:
-        entries = consumer.live_rides(judged).select(
-            "dropoff_datetime",
-            F.struct("msg_partition", "msg_offset", *places.points()).alias("arrival"),
-            places.entries(self._kinds),
-        )
-        first = F.min(F.when(F.col("pickups") > 0, F.col("arrival")))
-        figures = (
-            consumer.with_event_time(entries, "dropoff_datetime", self._horizon_secs)
-            .groupBy("label", consumer.event_window(self._windows))
-            .agg(*places.counts(), first.alias("first"), self._median().alias("medianprofit"))
-            .withColumn("window", consumer.window_secs())
-        )
-        first_points = (F.col("first")[name].alias(name) for name in places.POINTS)
-        return places.candidates(figures.select("*", *first_points).drop("first"))
+        # One number that orders rides by partition and then by offset.
+        arrival = F.expr(f"msg_partition * {2**64} + msg_offset").cast(ARRIVAL_TYPE)
+        return live_rides(judged).select("*", self._windows.pane_of(), arrival.alias("ride_seq"))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        partitions = self._standings.partitions_of(rows)
-        stored = self._standings.read(partitions).drop("rank")
-        is_route = F.col("ranking") == places.ROUTES
-        changed = rows.withColumns(
-            {"changed_in": F.lit(batch_id), "area": F.when(~is_route, F.col("label"))}
-        )
-        # This cuts the routes to ten and keeps every area, so the grid bounds a contest.
-        contenders = top(changed, [*CONTEST, "area"], places.best_first()).select(stored.columns)
-        versions = stored.unionByName(contenders).repartition(*CONTEST)
-        current = consumer.latest_by("changed_in", *CONTEST, "label")(versions)
-        rank = F.row_number().over(Window.partitionBy(*CONTEST).orderBy(*places.best_first()))
-        standings = current.withColumn("rank", rank).where(~is_route | (F.col("rank") <= TOP))
-        self._standings.replace(standings, batch_id, partitions)
-
-    def _places(self, partitions: Collection[str] | None = None) -> DataFrame:
-        return self._standings.read(partitions).where(F.col("rank") <= TOP)
+        panes = [row.pane for row in rows.select("pane").distinct().collect()]
+        if not panes:
+            return
+        self._tallies.upsert(places.with_entries(rows, self._kinds), batch_id, self._partitions(panes))
+        touched, needed = self._windows.around(panes)
+        tallies = self._tallies.read_uncombined(self._partitions(needed))
+        ranked = places.top_places_of_panes(tallies.where(_among("pane", needed)), self._windows)
+        is_touched, partitions = _among("window", touched), self._partitions(touched)
+        others = self._standings.read(partitions).where(~is_touched)
+        renewed = ranked.where(is_touched).select(others.columns)
+        self._standings.replace(others.union(renewed), batch_id, partitions)
 
     def top_routes(self) -> DataFrame:
         """The route ranking of every `window`."""
-        return places.as_routes(self._places(), "window", "rank")
+        return places.as_routes(self._standings.read(), "window", "rank")
 
     def top_areas(self) -> DataFrame:
         """The area ranking of every `window`."""
-        return places.as_areas(self._places(), "window", "rank")
+        return places.as_areas(self._standings.read(), "window", "rank")
 
     def result(self) -> DataFrame:
         """Both rankings side by side."""
-        return self._windows.with_start(places.as_scores(self._places(), "window"))
+        return self._windows.with_start(places.as_scores(self._standings.read(), "window"))
 
 
 class MapRefresher(LiveRankings):
     """Also keeps both payloads in the folder `maps` at the newest complete window."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        windows: Windows = HALF_HOURS,
-        horizon_secs: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, windows: Windows = HALF_HOURS):
         if windows.length % windows.slide:
             raise ValueError("live maps need a window length that is a multiple of the slide")
-        super().__init__(spark, path, windows, horizon_secs=horizon_secs)
+        super().__init__(spark, path, windows)
         self.maps = LiveMaps(spark, f"{path}/maps")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         super().write_batch(rows, batch_id)
         # The last window to hold a ride begins where the newest complete one ends, so both lie in
         # the last two partitions.
-        recent = self._places(sorted(self._standings.partitions(), key=int)[-2:])
+        recent = self._standings.read(sorted(self._standings.partitions(), key=int)[-2:])
         last = recent.select("window").orderBy(F.desc("window")).first()
         if last is not None:
             shown = recent.where(F.col("window") == last.window - self._windows.length)

@@ -8,7 +8,7 @@ from cabgrid.operators.parsing import accepted, is_accepted
 from cabgrid.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, RIDE_FIELDS, RIDE_SCHEMA
 from cabgrid.sinks.tables import BatchLog
 from cabgrid.sinks.versioned import UpsertTable, VersionedTable
-from cabgrid.streaming.consumer import Consumer
+from cabgrid.streaming.consumer import AggregatingConsumer, Consumer
 
 TRIP = ("medallion", "hack_license", "pickup_datetime")
 PUBLICATION = ("msg_time", "msg_partition", "msg_offset")
@@ -67,7 +67,7 @@ class MessageRecorder(Consumer):
         return self._messages.read()
 
 
-class PartitionPositions(Consumer):
+class PartitionPositions(AggregatingConsumer):
     """Keeps the table `consumed`: per partition, the offsets read and what they held."""
 
     output_mode = "complete"

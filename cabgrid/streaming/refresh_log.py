@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 OBSERVATION = "consumed"
 ENTRY_SCHEMA = (
     "refresh bigint, messages bigint, rejected bigint, newest_dropoff bigint, state_rows bigint, "
-    "too_late bigint, duration_ms bigint, interval_ms bigint"
+    "duration_ms bigint, interval_ms bigint"
 )
 
 
@@ -37,16 +37,16 @@ class RefreshLog:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._folder.create()
-        self._last_logged = -1
+        self.last_logged = -1
 
     def catch_up(self, query: StreamingQuery, interval_secs: float) -> None:
         """Log the batches that `query` has finished since the last call."""
         latest = query.lastProgress
-        if latest is None or latest.batchId <= self._last_logged:
+        if latest is None or latest.batchId <= self.last_logged:
             return
-        is_next = latest.batchId == self._last_logged + 1
+        is_next = latest.batchId == self.last_logged + 1
         for progress in [latest] if is_next else query.recentProgress:
-            if progress.batchId <= self._last_logged or "addBatch" not in progress.durationMs:
+            if progress.batchId <= self.last_logged or "addBatch" not in progress.durationMs:
                 continue
             seen = progress.observedMetrics.get(OBSERVATION)
             states = progress.stateOperators
@@ -54,12 +54,11 @@ class RefreshLog:
                 "refresh": progress.batchId,
                 **(seen.asDict() if seen else {"messages": 0, "rejected": 0}),
                 "state_rows": sum(state.numRowsTotal for state in states),
-                "too_late": sum(state.numRowsDroppedByWatermark for state in states),
                 "duration_ms": progress.durationMs["triggerExecution"],
                 "interval_ms": round(interval_secs * 1000),
             }
-            self._folder.write_texts({f"{progress.batchId:012d}.json": json.dumps(entry) + "\n"})
-            self._last_logged = progress.batchId
+            self._folder.write_text(f"{progress.batchId:012d}.json", json.dumps(entry) + "\n")
+            self.last_logged = progress.batchId
             log.info("refresh %(refresh)d read %(messages)d messages in %(duration_ms)d ms", entry)
 
     def read(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Builders for small inputs, and comparisons of results."""
 
 import gzip
+import json
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -10,12 +11,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cabgrid.schema import RIDE_FIELDS
 from cabgrid.session import build_session
 from cabgrid.sources.tables import TABLE_SCHEMAS, table_path
 from cabgrid.sources.topics import FolderTopic
+from cabgrid.streaming.consumer import Consumer
 
 NOON = datetime(2025, 6, 5, 12)
 NAN = float("nan")
@@ -56,6 +59,8 @@ def start_session(shared_folder: Path) -> SparkSession:
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {scale}", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -140,14 +145,31 @@ def frame(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows), TABLE_SCHEMAS[table])
 
 
-def deliver(spark: SparkSession, path: Path, *batches: Sequence[dict]) -> FolderTopic:
-    """The topic at `path`, after adding each list of messages as one batch."""
-    topic = FolderTopic(spark, str(path), files_per_batch=1)
-    for messages in batches:
-        topic.publish(frame(spark, "ride_messages", messages), batches=1)
+def deliver(spark: SparkSession, path: Path, messages: Sequence[dict]) -> FolderTopic:
+    """The topic at `path`, after publishing the messages."""
+    topic = FolderTopic(spark, str(path))
+    topic.publish(frame(spark, "ride_messages", messages))
     return topic
 
 
+def feed(consumer: Consumer, *batches: Sequence[dict]) -> Consumer:
+    """Have a consumer take each list of messages as one batch, with a restart in between."""
+    for messages in batches:
+        consumer.run(deliver(consumer.spark, Path(consumer.path, "topic"), messages))
+    return consumer
+
+
+def shown_payloads(maps: Path) -> dict:
+    """The payloads that a front end finds in a folder of maps, by name."""
+
+    def refuse(constant: str):
+        raise AssertionError(f"{constant} is not JSON")
+
+    current = maps / json.loads((maps / "current.json").read_text())["folder"]
+    files = current.glob("*.json")
+    return {file.stem: json.loads(file.read_text(), parse_constant=refuse) for file in files}
+
+
 def write_gzip(path: Path, texts: Iterable[str]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(gzip.compress("".join(f"{text}\n" for text in texts).encode()))

@@ -4,14 +4,16 @@ Broken lines are made up for the tests.
 """
 
 import gzip
-from datetime import date
+from datetime import date, datetime
+
+import pytest
 
 from cabgrid.archive.corrections import CorrectedArchive
 from cabgrid.archive.loader import RideLoader
 from cabgrid.archive.ranking_history import RankingHistory
 from cabgrid.archive.route_totals import RouteTotals
 from cabgrid.operators.curation import curated_rides
-from cabgrid.plans import archive_sql, rankings, rides
+from cabgrid.plans import archive_sql, areas, rankings, rides
 from cabgrid.plans import common_sql as sql
 from cabgrid.sinks.trip_files import write_trip_files
 from cabgrid.sources.tables import read_corrections, read_rides
@@ -46,11 +48,21 @@ def test_files_are_loaded_once_and_every_line_is_accounted_for(spark, tmp_path):
     assert_same_rows(per_day, [(date(2025, 6, 5), 3), (date(2025, 6, 6), 1)])
 
 
+def test_a_file_that_comes_again_elsewhere_adds_nothing_but_a_namesake_does(spark, tmp_path):
+    loader = RideLoader(spark, f"{tmp_path}/out")
+    for delivery in ({"one": "A", "copy": "A"}, {"again": "A", "other": "B"}):
+        for folder, taxi in delivery.items():
+            write_gzip(tmp_path / "in" / folder / "x.csv.gz", [line(ride(medallion=taxi))] * 2)
+        loader.load(f"{tmp_path}/in")
+    assert_same_rows(loader.rides().groupBy("medallion").count(), [("A", 2), ("B", 2)])
+
+
 def test_an_export_is_split_by_day_sorted_and_counted(spark, tmp_path):
     minutes = [5, DAY_MINUTES, -3, 1]
     unfit = [ride(medallion="a,b"), ride(payment_type="x\ny"), ride(tip_amount=None)]
+    unfit.append(ride(pickup_datetime=datetime(1970, 1, 1, microsecond=999_999)))
     archive = frame(spark, "rides", numbered([ride(dropoff=at(m)) for m in minutes] + unfit))
-    assert write_trip_files(archive, str(tmp_path)) == (4, 3)
+    assert write_trip_files(archive, str(tmp_path))[:2] == (4, 4)
     written = [
         (file.parent.name, text)
         for file in sorted(tmp_path.glob("*/*.gz"))
@@ -67,8 +79,8 @@ def test_curation_replaces_its_outputs_and_keeps_what_it_kept_before(spark, odd,
     kept = spark.read.parquet(f"{tmp_path}/curated_rides")
     others = spark.read.parquet(f"{tmp_path}/rejected_rides")
     assert_same_rows(others.select("ride_seq", "verdict"), [(20, "repeat"), (40, "bad_duration")])
-    assert_same_rows(kept.select("ride_seq"), [(10,), (30,)])
-    assert_same_rows(curated_rides(kept), kept.drop("dropoff_date"))
+    assert_same_rows(kept.select("ride_seq", "reports"), [(10, 2), (30, 1)])
+    assert_same_rows(curated_rides(kept), kept.drop("dropoff_date", "reports"))
 
 
 def test_a_backfill_replaces_only_the_days_that_it_covers(spark, tmp_path):
@@ -82,6 +94,25 @@ def test_a_backfill_replaces_only_the_days_that_it_covers(spark, tmp_path):
     assert totals == [(5, 1)] * 6 + [(6, 2)] * 6
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        rankings.freq_routes_windowed,
+        rankings.profit_areas_windowed,
+        areas.area_profit_quantiles_approx,
+        areas.area_distinct_taxis_approx,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_covered_day_that_lost_its_rides_is_emptied(spark, tmp_path, job):
+    daily = [ride((5, 5), (5, 5), at(day * DAY_MINUTES)) for day in range(3)]
+    data = [write_data(tmp_path / f"{days}", rides=numbered(daily[:days])) for days in (3, 2, 1)]
+    job(spark, data[0], f"{tmp_path}/out")
+    rerun = job(spark, data[1], f"{tmp_path}/out", days=(date(2025, 6, 7),) * 2)
+    assert_same_rows(rerun, job(spark, data[1]))
+    assert_same_rows(job(spark, data[2], f"{tmp_path}/out"), job(spark, data[2]))
+
+
 def test_frames_replace_those_of_an_earlier_export(spark, odd, tmp_path):
     rankings.map_frames_export(spark, odd, str(tmp_path))
     one_ride = write_data(tmp_path / "data", rides=numbered([ride()]))

@@ -1,12 +1,19 @@
 """The command line, from trip files to map payloads."""
 
-import json
-
 import pytest
 
 from cabgrid.cli import JOBS, main
 from cabgrid.sources.tables import read_rides
-from tests.support import assert_same_rows, at, line, numbered, ride, write_data, write_gzip
+from tests.support import (
+    assert_same_rows,
+    at,
+    line,
+    numbered,
+    ride,
+    shown_payloads,
+    write_data,
+    write_gzip,
+)
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -51,6 +58,6 @@ def test_replayed_trip_files_end_up_on_the_maps(spark, tmp_path):
     write_gzip(tmp_path / "in" / "a.gz", map(line, reports))
     main(["replay", f"{tmp_path}/in", f"{tmp_path}/replay"])
     main(["consume", "maps", f"{tmp_path}/replay/topic", f"{tmp_path}/live", "--windows", "30/5"])
-    payload = json.loads((tmp_path / "live" / "maps" / "FreqRoutes.json").read_text())
+    payload = shown_payloads(tmp_path / "live" / "maps")["FreqRoutes"]
     assert payload["window_end"] == at(seconds=5).isoformat()
     assert [item["label"] for item in payload["items"]] == ["150.160;152.161"]

@@ -1,7 +1,9 @@
 """Streaming consumers under crashes, restarts and late messages."""
 
-import json
+from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,29 +11,46 @@ from cabgrid.files import Folder
 from cabgrid.operators.parsing import judge_lines, rejected
 from cabgrid.operators.windows import HALF_HOURS, Windows
 from cabgrid.plans import live, live_sql
-from cabgrid.sinks.maps import LiveMaps
-from cabgrid.sources.tables import read_messages
-from cabgrid.sources.topics import OFFSET_ORDER, FolderTopic
+from cabgrid.sources.tables import read_messages, read_rides
+from cabgrid.sources.topics import FolderTopic, offset_ranges
+from cabgrid.streaming.areas import DemandSurges
 from cabgrid.streaming.arrivals import RoutesByArrival
+from cabgrid.streaming.fare_check import FareCheck
 from cabgrid.streaming.final_rankings import FinalRankings
 from cabgrid.streaming.fleet import LastPositions, QuickTurnarounds, Shifts
+from cabgrid.streaming.heavy_routes import HeavyRoutes
 from cabgrid.streaming.lateness import LateRides
 from cabgrid.streaming.rankings import LiveRankings, MapRefresher
-from cabgrid.streaming.recorders import PartitionPositions, TripArchive
-from tests.support import NAN, assert_matches_sql, assert_same_rows, at, deliver, message, ride
+from cabgrid.streaming.recorders import MessageRecorder, PartitionPositions, TripArchive
+from tests.support import (
+    NAN,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    deliver,
+    feed,
+    message,
+    ride,
+    shown_payloads,
+    sql_rows,
+    write_data,
+)
 
 CRASH = "crashed for the test"
 
-# Each consumer with its settings, and the SQL for its result on a whole recording.
+# Each consumer, and the SQL for its result on a whole recording or else the job that gives it.
 CONSUMERS = {
-    LiveRankings: ({}, live_sql.STREAM_RESTART_RESUME),
-    FinalRankings: ({"partitions": (20, 21, 22)}, live_sql.STREAM_RANKINGS_ON_TIME),
-    RoutesByArrival: ({}, live_sql.STREAM_ROUTES_BY_ARRIVAL),
-    LateRides: ({}, live_sql.STREAM_LATE_RIDES),
-    LastPositions: ({}, live_sql.STREAM_LAST_POSITIONS),
-    Shifts: ({}, live_sql.STREAM_DRIVER_SHIFTS),
-    QuickTurnarounds: ({}, live_sql.STREAM_QUICK_TURNAROUNDS),
-    TripArchive: ({}, live_sql.STREAM_ARCHIVE_RIDES),
+    LiveRankings: live_sql.STREAM_RESTART_RESUME,
+    FinalRankings: live_sql.STREAM_RANKINGS_ON_TIME,
+    RoutesByArrival: live_sql.STREAM_ROUTES_BY_ARRIVAL,
+    LateRides: live_sql.STREAM_LATE_RIDES,
+    LastPositions: live_sql.STREAM_LAST_POSITIONS,
+    Shifts: live_sql.STREAM_DRIVER_SHIFTS,
+    QuickTurnarounds: live_sql.STREAM_QUICK_TURNAROUNDS,
+    TripArchive: live_sql.STREAM_ARCHIVE_RIDES,
+    DemandSurges: live_sql.STREAM_DEMAND_SURGES,
+    FareCheck: live.stream_fare_check,
+    HeavyRoutes: live.stream_heavy_routes_approx,
 }
 
 
@@ -48,69 +67,94 @@ def crash_after_storing(consumer, fatal_batch: int):
     return consumer
 
 
-def recorded(spark, odd, tmp_path, order=OFFSET_ORDER) -> FolderTopic:
-    topic = FolderTopic(spark, f"{tmp_path}/topic", files_per_batch=1)
-    topic.publish(read_messages(spark, odd), batches=2, order=order)
-    return topic
+def crash_and_restart(spark, odd, home: str, kind, sabotage) -> None:
+    """Consume one batch, crash in the second as `sabotage` arranges, restart and compare."""
+    messages, topic = read_messages(spark, odd), FolderTopic(spark, f"{home}/topic")
+    batch = offset_ranges(messages)
+
+    def opened():
+        consumer = kind(spark, home)
+        if hasattr(consumer, "learn"):
+            consumer.learn(read_rides(spark, odd))
+        if hasattr(consumer, "expect"):
+            consumer.expect(messages, batch)
+        return consumer
+
+    deliveries = topic.deliveries(messages, batch)
+    next(deliveries)
+    consumer = opened().run(topic, quarantine=False)
+    assert list(deliveries)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match=CRASH):
+        sabotage(consumer, patch)
+        consumer.run(topic, quarantine=False)
+    result, expected = opened().run(topic, quarantine=False).result(), CONSUMERS[kind]
+    if isinstance(expected, str):
+        assert_matches_sql(result, odd, expected)
+    else:
+        assert_same_rows(result, expected(spark, odd))
+
+
+def rows_written(table: Path, version: int) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in table.glob(f"v{version}-*/*/*.parquet"))
+
+
+def final_scores(consumer):
+    return HALF_HOURS.with_start(consumer.final.read()).select("window_start", "score")
+
+
+def around_noon(score: float) -> list[tuple]:
+    return [(at(minute), score) for minute in range(-25, 5, 5)]
 
 
 @pytest.mark.parametrize("kind", CONSUMERS, ids=lambda kind: kind.__name__)
 def test_a_batch_that_comes_again_after_a_crash_counts_once(spark, odd, tmp_path, kind):
-    settings, statement = CONSUMERS[kind]
-    order = ("msg_time", *OFFSET_ORDER) if kind is RoutesByArrival else OFFSET_ORDER
-    topic, home = recorded(spark, odd, tmp_path, order), f"{tmp_path}/with a space"
-    with pytest.raises(StreamingQueryException, match=CRASH):
-        crash_after_storing(kind(spark, home, **settings), 1).run(topic, quarantine=False)
-    restarted = kind(spark, home, **settings).run(topic, quarantine=False)
-    assert_matches_sql(restarted.result(), odd, statement)
+    home = f"{tmp_path}/with a space"
+    crash_and_restart(spark, odd, home, kind, lambda consumer, _: crash_after_storing(consumer, 1))
 
 
 @pytest.mark.parametrize(
-    ("kind", "last_table"), [(FinalRankings, "open_tallies"), (QuickTurnarounds, "events")]
+    ("kind", "last_table"),
+    [(LiveRankings, "standings"), (FinalRankings, "open_tallies"), (QuickTurnarounds, "events")],
 )
-def test_a_crash_between_two_tables_does_no_harm(
-    spark, odd, tmp_path, monkeypatch, kind, last_table
-):
-    settings, statement = CONSUMERS[kind]
-    topic, home = recorded(spark, odd, tmp_path), f"{tmp_path}/consumer"
+def test_a_crash_between_two_tables_does_no_harm(spark, odd, tmp_path, kind, last_table):
     rename = Folder.rename
 
-    def crash_at_the_second_update(folder, name, new_name):
-        if folder.path.endswith(last_table) and folder.exists(new_name):
+    def crash(folder, name, new_name):
+        if folder.path.endswith(last_table):
             raise OSError(CRASH)
         rename(folder, name, new_name)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=CRASH):
-        patch.setattr(Folder, "rename", crash_at_the_second_update)
-        kind(spark, home, **settings).run(topic, quarantine=False)
-    restarted = kind(spark, home, **settings).run(topic, quarantine=False)
-    assert_matches_sql(restarted.result(), odd, statement)
+    home = f"{tmp_path}/consumer"
+    crash_and_restart(spark, odd, home, kind, lambda _, patch: patch.setattr(Folder, "rename", crash))
 
 
 def test_a_restart_must_keep_the_settings_that_the_state_depends_on(spark, tmp_path):
-    topic = deliver(spark, tmp_path / "topic")
-    LiveRankings(spark, str(tmp_path)).run(topic, quarantine=False)
+    feed(LiveRankings(spark, str(tmp_path)), [])
     for other in (LiveRankings(spark, str(tmp_path), Windows(30, 5)), Shifts(spark, str(tmp_path))):
         with pytest.raises(ValueError, match="holds the progress of LiveRankings"):
-            other.run(topic)
+            feed(other, [])
 
 
-def test_bad_messages_are_set_aside_and_no_message_is_read_twice(spark, odd, tmp_path):
-    topic, messages = recorded(spark, odd, tmp_path), read_messages(spark, odd)
-    for _ in range(2):
-        consumer = PartitionPositions(spark, f"{tmp_path}/consumer").run(topic)
+@pytest.mark.parametrize("kind", [MessageRecorder, PartitionPositions])
+def test_bad_messages_are_set_aside_and_no_message_is_read_twice(spark, odd, tmp_path, kind):
+    topic, messages = FolderTopic(spark, f"{tmp_path}/topic"), read_messages(spark, odd)
+    for _ in topic.deliveries(messages, offset_ranges(messages)):
+        kind(spark, str(tmp_path)).run(topic)
+    consumer = kind(spark, str(tmp_path)).run(topic)
     bad = rejected(judge_lines(messages, "msg_value"))
     assert_same_rows(consumer.quarantine.read(), bad)
     refreshes = consumer.refreshes.read().collect()
-    assert sorted(row.refresh for row in refreshes) == [0, 1]
+    assert sorted(row.refresh for row in refreshes) == [0, 1, 2]
     assert sum(row.messages for row in refreshes) == messages.count()
     assert sum(row.rejected for row in refreshes) == bad.count() > 0
 
 
-def test_refreshes_are_logged_against_their_interval(spark, odd):
-    rows = live.stream_refresh_metrics(spark, odd, interval_secs=600).collect()
+def test_refreshes_are_paced_by_their_interval_and_logged_against_it(spark, odd, tmp_path):
+    rows = live.stream_refresh_metrics(spark, odd, str(tmp_path), interval_secs=6).collect()
     assert len(rows) > 1 and sum(row.messages for row in rows) == read_messages(spark, odd).count()
-    assert all(row.in_time and row.duration_ms > 0 and row.newest_dropoff for row in rows)
+    assert all(row.in_time == (0 < row.duration_ms <= 6000) and row.newest_dropoff for row in rows)
+    ticks = sorted(file.stat().st_mtime // 6 for file in tmp_path.glob("progress/*/offsets/[0-9]"))
+    assert len(set(ticks)) == len(rows)
 
 
 def test_a_following_consumer_takes_messages_as_they_come(spark, tmp_path):
@@ -128,98 +172,120 @@ def test_a_following_consumer_takes_messages_as_they_come(spark, tmp_path):
     assert_same_rows(consumer.result(), [(0, 1, 2, 2, 1)])
 
 
-def payloads(folder) -> dict:
-    def refuse(constant: str):
-        raise AssertionError(f"{constant} is not JSON")
-
-    return {
-        file.stem: json.loads(file.read_text(), parse_constant=refuse)
-        for file in folder.glob("*.json")
-    }
+def test_a_standing_consumer_shows_what_was_delivered_by_each_cutoff(spark, tmp_path):
+    def sent(offset: int, minute: int, partition: int = 0) -> dict:
+        report = ride((offset, 5), (offset, 5), at(minute // 20))
+        return message(offset, report, partition, msg_time=at(minute))
+
+    backlog = [sent(1, 10), sent(2, -1)]
+    deliveries = {60: [sent(3, 0), sent(4, 130), sent(5, 59)], 240: [sent(6, 180), sent(1, 200, 1)]}
+    data = write_data(tmp_path / "data", ride_messages=sum(deliveries.values(), backlog))
+    expected, so_far = [], []
+    for minute, messages in deliveries.items():
+        so_far += messages
+        delivered = write_data(tmp_path / f"until{minute}", ride_messages=so_far)
+        expected += [(at(minute), *row) for row in sql_rows(delivered, live_sql.SERVE_LIVE_MAPS)]
+    assert Counter(row[0] for row in expected) == {at(60): 4, at(240): 8}
+    for _ in range(2):
+        records = live.follow_live_topic(spark, data, f"{tmp_path}/out", str(at(0)), 3600, 0.2)
+        assert_same_rows(records, expected)
+    assert MapRefresher(spark, f"{tmp_path}/out").refreshes.read().count() == len(deliveries)
 
 
-def test_maps_never_go_back_and_outlive_a_failed_refresh(spark, tmp_path, monkeypatch):
+def test_maps_never_go_back_and_change_together_wherever_a_refresh_fails(spark, tmp_path):
     first = [message(1, ride(pickup_longitude=NAN)), message(2, ride(dropoff=at(7)))]
-    topic = deliver(spark, tmp_path / "topic", first)
-    MapRefresher(spark, str(tmp_path)).run(topic, quarantine=False)
-    before = payloads(tmp_path / "maps")
+    consumer = feed(MapRefresher(spark, str(tmp_path)), first)
+    before = shown_payloads(tmp_path / "maps")
     assert [item["label"] for item in before["FreqRoutes"]["items"]] == ["0.160;152.161"]
     assert before["ProfitAreas"]["items"] == []
 
     late = [message(3, ride((5, 5), (5, 5), at(-20))), message(4, ride(dropoff=at(-600)))]
-    deliver(spark, tmp_path / "topic", late)
-    show = LiveMaps.show
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(LiveMaps, "show", lambda maps, end, rows: show(maps, end, rows.drop("plat")))
-        MapRefresher(spark, str(tmp_path)).run(topic, quarantine=False)
-    assert payloads(tmp_path / "maps") == before
-
-    MapRefresher(spark, str(tmp_path)).run(topic, quarantine=False)
-    after = payloads(tmp_path / "maps")
+    topic, rename = deliver(spark, tmp_path / "topic", late), Folder.rename
+    for fatal in ("FreqRoutes.json", "ProfitAreas.json", "current.json"):
+
+        def crash(folder, name, new_name, fatal=fatal):
+            if new_name == fatal:
+                raise OSError(CRASH)
+            rename(folder, name, new_name)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(Folder, "rename", crash)
+            consumer.run(topic)
+        assert shown_payloads(tmp_path / "maps") == before
+
+    consumer.run(topic)
+    after = shown_payloads(tmp_path / "maps")
     assert {payload["window_end"] for payload in after.values()} == {at(5).isoformat()}
     assert [item["label"] for item in after["FreqRoutes"]["items"]] == ["0.160;152.161", "5.5;5.5"]
     assert [item["label"] for item in after["ProfitAreas"]["items"]] == ["5.5"]
 
 
-def test_a_horizon_bounds_the_state_and_reports_what_it_loses(spark, tmp_path):
-    minutes = (0, 600, 601, 1)
-    batches = ([message(n, ride(dropoff=at(minute)))] for n, minute in enumerate(minutes))
-    topic = deliver(spark, tmp_path / "topic", *batches)
-    consumer = LiveRankings(spark, str(tmp_path), kinds=["routes"], horizon_secs=3600)
-    ranked = consumer.run(topic, quarantine=False).result().collect()
-    assert {row.score for row in ranked if row.window_start <= at(0)} == {1}
-    refreshes = consumer.refreshes.read().orderBy("refresh").collect()
-    assert refreshes[-1].state_rows == 6 and sum(row.too_late for row in refreshes) > 0
+def test_one_late_message_counts_and_rewrites_only_the_hours_around_it(spark, tmp_path):
+    whole_day = [message(n, ride(dropoff=at(5 * n - 720))) for n in range(288)]
+    late = message(999, ride(dropoff=at(60)))
+    consumer = feed(LiveRankings(spark, str(tmp_path)), whole_day, [late])
+    raised = consumer.result().where("score = 7").select("window_start")
+    assert_same_rows(raised, [(at(minute),) for minute in range(35, 65, 5)])
+    assert [rows_written(tmp_path / "standings", version) for version in (0, 1)] == [293, 24]
+    assert rows_written(tmp_path / "tallies", 1) == 3 * 24
 
 
 def test_a_window_is_final_only_when_the_slowest_partition_has_passed_it(spark, tmp_path):
-    def consume(*messages):
-        consumer.run(deliver(spark, tmp_path / "topic", messages), quarantine=False)
-        return HALF_HOURS.with_start(consumer.final.read()).select("window_start", "score")
-
-    consumer = FinalRankings(spark, str(tmp_path), partitions=(0, 1))
     ahead = message(2, ride(dropoff=at(600)))
-    assert consume(message(1, ride()), ahead, message(1, ride(), partition=1)).isEmpty()
+    consumer = FinalRankings(spark, str(tmp_path))
+    feed(consumer, [message(1, ride()), ahead, message(1, ride(), partition=1)])
+    assert final_scores(consumer).isEmpty() and consumer.holding_partition() == 1
 
-    too_late = message(3, ride())
-    final = consume(too_late, message(2, ride(), 1), message(3, ride(dropoff=at(600)), 1))
-    assert_same_rows(final, [(at(minute), 3.0) for minute in range(-25, 5, 5)])
+    feed(consumer, [message(3, ride()), message(2, ride(), 1), message(3, ride(dropoff=at(600)), 1)])
+    assert_same_rows(final_scores(consumer), around_noon(3.0))
     assert consumer.open_tallies.read().select("pane").distinct().count() == 1
+    assert_same_rows(consumer.left_out.read().select("msg_offset", "reason"), [(3, "late")])
+
+
+def test_junk_and_idle_partitions_hold_no_window_and_what_they_bring_later_is_kept(spark, tmp_path):
+    next_day = message(2, ride(dropoff=at(1500)), msg_time=at(1500))
+    first = [message(1, ride()), next_day, message(1, "junk", 1), message(1, ride(), 2)]
+    consumer = feed(FinalRankings(spark, str(tmp_path)), first, [message(2, ride(), 2)])
+    assert_same_rows(final_scores(consumer), around_noon(2.0))
+    assert_same_rows(consumer.left_out.read().select("msg_partition", "reason"), [(2, "closed")])
+
 
+def test_a_window_of_arrivals_waits_for_a_lagging_partition_and_is_written_once(spark, tmp_path):
+    def arrival(offset: int, minute: int, partition: int) -> dict:
+        return message(offset, ride(dropoff_datetime=""), partition, msg_time=at(minute))
 
-def test_a_window_of_arrivals_is_written_once_and_then_left_alone(spark, tmp_path):
-    minutes = (0, 45, 1)
-    unset_clock = ride(dropoff_datetime="")
-    batches = ([message(n, unset_clock, msg_time=at(minute))] for n, minute in enumerate(minutes))
-    topic = deliver(spark, tmp_path / "topic", *batches)
-    consumer = RoutesByArrival(spark, str(tmp_path)).run(topic, quarantine=False)
-    final = HALF_HOURS.with_start(consumer.final.read()).select("window_start", "total")
-    assert_same_rows(final, [(at(minute), 1) for minute in range(-25, 5, 5)])
+    consumer = feed(
+        RoutesByArrival(spark, str(tmp_path)),
+        [arrival(1, 0, 0), arrival(2, 45, 0), arrival(1, 0, 1)],
+        [arrival(2, 1, 1), arrival(3, 45, 1)],
+        [arrival(4, 2, 1)],
+    )
+    assert_same_rows(final_scores(consumer), around_noon(3.0))
     assert consumer.result().count() == 12
+    assert_same_rows(consumer.left_out.read().select("msg_offset", "reason"), [(4, "closed")])
 
 
 def test_ten_minutes_behind_is_not_yet_late(spark, tmp_path):
     behind = (0, 600, 601)
     first, *others = (message(n, ride(dropoff=at(seconds=-secs))) for n, secs in enumerate(behind))
     elsewhere = message(9, ride(dropoff=at(-999)), partition=1)
-    topic = deliver(spark, tmp_path / "topic", [first], [*others, elsewhere])
-    consumer = LateRides(spark, str(tmp_path)).run(topic, quarantine=False)
+    consumer = feed(LateRides(spark, str(tmp_path)), [first], [*others, elsewhere])
     assert_same_rows(consumer.result(), [(0, 2, at(seconds=-601), at(0), 601)])
     assert consumer.timely.read().count() == 3
 
 
-def test_a_late_ride_joins_two_shifts_across_midnight(spark, tmp_path):
+def test_a_late_ride_joins_two_shifts_across_midnight_and_rewrites_no_others(spark, tmp_path):
     early, bridge, late = (message(n, ride(dropoff=at(660 + 120 * n))) for n in range(3))
-    topic = deliver(spark, tmp_path / "topic", [early, late])
-    consumer = Shifts(spark, str(tmp_path))
-    assert consumer.run(topic, quarantine=False).result().count() == 2
-    deliver(spark, tmp_path / "topic", [bridge])
-    shifts = consumer.run(topic, quarantine=False).result()
-    assert_same_rows(shifts, [("LICENSE1", at(660), at(900), at(650), 3, 30.0)])
+    later_days = [message(10 + day, ride(dropoff=at(1440 * day))) for day in range(1, 6)]
+    consumer = feed(Shifts(spark, str(tmp_path)), [early, late, *later_days])
+    assert consumer.result().count() == 7
+    shifts = feed(consumer, [bridge]).result()
+    assert_same_rows(shifts.where("rides > 1"), [("LICENSE1", at(660), at(900), at(650), 3, 30.0)])
+    assert shifts.count() == 6 and rows_written(tmp_path / "shifts", 1) == 1
 
 
 def test_a_pickup_that_arrives_first_still_rehires_a_dropoff_once(spark, tmp_path):
     pickups = [message(n, ride((9, 9), (8, 8), at(25 - n), secs=600)) for n in (0, 1)]
-    topic = deliver(spark, tmp_path / "topic", pickups[:1], [message(5, ride()), pickups[1]])
-    counts = QuickTurnarounds(spark, str(tmp_path)).run(topic, quarantine=False).result()
+    consumer = QuickTurnarounds(spark, str(tmp_path))
+    counts = feed(consumer, pickups[:1], [message(5, ride()), pickups[1]]).result()
     assert_same_rows(counts, [("152.161", at(0), 1, 1), ("8.8", at(0), 2, 0)])

@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from cabgrid.dispatch import auction, chains, network, stands
 from cabgrid.operators.grid import grid_rides
 from cabgrid.plans import common_sql as sql
-from cabgrid.plans import dispatch
-from tests.support import assert_same_rows, at, frame, numbered, ride, sql_rows
+from cabgrid.plans import dispatch, fleet_sql
+from tests.support import assert_same_rows, at, frame, numbered, ride, sql_rows, write_data
 
 ROUTE_RIDES = f"SELECT start_cell_id, end_cell_id, count(*) FROM ({sql.GRID_RIDES}) GROUP BY ALL"
 CELL_DEGREES = np.array([0.004491556, 0.005986])
@@ -79,6 +79,34 @@ def test_fastest_paths_follow_long_chains_and_prefer_fewer_hops(spark):
     assert len(found) == 14
 
 
+def test_long_run_values_solve_their_equations(spark, data):
+    legs = sql_rows(
+        data,
+        f"""SELECT from_area, end_cell_id, fare_plus_tip, 0.5 ** ((idle_secs + {sql.DURATION}) / 3600)
+        FROM ({fleet_sql.TAXI_IDLE_GAPS}) JOIN ({sql.CURATED_RIDES}) later
+            ON next_ride_seq = later.ride_seq
+        WHERE idle_secs BETWEEN 0 AND 3600""",
+    )
+    names = sorted({area for leg in legs for area in leg[:2]})
+    place, starts = {name: n for n, name in enumerate(names)}, Counter(leg[0] for leg in legs)
+    equations, earned = np.eye(len(names)), np.zeros(len(names))
+    without_legs = [place[name] for name in names if not starts[name]]
+    for start, end, profit, discount in legs:
+        for rows, count in ((place[start], starts[start]), (without_legs, len(legs))):
+            equations[rows, place[end]] -= discount / count
+            earned[rows] += discount * profit / count
+    found = sorted(dispatch.area_long_run_value(spark, data).collect())
+    assert [row[:2] for row in found] == [(name, starts[name]) for name in names]
+    assert [row.value for row in found] == pytest.approx(np.linalg.solve(equations, earned), 1e-8)
+
+
+def test_values_settle_even_if_two_areas_trade_rides_of_a_second(spark, tmp_path):
+    cells = [(5, 5), (6, 6), (5, 5), (6, 6)]
+    reports = [ride(*cells[n : n + 2], at(seconds=n), secs=1) for n in range(3)]
+    values = dispatch.area_long_run_value(spark, write_data(tmp_path, rides=numbered(reports)))
+    assert [row.value for row in values.collect()] == pytest.approx([10 / (2 ** (1 / 3600) - 1)] * 2)
+
+
 def test_hotspots_are_the_connected_busy_cells(spark, data):
     hours = defaultdict(dict)
     for hour, x, y, pickups in sql_rows(
@@ -215,6 +243,21 @@ def test_chains_are_valid_and_leave_no_link_to_add(spark, data, many_tasks):
     assert not any(may_follow(open_starts, trips[seq][1]).any() for seq in lasts)
 
 
+RUNS = st.dictionaries(st.integers(0, 30), st.integers(1, 4), min_size=1)
+
+
+@given(RUNS, RUNS)
+def test_serving_on_arrays_equals_serving_one_fare_at_a_time(vehicles, fares):
+    waiting, expected = sorted(Counter(vehicles).elements()), Counter()
+    for hired_at in sorted(Counter(fares).elements()):
+        waiting = [free_at for free_at in waiting if free_at >= hired_at - 5]
+        if waiting and waiting[0] <= hired_at:
+            expected[waiting.pop(0), hired_at] += 1
+    free, hired = (np.array(sorted(runs.items())).T for runs in (vehicles, fares))
+    served = zip(*chains._serve(*free, *hired, wait=5))
+    assert {(free[0, a], hired[0, b]): rides for a, b, rides in served} == expected
+
+
 def test_a_long_chain_is_numbered_through_and_waits_have_inclusive_limits(spark):
     waits = [60, 900] * 35 + [901, 59]
     dropoffs = np.cumsum([0, *(wait + 1000 for wait in waits)]).tolist()

@@ -6,7 +6,7 @@ from cabgrid.cli import JOBS
 from tests.support import write_data
 
 # The jobs that report something even then.
-ROWS = {"current_window_views": 8, "revenue_rollup": 1, "stream_refresh_metrics": 1}
+ROWS = {"current_window_views": 8, "revenue_rollup": 1}
 
 
 def test_every_job_runs_on_empty_tables(spark, tmp_path):

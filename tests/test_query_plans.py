@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from cabgrid.archive import ranking_history
+from cabgrid.operators.curation import counted_rides, rejected_rides
 from cabgrid.operators.history import newest_window
-from cabgrid.plans import areas, rankings, rides, routes
-from cabgrid.session import broadcast_if_small
+from cabgrid.plans import archive, areas, rankings, rides, routes
+from cabgrid.session import broadcast_if_small, default_settings, materialize
 from cabgrid.sources.tables import read_grid_rides, read_rides
 
 SINGLE_PASS_JOBS = (
@@ -60,3 +62,29 @@ def test_only_a_side_of_checked_size_is_broadcast(spark, odd, plan_of):
     numbers = read_rides(spark, odd).select("ride_seq")
     assert "broadcast" in plan_of(broadcast_if_small(numbers), "extended")
     assert "broadcast" not in plan_of(broadcast_if_small(numbers, max_rows=10), "extended")
+
+
+def test_rejects_are_found_without_shuffling_whole_rides(spark, odd, plan_of):
+    reports = read_rides(spark, odd)
+    rejected = rejected_rides(reports, materialize(counted_rides(reports)))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(rejected)
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan) == ["2", "19"]
+    assert "GreaterThan(reports,1)" in plan
+
+
+def test_an_export_spells_each_line_once(spark, odd, plan_of):
+    assert "concat_ws" not in plan_of(rides.rides_csv_export(spark, odd))
+
+
+def test_a_repair_ranks_only_rides_of_the_touched_days(spark, odd, plan_of, monkeypatch):
+    plans = []
+
+    def explain_and_store(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(ranking_history, "materialize", explain_and_store)
+    archive.window_rankings_repair(spark, odd)
+    [ranking] = [plan for plan in plans if "medianprofit" in plan]
+    assert re.search(r"PushedFilters: .*LessThan\(dropoff_datetime", ranking)

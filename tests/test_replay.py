@@ -3,7 +3,6 @@
 import pyarrow.parquet as pq
 import pytest
 
-from cabgrid.files import Folder
 from cabgrid.operators import replay
 from cabgrid.operators.parsing import accepted, judge_lines
 from cabgrid.sources.topics import FolderTopic
@@ -75,18 +74,27 @@ def test_a_stopped_publisher_resumes_in_order_and_doubles_nothing(spark, tmp_pat
         raise OSError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "rename", stop)
+        patch.setattr(FolderTopic, "_release", stop)
         publish_lines(lines, topic, str(tmp_path))
     assert topic.read().count() == 49
 
     publish_lines(lines, topic, str(tmp_path))
     publish_lines(lines, topic, str(tmp_path))
-    published = tmp_path.glob("topic/publication=*/*.parquet")
-    files = sorted(published, key=lambda file: file.stat().st_mtime_ns)
+    files = sorted(tmp_path.glob("topic/publication-*/*.parquet"))
     offsets = [n for file in files for n in pq.read_table(file)["msg_offset"].to_pylist()]
     assert offsets == list(range(2, 201))
 
 
+def test_late_files_that_sort_earlier_are_published_once_around_the_first_anchor(spark, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    for delivery in ({"a1.gz": (0, 60), "b1.gz": (120,)}, {"a0.gz": (600,), "a2.gz": (180, 240)}, {}):
+        for name, seconds in delivery.items():
+            write_gzip(tmp_path / "in" / name, ended_at(*seconds))
+        publish_lines(read_trip_files(spark, f"{tmp_path}/in"), topic, str(tmp_path), speed=60)
+    published = [row.msg_value for row in topic.read().orderBy("msg_offset").collect()]
+    assert published == ended_at(1, 2, 10, 3, 4)
+
+
 def test_trip_files_are_numbered_by_name_and_line(spark, tmp_path):
     contents = {"b 100%+.gz": [f"b{n}" for n in range(500)], "a.gz": ["a0", "", "é"], "c.gz": ["c"]}
     for name, texts in contents.items():

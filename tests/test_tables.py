@@ -46,15 +46,16 @@ def test_upserts_keep_few_pieces_and_remove_only_their_own_folders(spark, tmp_pa
         add_up = F.sum("total").alias("total")
         return UpsertTable(spark, str(tmp_path), SCHEMA, lambda r: r.groupBy("day").agg(add_up))
 
-    open_table().upsert(totals(spark, (1, 1)), version=0)
-    [of_an_earlier_run] = tmp_path.glob("v0-*")
-    table, updates = open_table(), READABLE_VERSIONS + 3
+    of_an_earlier_run = tmp_path / "v0-earlier"
+    of_an_earlier_run.mkdir()
+    updates = READABLE_VERSIONS + 3
     for version in [*range(updates), updates - 1]:
-        table.upsert(totals(spark, (1, 1)), version)
-    assert_same_rows(table.read(), [(1, updates)])
+        open_table().upsert(totals(spark, (1, 1)), version)
+    assert_same_rows(open_table().read(), [(1, updates)])
     [pieces] = json.loads((tmp_path / MANIFEST).read_text())["partitions"].values()
     assert len(pieces) == updates.bit_count()
-    assert of_an_earlier_run.exists() and not list(tmp_path.glob("v1-*"))
+    assert list(tmp_path.glob("v[01]-*")) == [of_an_earlier_run]
+    assert of_an_earlier_run.name in open_table().retired_folders()
 
 
 def test_a_batch_is_logged_once(spark, tmp_path):
@@ -76,6 +77,21 @@ def test_working_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     assert_same_rows(kept, [(1,), (2,)])
 
 
+def test_a_tidy_step_leaves_only_the_tables_that_its_result_reads(spark):
+    @session.tidy
+    def step():
+        first = session.materialize(spark.range(3))
+        total = session.materialize(first.agg(F.sum("id").alias("total")))
+        return session.materialize(first.where("id > 1")).select("id", total.scalar())
+
+    folder = Path(spark.conf.get("spark.checkpoint.dir"), "cabgrid")
+    before = set(folder.glob("step-*"))
+    with session.working_tables():
+        assert_same_rows(step(), [(2, 3)])
+        assert len(set(folder.glob("step-*")) - before) == 2
+    assert set(folder.glob("step-*")) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

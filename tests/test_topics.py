@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cabgrid.plans import live, live_sql
 from cabgrid.sources import topics
 from cabgrid.sources.tables import read_messages
+from cabgrid.streaming.arrivals import RoutesByArrival
 from cabgrid.streaming.recorders import MessageRecorder
 from tests.support import assert_same_rows, at, deliver, frame, message, ride, sql_rows
 
@@ -15,32 +16,49 @@ def offsets_read(consumer) -> list[int]:
     return sorted(row.msg_offset for row in consumer.result().collect())
 
 
-def test_a_consumer_skips_the_backlog_only_when_it_first_attaches(spark, tmp_path):
-    topic = deliver(spark, tmp_path / "topic", [message(1, ride()), message(2, ride())])
-    consumer = MessageRecorder(spark, f"{tmp_path}/consumer")
-    assert offsets_read(consumer.run(topic, "latest", quarantine=False)) == []
-    deliver(spark, tmp_path / "topic", [message(3, None)], [message(4, ride())])
-    assert offsets_read(consumer.run(topic, "latest", quarantine=False)) == [3, 4]
+def test_a_consumer_skips_the_backlog_for_free_and_only_when_it_first_attaches(spark, tmp_path):
+    topic = topics.FolderTopic(spark, f"{tmp_path}/topic")
+    backlog = frame(spark, "ride_messages", [message(offset, ride()) for offset in range(8)])
+    assert list(topic.deliveries(backlog, F.col("msg_offset"))) == list(range(8))
+    consumer = MessageRecorder(spark, f"{tmp_path}/consumer").run(topic, "latest")
+    assert consumer.refreshes.read().isEmpty()
+    for offset in (8, 9, 10):
+        deliver(spark, tmp_path / "topic", [message(offset, None)])
+    assert offsets_read(consumer.run(topic, "latest")) == [8, 9, 10]
     other = MessageRecorder(spark, f"{tmp_path}/other")
-    assert offsets_read(other.run(topic, "earliest", quarantine=False)) == [1, 2, 3, 4]
+    assert offsets_read(other.run(topic, "earliest")) == list(range(11))
 
 
-def test_a_subscriber_gets_every_published_message_unchanged(spark, odd):
-    assert_same_rows(live.broker_publish_subscribe(spark, odd), read_messages(spark, odd))
+def test_a_subscriber_gets_every_message_unchanged_and_once(spark, odd, tmp_path):
+    for _ in range(2):
+        received = live.broker_publish_subscribe(spark, odd, str(tmp_path))
+        assert_same_rows(received, read_messages(spark, odd))
 
 
-def test_a_recording_of_many_files_is_consumed_in_place_as_it_grows(spark, odd, tmp_path):
+@pytest.mark.parametrize("files", [1, 20])
+def test_any_recording_comes_in_the_same_batches_and_loses_nothing(spark, odd, tmp_path, files):
     messages = pq.read_table(f"{odd}/ride_messages.parquet")
-    recording = tmp_path / "data" / "ride_messages.parquet"
-    recording.mkdir(parents=True)
-    for parts in ((0, 1, 2), (3,)):
-        for part in parts:
-            every_fourth = messages.take(list(range(part, len(messages), 4)))
-            pq.write_table(every_fourth, recording / f"part-{part}.parquet")
-        positions = live.stream_last_positions(spark, f"{tmp_path}/data", f"{tmp_path}/out")
-    assert_same_rows(positions, sql_rows(odd, live_sql.STREAM_LAST_POSITIONS))
-    assert not (tmp_path / "out" / "topic").exists()
-    assert len(list(recording.iterdir())) == 4
+    recording = tmp_path / "ride_messages.parquet"
+    recording.mkdir()
+    for part in range(files):
+        pq.write_table(messages[part::files], recording / f"part-{part}.parquet")
+    ranked = live.stream_routes_by_arrival(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(ranked, sql_rows(odd, live_sql.STREAM_ROUTES_BY_ARRIVAL))
+    consumer = RoutesByArrival(spark, f"{tmp_path}/out")
+    assert consumer.refreshes.read().count() == topics.LEAST_BATCHES
+    assert consumer.left_out.read().isEmpty() and not consumer.final.read(up_to=1).isEmpty()
+
+
+def test_offset_ranges_rise_and_grow_in_number_with_the_messages(spark):
+    sent = [message(offset * step, None, step) for offset in range(100) for step in (1, 1000)]
+    messages = frame(spark, "ride_messages", sent)
+    numbers = [row[0] for row in messages.select(topics.offset_ranges(messages, 20)).collect()]
+    assert numbers == [number for number in range(10) for _ in range(20)]
+
+
+def test_a_folder_of_other_files_is_no_topic(spark, odd, tmp_path):
+    with pytest.raises(ValueError, match="is no topic"):
+        topics.FolderTopic(spark, odd).subscribe(str(tmp_path))
 
 
 def test_messages_survive_as_broker_records(spark):
@@ -52,7 +70,7 @@ def test_messages_survive_as_broker_records(spark):
         "value": "binary",
         "headers": "array<struct<key:string,value:binary>>",
     }
-    assert_same_rows(topics.publisher_offsets(records), [(7,), (9,)])
+    assert_same_rows(topics.publisher_ids(records), [(0, 7), (0, 9)])
 
     stamps = {
         "offset": F.lit(0).cast("bigint"),
