@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cabgrid.llm.frames import text_bytes
-from cabgrid.llm.tokenizer import ID_TYPE, Encoder, share_vocabulary
+from cabgrid.llm.frames import shared, text_bytes
+from cabgrid.llm.tokenizer import ID_TYPE, Encoder
 
 ID_BYTES = ID_TYPE.itemsize
 MAX_OPEN_WINDOWS = 4096
@@ -154,14 +154,13 @@ def pack_sequences(
     again, and `doc_id` is only passed on and may be null. Other columns are ignored. No rows give
     no sequences. Which documents share a sequence depends on the order of the rows.
     """
-    vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file)
+    encoder = shared(docs.sparkSession, Encoder(vocabulary_file))
     ending, padding = (np.array([each], ID_TYPE).tobytes() for each in (end_id, pad_id))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(vocabulary.value)
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["content"])):
+            encoded = encoder.value.encode(batch["content"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 yield Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + ending)
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,22 +2,24 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain, filterfalse
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cabgrid.llm.arrays import offsets_of, text_slices
-from cabgrid.llm.frames import text_bytes
+from cabgrid.llm.arrays import offsets_of, run_starts
+from cabgrid.llm.frames import shared, text_bytes
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 750_000
-# Longer words seldom come again, and would make the size of the cache unpredictable.
-CACHED_WORD_BYTES = 48
+# This much text is looked up at a time, and a dictionary that outgrows its bound starts anew.
+LOOKUP_BYTES = 20 << 20
+DICTIONARY_BYTES = 64 << 20
+WORDS_PER_CALL = 256
+WORD_MARK = b" ~ "
 # Shows whether a tokenizer looks across white space, or gives ids for it.
 SPACING_PROBE = " It's  a test ,\n\nof 12 34\twords .\r\n'll \x0b\x0cÉnd "
 
@@ -27,65 +29,82 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.json")
 
 
-def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """Send a vocabulary file, a few megabytes whatever the corpus, to the executors."""
-    with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
-
-
 class Encoder:
     """Turns UTF-8 texts into their ids, as little-endian 32-bit numbers, adding no special ids.
 
-    If the vocabulary drops white space, a word's ids do not depend on its neighbours. They are
-    then remembered, which gives the same ids several times faster.
+    If the vocabulary drops white space, a word's ids do not depend on its neighbours. Each word is
+    then tokenized once and kept in a dictionary, which gives the same ids several times faster.
     """
 
-    def __init__(self, vocabulary: str):
-        # A task owns one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary)
+    def __init__(self, path: str):
+        self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
+        self._mark = self._ids(WORD_MARK)
         probe = SPACING_PROBE.encode()
-        self._by_word = self._encode([probe])[0] == b"".join(self._encode(probe.split()))
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
-        offsets = (offsets_of(map(len, ids)) * ID_TYPE.itemsize).tolist()
-        return [flat[start:end] for start, end in zip(offsets, offsets[1:])]
-
-    def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
-        known = self._known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        split = [text.split() for text in texts]
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(split))))
-        known.update(zip(new, self._encode(new)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > CACHED_WORD_BYTES:
-                del known[word]
-        return encoded
+        word_by_word = np.concatenate([self._ids(word) for word in probe.split()])
+        self._by_word = len(self._mark) == 1 and np.array_equal(self._ids(probe), word_by_word)
+
+    def _forget(self) -> None:
+        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        decoded = [text.decode(errors="replace")]
+        [encoding] = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+    def _ids_of_words(self, words: list[bytes]) -> pa.ListArray:
+        """Tokenize words in one call, with a mark after each that tells their ids apart."""
+        ids = self._ids(WORD_MARK.join([*words, b""]))
+        marks = (ids == self._mark).nonzero()[0]
+        if len(marks) != len(words):
+            return pa.array(map(self._ids, words), self._word_ids.type)
+        offsets = offsets_of(np.diff(marks, prepend=-1) - 1).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, marks))
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words; those that are new join the dictionary."""
+        if self._words.nbytes + self._word_ids.nbytes > DICTIONARY_BYTES:
+            self._forget()
+        # Asking this way round keeps the hash table as small as the words at hand.
+        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[asked_as[asked_as >= 0]] = (asked_as >= 0).nonzero()[0]
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
+        new_ids = [self._ids_of_words(call.to_pylist()) for call in calls]
+        self._words, self._word_ids = (
+            pa.concat_arrays([self._words, new]),
+            pa.concat_arrays([self._word_ids, *new_ids]),
+        )
+        return self._word_ids.take(entries)
+
+    def _encode_by_word(self, texts: pa.Array) -> Iterator[bytes]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        coded = split.values.view(pa.binary()).dictionary_encode()
+        ids, numbers = self._look_up(coded.dictionary), coded.indices
+        for start, end in pairwise(split.offsets.to_pylist()):
+            yield ids.take(numbers[start:end]).values.to_numpy().tobytes()
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, however long."""
-        for held in text_slices(texts, 1 << 17):
-            yield from self._encode_by_word(held) if self._by_word else self._encode(held)
+        if not self._by_word:
+            yield from (self._ids(text.as_py()).tobytes() for text in texts)
+            return
+        parts = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // LOOKUP_BYTES
+        starts = run_starts(parts).nonzero()[0].tolist()
+        for start, end in pairwise([*starts, len(texts)]):
+            yield from self._encode_by_word(texts[start:end])
 
 
 def token_count(spark: SparkSession, path: str) -> Column:
     """The number of ids that the vocabulary at `path` gives for `text`; 0 for a null text."""
-    vocabulary = share_vocabulary(spark, path)
-
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in batches:
-            encoder = encoder or Encoder(vocabulary.value)
-            sizes = [len(ids) // ID_TYPE.itemsize for ids in encoder.encode(texts)]
-            yield pa.array(sizes, pa.int64())
+    encoder = shared(spark, Encoder(path))
+
+    def count(texts: pa.Array) -> pa.Array:
+        sizes = [len(ids) // ID_TYPE.itemsize for ids in encoder.value.encode(texts)]
+        return pa.array(sizes, pa.int64())
 
     return F.arrow_udf(count, "long")(text_bytes())
