@@ -97,7 +97,8 @@ class RankingHistory:
         winners = materialize(latest_versions(corrections))
         corrected = broadcast_if_small(winners.select("ride_seq"))
         reports = ["ride_seq", *RIDE_FIELDS]
-        between = F.col("ride_seq").between(*winners.agg(F.min("ride_seq"), F.max("ride_seq")).first())
+        least, greatest = winners.agg(F.min("ride_seq"), F.max("ride_seq")).first()
+        between = F.col("ride_seq").between(least, greatest)
         versions = rides.where(between).join(corrected, "ride_seq", "left_semi").select(reports)
         versions = versions.unionByName(corrections.select(reports))
         touched_panes = grid_rides(versions).select(windows.pane_of()).distinct()

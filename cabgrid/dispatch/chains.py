@@ -80,14 +80,15 @@ def _serve(
     arrived = numbers[free_at.searchsorted(hired_at, "right")]
     ends = _clamped(gone - asked + fares, arrived - asked) + asked
     starts = np.maximum(np.append(0, ends[:-1]), gone)
-    cuts = np.unique(np.concatenate([numbers, starts, ends, range(0, ends[-1] + 1, MAX_MATCHED_RUN)]))
+    limits = np.arange(0, ends[-1], MAX_MATCHED_RUN)
+    cuts = np.unique(np.concatenate([numbers, starts, ends, limits]))
     hired = np.minimum(ends.searchsorted(cuts[:-1], "right"), len(ends) - 1)
     taken = (starts[hired] <= cuts[:-1]) & (cuts[:-1] < ends[hired])
     return numbers.searchsorted(cuts[:-1][taken], "right") - 1, hired[taken], np.diff(cuts)[taken]
 
 
 def _take(first: np.ndarray, rides: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Take rides off the front of sorted, perhaps repeated runs; returns each take's first number."""
+    """Take rides off the front of sorted, perhaps repeated runs; gives the first numbers taken."""
     before = np.cumsum(counts) - counts
     numbers = first[runs] + before - before[runs.searchsorted(runs)]
     np.add.at(first, runs, counts)
@@ -113,8 +114,8 @@ def _match(columns: np.ndarray, rule: Handover) -> Iterator[pa.RecordBatch]:
         free, hired = (((is_pickup == kind) & (rides > 0)).nonzero()[0] for kind in (0, 1))
         if len(hired):
             wanted_at = axis[hired] + (dx * side + dy) * period
-            from_free, from_hired, counts = _serve(axis[free], rides[free], wanted_at, rides[hired], wait)
-            free, hired = free[from_free], hired[from_hired]
+            gives, takes, counts = _serve(axis[free], rides[free], wanted_at, rides[hired], wait)
+            free, hired = free[gives], hired[takes]
             before = [*columns[: len(SLOT), free], _take(first, rides, free, counts), counts]
             after = [x[hired], y[hired], second[hired], _take(first, rides, hired, counts)]
             yield pa.record_batch(before + after, [*RUN, *FOLLOWERS])

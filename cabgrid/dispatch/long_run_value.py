@@ -25,7 +25,9 @@ RESTART_STEPS = 80
 MAX_RESTARTS = 50
 
 
-def _solve(times: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray, error: float) -> np.ndarray:
+def _solve(
+    times: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray, error: float
+) -> np.ndarray:
     """The vector that the linear map `times` takes to `wanted`, up to a relative `error`."""
     solution, residual, enough = np.zeros_like(wanted), wanted, error * np.linalg.norm(wanted)
     for _ in range(MAX_RESTARTS):

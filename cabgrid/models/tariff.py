@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions import ride
 from cabgrid.models.regression import Regression
-from cabgrid.session import materialize, working_tables
+from cabgrid.session import materialize, working_tables, working_tables
 
 
 class TariffModel:
@@ -13,6 +13,7 @@ class TariffModel:
         features = [F.col("trip_distance"), ride.duration_secs()]
         self._regression = Regression(f"{path}/regression", features)
 
+    @working_tables()
     @working_tables()
     def fit(self, curated: DataFrame) -> None:
         needed = ("pickup_datetime", "dropoff_datetime", "trip_distance", "fare_amount")

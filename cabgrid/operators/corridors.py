@@ -18,7 +18,7 @@ def _rows_met(column: Column, across: Column, down: Column) -> tuple[Column, Col
 
 
 def through_traffic(curated: DataFrame) -> DataFrame:
-    """Per area and hour of pickup: the `rides` that cross it, those only `passing`, and their speed.
+    """Per area and pickup hour: the `rides` that cross it, those only `passing`, and their speed.
 
     A ride's distance and duration are shared equally among the cells that it crosses. Rides are
     first added up by route and hour, so lines are drawn once however many rides take them.

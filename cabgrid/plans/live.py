@@ -120,7 +120,8 @@ def follow_live_topic(
     `cutoff` every `delivery_secs`, and the payloads after each delivery go to `map_records`.
     """
     consumer = MapRefresher(spark, _home(spark, output))
-    records = BatchLog(spark, f"{consumer.path}/map_records", f"cutoff timestamp_ntz, {SLOT_SCHEMA}")
+    schema = f"cutoff timestamp_ntz, {SLOT_SCHEMA}"
+    records = BatchLog(spark, f"{consumer.path}/map_records", schema)
 
     def record(delivery: int) -> None:
         cutoff = from_seconds(to_seconds(moment(attach_at)) + delivery * delivery_secs)

@@ -19,7 +19,7 @@ from cabgrid.models.duration import DurationModel
 from cabgrid.models.evaluation import report
 from cabgrid.models.tips import TipModel
 from cabgrid.operators.places import POINTS
-from cabgrid.session import materialize, new_folder
+from cabgrid.session import materialize, new_folder, tidy
 from cabgrid.sinks.tables import write_partitions
 from cabgrid.sources.tables import read_curated_rides, read_grid_rides, read_rides
 
@@ -70,6 +70,7 @@ def tip_estimate_model(
     return model.predict(test).select("ride_seq", by_card, "tip_amount", "estimated_tip")
 
 
+@tidy
 def destination_model(
     spark: SparkSession, data_dir: str, output: str | None = None, test_day: date = TEST_DAY
 ) -> DataFrame:
@@ -90,6 +91,7 @@ def destination_model(
     )
 
 
+@tidy
 def area_demand_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, test_day: date = TEST_DAY
 ) -> DataFrame:

@@ -150,7 +150,9 @@ def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         with working_tables():
             result, made = step(*args, **settings), _working_folders.get()
             plan = result._jdf.queryExecution().analyzed().toString()
-            needed = [folder for folder in made if folder.name in plan]
+            # A session may cut long plans short, and such a plan may read any of the tables.
+            is_whole = plan.endswith("\n")
+            needed = [folder for folder in made if folder.name in plan or not is_whole]
             made[:] = [folder for folder in made if folder not in needed]
         if outer is not None:
             outer.extend(needed)

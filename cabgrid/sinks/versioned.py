@@ -162,7 +162,7 @@ class UpsertTable(VersionedTable):
     def upsert(
         self, changes: DataFrame, version: int, partitions: Collection[str] | None = None
     ) -> None:
-        """Combine `changes` with the table. Unless their `partitions` are given, they are read twice.
+        """Combine `changes` with the table; they are read twice unless `partitions` are given.
 
         They are merged only with the latest pieces, as long as these sum up no more updates
         than the merged piece does. Over n updates a row is thus rewritten about log n times, and

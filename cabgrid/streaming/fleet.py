@@ -113,8 +113,8 @@ class Shifts(Consumer):
             return
         is_reached = F.col("hack_license") == F.col("licence")
         is_reached &= (begin <= F.col("until")) & (end >= F.col("since"))
-        later = self._shifts.read([at for at in self._shifts.partitions() if int(at) + HOUR > since])
-        begun = later.where(F.col("first_dropoff") <= from_seconds(F.lit(until)))
+        later = [hour for hour in self._shifts.partitions() if int(hour) + HOUR > since]
+        begun = self._shifts.read(later).where(F.col("first_dropoff") <= from_seconds(F.lit(until)))
         reached = materialize(begun.join(reaches, is_reached, "left_semi"))
         spells = reached.unionByName(added)
         hours = self._shifts.partitions_of(spells)

@@ -32,7 +32,8 @@ def _with_lasting_ids(lines: DataFrame, known: VersionedTable) -> DataFrame:
     new = files.join(seen, "file_name", "left").fillna(0).where("first_place <= last_place")
     if (least := new.agg(F.expr("min(first_id + first_place)")).first()[0]) is not None:
         free = stretches.agg(F.expr("max(base + last_place) + 1")).first()[0]
-        moved = new.withColumn("base", F.col("first_id") + max(0 if free is None else free - least, 0))
+        shift = 0 if free is None else max(free - least, 0)
+        moved = new.withColumn("base", F.col("first_id") + shift)
         every = stretches.union(moved.select(known.columns)).to(stretches.schema)
         known.replace(every, known.version + 1)
 

@@ -69,7 +69,8 @@ class LiveRankings(Consumer):
         panes = [row.pane for row in rows.select("pane").distinct().collect()]
         if not panes:
             return
-        self._tallies.upsert(places.with_entries(rows, self._kinds), batch_id, self._partitions(panes))
+        entries = places.with_entries(rows, self._kinds)
+        self._tallies.upsert(entries, batch_id, self._partitions(panes))
         touched, needed = self._windows.around(panes)
         tallies = self._tallies.read_uncombined(self._partitions(needed))
         ranked = places.top_places_of_panes(tallies.where(_among("pane", needed)), self._windows)

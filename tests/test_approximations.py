@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from cabgrid.operators import sketches
 from cabgrid.plans import areas, live
 from cabgrid.plans import common_sql as sql
-from cabgrid.sources.topics import FolderTopic
 from cabgrid.streaming.heavy_routes import HeavyRoutes
-from tests.support import frame, message, ride, sql_rows
+from tests.support import feed, message, ride, sql_rows
 
 
 def places_off(ascending: list[float], value: float, percent: int) -> int:
@@ -114,9 +113,8 @@ def test_heavy_routes_of_the_recording(spark, city):
 def test_a_route_that_is_heavy_only_at_first_survives_in_few_counters(spark, tmp_path):
     ends = [1] * 70 + list(range(2, 232))
     reports = [message(offset, ride((1, 1), (x, 1))) for offset, x in enumerate(ends)]
-    topic = FolderTopic(spark, f"{tmp_path}/topic", files_per_batch=1)
-    topic.publish(frame(spark, "ride_messages", reports), batches=4)
-    consumer = HeavyRoutes(spark, str(tmp_path), error=0.1).run(topic, quarantine=False)
+    batches = (reports[start : start + 75] for start in range(0, len(reports), 75))
+    consumer = feed(HeavyRoutes(spark, str(tmp_path), error=0.1), *batches)
     exact = {f"1.1;{x}.1": ends.count(x) for x in ends}
     assert_heavy_routes(consumer.result().collect(), exact, 0.1)
     assert consumer.counters.read().count() <= 21

@@ -124,8 +124,9 @@ def test_a_crash_between_two_tables_does_no_harm(spark, odd, tmp_path, kind, las
             raise OSError(CRASH)
         rename(folder, name, new_name)
 
-    home = f"{tmp_path}/consumer"
-    crash_and_restart(spark, odd, home, kind, lambda _, patch: patch.setattr(Folder, "rename", crash))
+    crash_and_restart(
+        spark, odd, str(tmp_path), kind, lambda _, patch: patch.setattr(Folder, "rename", crash)
+    )
 
 
 def test_a_restart_must_keep_the_settings_that_the_state_depends_on(spark, tmp_path):
@@ -236,7 +237,8 @@ def test_a_window_is_final_only_when_the_slowest_partition_has_passed_it(spark,
     feed(consumer, [message(1, ride()), ahead, message(1, ride(), partition=1)])
     assert final_scores(consumer).isEmpty() and consumer.holding_partition() == 1
 
-    feed(consumer, [message(3, ride()), message(2, ride(), 1), message(3, ride(dropoff=at(600)), 1)])
+    too_late = message(3, ride())
+    feed(consumer, [too_late, message(2, ride(), 1), message(3, ride(dropoff=at(600)), 1)])
     assert_same_rows(final_scores(consumer), around_noon(3.0))
     assert consumer.open_tallies.read().select("pane").distinct().count() == 1
     assert_same_rows(consumer.left_out.read().select("msg_offset", "reason"), [(3, "late")])
@@ -289,3 +291,9 @@ def test_a_pickup_that_arrives_first_still_rehires_a_dropoff_once(spark, tmp_pat
     consumer = QuickTurnarounds(spark, str(tmp_path))
     counts = feed(consumer, pickups[:1], [message(5, ride()), pickups[1]]).result()
     assert_same_rows(counts, [("152.161", at(0), 1, 1), ("8.8", at(0), 2, 0)])
+
+
+def test_a_late_ride_touches_only_the_turnaround_events_of_its_hour(spark, tmp_path):
+    hourly = [message(hour, ride(dropoff=at(60 * hour + 40))) for hour in range(10)]
+    feed(QuickTurnarounds(spark, str(tmp_path)), hourly, [message(99, ride(dropoff=at(40)))])
+    assert [rows_written(tmp_path / "events", version) for version in (0, 1)] == [30, 3]

@@ -82,7 +82,8 @@ def test_fastest_paths_follow_long_chains_and_prefer_fewer_hops(spark):
 def test_long_run_values_solve_their_equations(spark, data):
     legs = sql_rows(
         data,
-        f"""SELECT from_area, end_cell_id, fare_plus_tip, 0.5 ** ((idle_secs + {sql.DURATION}) / 3600)
+        f"""SELECT from_area, end_cell_id, fare_plus_tip,
+            0.5 ** ((idle_secs + {sql.DURATION}) / 3600)
         FROM ({fleet_sql.TAXI_IDLE_GAPS}) JOIN ({sql.CURATED_RIDES}) later
             ON next_ride_seq = later.ride_seq
         WHERE idle_secs BETWEEN 0 AND 3600""",
@@ -104,7 +105,8 @@ def test_values_settle_even_if_two_areas_trade_rides_of_a_second(spark, tmp_path
     cells = [(5, 5), (6, 6), (5, 5), (6, 6)]
     reports = [ride(*cells[n : n + 2], at(seconds=n), secs=1) for n in range(3)]
     values = dispatch.area_long_run_value(spark, write_data(tmp_path, rides=numbered(reports)))
-    assert [row.value for row in values.collect()] == pytest.approx([10 / (2 ** (1 / 3600) - 1)] * 2)
+    endless_fares = 10 / (2 ** (1 / 3600) - 1)
+    assert [row.value for row in values.collect()] == pytest.approx([endless_fares] * 2)
 
 
 def test_hotspots_are_the_connected_busy_cells(spark, data):

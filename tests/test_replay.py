@@ -87,7 +87,8 @@ def test_a_stopped_publisher_resumes_in_order_and_doubles_nothing(spark, tmp_pat
 
 def test_late_files_that_sort_earlier_are_published_once_around_the_first_anchor(spark, tmp_path):
     topic = FolderTopic(spark, f"{tmp_path}/topic")
-    for delivery in ({"a1.gz": (0, 60), "b1.gz": (120,)}, {"a0.gz": (600,), "a2.gz": (180, 240)}, {}):
+    first, late = {"a1.gz": (0, 60), "b1.gz": (120,)}, {"a0.gz": (600,), "a2.gz": (180, 240)}
+    for delivery in (first, late, {}):
         for name, seconds in delivery.items():
             write_gzip(tmp_path / "in" / name, ended_at(*seconds))
         publish_lines(read_trip_files(spark, f"{tmp_path}/in"), topic, str(tmp_path), speed=60)

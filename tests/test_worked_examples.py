@@ -49,7 +49,8 @@ def profitable(area, minute: float, fare: float = 8.0) -> list[dict]:
 
 
 def test_a_window_holds_its_start_but_not_its_end(check):
-    reports = [ride(A, B), ride(A, B, at(30), medallion=None, fare_amount=NAN), ride(B, A, at(4.99))]
+    unknown = ride(A, B, at(30), medallion=None, fare_amount=NAN)
+    reports = [ride(A, B), ride(B, A, at(4.99)), unknown]
     expected = [(at(start), at(start + 30), 2, 1, 2, 20.0) for start in range(-25, 5, 5)]
     expected += [(at(start), at(start + 30), 1, 0, 1, None) for start in range(5, 35, 5)]
     check(history.window_contents, reports, expected)
@@ -116,7 +117,8 @@ def test_coarser_cells_merge_routes(check):
     def off_centre(cell: tuple[int, int]) -> dict:
         lat, lng = centre(cell)
         point = {"latitude": lat - 0.001, "longitude": lng + 0.001}
-        return ride(**{f"{end}_{axis}": point[axis] for end in ("pickup", "dropoff") for axis in point})
+        ends = ("pickup", "dropoff")
+        return ride(**{f"{end}_{axis}": point[axis] for end in ends for axis in point})
 
     expected = [
         (250, THURSDAY, 1, "18.20;18.20", 1),
@@ -162,7 +164,8 @@ def test_a_line_passes_through_corners_and_shares_its_miles(check):
 
 def test_idle_gaps_may_be_negative_or_span_days(check):
     reports = [ride(A, B), ride(C, A, at(DAY)), ride(B, C, at(5)), ride(medallion=None)]
-    expected = [(10, "TAXI1", 30, -300, "13.14", "13.14"), (30, "TAXI1", 20, 85_500, "9.10", "9.10")]
+    expected = [(10, "TAXI1", 30, -300, "13.14", "13.14")]
+    expected.append((30, "TAXI1", 20, 85_500, "9.10", "9.10"))
     check(fleet.taxi_idle_gaps, reports, expected)
 
 
@@ -206,7 +209,8 @@ def test_a_long_ride_overlaps_more_than_its_neighbour_and_touching_is_no_overlap
 
 
 def test_heat_map_blocks_round_their_indices_down(check):
-    blocks = [(1, 10, 10, 1, 0), (1, 9, 10, 0, 1), (2, 10, 10, 1, 0), (2, 8, 10, 0, 1), (4, 8, 8, 1, 1)]
+    blocks = [(1, 10, 10, 1, 0), (1, 9, 10, 0, 1), (2, 10, 10, 1, 0), (2, 8, 10, 0, 1)]
+    blocks.append((4, 8, 8, 1, 1))
     expected = [
         (size, x, y, 41.474937 - y * 0.004491556, -74.913585 + x * 0.005986, *counts)
         for size, x, y, *counts in blocks
@@ -235,7 +239,8 @@ def test_revenue_skips_odd_amounts_and_adds_subtotals(check):
     expected = [(*key, *thursday) for key in ((THURSDAY, "CRD"), (THURSDAY, None), (None, "CRD"))]
     expected += [(*key, *friday) for key in ((FRIDAY, "UNK"), (FRIDAY, None), (None, "UNK"))]
     expected.append((None, None, 3, 16.0, 6.0, 33.01, 1))
-    check(rides.revenue_rollup, [ride(), ride(payment_type=" crd", total_amount=11.01), unpaid], expected)
+    reports = [ride(), ride(payment_type=" crd", total_amount=11.01), unpaid]
+    check(rides.revenue_rollup, reports, expected)
 
 
 def test_partition_health_breaks_key_ties_as_text_and_allows_negative_lags(check):
