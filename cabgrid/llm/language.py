@@ -1,7 +1,7 @@
 """Language identification by one Kneser-Ney character model per language.
 
 A text gets the language whose model gives it the lowest cross-entropy, in bits per character. It
-is rejected if even that is above a limit, which is calibrated on texts that were kept from the model.
+is rejected if even that is above a limit, calibrated on texts that were kept from the model.
 """
 
 from collections.abc import Iterator

@@ -30,7 +30,7 @@ DENIALS = {
 
 # Sentences from the text of a licence, or from the notice that it prescribes.
 WORDINGS = {
-    "0bsd": ["distribute this software for any purpose with or without fee is <hereby> granted the"],
+    "0bsd": ["this software for any purpose with or without fee is <hereby> granted the software"],
     "agpl-3.0": [
         "specifically designed to ensure <cooperation> with the community in the case of network",
         "all users interacting with it <remotely> through a computer network",
@@ -91,7 +91,9 @@ WORDINGS = {
         "developed by the <openssl> project for use in the openssl toolkit",
         "this product includes <cryptographic> software written by",
     ],
-    "postgresql": ["for any purpose without fee and without a written agreement is <hereby> granted"],
+    "postgresql": [
+        "for any purpose without fee and without a written agreement is <hereby> granted"
+    ],
     "psf": ["this {L} agreement is between the <python> software foundation"],
     "blessing": ["in place of a legal notice here is a <blessing>"],
     "sspl-1.0": ["you must make the service source code available via network <download>"],
@@ -274,7 +276,11 @@ NAMES = {
     "eupl": ["<european> union public {L}", "<eupl>"],
     "ftl": ["<freetype> (?:project )?{L}"],
     "gfdl": ["<gnu> (?:free documentation {L}|fdl)", "<gfdl>"],
-    "gpl": ["<gnu> (?:gpl|public {L}|general public licence)", "under (?:the )?<gpl>", "<gpl> {L}d?"],
+    "gpl": [
+        "<gnu> (?:gpl|public {L}|general public licence)",
+        "under (?:the )?<gpl>",
+        "<gpl> {L}d?",
+    ],
     "hippocratic": ["<hippocratic> {L}"],
     "ipl": ["<ibm> public {L}"],
     "isc": ["<isc> {L}", "(?:{L}|identifier) <isc>"],

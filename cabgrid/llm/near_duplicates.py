@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabgrid.functions.values import as_column, record
 from cabgrid.llm.arrays import offsets_of, text_slices
 from cabgrid.llm.components import component_roots
 from cabgrid.llm.darts import band_hashes, shingle_set, signatures, similarity
@@ -203,11 +204,11 @@ def _roots(texts: DataFrame, nodes: DataFrame, nearness: Nearness) -> DataFrame:
 
 def _identity(doc_id: Column | str, key: Column | str) -> Column:
     """Equal for rows with the same id, even a null one, and the same text."""
-    return F.struct(F.xxhash64(doc_id).alias("id"), F.concat(key).alias("key")).alias("identity")
+    return record(id=F.xxhash64(doc_id), key=as_column(key)).alias("identity")
 
 
 def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
-    """Per digest of a text (`key`): the id and digest of its class's first document, and its size."""
+    """Per `key` of a text: the id and key of its class's first document, and the class's size."""
     content = text_bytes()
     texts = docs.select("doc_id", digest(content).alias("key"), content.alias("content"))
     buckets = F.arrow_udf(nearness.buckets, "array<long>")("content").alias("buckets")

@@ -175,7 +175,7 @@ def pack_sequences(
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece: where it lies in its document and its sequence, its `ids` and their CRC."""
+    """One row per piece: its place in its document and its sequence, its `ids` and their CRC."""
     first, size = F.col("offset") * ID_BYTES + 1, F.col("length") * ID_BYTES
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
     return pieces.withColumn("ids", F.substring("ids", first.cast("int"), size.cast("int"))).select(

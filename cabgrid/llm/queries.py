@@ -19,7 +19,7 @@ from cabgrid.llm.repeats import remove_repeats
 from cabgrid.llm.sharding import assign_shards
 from cabgrid.llm.token_totals import TokenTotals, inserts, revisions
 from cabgrid.llm.tokenizer import token_count, vocabulary_path
-from cabgrid.session import new_folder
+from cabgrid.session import new_folder, tidy
 from cabgrid.sources.tables import table_path
 
 ROW_OVERHEAD_BYTES = 16
@@ -62,6 +62,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", "lang_pred", "score", "rejected", "entropy")
 
 
+@tidy
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     docs = read_documents(spark, data_dir)
@@ -112,6 +113,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten nearest others that a graph index finds."""
     vectors = read_embeddings(spark, data_dir)

@@ -1,6 +1,6 @@
 """The corpus operators as pipeline stages: each takes documents and, but for packing, gives some.
 
-All stages have the signature `(spark, docs, data_dir)`. They judge only the documents that they are
+All stages have the signature `(spark, docs, data_dir)`. They read only the documents that they are
 given, and treat nulls, repeated rows and empty tables as their operators do. Further columns pass
 through unchanged, whatever their names.
 """

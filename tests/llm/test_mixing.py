@@ -30,9 +30,10 @@ def equal_docs(spark, **counts):
 
 
 def test_sources_take_weights_by_code_point_with_null_last(spark):
-    names = ["b", None, "B", "", "🚕", "￿", "b"]
-    weights = cyclic_weights(documents(spark, [doc(1, "", source=name) for name in names]), (3, 1, 2))
-    assert dict(weights.collect()) == {"": 3, "B": 1, "b": 2, "￿": 3, "🚕": 1, None: 2}
+    names = ["b", None, "B", "", "🚕", "\uffff", "b"]
+    docs = documents(spark, [doc(1, "", source=name) for name in names])
+    weights = cyclic_weights(docs, (3, 1, 2))
+    assert dict(weights.collect()) == {"": 3, "B": 1, "b": 2, "\uffff": 3, "🚕": 1, None: 2}
 
 
 def test_excess_is_shared_again_and_every_stretch_has_the_target_shares(spark, many_tasks):

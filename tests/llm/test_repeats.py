@@ -29,7 +29,7 @@ from tests.support import assert_same_rows, sample_dir
 def brute_force(texts: list[str | None], length: int) -> list[tuple[bytes, list]]:
     """The kept bytes and the removed spans of each text."""
     contents = [(text or "").encode() for text in texts]
-    windows = [[each[at : at + length] for at in range(len(each) - length + 1)] for each in contents]
+    windows = [[own[at : at + length] for at in range(len(own) - length + 1)] for own in contents]
     counts, results = Counter(window for own in windows for window in own), []
     for content, own in zip(contents, windows):
         covered = np.zeros(len(content), bool)

@@ -77,7 +77,8 @@ def test_the_job_keeps_equal_texts_together(spark):
     texts = dict(queries.read_documents(spark, data).select("doc_id", "text").collect())
     rows = queries.document_shards(spark, data).collect()
     assert_even_and_gapless(rows, 40)
-    expected = [(n, len(text.encode()) + 16, zlib.crc32(text.encode())) for n, text in texts.items()]
+    contents = zip(texts, map(str.encode, texts.values()))
+    expected = [(doc_id, len(content) + 16, zlib.crc32(content)) for doc_id, content in contents]
     assert_same_rows([row[:3] for row in rows], expected)
     shards = defaultdict(set)
     for row in rows:

@@ -18,7 +18,7 @@ from cabgrid.llm.tokenizer import ID_TYPE, Encoder, token_count, vocabulary_path
 from tests.llm.support import doc, documents, odd_docs, plain_ids, with_clashes
 from tests.support import assert_same_rows, sample_dir
 
-TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0 ́'sΣİé1.", "'ll", "<|endoftext|>", "x" * 60, "The"]
+TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0\u2028\u0301'sΣİé1.~", "'ll", "<|endoftext|>", "x" * 60, "The"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k", "byte_bpe_50k"])
