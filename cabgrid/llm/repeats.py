@@ -77,25 +77,27 @@ class _Dealing:
             while step := min(covered, self.choices - covered):
                 anchors = np.minimum(anchors[:-step], anchors[step:])
                 covered += step
-            # A run also ends as its anchor leaves the window. Two equal windows hold their anchor
-            # at the same offset, so they never share a run.
             is_start = run_starts(anchors)
-            is_start[1:] |= anchors[:-1] == hashes[: len(anchors) - 1]
             starts = is_start.nonzero()[0]
-            yield anchors[starts], first + starts, first + np.append(starts[1:], len(anchors))
+            # A run that goes on when its anchor leaves the window holds that anchor again.
+            outlasts = (anchors == hashes[: len(anchors)]) & ~np.append(is_start[1:], True)
+            occurrences = 1 + np.logical_or.reduceat(outlasts, starts)
+            ends = np.append(starts[1:], len(anchors))
+            yield anchors[starts], occurrences, first + starts, first + ends
 
     def segments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut the windows of each text into runs that have one anchor."""
+        """Cut the windows of each text into runs that have one anchor, once or more often."""
         for batch in batches:
             found = [
-                (np.full(len(anchors), row), anchors, starts, ends)
+                (np.full(len(columns[0]), row), *columns)
                 for row, text in enumerate(batch["content"])
-                for anchors, starts, ends in self._segments_of(np.frombuffer(text.as_py(), "u1"))
+                for columns in self._segments_of(np.frombuffer(text.as_py(), np.uint8))
             ]
             if found:
-                rows, anchors, starts, ends = map(np.concatenate, zip(*found))
+                rows, anchors, occurrences, starts, ends = map(np.concatenate, zip(*found))
                 spans = _span_batch(batch["key"].take(rows), starts, ends)
-                yield spans.append_column("anchor", pa.array(anchors.view(np.int64)))
+                spans = spans.append_column("anchor", pa.array(anchors.view(np.int64)))
+                yield spans.append_column("occurrences", pa.array(occurrences))
 
     def _repeats_in(self, fragments: list[tuple]) -> pa.RecordBatch:
         _, keys, contents, copies = zip(*fragments)
@@ -132,11 +134,11 @@ def _span_batch(keys: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.Reco
 
 
 def _joined_runs(segments: Column) -> Column:
-    """Join the sorted segments of a text wherever they touch and go to the same block."""
+    """Join the sorted segments of a text that touch, lie in one place and go to one block."""
 
     def apart(before: Column, after: Column) -> Column:
         touching = (before["end"] == after["start"]) & (before["block"] == after["block"])
-        return ~F.coalesce(touching, F.lit(False))
+        return ~F.coalesce(touching & (after["start"] % PLACE_WINDOWS > 0), F.lit(False))
 
     return F.zip_with(
         F.filter(segments, lambda each, at: apart(F.get(segments, at - 1), each)),
@@ -148,17 +150,17 @@ def _joined_runs(segments: Column) -> Column:
 def _shared_runs(texts: DataFrame, dealing: _Dealing) -> DataFrame:
     """Per text, the `runs` of windows whose anchor occurs again, each with its block."""
     with stored_steps(texts.sparkSession) as keep:
-        schema = f"{SPAN_ROWS}, anchor long"
+        schema = f"{SPAN_ROWS}, anchor long, occurrences long"
         segments = materialize(texts.select("key", "content").mapInArrow(dealing.segments, schema))
         place = F.xxhash64("key", F.floor(F.col("start") / PLACE_WINDOWS))
         alone = (F.count("*") > CROWDED_ANCHOR) | F.lit(dealing.choices == 1)
         blocks = (
             segments.groupBy("anchor")
             .agg(
-                F.count("*").alias("occurrences"),
+                F.sum("occurrences").alias("total"),
                 F.when(alone, F.col("anchor")).otherwise(F.min(place)).alias("block"),
             )
-            .where("occurrences > 1")
+            .where("total > 1")
         )
         return keep(
             segments.join(blocks, "anchor")

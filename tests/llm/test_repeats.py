@@ -84,6 +84,13 @@ def test_crowded_anchors_and_oversized_blocks_change_nothing(spark, many_tasks,
     assert_exact(remove_repeats(docs, 34, block_bytes=block_bytes).collect(), 34)
 
 
+def test_megabytes_of_one_letter_word_or_paragraph_go_as_one_span(spark):
+    units = ("a", "word ", prose("paragraph", 150))
+    texts = [f"<{unit * (3_000_000 // len(unit))}>" for unit in units]
+    rows = remove_repeats(documents(spark, numbered_docs(texts))).orderBy("doc_id").collect()
+    assert [(row.kept, row.removed) for row in rows] == [(b"<>", [(1, len(t) - 1)]) for t in texts]
+
+
 def test_a_broken_character_can_go_with_its_passage(spark):
     docs = documents(spark, numbered_docs(["1abcdé", "2abcdè"]))
     assert {row.kept for row in remove_repeats(docs, 4, True).collect()} == {b"1", b"2"}
