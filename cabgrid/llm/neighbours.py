@@ -5,6 +5,7 @@ shard (`block`), its number there, its `vector`, the `vec_ids` that have this ve
 `neighbours` in all of its layers as one flat array.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -20,7 +21,6 @@ from cabgrid.llm.vectors import (
     QUERIES_PER_TASK,
     Queries,
     best_places,
-    block_count,
     matches,
     matrices,
     merged,
@@ -28,7 +28,7 @@ from cabgrid.llm.vectors import (
 )
 from cabgrid.session import materialize, working_tables
 
-SHARD_ROWS = 20_000
+SHARD_ROWS = 10_000
 SEARCH_BEAM = 128
 INDEX_SCHEMA = (
     "block int, node int, vector array<double>, vec_ids array<long>, neighbours array<int>"
@@ -43,11 +43,18 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values.ravel())
 
 
+def _compact(vectors: np.ndarray) -> np.ndarray:
+    """The vectors moved and scaled to suit single precision, which is enough for choosing links."""
+    centred = vectors - np.median(vectors, axis=0)
+    typical = np.median(np.abs(centred).max(axis=1)) or 1
+    return np.clip(centred / typical, -1e15, 1e15).astype(np.float32)
+
+
 def _index_shard(degree: int, beam: int, shard: pa.Table) -> pa.Table:
     # Equal vectors share a node: a crowd of them would be each other's only neighbours.
     distinct, numbers = np.unique(matrices(shard)[0], axis=0, return_inverse=True)
     shuffled = np.random.default_rng(0).permutation(len(distinct))
-    graph = SmallWorld.build(distinct[shuffled], degree, beam)
+    graph = SmallWorld.build(_compact(distinct[shuffled]), degree, beam)
     ids, nodes = shard["vec_id"].to_numpy(), np.argsort(shuffled)[numbers]
     owners = np.concatenate([np.arange(len(layer)) for layer in graph.layers])
     neighbours = np.concatenate(graph.layers)[np.argsort(owners, kind="stable")]
@@ -55,7 +62,7 @@ def _index_shard(degree: int, beam: int, shard: pa.Table) -> pa.Table:
         {
             "block": shard["block"][: len(distinct)],
             "node": np.arange(len(distinct), dtype=np.int32),
-            "vector": _lists(graph.vectors, np.full(*distinct.shape)),
+            "vector": _lists(distinct[shuffled], np.full(*distinct.shape)),
             "vec_ids": _lists(ids[np.lexsort((ids, nodes))], np.bincount(nodes)),
             "neighbours": _lists(neighbours, np.bincount(owners) * neighbours.shape[1]),
         }
@@ -76,7 +83,7 @@ def build_index(
         raise ValueError("degree must be at least 2")
     with stored_steps(vectors.sparkSession) as keep:
         stored = materialize(_nonzero_vectors(vectors))
-        shards = block_count(stored, shard_rows)
+        shards = max(math.ceil(stored.count() / shard_rows), 1)
         return keep(
             stored.withColumn("block", F.pmod(F.hash("vec_id", "vector"), F.lit(shards)))
             .repartitionById(shards, "block")
