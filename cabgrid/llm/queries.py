@@ -17,14 +17,13 @@ from cabgrid.llm.neighbours import build_index, nearest_neighbours
 from cabgrid.llm.packing import pack_sequences, sequence_pieces
 from cabgrid.llm.repeats import remove_repeats
 from cabgrid.llm.sharding import assign_shards
-from cabgrid.llm.token_totals import TokenTotals, inserts, revisions
+from cabgrid.llm.token_totals import TokenTotals, inserts
 from cabgrid.llm.tokenizer import token_count, vocabulary_path
 from cabgrid.session import new_folder, tidy
 from cabgrid.sources.tables import table_path
 
 ROW_OVERHEAD_BYTES = 16
 VOCABULARY = "word_bpe_49k"
-BYTES_PER_TOKEN = 4
 SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
@@ -72,18 +71,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def token_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def token_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch: int = 0
+) -> DataFrame:
     """Documents, bytes and tokens by source and language, with subtotals.
 
-    The corpus is first booked with estimates, so that readers of the stored totals see it while
-    it is being tokenized. The true counts then revise these. A rerun resumes after the last batch.
+    The folder's documents are added to the totals kept in `output`, as the delivery number `batch`.
     """
-    docs = read_documents(spark, data_dir)
-    estimated = inserts(docs, VOCABULARY, F.ceil(F.length(text_bytes()) / BYTES_PER_TOKEN))
-    counted = inserts(docs, VOCABULARY, token_count(spark, vocabulary_path(VOCABULARY)))
+    tokens = token_count(spark, vocabulary_path(VOCABULARY))
     totals = TokenTotals(spark, f"{output or new_folder(spark, 'tokens')}/token_totals")
-    totals.commit(estimated, 0)
-    totals.commit(revisions(estimated, counted), 1)
+    totals.commit(inserts(read_documents(spark, data_dir), VOCABULARY, tokens), batch)
     return totals.rollup()
 
 

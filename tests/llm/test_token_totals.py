@@ -85,10 +85,11 @@ def test_odd_rows_all_count_and_null_keys_are_no_subtotals(spark, tmp_path):
     assert found["total"].n_tokens == sum(len(plain_ids(row["text"])) for row in odd_docs())
 
 
-def test_the_job_ends_with_true_counts_and_a_rerun_adds_nothing(spark, tmp_path):
+def test_the_job_adds_true_counts_once_per_delivery(spark, tmp_path):
     data, expected = sample_dir("sf0.001"), Counter()
     for row in queries.read_documents(spark, data).collect():
-        expected[row.source, row.lang] += len(plain_ids(row.text))
-    queries.token_rollup(spark, data, str(tmp_path))
-    rows = queries.token_rollup(spark, data, str(tmp_path)).where("level = 'source_lang'").collect()
+        expected[row.source, row.lang] += 2 * len(plain_ids(row.text))
+    for batch in (0, 0, 1):
+        totals = queries.token_rollup(spark, data, str(tmp_path), batch)
+    rows = totals.where("level = 'source_lang'").collect()
     assert {row[:2]: row.n_tokens for row in rows} == expected
