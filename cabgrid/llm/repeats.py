@@ -29,6 +29,7 @@ from cabgrid.llm.burrows_wheeler import repeated_starts
 from cabgrid.llm.frames import (
     digest,
     field_of,
+    join_summary,
     once_per_row,
     restored,
     stored_steps,
@@ -163,7 +164,7 @@ def _shared_runs(texts: DataFrame, dealing: _Dealing) -> DataFrame:
             .where("total > 1")
         )
         return keep(
-            segments.join(blocks, "anchor")
+            join_summary(segments, blocks, "anchor")
             .groupBy("key")
             .agg(F.sort_array(F.collect_set(F.struct("start", "end", "block"))).alias("segments"))
             .select("key", _joined_runs(F.col("segments")).alias("runs"))
