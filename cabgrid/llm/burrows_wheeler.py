@@ -74,11 +74,9 @@ def common_prefixes(transform: np.ndarray, threshold: int) -> np.ndarray:
     return shared[:size]
 
 
-def repeated_starts(text: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
-    """Whether the `length` bytes from each position occur twice, counting positions by weight."""
+def string_numbers(text: np.ndarray, length: int) -> np.ndarray:
+    """A number for each position, equal exactly where the next `length` bytes are."""
     order = suffix_array(text, length)
-    shared = common_prefixes(text[order - 1], length)
-    string = np.cumsum(shared < length) - 1
-    repeated = np.empty(len(text), bool)
-    repeated[order] = (np.bincount(string, weights[order]) > 1)[string]
-    return repeated & (weights > 0)
+    numbers = np.empty(len(text), np.int64)
+    numbers[order] = np.cumsum(common_prefixes(text[order - 1], length) < length)
+    return numbers

@@ -7,9 +7,10 @@ corpus, so the windows are dealt into small blocks in such a way that equal ones
    have equal anchors, so a window whose anchor is unique cannot be a repeat.
 2. All windows of an anchor go to the block of one of the places that hold it. Neighbouring windows
    mostly choose the same place, and travel together as one *fragment*.
-3. Equal fragments are sent once, with their number of copies. A block that is still too large is
-   dealt again by longer anchors.
+3. Equal fragments are sent once, with their number of copies.
 4. A Burrows-Wheeler transform of each block finds its repeated windows.
+5. A block that is too large is searched in parts. To find the repeats between its parts, one of
+   each of a part's distinct windows is dealt again, by longer anchors.
 
 Hashes only choose the block; whether two windows are equal is decided by their bytes.
 """
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.llm.arrays import offsets_of, ranges, run_starts, scramble
-from cabgrid.llm.burrows_wheeler import repeated_starts
+from cabgrid.llm.burrows_wheeler import string_numbers
 from cabgrid.llm.frames import (
     digest,
     field_of,
@@ -51,6 +52,7 @@ BYTE_HASHES = scramble(np.arange(1, 257, dtype=np.uint64))
 MULTIPLIERS = scramble(BYTE_HASHES) | np.uint64(1)
 
 SPAN_ROWS = "key binary, start int, end int"
+PIECE_ROWS = "owner binary, offset int, content binary, settled boolean"
 SPAN_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32()})
 CUT_TYPE = pa.struct({"kept": pa.binary(), "removed": pa.list_(SPAN_TYPE)})
 
@@ -100,23 +102,7 @@ class _Dealing:
                 spans = spans.append_column("anchor", pa.array(anchors.view(np.int64)))
                 yield spans.append_column("occurrences", pa.array(occurrences))
 
-    def _repeats_in(self, fragments: list[tuple]) -> pa.RecordBatch:
-        _, keys, contents, copies = zip(*fragments)
-        offsets = offsets_of(map(len, contents))
-        windows = np.diff(offsets) - self.min_length + 1
-        # Windows that run from one fragment into the next weigh nothing.
-        weights = np.zeros(offsets[-1], np.uint8)
-        weights[ranges(offsets[:-1], windows)] = np.repeat(np.minimum(copies, 2), windows)
-        text = np.frombuffer(b"".join(contents), np.uint8)
-        found = repeated_starts(text, weights, self.min_length).nonzero()[0]
-        owners = np.searchsorted(offsets, found, "right") - 1
-        first = run_starts(found - np.arange(len(found))) | run_starts(owners)
-        within = found - offsets[owners]
-        ends = within[np.roll(first, -1)] + self.min_length
-        return _span_batch(pa.array(keys, pa.binary()).take(owners[first]), within[first], ends)
-
-    def repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The byte spans that repeated windows cover in fragments, which come sorted by block."""
+    def _transforms(self, batches: Iterator[pa.RecordBatch]) -> Iterator["_Windows"]:
         fragments = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         held, size = [], 0
         for _, block in groupby(fragments, key=itemgetter(0)):
@@ -124,10 +110,48 @@ class _Dealing:
                 held.append(fragment)
                 size += len(fragment[2])
             if size >= TRANSFORM_BYTES:
-                yield self._repeats_in(held)
+                yield _Windows(held, self.min_length)
                 held, size = [], 0
         if held:
-            yield self._repeats_in(held)
+            yield _Windows(held, self.min_length)
+
+    def repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (windows.repeated() for windows in self._transforms(batches))
+
+    def representatives(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (windows.one_of_each() for windows in self._transforms(batches))
+
+
+class _Windows:
+    """The windows of some fragments, numbered by one transform so that equal ones agree."""
+
+    def __init__(self, fragments: list[tuple], length: int):
+        _, keys, self._contents, copies = zip(*fragments)
+        self._keys, self._copies, self._length = pa.array(keys), np.array(copies), length
+        offsets = offsets_of(map(len, self._contents))
+        counts = np.diff(offsets) - length + 1
+        self._owners, self._starts = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
+        text = np.frombuffer(b"".join(self._contents), np.uint8)
+        self._numbers = string_numbers(text, length)[offsets[self._owners] + self._starts]
+
+    def _spans(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The fragment, first byte and end of each run of the chosen windows."""
+        owners, starts = self._owners[chosen], self._starts[chosen]
+        first = run_starts(chosen - np.arange(len(chosen))) | run_starts(owners)
+        return owners[first], starts[first], starts[np.roll(first, -1)] + self._length
+
+    def repeated(self) -> pa.RecordBatch:
+        """The spans that repeated windows cover."""
+        occurrences = np.bincount(self._numbers, self._copies[self._owners])
+        owners, starts, ends = self._spans((occurrences[self._numbers] > 1).nonzero()[0])
+        return _span_batch(self._keys.take(owners), starts, ends)
+
+    def one_of_each(self) -> pa.RecordBatch:
+        """Pieces that hold every distinct window once; `settled` if their fragment has copies."""
+        owners, starts, ends = self._spans(np.sort(np.unique(self._numbers, return_index=True)[1]))
+        pieces = [self._contents[at][start:end] for at, start, end in zip(owners, starts, ends)]
+        columns = self._keys.take(owners), starts.astype("i4"), pieces, self._copies[owners] > 1
+        return pa.record_batch(dict(zip(("owner", "offset", "content", "settled"), columns)))
 
 
 def _span_batch(keys: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
@@ -171,6 +195,18 @@ def _shared_runs(texts: DataFrame, dealing: _Dealing) -> DataFrame:
         )
 
 
+def _by_block(fragments: DataFrame) -> DataFrame:
+    needed = fragments.select("block", "key", "content", "copies")
+    tasks = shuffle_partitions(fragments.sparkSession)
+    return needed.repartition(tasks, "block").sortWithinPartitions("block")
+
+
+def _in_owners(pieces: DataFrame, spans: DataFrame) -> DataFrame:
+    """Spans within pieces, as spans of each `owner` that has such a piece at some `offset`."""
+    placements = pieces.select("owner", "offset", "key").distinct().join(spans, "key")
+    return placements.selectExpr("owner AS key", "offset + start AS start", "offset + end AS end")
+
+
 def _repeated_spans(texts: DataFrame, dealing: _Dealing) -> DataFrame:
     """Byte spans (`key`, `start`, `end`), perhaps overlapping, that cover all repeated windows.
 
@@ -197,24 +233,20 @@ def _repeated_spans(texts: DataFrame, dealing: _Dealing) -> DataFrame:
         .agg(F.sum(F.length("content")).alias("bytes"))
         .where((F.col("bytes") > dealing.block_bytes) & F.lit(dealing.choices > 1))
     )
-    spans = (
-        fragments.join(oversized, "block", "anti")
-        .repartition(shuffle_partitions(texts.sparkSession), "block")
-        .sortWithinPartitions("block")
-        .mapInArrow(dealing.repeats, SPAN_ROWS)
+    parts = F.coalesce(F.ceil(F.col("bytes") / dealing.block_bytes), F.lit(1))
+    parted = fragments.join(oversized, "block", "left").withColumn(
+        "block", F.xxhash64("block", F.pmod(F.xxhash64("key"), parts))
     )
+    spans = _by_block(parted).mapInArrow(dealing.repeats, SPAN_ROWS)
     if not oversized.isEmpty():
-        at_most_twice = F.array_repeat("content", F.least("copies", F.lit(2)).cast("int"))
-        crowd = fragments.join(oversized, "block", "semi")
-        crowd = materialize(crowd.select("key", F.explode(at_most_twice).alias("content")))
-        finer = replace(dealing, choices=max(dealing.choices // 8, 1))
-        spans = spans.unionByName(_repeated_spans(crowd, finer))
-    return (
-        placed.select("owner", "offset", "key")
-        .distinct()
-        .join(spans, "key")
-        .selectExpr("owner AS key", "offset + start AS start", "offset + end AS end")
-    )
+        pieces = materialize(
+            _by_block(parted.where(F.col("bytes").isNotNull()))
+            .mapInArrow(dealing.representatives, PIECE_ROWS)
+            .withColumn("key", digest(F.col("content")))
+        )
+        between_parts = _repeated_spans(pieces, replace(dealing, choices=dealing.choices // 8 or 1))
+        spans = spans.union(_in_owners(pieces.where("NOT settled"), between_parts))
+    return _in_owners(placed, spans)
 
 
 def _without(text: bytes, covered: list[dict], whole_characters: bool) -> dict:
