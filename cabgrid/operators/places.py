@@ -93,7 +93,13 @@ def tally(
 
 
 def figures(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and label: the sums of its tallies and its exact `medianprofit`."""
+    """Per group and label: the sums of its tallies and its exact `medianprofit`.
+
+    Tallies that come without their `profit`, as those of routes may, need no sorting.
+    """
+    if "profit" not in tallies.columns:
+        no_median = F.lit(None).cast("double").alias("medianprofit")
+        return tallies.groupBy(*by, "label").agg(*_sums(tallies), no_median)
     median = lower_median("profit").alias("medianprofit")
     return summarize(tallies, [*by, "label"], "profit", *_sums(tallies), median, n="pickups")
 

@@ -25,6 +25,10 @@ REFRESH_SECS = 5
 POLL_SECS = 0.05
 WINDOWS_PER_PARTITION = 24
 
+# A refresh shuffles little, but makes many windows and files of it. By default, Spark would leave
+# a whole megabyte of that to one core.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """Defaults for a stream, which keeps the settings that it starts with."""
@@ -33,6 +37,7 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         session.PARTITIONS_SETTING: str(session.parallelism(spark)),
         # Spark would stop hashing and sort a task's rows at 128 medians, small as these are.
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
+        **SMALL_TASKS,
     }
 
 
@@ -143,7 +148,8 @@ class Consumer(ABC):
 
     def _writers(self, judged: DataFrame, quarantine: bool) -> dict[str, DataStreamWriter]:
         def take_batch(batch: DataFrame, batch_id: int) -> None:
-            with session.working_tables(), session.cached(batch) as messages:
+            small_tasks = session.default_settings(self.spark, SMALL_TASKS)
+            with small_tasks, session.working_tables(), session.cached(batch) as messages:
                 if quarantine:
                     self._set_aside(rejected(messages), batch_id)
                 self.write_batch(self.transform(messages), batch_id)

@@ -73,6 +73,8 @@ class LiveRankings(Consumer):
         self._tallies.upsert(entries, batch_id, self._partitions(panes))
         touched, needed = self._windows.around(panes)
         tallies = self._tallies.read_uncombined(self._partitions(needed))
+        if places.AREAS not in self._kinds:
+            tallies = tallies.drop("profit")
         ranked = places.top_places_of_panes(tallies.where(_among("pane", needed)), self._windows)
         is_touched, partitions = _among("window", touched), self._partitions(touched)
         others = self._standings.read(partitions).where(~is_touched)
