@@ -16,7 +16,7 @@ import pyarrow as pa
 from cabgrid.llm.arrays import offsets_of, ranges, window_hashes
 
 SPACE = ord(" ")
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 20
 # Every model ends in a uniform choice among this many characters.
 ALPHABET_SIZE = 1 << 16
 

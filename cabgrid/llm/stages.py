@@ -18,6 +18,18 @@ from cabgrid.llm.repeats import remove_repeats
 from cabgrid.llm.tokenizer import vocabulary_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches from now on, unless the session has its own size.
+
+    Executors and their workers keep the buffers of their largest batch through all later stages.
+    A stage's result is computed after it returns, so the setting cannot be taken back there.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def _renamed(docs: DataFrame) -> DataFrame:
@@ -28,18 +40,21 @@ def _renamed(docs: DataFrame) -> DataFrame:
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that have no letter or fit none of the languages named in `lang`."""
+    _use_small_batches(spark)
     given = _renamed(docs)
-    judged = identify_languages(given, train_language_model(given))
-    return judged.where("NOT rejected").select(given.columns).toDF(*docs.columns)
+    identified = identify_languages(given, train_language_model(given))
+    return identified.where("NOT rejected").select(given.columns).toDF(*docs.columns)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of exact and near copies."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut repeated passages and recount `n_chars`; a document that is cut to nothing goes."""
+    _use_small_batches(spark)
     given = _renamed(docs)
     is_cut = F.size("removed") > 0
     text = F.when(is_cut, F.col("kept").cast("string")).otherwise(F.col("text"))
@@ -61,4 +76,5 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of training sequences of 4,096 tokens, each with its place and its `ids`."""
+    _use_small_batches(spark)
     return sequence_pieces(pack_sequences(docs, vocabulary_path(VOCABULARY)))

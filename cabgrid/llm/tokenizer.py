@@ -97,6 +97,8 @@ class Encoder:
         starts = run_starts(parts).nonzero()[0].tolist()
         for start, end in pairwise([*starts, len(texts)]):
             yield from self._encode_by_word(texts[start:end])
+            # The dictionary has moved as it grew, and Arrow would hold on to its earlier places.
+            pa.default_memory_pool().release_unused()
 
 
 def token_count(spark: SparkSession, path: str) -> Column:
