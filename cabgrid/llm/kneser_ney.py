@@ -47,31 +47,43 @@ class GramReader:
             self._folded[ord(char)] = ord(char.lower()[0]) if is_letter else SPACE
         return self._folded[codes]
 
-    def _slice(self, texts: list[int], pieces: list[str]) -> GramSlice:
-        context = self._order - 1
-        starts = offsets_of(len(piece) + self._order for piece in pieces)[:-1]
-        symbols = self._fold("".join(f"{' ' * context}{piece} " for piece in pieces))
+    def _symbols(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of pieces that each begin with the gram before them, and their numbers."""
+        starts = offsets_of(map(len, pieces))[:-1]
+        symbols = self._fold("".join(pieces))
         kept = symbols != SPACE
         kept[1:] |= kept[:-1].copy()
-        kept[ranges(starts, np.full(len(starts), context))] = True
-        symbols, sizes = symbols[kept], np.add.reduceat(kept, starts, dtype=np.int64)
-        places = ranges(offsets_of(sizes)[:-1], sizes - context)
+        kept[ranges(starts, np.full(len(starts), self._order))] = True
+        return symbols[kept], np.add.reduceat(kept, starts, dtype=np.int64)
+
+    def _pieces(self, text: str) -> Iterator[str]:
+        """Cut a text so that its pieces have exactly the grams of the whole."""
+        piece = " " * self._order + text[:SLICE_CHARS]
+        for start in range(SLICE_CHARS, len(text), SLICE_CHARS):
+            yield piece
+            last_gram = self._symbols([piece])[0][-self._order :]
+            piece = "".join(map(chr, last_gram)) + text[start : start + SLICE_CHARS]
+        yield piece + " "
+
+    def _slice(self, texts: list[int], pieces: list[str]) -> GramSlice:
+        symbols, sizes = self._symbols(pieces)
+        places = ranges(offsets_of(sizes)[:-1] + 1, sizes - self._order)
         hashes = window_hashes(symbols, self._order)[places]
         encoded = pa.array(hashes).dictionary_encode()
         numbers = encoded.indices.to_numpy()
         examples = np.empty(len(encoded.dictionary), np.int64)
         examples[numbers] = places
         distinct = symbols[examples[:, None] + np.arange(self._order)]
-        return GramSlice(np.array(texts), sizes - context, numbers, distinct)
+        return GramSlice(np.array(texts), sizes - self._order, numbers, distinct)
 
     def read(self, texts: Iterable[str]) -> Iterator[GramSlice]:
         """All grams of the texts, in slices of bounded size; a huge text is read in pieces."""
         numbers, pieces, size = [], [], 0
         for number, text in enumerate(texts):
-            for start in range(0, len(text), SLICE_CHARS):
+            for piece in self._pieces(text):
                 numbers.append(number)
-                pieces.append(text[start : start + SLICE_CHARS])
-                size += len(pieces[-1])
+                pieces.append(piece)
+                size += len(piece)
                 if size >= SLICE_CHARS:
                     yield self._slice(numbers, pieces)
                     numbers, pieces, size = [], [], 0

@@ -64,6 +64,15 @@ def test_a_text_longer_than_a_slice_is_read_to_its_end(monkeypatch):
     assert "".join(grams_of(["abcdefghij"], 1)).replace(" ", "") == "abcdefghij"
 
 
+@pytest.mark.parametrize("order", [1, 2, 4])
+@pytest.mark.parametrize("slice_chars", [1, 3, 7])
+def test_cutting_a_text_changes_none_of_its_grams(monkeypatch, order, slice_chars):
+    texts = [prose("cut", 30), "", "12 + 34", "  İki ...... 1234567890 Wörter, ΟΔΟΣ!   ", "a"]
+    whole = grams_of(texts, order)
+    monkeypatch.setattr(kneser_ney, "SLICE_CHARS", slice_chars)
+    assert grams_of(texts, order) == whole
+
+
 def test_the_model_follows_the_definition_and_sums_to_one():
     counts = Counter(grams_of([prose("model", 60)], 3))
     model = KneserNey(as_grams(counts), np.array(list(counts.values())))
