@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabgrid.llm import stages
 from cabgrid.llm.frames import stored_steps
 from cabgrid.llm.queries import read_documents
+from cabgrid.session import default_settings
 
 STAGES = [
     ("language_id", stages.drop_unknown_languages),
@@ -19,10 +20,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` of a data folder.
 
     Each result is written as Parquet to the shared folder and read again, so that a lost executor
-    never costs more than part of one stage. Only the last of these tables is kept.
+    never costs more than part of one stage. Only the last of these tables is kept, and the
+    session's settings end as they began.
     """
     docs = read_documents(spark, sf_dir)
-    with stored_steps(spark) as keep_result:
+    small_batches = {stages.BATCH_SETTING: str(stages.BATCH_BYTES)}
+    with default_settings(spark, small_batches), stored_steps(spark) as keep_result:
         for _, stage in STAGES[:-1]:
             with stored_steps(spark) as keep:
                 docs = keep(stage(spark, docs, sf_dir))
