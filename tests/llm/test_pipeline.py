@@ -64,6 +64,9 @@ def test_planted_flaws_go_and_clean_documents_are_packed_whole(spark, tmp_path):
     assert turns.total() == pytest.approx(1.5 * len(texts), abs=2) and max(turns.values()) == 2
 
 
-def test_no_documents_give_no_sequences(spark, tmp_path):
+def test_no_documents_give_no_sequences_and_no_setting_stays_changed(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.conf.unset(stages.BATCH_SETTING)
+    settings = spark.conf.getAll
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert spark.conf.getAll == settings
