@@ -3,31 +3,57 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabgrid.functions.values import one_row_each, record
 from cabgrid.session import Iterations, materialize
 
 
+def _parents(edges: DataFrame) -> DataFrame:
+    """Each node that has a lesser neighbour: the least as `parent`, and if it is the only one."""
+    node, root, least = F.col("node"), F.col("root"), F.min("neighbour")
+    both_ways = one_row_each(record(node=node, neighbour=root), record(node=root, neighbour=node))
+    return (
+        edges.select(both_ways)
+        .groupBy("node")
+        .agg(least.alias("parent"), (least == F.max("neighbour")).alias("is_leaf"))
+        .where("parent < node")
+    )
+
+
 def component_roots(links: DataFrame) -> DataFrame:
     """For the nodes in two columns of links: `node` and `root`, the least node connected to it.
 
     Roots themselves have no row. In each pass a node's least neighbour becomes its parent and
     takes over its other links to lesser nodes, while the node moves up to its grandparent. Paths
-    thus shrink by a factor per pass, and no task ever needs all links of a node.
+    thus shrink by a factor per pass until only stars are left, and no task ever needs all links of
+    a node.
     """
     ends = links.columns
     node, root = F.greatest(*ends).alias("node"), F.least(*ends).alias("root")
-    passes = Iterations()
-    edges = passes.save(links.select(node, root, F.lit(True).alias("moved")).where("node != root"))
-    while not edges.where("moved").isEmpty():
-        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent")))
-        to_parent = F.col("root") == F.col("parent")
-        upwards = F.when(to_parent, F.col("grandparent"))
-        edges = passes.save(
+    to_parent = F.col("root") == F.col("parent")
+    edges, passes = links.select(node, root).where("node != root"), Iterations()
+    while True:
+        edges = passes.save(edges)
+        found = materialize(_parents(edges))
+        parents = found.select("node", "parent")
+        if found.where("NOT is_leaf").isEmpty():
+            return parents.toDF("node", "root")
+        edges = (
             edges.join(parents, "node")
             .join(parents.toDF("root", "grandparent"), "root", "left")
-            .groupBy(
+            .select(
                 F.when(to_parent, F.col("node")).otherwise(F.col("root")).alias("node"),
-                F.coalesce(upwards, "parent").alias("root"),
+                F.coalesce(F.when(to_parent, F.col("grandparent")), "parent").alias("root"),
             )
-            .agg(F.max(~to_parent | upwards.isNotNull()).alias("moved"))
+            .distinct()
         )
-    return edges.drop("moved")
+
+
+def merge_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Update a result of `component_roots` by further `links` between its roots or new nodes.
+
+    Only these links go through the passes; the other nodes follow their roots in one join.
+    """
+    merged = component_roots(links)
+    followed = roots.join(merged.toDF("root", "new_root"), "root", "left")
+    moved = followed.select("node", F.coalesce("new_root", "root").alias("root"))
+    return materialize(moved.union(merged))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.values import as_column, record
 from cabgrid.llm.arrays import offsets_of, text_slices
-from cabgrid.llm.components import component_roots
+from cabgrid.llm.components import component_roots, merge_components
 from cabgrid.llm.darts import band_hashes, shingle_set, signatures, similarity
 from cabgrid.llm.frames import (
     digest,
@@ -198,8 +198,7 @@ def _roots(texts: DataFrame, nodes: DataFrame, nearness: Nearness) -> DataFrame:
     if not crowd.isEmpty():
         left = contested.where("rest_tiles = 1").unionByName(_hopeful(crowd, contents, nearness))
         contested = _contested(materialize(left), nearness.tile_bytes)
-    links = materialize(_tile_links(contested, contents, nearness))
-    return roots if links.isEmpty() else component_roots(roots.union(links))
+    return merge_components(roots, _tile_links(contested, contents, nearness))
 
 
 def _identity(doc_id: Column | str, key: Column | str) -> Column:

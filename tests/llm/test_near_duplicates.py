@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from cabgrid.llm import darts, queries
-from cabgrid.llm.components import component_roots
+from cabgrid.llm.components import component_roots, merge_components
 from cabgrid.llm.near_duplicates import Nearness, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import (
     assert_clashes_kept,
@@ -57,6 +57,13 @@ def test_a_shuffled_path_and_a_star_are_two_components(spark, many_tasks):
     assert_same_rows(component_roots(spark.createDataFrame(links, "a long, b long")), expected)
 
 
+def test_members_follow_their_roots_into_merged_components(spark):
+    roots = spark.createDataFrame([(5, 2), (6, 2), (7, 3), (9, 8)], "node long, root long")
+    links = spark.createDataFrame([(2, 4), (4, 3), (3, 4), (1, 3)], "a long, b long")
+    expected = [(node, 1) for node in range(2, 8)] + [(9, 8)]
+    assert_same_rows(merge_components(roots, links), expected)
+
+
 @pytest.mark.parametrize("tile_bytes", [4000, 1 << 19])
 def test_no_link_is_lost_among_texts_around_the_threshold(spark, many_tasks, tile_bytes):
     chance, base, passage = random.Random(2), prose("base", 120), prose("passage", 90)
