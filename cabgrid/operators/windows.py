@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.functions.clock import MINUTE, from_seconds, round_down, to_seconds
+from cabgrid.session import tasks_for
 
 # How many window lengths a run of windows spans; one in so many panes is shuffled twice.
 RUN_LENGTHS = 4
 
+# The stored input whose panes one task copies into windows, counted once for every copy.
+SPREAD_BYTES = 24 * 2**20
+
 BEFORE_ALL_WINDOWS = -(2**62)
 
 
@@ -57,15 +61,21 @@ class Windows:
         Consecutive windows form a `run`. A pane is sent to the one or two runs that need it and
         copied into their windows only there, which spares the shuffle most copies. The runs of a
         busy key go to different tasks. Group by `run` as well, or Spark will shuffle again.
+
+        The number of tasks follows the input: left to itself, Spark would size them by the
+        shuffle, which does not show the copies. Each task takes a range of runs, so it holds few
+        windows, and its best rows per window stay few however many tasks there are.
         """
-        span = RUN_LENGTHS * math.ceil(self.length / self.slide) * self.slide
+        copies = math.ceil(self.length / self.slide)
+        span = RUN_LENGTHS * copies * self.slide
+        tasks = tasks_for(panes, math.ceil(SPREAD_BYTES / copies))
         pane, run = F.col("pane"), F.col("run")
         runs = F.sequence(round_down(self._first(pane), span), round_down(pane, span), F.lit(span))
         first = F.greatest(self._first(pane), run)
         last = F.least(round_down(pane, self.slide), run + span - self.slide)
         return (
             panes.withColumn("run", F.explode(runs))
-            .repartition(*keys, "run")
+            .repartitionByRange(tasks, "run", *keys)
             .withColumn("window", F.explode(F.sequence(first, last, F.lit(self.slide))))
             .drop("pane")
         )

@@ -1,6 +1,7 @@
 """Spark sessions, and the shared folder in which jobs keep their working data."""
 
 import atexit
+import math
 import sys
 import tempfile
 import uuid
@@ -20,6 +21,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_ROWS = 200_000
 
+# What Spark gives as the size of a source that it cannot measure.
+UNKNOWN_BYTES = 2**63 - 1
+
 # Settings that a session takes only as it starts.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -92,6 +96,20 @@ def parallelism(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, shuffle_partitions(spark))
 
 
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """One task for so many bytes of the sources that `rows` read, and at least one per core.
+
+    Nothing is computed. A source of unknown size counts as the session's shuffle partitions.
+    """
+    spark, sources = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size())]
+    tasks = sum(
+        size / bytes_per_task if size < UNKNOWN_BYTES else shuffle_partitions(spark)
+        for size in sizes
+    )
+    return max(math.ceil(tasks), spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
 
