@@ -46,8 +46,8 @@ def ride_ends(rides: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
 
 def windowed_ride_ends(rides: DataFrame, windows: Windows = HALF_HOURS) -> DataFrame:
     """`ride_ends` for every `window` of drop-off time."""
-    panes = ride_ends(rides, [windows.pane_of()]).repartition("area")
-    return _add_ends(windows.spread(panes), ["window"])
+    panes = ride_ends(rides, [windows.pane_of()])
+    return _add_ends(windows.spread_by(panes, "area"), ["window", "run"]).drop("run")
 
 
 def taxi_balance(ends: DataFrame) -> DataFrame:

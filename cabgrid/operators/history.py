@@ -65,13 +65,14 @@ def trending_routes(rides: DataFrame, windows: Windows = HALF_HOURS) -> DataFram
     panes = rides.groupBy(windows.pane_of(), "route").agg(F.count("*").alias("rides"))
     is_current = F.col("at") >= F.col("window")
     gains = (
-        pairs.spread(panes.repartition("route").withColumn("at", F.col("pane")))
+        pairs.spread_by(panes.withColumn("at", F.col("pane")), "route")
         .withColumn("window", F.col("window") + windows.length)
-        .groupBy("window", "route")
+        .groupBy("window", "run", "route")
         .agg(
             F.sum(F.when(is_current, F.col("rides")).otherwise(0)).alias("total"),
             F.sum(F.when(is_current, 0).otherwise(F.col("rides"))).alias("previous_total"),
         )
+        .drop("run")
         .withColumn("gain", F.col("total") - F.col("previous_total"))
     )
     return top(gains.where(F.col("gain") > 0), ["window"], [F.desc("gain"), F.asc("route")])

@@ -40,9 +40,9 @@ def windowed_top_routes(rides: DataFrame, windows: Windows = HALF_HOURS) -> Data
     """The route ranking of every `window` of drop-off time."""
     # A route has one row per pane however busy it is. Gathering these before they are copied
     # into the windows spares the shuffle all the copies.
-    panes = _count_routes(rides, [windows.pane_of()]).repartition("route")
-    totals = _add_totals(windows.spread(panes), ["window"]).drop("ride_seq")
-    return top(totals, ["window"], by_total())
+    panes = _count_routes(rides, [windows.pane_of()])
+    totals = _add_totals(windows.spread_by(panes, "route"), ["window", "run"])
+    return top(totals.drop("run", "ride_seq"), ["window"], by_total())
 
 
 def area_profitability(rides: DataFrame) -> DataFrame:

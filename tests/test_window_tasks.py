@@ -3,15 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cabgrid.operators import places, windows
+from cabgrid.operators import history, places, rankings, windows
 from cabgrid.operators.top import top
-from cabgrid.plans import archive, archive_sql
+from cabgrid.plans import archive, archive_sql, areas, history_sql, rankings_sql
+from cabgrid.plans.history import trending_routes
+from cabgrid.plans.rankings import freq_routes_windowed
 from tests.support import assert_matches_sql, at, numbered, ride, write_data
 
 
+def fullest_task(rows) -> int:
+    return max(task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 @pytest.fixture(scope="module")
 def archives(tmp_path_factory) -> list[str]:
-    """Made-up rides of the same ten hours, each on a route of its own: few, and eight times more."""
+    """Made-up rides of the same ten hours, each on a route of its own: few, and many."""
 
     def write(count: int) -> str:
         rides = numbered(
@@ -37,8 +43,7 @@ def assert_tasks_stay_small(spark, archives, monkeypatch):
         loads = []
 
         def count_and_rank(rows, *order):
-            per_task = rows.groupBy(F.spark_partition_id()).count().collect()
-            loads[-1].extend(task["count"] for task in per_task)
+            loads[-1].append(fullest_task(rows))
             return top(rows, *order)
 
         monkeypatch.setattr(module, "top", count_and_rank)
@@ -58,6 +63,20 @@ def test_a_repair_of_fuller_windows_takes_more_tasks(assert_tasks_stay_small):
     )
 
 
+def test_routes_of_fuller_windows_take_more_tasks(assert_tasks_stay_small):
+    assert_tasks_stay_small(freq_routes_windowed, rankings, rankings_sql.FREQ_ROUTES_WINDOWED)
+
+
+def test_trends_of_fuller_windows_take_more_tasks(assert_tasks_stay_small):
+    assert_tasks_stay_small(trending_routes, history, history_sql.TRENDING_ROUTES)
+
+
+def test_balances_of_fuller_windows_take_more_tasks(spark, archives, monkeypatch):
+    monkeypatch.setattr(windows, "SPREAD_BYTES", 60_000, raising=False)
+    few, many = (fullest_task(areas.area_taxi_balance(spark, data)) for data in archives)
+    assert many <= few
+
+
 def test_a_window_is_not_scattered_over_all_tasks(spark, many_tasks):
     panes = spark.range(0, 300_000, 300).toDF("pane").crossJoin(spark.range(20).toDF("key"))
     placed = windows.HALF_HOURS.spread_by(panes, "key").withColumn("task", F.spark_partition_id())
