@@ -7,7 +7,7 @@ from cabgrid.operators import history, places, rankings, windows
 from cabgrid.operators.top import top
 from cabgrid.plans import archive, archive_sql, areas, history_sql, rankings_sql
 from cabgrid.plans.history import trending_routes
-from cabgrid.plans.rankings import freq_routes_windowed
+from cabgrid.plans.rankings import freq_routes_windowed, map_frames_export
 from tests.support import assert_matches_sql, at, numbered, ride, write_data
 
 
@@ -67,6 +67,10 @@ def test_routes_of_fuller_windows_take_more_tasks(assert_tasks_stay_small):
     assert_tasks_stay_small(freq_routes_windowed, rankings, rankings_sql.FREQ_ROUTES_WINDOWED)
 
 
+def test_map_frames_of_fuller_windows_take_more_tasks(assert_tasks_stay_small):
+    assert_tasks_stay_small(map_frames_export, places, rankings_sql.MAP_FRAMES_EXPORT)
+
+
 def test_trends_of_fuller_windows_take_more_tasks(assert_tasks_stay_small):
     assert_tasks_stay_small(trending_routes, history, history_sql.TRENDING_ROUTES)
 
