@@ -14,7 +14,7 @@ from cabgrid.operators.grid import grid_rides
 from cabgrid.operators.places import (
     SCORES_SCHEMA,
     as_scores,
-    tally,
+    tally_panes,
     top_places_of_panes,
     windowed_places,
 )
@@ -116,7 +116,7 @@ class RankingHistory:
             .select(reports)
             .unionByName(winners.where(~F.col("voided")).select(reports))
         )
-        panes = tally(grid_rides(current), [windows.pane_of()])
+        panes = tally_panes(grid_rides(current), windows)
         new = materialize(as_scores(top_places_of_panes(panes, windows, touched), "window"))
         stored = table.read(days)
         changes = materialize(_differences(stored.join(touched, "window", "left_semi"), new))

@@ -103,6 +103,11 @@ def is_route_id(label: Column | str) -> Column:
     return as_column(label).contains(";")
 
 
+def first_cell_id(label: Column | str) -> Column:
+    """The start cell in the id of a route; the id of a cell stays as it is."""
+    return F.substring_index(label, ";", 1)
+
+
 def cell_position(x: Column | str, y: Column | str) -> tuple[Column, Column]:
     """The latitude and longitude at which a map draws a cell."""
     return (

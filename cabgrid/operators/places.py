@@ -19,6 +19,7 @@ from cabgrid.functions.values import one_row_each, record
 from cabgrid.operators.quantiles import lower_median, summarize
 from cabgrid.operators.top import top
 from cabgrid.operators.windows import HALF_HOURS, Windows
+from cabgrid.session import tasks_for
 
 ROUTES = "routes"
 AREAS = "areas"
@@ -34,6 +35,9 @@ POINTS = {
 TALLY_SCHEMA = "label string, profit double, pickups bigint, dropoffs bigint"
 SCORES_SCHEMA = "ranking string, rank int, label string, score double"
 
+# The stored input whose entries one task adds up by pane.
+TALLY_BYTES = 24 * 2**20
+
 
 def entries(kinds: Sequence[str] = BOTH) -> Column:
     """Turn each ride into its entries. Routes and drop-offs count under the null profit.
@@ -81,7 +85,8 @@ def with_entries(rides: DataFrame, kinds: Sequence[str] = BOTH) -> DataFrame:
     """The entries of grid rides, with their points. Only a pickup can be the first of its area."""
     rows = rides.select("*", *points(), entries(kinds))
     if "ride_seq" in rides.columns:
-        return rows.withColumn("ride_seq", F.when(F.col("pickups") > 0, F.col("ride_seq")))
+        is_pickup, names = F.col("pickups") > 0, ["ride_seq", *POINTS]
+        return rows.withColumns({name: F.when(is_pickup, F.col(name)) for name in names})
     return rows
 
 
@@ -92,6 +97,19 @@ def tally(
     return add_tallies(with_entries(rides, kinds), by)
 
 
+def tally_panes(rides: DataFrame, windows: Windows, kinds: Sequence[str] = BOTH) -> DataFrame:
+    """The `tally` of every `pane` of drop-off time, in more tasks for more input.
+
+    Few entries of a pane add up, so a reading task would hold more tallies than it reads rides.
+    The entries are therefore shuffled first. A route goes with its start area: the two entries
+    that carry a ride's points stay side by side, where they compress well.
+    """
+    keys = {"pane": windows.pane_of(), "area": geo.first_cell_id("label")}
+    rows = with_entries(rides, kinds).withColumns(keys)
+    shared_out = rows.repartition(tasks_for(rides, TALLY_BYTES), *keys)
+    return add_tallies(shared_out, list(keys)).drop("area")
+
+
 def figures(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and label: the sums of its tallies and its exact `medianprofit`.
 
@@ -149,7 +167,7 @@ def windowed_places(
     rides: DataFrame, windows: Windows = HALF_HOURS, kinds: Sequence[str] = BOTH
 ) -> DataFrame:
     """The ten best places of each ranking in every `window` of drop-off time."""
-    return top_places_of_panes(tally(rides, [windows.pane_of()], kinds), windows)
+    return top_places_of_panes(tally_panes(rides, windows, kinds), windows)
 
 
 def as_scores(places: DataFrame, *leading: str) -> DataFrame:

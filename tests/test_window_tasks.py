@@ -1,4 +1,6 @@
-"""A task that copies panes into windows gets no more of them as the windows get fuller."""
+"""A task that adds up panes or copies them into windows gets no more as the windows get fuller."""
+
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,8 +9,9 @@ from cabgrid.operators import history, places, rankings, windows
 from cabgrid.operators.top import top
 from cabgrid.plans import archive, archive_sql, areas, history_sql, rankings_sql
 from cabgrid.plans.history import trending_routes
-from cabgrid.plans.rankings import freq_routes_windowed, map_frames_export
-from tests.support import assert_matches_sql, at, numbered, ride, write_data
+from cabgrid.plans.rankings import freq_routes_windowed, map_frames_export, profit_areas_windowed
+from cabgrid.sources.tables import read_grid_rides
+from tests.support import assert_matches_sql, assert_same_rows, at, numbered, ride, write_data
 
 
 def fullest_task(rows) -> int:
@@ -81,6 +84,38 @@ def test_balances_of_fuller_windows_take_more_tasks(spark, archives, monkeypatch
     assert many <= few
 
 
+@pytest.mark.parametrize(
+    "job",
+    [map_frames_export, profit_areas_windowed, archive.window_rankings_repair],
+    ids=lambda job: job.__name__,
+)
+def test_fuller_panes_are_tallied_in_more_tasks(spark, archives, monkeypatch, capsys, job):
+    monkeypatch.setattr(places, "TALLY_BYTES", 10_000, raising=False)
+    spread_by, tallies = windows.Windows.spread_by, []
+
+    def note_and_spread(self, panes, *keys):
+        tallies[-1].append(fullest_task(panes))
+        panes.explain("formatted")
+        return spread_by(self, panes, *keys)
+
+    monkeypatch.setattr(windows.Windows, "spread_by", note_and_spread)
+    for data in archives:
+        tallies.append([])
+        job(spark, data)
+    few, many = map(max, tallies)
+    assert many < 3 * few
+    steps = " ".join(re.findall(r"^\(\d+\) (\w+)", capsys.readouterr().out, re.MULTILINE))
+    assert "Exchange HashAggregate" in steps
+    assert "HashAggregate Exchange" not in steps
+
+
+@pytest.mark.parametrize("kinds", [places.BOTH, [places.ROUTES], [places.AREAS]], ids="+".join)
+def test_entries_that_are_shuffled_first_give_the_same_tallies(spark, odd, kinds):
+    rides, half_hours = read_grid_rides(spark, odd), windows.HALF_HOURS
+    expected = places.tally(rides, [half_hours.pane_of()], kinds)
+    assert_same_rows(places.tally_panes(rides, half_hours, kinds), expected)
+
+
 def test_a_window_is_not_scattered_over_all_tasks(spark, many_tasks):
     panes = spark.range(0, 300_000, 300).toDF("pane").crossJoin(spark.range(20).toDF("key"))
     placed = windows.HALF_HOURS.spread_by(panes, "key").withColumn("task", F.spark_partition_id())
