rides_curated: look up repeated reports without rereading the whole table

Symptom: rides_curated read 7,924,925 rows to judge 1,600,000 rides.
Evidence: One scan read all 1,524,925 curated rides back, with all their fields, to find the 13,258 that were reported more than once; these lay scattered over every Parquet page.
Fix: write_table takes an optional sort_by, and each curated file is ordered by its report count within the sort that the writer already does, so the lookup skips to the end of each file.
Effect: at 1 GB of input CPU 844 -> 810 s, shuffle 5.33 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.33 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3433 -> 3414 s, shuffle 31.95 -> 31.95 GB, spill 0.00 -> 0.00 GB, read 22.99 -> 13.65 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 795 -> 791 s, shuffle 5.21 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.30 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -38,7 +38,8 @@ def rides_curated(spark: SparkSession, data_dir: str, output: str | None = None)
     output = output or new_folder(spark, "curation")
     rides = read_rides(spark, data_dir)
     curated = curation.counted_rides(rides).withColumn("dropoff_date", ride.dropoff_date())
-    kept = write_table(curated, f"{output}/curated_rides", "dropoff_date")
+    # The repeated reports end up together, so looking them up reads only the end of each file.
+    kept = write_table(curated, f"{output}/curated_rides", "dropoff_date", sort_by="reports")
     rejected = write_table(curation.rejected_rides(rides, kept), f"{output}/rejected_rides")
     return kept.select("ride_seq", F.lit("kept").alias("verdict")).unionByName(
         rejected.select("ride_seq", "verdict")

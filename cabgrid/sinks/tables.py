@@ -13,17 +13,29 @@ from cabgrid.session import empty_frame
 Days = tuple[date, date]
 
 
-def _write(rows: DataFrame, path: str, split_by: tuple[str, ...], overwrite: str) -> DataFrame:
+def _write(
+    rows: DataFrame,
+    path: str,
+    split_by: tuple[str, ...],
+    overwrite: str,
+    sort_by: str | None = None,
+) -> DataFrame:
     # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
     balanced = rows.hint("rebalance", *split_by) if split_by else rows
-    writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    in_order = balanced.sortWithinPartitions(*split_by, sort_by) if sort_by else balanced
+    writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
     writer.partitionBy(*split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def write_table(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
-    """Make `rows` the whole content of a table."""
-    return _write(rows, path, split_by, "static")
+def write_table(
+    rows: DataFrame, path: str, *split_by: str, sort_by: str | None = None
+) -> DataFrame:
+    """Make `rows` the whole content of a table.
+
+    `sort_by` orders each file by a column, so that a filter on it skips the other rows' pages.
+    """
+    return _write(rows, path, split_by, "static", sort_by)
 
 
 def write_partitions(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
