@@ -4,7 +4,7 @@ import operator
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cabgrid.functions import ride
@@ -36,11 +36,14 @@ def is_exportable() -> Column:
 def write_trip_files(rides: DataFrame, path: str) -> Export:
     """Write the exportable rides in folders by drop-off day, each file in drop-off order.
 
-    The rides are read and spelled once; sampling, sorting and counting work on the stored lines.
+    The rides are read, spelled and counted in one pass; sampling and sorting use the stored lines.
     """
     line = F.when(is_exportable(), ride_line()).alias("line_text")
-    spelled = materialize(rides.select("ride_seq", "dropoff_datetime", line))
-    lines = spelled.where(F.col("line_text").isNotNull())
+    counts = Observation()
+    spelled = rides.select("ride_seq", "dropoff_datetime", line).observe(
+        counts, F.count("*").alias("rides"), F.count("line_text").alias("lines")
+    )
+    lines = materialize(spelled).where(F.col("line_text").isNotNull())
     (
         lines.withColumn("dropoff_date", ride.dropoff_date())
         .repartitionByRange("dropoff_datetime", "ride_seq")
@@ -51,5 +54,5 @@ def write_trip_files(rides: DataFrame, path: str) -> Export:
         .partitionBy("dropoff_date")
         .text(path, compression="gzip")
     )
-    left_out = spelled.where(F.col("line_text").isNull()).count()
-    return Export(spelled.count() - left_out, left_out, lines.select("ride_seq", "line_text"))
+    written = counts.get["lines"]
+    return Export(written, counts.get["rides"] - written, lines.select("ride_seq", "line_text"))
