@@ -154,10 +154,13 @@ def top_places(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def top_places_of_panes(
-    panes: DataFrame, windows: Windows, only: DataFrame | None = None
+    panes: DataFrame, windows: Windows, only: DataFrame | None = None, **spreading: int
 ) -> DataFrame:
-    """The ten best places of each ranking and `window`, or `only` some, from tallies by `pane`."""
-    tallies = windows.spread_by(panes, "label")
+    """The ten best places of each ranking and `window`, or `only` some, from tallies by `pane`.
+
+    `spreading` holds options for `Windows.spread_by`.
+    """
+    tallies = windows.spread_by(panes, "label", **spreading)
     wanted = tallies if only is None else tallies.join(only, "window", "left_semi")
     window_figures = figures(wanted, ["window", "run"]).drop("run")
     return top(candidates(window_figures), ["window", "ranking"], best_first())

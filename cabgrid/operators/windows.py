@@ -22,6 +22,9 @@ RUN_LENGTHS = 4
 # The stored input whose panes one task copies into windows, counted once for every copy.
 SPREAD_BYTES = 24 * 2**20
 
+# A task may hold this many windows and still pass on far fewer best rows than it has read.
+FEW_WINDOWS = 500
+
 BEFORE_ALL_WINDOWS = -(2**62)
 
 
@@ -55,7 +58,7 @@ class Windows:
         """Replace the column `pane` by `window`, with one row for each window that holds it."""
         return panes.withColumn("window", F.explode(self.holding(F.col("pane")))).drop("pane")
 
-    def spread_by(self, panes: DataFrame, *keys: str) -> DataFrame:
+    def spread_by(self, panes: DataFrame, *keys: str, window_count: float = math.inf) -> DataFrame:
         """Like `spread`, with all rows of one key and window in one task.
 
         Consecutive windows form a `run`. A pane is sent to the one or two runs that need it and
@@ -65,20 +68,25 @@ class Windows:
         The number of tasks follows the input: left to itself, Spark would size them by the
         shuffle, which does not show the copies. Each task takes a range of runs, so it holds few
         windows, and its best rows per window stay few however many tasks there are.
+
+        Finding the ranges reads the panes once more. If the caller keeps only a small
+        `window_count`, every task holds few windows anyway, so runs and keys are hashed instead.
+        Busy keys may then meet by chance, and tasks get half as much input to leave room for that.
         """
         copies = math.ceil(self.length / self.slide)
         span = RUN_LENGTHS * copies * self.slide
-        tasks = tasks_for(panes, math.ceil(SPREAD_BYTES / copies))
+        task_bytes = math.ceil(SPREAD_BYTES / copies)
         pane, run = F.col("pane"), F.col("run")
         runs = F.sequence(round_down(self._first(pane), span), round_down(pane, span), F.lit(span))
         first = F.greatest(self._first(pane), run)
         last = F.least(round_down(pane, self.slide), run + span - self.slide)
-        return (
-            panes.withColumn("run", F.explode(runs))
-            .repartitionByRange(tasks, "run", *keys)
-            .withColumn("window", F.explode(F.sequence(first, last, F.lit(self.slide))))
-            .drop("pane")
-        )
+        by_run = panes.withColumn("run", F.explode(runs))
+        if window_count <= FEW_WINDOWS:
+            shared_out = by_run.repartition(tasks_for(panes, task_bytes // 2), "run", *keys)
+        else:
+            shared_out = by_run.repartitionByRange(tasks_for(panes, task_bytes), "run", *keys)
+        held_by = F.sequence(first, last, F.lit(self.slide))
+        return shared_out.withColumn("window", F.explode(held_by)).drop("pane")
 
     def around(self, panes: Iterable[int]) -> tuple[set[int], set[int]]:
         """The windows that hold any of the panes, and all panes of those windows."""

@@ -75,7 +75,9 @@ class LiveRankings(Consumer):
         tallies = self._tallies.read_uncombined(self._partitions(needed))
         if places.AREAS not in self._kinds:
             tallies = tallies.drop("profit")
-        ranked = places.top_places_of_panes(tallies.where(_among("pane", needed)), self._windows)
+        ranked = places.top_places_of_panes(
+            tallies.where(_among("pane", needed)), self._windows, window_count=len(touched)
+        )
         is_touched, partitions = _among("window", touched), self._partitions(touched)
         others = self._standings.read(partitions).where(~is_touched)
         renewed = ranked.where(is_touched).select(others.columns)
